@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.operators.decoding import MALFORMED, OK, decode_log_lines
-from hearthlog.operators.payloads import event_columns, first_per_key, with_items
+from hearthlog.operators.payloads import event_columns, first_per_key, rejected_events, with_items
 from hearthlog.operators.registry import appliance_registry, decode_listings
 from hearthlog.schemas import EVENT_KEY
 from hearthlog.session import cached, materialize
@@ -37,6 +37,13 @@ def append_events(
         table.append(rows.where("problem IS NULL"), "seq")
 
 
+def quarantine_rejected(envelopes: DataFrame, quarantine: Quarantine, strict: bool = False) -> DataFrame:
+    """Set aside and return the envelopes whose payload cannot be flattened. With ``strict``, fail on the first."""
+    refused = materialize(rejected_events(envelopes, strict))
+    quarantine.add(refused.withColumnRenamed("reject_reason", "problem").select("problem", as_record(*envelopes.columns)))
+    return refused
+
+
 def read_event_log(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Decode the lines of an archive, and quarantine the malformed ones with their text."""
     decoded = decode_log_lines(lines.select(*_FILE, "line_text")).withColumn("problem", _malformed_line())

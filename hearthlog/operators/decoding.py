@@ -74,8 +74,10 @@ def decode_log_lines(lines: DataFrame) -> DataFrame:
             data=_object_text("line['data']"),
             error=_object_text("line['error']"),
             error_key=_error_key("line['error']"),
+            has_data=json.is_object("line['data']"),
+            has_error=json.is_object("line['error']"),
         ),
-    ).withColumns(_described())
+    ).withColumn("ts", instant("received_at"))
 
 
 def parse_stream_frames(frames: DataFrame) -> DataFrame:

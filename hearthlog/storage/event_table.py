@@ -29,12 +29,15 @@ class EventTable:
 
     def read(self) -> DataFrame:
         """The events that are stored at this moment."""
-        return self._content(self.version().parts[0]).read().drop("load_no")
+        return self.read_loads().drop("load_no")
+
+    def read_loads(self) -> DataFrame:
+        """``read``, with each event's ``load_no``."""
+        return self._content(self.version().parts[0]).read()
 
     def added_since(self, version_number: int) -> DataFrame:
         """The events that a reader of that version may not have seen."""
-        rows = self._content(self.version().parts[0]).read()
-        return rows.where(F.col("load_no") > version_number).drop("load_no")
+        return self.read_loads().where(F.col("load_no") > version_number).drop("load_no")
 
     def sql_relation(self) -> str:
         """A subquery that shows the events that are stored whenever it runs, until the table is replaced."""

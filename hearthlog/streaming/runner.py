@@ -7,6 +7,7 @@ executors is kept in tables by day instead, of which a micro-batch reads only th
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +30,8 @@ def start_batches(
     def handle(batch: DataFrame, number: int) -> None:
         # Numbers start again with a new checkpoint, so the label also names the stream.
         stream_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
-        with cached(batch):
+        # The updates of an aggregation are written once. Other batches are read several times.
+        with nullcontext() if output_mode == "update" else cached(batch):
             sink(batch, f"{stream_id}-{number}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)

@@ -57,10 +57,9 @@ class SessionTracker(LiveTable):
                 return
             self._signals.append(batch, label)
             if not self._pieces.has(label):
-                signals = salted_join(self._signals.read_from(first_day), touched, "appliance_id")
                 known = self._pieces_of(touched)
-                with cached(_last_states(known.where("day < since"))) as states:
-                    pieces = _resume(signals.where(utc_date("ts") >= F.col("since")).drop("since"), states)
+                with cached(touched.join(_last_states(known.where("day < since")), "appliance_id", "left")) as states:
+                    pieces = _resume(self._signals.read_from(first_day), states)
                     self._pieces.replace(known.where("day >= since"), pieces, label)
             self.publish(self._pieces_of(touched), touched, label)
 
@@ -79,11 +78,14 @@ def _last_states(pieces: DataFrame) -> DataFrame:
 
 
 def _resume(signals: DataFrame, states: DataFrame) -> DataFrame:
-    """The pieces of signals that follow on the given states."""
+    """The pieces from each appliance's day ``since`` on, given its state before that day, if it has one."""
+    starts = states.select("appliance_id", "since", "sessions_before")
+    recent = salted_join(signals, starts, "appliance_id").where(utc_date("ts") >= F.col("since")).drop("since")
     # Two stand-in events at one instant, an idle one and one with the state, bring the numbering into that state
     # without starting a session. The idle one is left out where the real history began with that very event.
     stand_ins = (
-        states.selectExpr(
+        states.where("ts IS NOT NULL")
+        .selectExpr(
             "appliance_id",
             "ts",
             "run_unknown",
@@ -92,9 +94,13 @@ def _resume(signals: DataFrame, states: DataFrame) -> DataFrame:
         .where("event = '2' OR NOT run_unknown")
         .drop("run_unknown")
     )
-    numbered = number_sessions(signals.unionByName(stand_ins, allowMissingColumns=True)).where("has_items IS NOT NULL")
+    numbered = (
+        number_sessions(recent.unionByName(stand_ins, allowMissingColumns=True))
+        .where("has_items IS NOT NULL")
+        .withColumns({name: F.expr(add_counts("sessions_before", name)) for name in ("session_id", "previous_session_id")})
+    )
     state = "struct(ts, event, is_active, active_program, run_id IS NULL AS run_unknown)"
-    pieces = (
+    return (
         with_bounds(with_closings(numbered))
         .groupBy(*SESSION_KEY, utc_date("ts").alias("day"))
         .agg(
@@ -104,10 +110,6 @@ def _resume(signals: DataFrame, states: DataFrame) -> DataFrame:
             F.expr("max(IF(closes OR is_active <=> was_active, NULL, ts)) AS changed_at"),
         )
     )
-    offsets = states.select("appliance_id", "sessions_before")
-    return salted_join(pieces, offsets, "appliance_id", "left", ["session_id", "day"]).withColumn(
-        "session_id", F.expr(add_counts("sessions_before", "session_id"))
-    )
 
 
 class RunningNow(SessionTracker):
