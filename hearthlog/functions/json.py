@@ -29,7 +29,8 @@ def parse_object(text: str) -> str:
 
 def parse_flat_object(text: str) -> str:
     """As ``parse_object``, and faster where most texts hold no nested object."""
-    nothing_can_follow = f"instr({text}, '}}') = length({text})"
+    all_but_last_byte = f"string(substring(binary({text}), 1, octet_length({text}) - 1))"
+    nothing_can_follow = f"NOT contains({all_but_last_byte}, '}}')"
     return fields(f"IF({nothing_can_follow}, try_parse_json({text}), {_unwrapped(_wrapped(text))})")
 
 

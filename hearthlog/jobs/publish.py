@@ -29,7 +29,7 @@ def publish_views(store: Store, drop: bool = False) -> None:
         rebuild_snapshot(store)
     if drop:
         store.views.drop()
-    store.views.define(store.events.sql_relation(), store.sessions.location())
+    store.views.define(store.events.sql_query(), store.sessions.location())
 
 
 def refresh_sessions(store: Store) -> None:

@@ -1,7 +1,7 @@
 """Learn which appliances are likely to raise a fault in the coming week."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +23,19 @@ def predict_alert_risk(events: DataFrame, cutoff: Column) -> DataFrame:
     Where there are too few examples, faults are taken to keep coming at each appliance's past rate.
     """
     situations = materialize(_situations(of_appliances(events), cutoff))
-    featured = situations.withColumn("features", array_to_vector(F.array(*map(F.log1p, _FEATURES))))
-    training = featured.where("asked_in = -1").withColumn("label", F.col("alerted").cast("double"))
-    present = featured.where("asked_in = 0")
-    if min(training.agg(F.count_if("alerted"), F.count_if(~F.col("alerted"))).first()) >= _MIN_EXAMPLES:
-        model = LogisticRegression(regParam=0.01, maxIter=15, tol=1e-3).fit(training)
-        present = model.transform(present).withColumn("risk", vector_to_array(F.col("probability"))[1])
-    else:
-        present = present.withColumn("risk", -F.expm1(-F.col("fault_rate")))
-    return present.select("appliance_id", "n_past_alerts", "alerted", "risk")
+    risk = _learn_risk(situations.where("asked_in = -1"))
+    return situations.where("asked_in = 0").select("appliance_id", "n_past_alerts", "alerted", risk.alias("risk"))
+
+
+def _learn_risk(examples: DataFrame) -> Column:
+    """The chance of ``alerted`` as an expression over the features."""
+    if min(examples.agg(F.count_if("alerted"), F.count_if(~F.col("alerted"))).first()) < _MIN_EXAMPLES:
+        return -F.expm1(-F.col("fault_rate"))
+    features = [F.log1p(name) for name in _FEATURES]
+    training = examples.select(array_to_vector(F.array(*features)).alias("features"), F.expr("double(alerted) AS label"))
+    model = LogisticRegression(regParam=0.01, maxIter=15, tol=1e-3).fit(training)
+    log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _situations(events: DataFrame, cutoff: Column) -> DataFrame:

@@ -51,7 +51,7 @@ def unusual_sessions(events: DataFrame, threshold: float = 4.0, min_peers: int =
         )
     )
     # The ranking covers the whole fleet, so it is counted in narrow bands of score rather than in one window.
-    ranking = Timeline(["fleet"], ("descent", *SESSION_KEY), F.floor(-F.log1p("score") * 4096))
+    ranking = Timeline(["fleet"], ("descent", *SESSION_KEY), "floor(-log1p(score) * 4096)")
     ranked = ranking.scan(
         scored.withColumns({"fleet": F.col("score") >= 0, "descent": -F.col("score")}), rank=running_sum(F.lit(1))
     )

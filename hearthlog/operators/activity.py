@@ -5,22 +5,17 @@ The rules are SQL texts because the catalog views are defined by the same texts.
 that ``hearthlog.plans.timeline`` describes, so a flooding appliance is spread over many tasks.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from hearthlog import vocabulary as v
 from hearthlog.functions import json
 from hearthlog.functions.text import quoted
-from hearthlog.functions.time import to_micros
 from hearthlog.operators.items import ITEMS, item
-from hearthlog.plans.evaluation import through_sql
-from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE, slice_sql, slice_width
+from hearthlog.operators.numbering import SIGNAL_COLUMNS, numbering_steps
+from hearthlog.plans.evaluation import SqlStep, through_sql
+from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE, slice_width, sliced_sql
 from hearthlog.schemas import EVENT_KEY
 
-# The columns that numbering needs. Any others are carried along.
-SIGNAL_COLUMNS = (*EVENT_KEY, "label", "reported_program")
-
 
 def signals_sql(events: str) -> str:
     """Add what each event, taken alone, says about its appliance.
@@ -50,167 +45,33 @@ def signals_sql(events: str) -> str:
         )"""
 
 
-def activity_sql(signals: str, slice_micros: int) -> str:
-    """Add ``is_active``: the latest label up to and including the event, or false before the first one."""
+def activity_steps(slice_micros: int) -> list[SqlStep]:
+    """Add ``is_active`` to signals: the latest label up to and including the event, or false before the first one."""
     in_slice = "PARTITION BY slice, appliance_id ORDER BY ts, event"
-    return f"""
-        WITH filled AS (
+
+    def fill_slices(signal_rows: str) -> str:
+        return f"""
             SELECT
                 *,
                 last(label, true) OVER ({in_slice} {UP_TO_HERE}) AS state,
                 lead(false, 1, true) OVER ({in_slice}) AS ends_slice
-            FROM (SELECT *, {slice_sql(slice_micros)} AS slice FROM {signals})
-        ),
-        inherited AS (
+            FROM {sliced_sql(signal_rows, slice_micros, "appliance_id")}"""
+
+    def link_slices(filled: str) -> str:
+        inherited = f"""(
             SELECT
                 slice,
                 appliance_id,
-                last(state, true) OVER (PARTITION BY appliance_id ORDER BY slice {BEFORE_HERE}) AS earlier_state
-            FROM filled
-            WHERE ends_slice
-        )
-        SELECT /*+ MERGE(inherited) */
-            * EXCEPT (slice, state, ends_slice, earlier_state),
-            coalesce(state, earlier_state, false) AS is_active
-        FROM filled JOIN inherited USING (slice, appliance_id)"""
-
-
-def add_counts(left: str, right: str) -> str:
-    """SQL for the sum of two counts of which each is null until it has anything to count."""
-    return f"coalesce({left} + {right}, {left}, {right})"
+                last(state, true) OVER (PARTITION BY appliance_id ORDER BY ts {BEFORE_HERE}) AS earlier_state
+            FROM {filled}
+            WHERE ends_slice)"""
+        return f"""
+            SELECT /*+ MERGE(inherited) */
+                * EXCEPT (slice, state, ends_slice, earlier_state),
+                coalesce(state, earlier_state, false) AS is_active
+            FROM {filled} JOIN {inherited} AS inherited USING (slice, appliance_id)"""
 
-
-def numbering_sql(signals: str, carried: Sequence[str], gap_seconds: float | None, slice_micros: int) -> str:
-    """Number runs and sessions; ``number_sessions`` states the rules and the result.
-
-    Each slice is cut into a few parts, such that only the first event of a part can depend on earlier slices. A part
-    opens at the slice's first event, where the slice is *settled* (past its first event, with a label seen), at the
-    first news of the program before and after that point, and after each long silence. Starts inside the parts are
-    counted in the slice. One row per part then goes to the appliance's window, which judges the part's first event.
-    """
-    columns = ", ".join((*SIGNAL_COLUMNS, *carried))
-    gap = "NULL" if gap_seconds is None else to_micros(gap_seconds)
-    # Carried columns are in the order so that both readers of the slices need the same shuffle, which then runs once.
-    in_slice = f"PARTITION BY slice, appliance_id ORDER BY {', '.join(('ts', 'event', *carried))}"
-    in_history = "PARTITION BY appliance_id ORDER BY slice, part_no"
-
-    def is_long_silence(start: str, end: str) -> str:
-        return f"(unix_micros({end}) - unix_micros({start}) > {gap}) <=> true"
-
-    def session_id(at_heads: str, inside_slice: str) -> str:
-        return add_counts("earlier_sessions", add_counts(at_heads, inside_slice))
-
-    return f"""
-        WITH stepped AS (
-            SELECT
-                *,
-                row_number() OVER ({in_slice}) AS row_no,
-                lag(ts) OVER ({in_slice}) AS ts_before,
-                lag(label) IGNORE NULLS OVER ({in_slice}) AS state_before
-            FROM (SELECT {columns}, {slice_sql(slice_micros)} AS slice FROM {signals})
-        ),
-        marked AS (
-            SELECT
-                *,
-                coalesce(label, state_before) AS state,
-                row_no > 1 AND state IS NOT NULL AS settled,
-                (label AND NOT state_before) <=> true AS activates,
-                IF(activates OR reported_program IS NOT NULL, struct(reported_program, settled), NULL) AS news
-            FROM stepped
-        ),
-        cut AS (
-            SELECT
-                *,
-                news IS NOT NULL OR news_before.settled <=> settled AS knows_program,
-                IF(knows_program, coalesce(news, news_before).reported_program, NULL) AS own_program,
-                row_no = 1
-                    OR settled AND (row_no = 2 OR state_before IS NULL)
-                    OR news IS NOT NULL AND NOT news_before.settled <=> settled
-                    OR {is_long_silence("ts_before", "ts")} AS opens_part,
-                IF(opens_part, NULL, int(activates AND ts_before < ts OR own_program != news_before.reported_program))
-                    AS starts_inside
-            FROM (SELECT *, lag(news) IGNORE NULLS OVER ({in_slice}) AS news_before FROM marked)
-        ),
-        counted AS (
-            SELECT
-                *,
-                count_if(opens_part) OVER ({in_slice} {UP_TO_HERE}) AS part,
-                count_if(activates AND NOT opens_part) OVER ({in_slice} {UP_TO_HERE}) AS runs_inside,
-                sum(starts_inside) OVER ({in_slice} {UP_TO_HERE}) AS sessions_inside,
-                sum(starts_inside) OVER ({in_slice} {BEFORE_HERE}) AS sessions_inside_before,
-                last(IF(opens_part, struct(ts, state, own_program), NULL), true) OVER ({in_slice} {UP_TO_HERE})
-                    AS head,
-                lead(opens_part) OVER ({in_slice}) AS next_opens_part
-            FROM cut
-        ),
-        parts AS (
-            SELECT
-                slice, appliance_id, part AS part_no, head, knows_program,
-                ts AS last_ts, state AS last_state, own_program AS last_program,
-                IF(next_opens_part IS NULL, runs_inside, 0) AS slice_runs,
-                IF(next_opens_part IS NULL, sessions_inside, NULL) AS slice_sessions
-            FROM counted
-            WHERE next_opens_part IS NOT FALSE
-        ),
-        entered AS (
-            SELECT
-                *,
-                IF(entry_ts IS NULL, NULL, coalesce(entry_label, false)) AS entry_state,
-                coalesce(head.state, entry_state, false) AS head_active,
-                head_active AND NOT entry_state AS head_activates,
-                CASE
-                    WHEN head_activates IS NULL THEN array(NULL)
-                    WHEN head_activates OR knows_program THEN array(last_program)
-                END AS bequest
-            FROM (
-                SELECT
-                    *,
-                    lag(last_ts) OVER ({in_history}) AS entry_ts,
-                    lag(last_state) IGNORE NULLS OVER ({in_history}) AS entry_label
-                FROM parts
-            )
-        ),
-        judged AS (
-            SELECT
-                *,
-                CASE WHEN knows_program THEN head.own_program WHEN NOT head_activates THEN inherited[0] END
-                    AS head_program,
-                int(
-                    head_activates AND entry_ts < head.ts
-                    OR head_program != coalesce(entry_program, inherited[0])
-                    OR head_active AND {is_long_silence("entry_ts", "head.ts")}
-                ) AS head_starts
-            FROM (
-                SELECT
-                    *,
-                    lag(bequest) IGNORE NULLS OVER ({in_history}) AS inherited,
-                    lag(last_program) OVER ({in_history}) AS entry_program
-                FROM entered
-            )
-        ),
-        offsets AS (
-            SELECT
-                slice, appliance_id, part_no, entry_ts, entry_state, head_active, head_program,
-                sum(int(head_activates)) OVER ({in_history} {UP_TO_HERE}) AS head_runs,
-                sum(slice_runs) OVER ({in_history} {BEFORE_HERE}) AS earlier_runs,
-                sum(head_starts) OVER ({in_history} {UP_TO_HERE}) AS head_sessions,
-                sum(head_starts) OVER ({in_history} {BEFORE_HERE}) AS head_sessions_before,
-                sum(slice_sessions) OVER ({in_history} {BEFORE_HERE}) AS earlier_sessions
-            FROM judged
-        )
-        SELECT /*+ MERGE(offsets) */
-            {columns},
-            coalesce(state, head_active) AS is_active,
-            head_runs + coalesce(earlier_runs, 0) + runs_inside AS run_id,
-            IF(knows_program, own_program, head_program) AS active_program,
-            {session_id("head_sessions", "sessions_inside")} AS session_id,
-            coalesce(ts_before, entry_ts) AS previous_ts,
-            IF(opens_part, entry_state, coalesce(state_before, head_active)) AS was_active,
-            {session_id("IF(opens_part, head_sessions_before, head_sessions)", "sessions_inside_before")}
-                AS previous_session_id
-        FROM counted JOIN offsets USING (slice, appliance_id)
-        -- Not an equality, which would become a join key and make Spark shuffle the events again.
-        WHERE part - part_no = 0"""
+    return [fill_slices, link_slices]
 
 
 def signals(events: DataFrame) -> DataFrame:
@@ -238,7 +99,7 @@ def number_sessions(signal_rows: DataFrame, gap_seconds: float | None = v.SESSIO
     """
     carried = [name for name in signal_rows.columns if name not in SIGNAL_COLUMNS]
     width = slice_width(signal_rows.sparkSession)
-    return through_sql(signal_rows, lambda rows: numbering_sql(rows, carried, gap_seconds, width))
+    return through_sql(signal_rows, *numbering_steps(carried, gap_seconds, width))
 
 
 def label_activity(events: DataFrame) -> DataFrame:
@@ -249,7 +110,7 @@ def label_activity(events: DataFrame) -> DataFrame:
 def activity_state(events: DataFrame) -> DataFrame:
     """Mark each event with whether its appliance was running a program at that moment."""
     width = slice_width(events.sparkSession)
-    return through_sql(label_activity(events), lambda rows: activity_sql(rows, width)).select(*EVENT_KEY, "is_active")
+    return through_sql(label_activity(events), *activity_steps(width)).select(*EVENT_KEY, "is_active")
 
 
 def active_programs(events: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from hearthlog import vocabulary as v
 from hearthlog.functions.time import micros_between, period_number, seconds_between, to_micros
-from hearthlog.operators.activity import add_counts
 from hearthlog.operators.items import ITEMS
-from hearthlog.plans.evaluation import through_sql
+from hearthlog.operators.numbering import add_counts
+from hearthlog.plans.evaluation import SqlStep, through_sql
 from hearthlog.plans.joins import SALTS, nearest_join
 from hearthlog.plans.quantiles import exact_quantiles
-from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE, slice_sql, slice_width
+from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE, slice_width, sliced_sql
 from hearthlog.session import materialize
 
 # How many consecutive sessions of an appliance share a join key when alerts are matched to them.
@@ -25,63 +25,68 @@ def alert_reports_sql(events: str) -> str:
         WHERE contains(key, '{v.ALERT_MARK}')"""
 
 
-def alert_observations_sql(events: str) -> str:
-    """The SQL of ``alert_observations``. The join is salted, because a flapping appliance has most disconnects."""
+def _observations_sql(events: str) -> str:
+    reports = alert_reports_sql(events)
+    # The join is salted, because one flapping appliance can have most of the disconnects.
     return f"""
-        WITH reports AS ({alert_reports_sql(events)})
-        SELECT * FROM reports
+        {reports}
         UNION ALL
         SELECT appliance_id, alert_key, ts, event, false
         FROM (SELECT *, pmod(hash(ts), {SALTS}) AS salt FROM {events} WHERE event = '{v.DISCONNECTED}')
         LEFT JOIN (
             SELECT *, explode(sequence(0, {SALTS - 1})) AS salt
-            FROM (SELECT DISTINCT appliance_id, alert_key FROM reports)
+            FROM (SELECT DISTINCT appliance_id, alert_key FROM ({reports}))
         ) USING (appliance_id, salt)"""
 
 
-def alert_intervals_sql(events: str, slice_micros: int) -> str:
-    """The SQL of ``alert_intervals``. Raisings are counted per time slice, and only slice borders meet in one task."""
+def alert_interval_steps(slice_micros: int) -> list[SqlStep]:
+    """The steps of ``alert_intervals``. Raisings are counted per time slice, and only slice borders meet in a task."""
     cell = "PARTITION BY slice, appliance_id, alert"
     in_slice = f"{cell} ORDER BY ts, source DESC"
-    in_history = "PARTITION BY appliance_id, alert ORDER BY slice"
-    return f"""
-        WITH counted AS (
+    in_history = "PARTITION BY appliance_id, alert ORDER BY ts"
+
+    def count_inside_slices(observations: str) -> str:
+        stepped = f"""(
             SELECT
                 *,
-                sum(IF(row_no = 1, NULL, int(present AND NOT present_before))) OVER ({cell} ORDER BY ts) AS in_slice
+                row_number() OVER ({in_slice}) AS row_no,
+                lag(present) OVER ({in_slice}) AS present_before,
+                first(present) OVER ({in_slice} {UP_TO_HERE}) AS first_present,
+                lead(false, 1, true) OVER ({in_slice}) AS ends_slice
             FROM (
-                SELECT
-                    *,
-                    row_number() OVER ({in_slice}) AS row_no,
-                    lag(present) OVER ({in_slice}) AS present_before,
-                    first(present) OVER ({in_slice} {UP_TO_HERE}) AS first_present,
-                    lead(false, 1, true) OVER ({in_slice}) AS ends_slice
-                FROM (
-                    SELECT *, coalesce(alert_key, '') AS alert, {slice_sql(slice_micros)} AS slice
-                    FROM ({alert_observations_sql(events)})
-                )
-            )
-        ),
-        offsets AS (
+                SELECT *, coalesce(alert_key, '') AS alert
+                FROM {sliced_sql(observations, slice_micros, "appliance_id", "alert_key")}
+            ))"""
+        raises = "IF(row_no = 1, NULL, int(present AND NOT present_before))"
+        return f"SELECT *, sum({raises}) OVER ({cell} ORDER BY ts) AS in_slice FROM {stepped}"
+
+    def add_offsets(counted: str) -> str:
+        slice_ends = f"""(
+            SELECT *, lag(present, 1, false) OVER ({in_history}) AS entry_present FROM {counted} WHERE ends_slice)"""
+        offsets = f"""(
             SELECT
                 slice, appliance_id, alert,
                 sum(int(first_present AND NOT entry_present)) OVER ({in_history} {UP_TO_HERE}) AS at_borders,
                 sum(in_slice) OVER ({in_history} {BEFORE_HERE}) AS in_earlier_slices
-            FROM (SELECT *, lag(present, 1, false) OVER ({in_history}) AS entry_present FROM counted WHERE ends_slice)
-        )
-        SELECT
-            appliance_id,
-            nullif(alert, '') AS alert_key,
-            substring_index(nullif(alert, ''), '.', -1) AS event,
-            min(ts) AS start_time,
-            min(IF(NOT present, ts, NULL)) AS end_time,
-            coalesce(times_raised, 0) > 0 AS raised
-        FROM (
+            FROM {slice_ends})"""
+        return f"""
             SELECT /*+ MERGE(offsets) */
                 *, {add_counts("in_slice", add_counts("at_borders", "in_earlier_slices"))} AS times_raised
-            FROM counted JOIN offsets USING (slice, appliance_id, alert)
-        )
-        GROUP BY appliance_id, alert, times_raised"""
+            FROM {counted} JOIN {offsets} AS offsets USING (slice, appliance_id, alert)"""
+
+    def collapse(numbered: str) -> str:
+        return f"""
+            SELECT
+                appliance_id,
+                nullif(alert, '') AS alert_key,
+                substring_index(nullif(alert, ''), '.', -1) AS event,
+                min(ts) AS start_time,
+                min(IF(NOT present, ts, NULL)) AS end_time,
+                coalesce(times_raised, 0) > 0 AS raised
+            FROM {numbered}
+            GROUP BY appliance_id, alert, times_raised"""
+
+    return [_observations_sql, count_inside_slices, add_offsets, collapse]
 
 
 def alert_observations(events: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def alert_observations(events: DataFrame) -> DataFrame:
 
     An appliance that never reports an alert gets one row with a null key per disconnect.
     """
-    return through_sql(events, alert_observations_sql)
+    return through_sql(events, _observations_sql)
 
 
 def alert_intervals(events: DataFrame) -> DataFrame:
@@ -99,8 +104,7 @@ def alert_intervals(events: DataFrame) -> DataFrame:
     ``raised`` is false. At one instant a disconnect comes after a report, and a report that directly follows a null
     value raises nothing, since the alert may have been present all along.
     """
-    width = slice_width(events.sparkSession)
-    return through_sql(events, lambda rows: alert_intervals_sql(rows, width))
+    return through_sql(events, *alert_interval_steps(slice_width(events.sparkSession)))
 
 
 def faults(intervals: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def late_arrivals(envelopes: DataFrame, refresh_seconds: float = v.REFRESH_SECON
     n_slices = envelopes.sparkSession.sparkContext.defaultParallelism * _ARRIVAL_SLICES_PER_CORE
     slice_length = ((highest or 0) - (lowest or 0)) // n_slices + 1
     timed = envelopes.where("received_at IS NOT NULL").select("feed_id", "seq", instant("received_at").alias("ts"))
-    arrivals = Timeline(["feed_id"], ["seq"], F.expr(f"seq DIV {slice_length}")).scan(timed, newest=running_max("ts"))
+    arrivals = Timeline(["feed_id"], ["seq"], f"seq DIV {slice_length}").scan(timed, newest=running_max("ts"))
     lateness = micros_between("ts", "newest")
     return arrivals.groupBy("feed_id").agg(
         F.count("*").alias("n_envelopes"),

@@ -87,10 +87,10 @@ def initial_triggers(registry: DataFrame, appliance_id: str | None = None) -> Da
 
 
 def request_targets(registry: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The appliances that can be asked at all, with ``has_programs`` for those that can be asked about programs."""
+    """The registry's appliances, with ``has_programs`` for those that can also be asked about programs."""
     supported = catalog.where(F.col("support") == SUPPORTED).select("appliance_id", "support").distinct()
     return registry.join(supported, "appliance_id", "left").select(
-        "appliance_id", F.isnotnull("support").alias("has_programs")
+        *registry.columns, F.isnotnull("support").alias("has_programs")
     )
 
 

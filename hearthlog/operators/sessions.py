@@ -9,8 +9,9 @@ from hearthlog import vocabulary as v
 from hearthlog.functions import json
 from hearthlog.functions.text import last_segment
 from hearthlog.functions.time import SECOND, micros_between, to_micros
-from hearthlog.operators.activity import SIGNAL_COLUMNS, number_sessions, signals
+from hearthlog.operators.activity import number_sessions, signals
 from hearthlog.operators.items import explode_items, of_appliances
+from hearthlog.operators.numbering import SIGNAL_COLUMNS
 from hearthlog.plans.timeline import Timeline, running_sum
 
 SESSION_KEY = ("appliance_id", "session_id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hearthlog.functions.time import SECOND, to_micros
 from hearthlog.plans.folds import fold_groups
-from hearthlog.plans.timeline import slice_sql
+from hearthlog.plans.timeline import time_slice
 from hearthlog.vocabulary import THROTTLE_SECONDS
 
 # A slice lasts this many throttle intervals. Only candidates in the first of them give routes.
@@ -37,7 +37,7 @@ def throttle_requests(candidates: DataFrame, min_seconds: float = THROTTLE_SECON
     """
     interval = to_micros(min_seconds)
     sliced = candidates.dropna(subset=_CLOCK).selectExpr(
-        f"{slice_sql(max(interval, SECOND) * _INTERVALS_PER_SLICE)} AS slice",
+        f"coalesce({time_slice(max(interval, SECOND) * _INTERVALS_PER_SLICE)}, 0) AS slice",
         *_CLOCK,
         "unix_micros(ts) AS time",
         "event",

@@ -95,7 +95,7 @@ def fleet_concurrency(sessions: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("step"), F.sum("n").alias("n"), F.sum(F.col("t").cast("double")).alias("micros"))
     )
     busy = materialize(
-        Timeline(["hour"], ["at"], F.expr(f"at DIV {MINUTE}"))
+        Timeline(["hour"], ["at"], f"at DIV {MINUTE}")
         .scan(steps, running=running_sum("step"))
         .groupBy("hour")
         .agg(

@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+# Gives the text of a query, given the name of the relation that it reads.
+SqlStep = Callable[[str], str]
+
 
 def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add columns whose SQL expressions are costly, such as parsed JSON.
@@ -16,13 +19,25 @@ def evaluate_once(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(named_struct({members})))")
 
 
-def through_sql(rows: DataFrame, query: Callable[[str], str]) -> DataFrame:
-    """Apply a query, given as a function of its input relation's name, to ``rows``."""
+def through_sql(rows: DataFrame, *steps: SqlStep) -> DataFrame:
+    """Apply the steps to ``rows``, one after the other.
+
+    Each is analysed by itself. A plan that holds a WITH clause is checked anew by every later DataFrame operation.
+    """
     spark = rows.sparkSession
-    name = f"rows_{uuid4().hex}"
-    # Dropping a view uncaches its plan, so the view is a projection of the rows rather than the rows themselves.
-    rows.select("*").createTempView(name)
-    try:
-        return spark.sql(query(name))
-    finally:
-        spark.catalog.dropTempView(name)
+    for step in steps:
+        name = f"rows_{uuid4().hex}"
+        # Dropping a view uncaches its plan, so the view is a projection of the rows rather than the rows themselves.
+        rows.select("*").createTempView(name)
+        try:
+            rows = spark.sql(step(name))
+        finally:
+            spark.catalog.dropTempView(name)
+    return rows
+
+
+def as_one_query(source: str, *steps: SqlStep) -> str:
+    """The text of a query that applies the steps to the result of the query ``source``, for defining a view."""
+    texts = [source, *(step(f"step_{number}") for number, step in enumerate(steps))]
+    clauses = ", ".join(f"step_{number} AS ({text})" for number, text in enumerate(texts[:-1]))
+    return f"WITH {clauses} {texts[-1]}"

@@ -24,7 +24,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **levels:
         .groupBy("_group", "_value")
         .agg(F.count("*").alias("_n"))
     )
-    value_range = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _RESOLUTION)
+    value_range = f"floor(signum(_value) * log1p(abs(_value)) * {_RESOLUTION})"
     ranked = Timeline(["_group"], ["_value"], value_range).scan(counts, _through=running_sum("_n"), _size=total("_n"))
 
     def value_at(position: Column) -> Column:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthlog.functions.time import period_number, to_micros
+from hearthlog.functions.time import to_micros
 
 SLICE_SETTING = "spark.hearthlog.sliceSeconds"
 DEFAULT_SLICE_SECONDS = 3600
@@ -26,13 +26,23 @@ def slice_width(spark: SparkSession) -> int:
     return to_micros(float(spark.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS))))
 
 
-def slice_sql(width: int) -> str:
-    """SQL for the slice of the column ``ts``.
+def slice_tag(number: str, *keys: str) -> str:
+    """SQL for a value that tells a key's slices apart, given their ``number``.
 
-    It must not be nullable. The join would then add a null filter for one of the shuffle's two readers only, and
-    they could no longer share it.
+    The key's hash is mixed in so that sorts, which compare the first column cheaply, seldom have to compare keys.
+    The tag is not nullable, or a join would filter just one of the shuffle's two readers and so undo their sharing.
     """
-    return f"coalesce(unix_micros(ts) DIV {width}, 0)"
+    return f"(xxhash64({', '.join(keys)}) ^ coalesce({number}, 0))"
+
+
+def time_slice(width: int, ts: str = "ts") -> str:
+    """SQL for the number of the slice of ``width`` microseconds that holds a time."""
+    return f"unix_micros({ts}) DIV {width}"
+
+
+def sliced_sql(rows: str, width: int, *keys: str) -> str:
+    """A subquery that adds the tag of each row's time slice as ``slice``."""
+    return f"(SELECT *, {slice_tag(time_slice(width), *keys)} AS slice FROM {rows})"
 
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
@@ -71,34 +81,34 @@ class Timeline:
         keys: The columns that tell histories apart. Rows with a null key are left out, so wrap keys that may be
             null in a struct.
         order: The columns that order one history.
-        slice_by: A number that never falls along the order. The default is the time slice of ``order[0]``.
+        slice_by: SQL for a whole number that never falls as ``order[0]`` rises. The default is its time slice.
         backwards: Whether to go from the last row to the first.
     """
 
     keys: Sequence[str]
     order: Sequence[str] = ("ts", "event")
-    slice_by: Column | None = None
+    slice_by: str | None = None
     backwards: bool = False
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to ``rows``, whose columns must all be orderable."""
-        slice_by = self.slice_by
-        if slice_by is None:
-            slice_by = period_number(self.order[0], slice_width(rows.sparkSession))
+        slice_by = self.slice_by or time_slice(slice_width(rows.sparkSession), self.order[0])
         cell = ["_slice", *self.keys]
         # With every column in the order, the summaries and the rows need the same columns from the shuffle.
         # Spark then runs that shuffle, and all work before it, once for both.
         tie_breakers = [name for name in rows.columns if name not in (*self.keys, *self.order)]
         within = Window.partitionBy(*cell).orderBy(*self._sorted(*self.order, *tie_breakers))
-        across = Window.partitionBy(*self.keys).orderBy(*self._sorted("_slice"))
+        across = Window.partitionBy(*self.keys).orderBy(*self._sorted(self.order[0]))
 
-        local = rows.withColumn("_slice", F.coalesce(slice_by, F.lit(0))).select(
+        sliced = rows.withColumn("_slice", F.expr(slice_tag(slice_by, *self.keys))).repartition(*cell)
+        local = sliced.select(
             "*",
             F.lead(F.lit(False), default=True).over(within).alias("_ends_slice"),
             *(scan.local(within).alias(f"_local_{name}") for name, scan in scans.items()),
         )
         summaries = local.select(
             *cell,
+            self.order[0],
             "_ends_slice",
             *(scan.summary(F.col(f"_local_{name}"), within).alias(name) for name, scan in scans.items()),
         ).where("_ends_slice")

@@ -9,13 +9,13 @@ from hearthlog.session import materialize
 from hearthlog.sources.capture import Capture
 
 
-def _registry(capture: Capture) -> DataFrame:
-    return materialize(appliance_registry(capture.appliance_listings))
+def _targets(capture: Capture) -> DataFrame:
+    registry, catalog = appliance_registry(capture.appliance_listings), program_catalog(capture.program_listings)
+    return materialize(requests.request_targets(registry, catalog))
 
 
-def _candidates(capture: Capture, registry: DataFrame, triggers: DataFrame) -> DataFrame:
-    targets = requests.request_targets(registry, program_catalog(capture.program_listings))
-    return requests.request_candidates(triggers.unionByName(requests.initial_triggers(registry)), targets)
+def _candidates(triggers: DataFrame, targets: DataFrame) -> DataFrame:
+    return requests.request_candidates(triggers.unionByName(requests.initial_triggers(targets)), targets)
 
 
 def derive_triggers(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +31,7 @@ def initial_triggers(spark: SparkSession, folder: str) -> DataFrame:
 def request_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Expand all triggers into the single requests that their appliances can answer."""
     capture = Capture(spark, folder)
-    return _candidates(capture, _registry(capture), requests.derive_triggers(capture.events))
+    return _candidates(requests.derive_triggers(capture.events), _targets(capture))
 
 
 def throttle_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,13 +42,13 @@ def throttle_requests(spark: SparkSession, folder: str) -> DataFrame:
 def request_pacing(spark: SparkSession, folder: str) -> DataFrame:
     """Work out when each due request can go out."""
     capture = Capture(spark, folder)
-    registry = _registry(capture)
-    due = throttle.throttle_requests(_candidates(capture, registry, requests.derive_triggers(capture.events)))
-    return requests.request_pacing(due, registry)
+    targets = _targets(capture)
+    due = throttle.throttle_requests(_candidates(requests.derive_triggers(capture.events), targets))
+    return requests.request_pacing(due, targets)
 
 
 def request_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
     """Check that each request that the captured frames made due got an answer, and how fast."""
     capture = Capture(spark, folder)
-    due = throttle.throttle_requests(_candidates(capture, _registry(capture), requests.frame_triggers(capture.frames)))
+    due = throttle.throttle_requests(_candidates(requests.frame_triggers(capture.frames), _targets(capture)))
     return requests.request_fulfilment(due, distinct_answers(capture.responses))

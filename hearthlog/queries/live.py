@@ -11,14 +11,15 @@ from hearthlog.operators.decoding import decode_log_lines
 from hearthlog.operators.items import list_items
 from hearthlog.operators.registry import appliance_registry, program_catalog
 from hearthlog.operators.sessions import SESSION_COLUMNS
+from hearthlog.queries.follow_ups import request_candidates
 from hearthlog.queries.workspace import copy_of_events, empty_store
-from hearthlog.session import scratch_folder
+from hearthlog.session import materialize, scratch_folder
 from hearthlog.sources.archive import read_archive_lines
 from hearthlog.sources.capture import Capture
 from hearthlog.storage.appends import DailyTable
 from hearthlog.streaming import export, watch
 from hearthlog.streaming.boards import EventCounters, EventFloods, LatestState, OpenAlerts
-from hearthlog.streaming.follow_ups import FollowUpRequests
+from hearthlog.streaming.follow_ups import FollowUpRequests, ThrottledRequests
 from hearthlog.streaming.replay import replay
 from hearthlog.streaming.runner import LiveTable
 from hearthlog.streaming.sessions import ClosedSessions, RunningNow
@@ -76,6 +77,12 @@ def watch_follow_up_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _replayed(FollowUpRequests(spark, scratch_folder(spark), registry, catalog), capture.frames, "frame_id")
 
 
+def stream_throttle_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the request throttle to the stored events' candidates as they stream by."""
+    candidates = materialize(request_candidates(spark, folder))
+    return _replayed(ThrottledRequests(spark, scratch_folder(spark)), candidates, "ts")
+
+
 def stream_export(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the envelopes to logs and to a new event table, and count each sink's rows per day, appliance and kind."""
     store, work = empty_store(spark), scratch_folder(spark)

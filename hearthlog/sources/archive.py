@@ -50,6 +50,6 @@ def pack_archive(lines: DataFrame, folder: str) -> None:
 def follows_file_order(lines: DataFrame) -> bool:
     """Whether captured lines were read log by log in the order of feeds and names, as a folder of them would be."""
     logs = lines.groupBy("feed_id", "file_name").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
-    order = Timeline(["archive"], ("feed_id", "file_name"), F.expr("feed_id DIV 4096"))
+    order = Timeline(["archive"], ("feed_id", "file_name"), "feed_id DIV 4096")
     neighbours = order.scan(logs.withColumn("archive", F.isnotnull("first")), last_before=previous("last"))
     return neighbours.where("first < last_before").isEmpty()

@@ -39,9 +39,9 @@ class EventTable:
         """The events that a reader of that version may not have seen."""
         return self.read_loads().where(F.col("load_no") > version_number).drop("load_no")
 
-    def sql_relation(self) -> str:
-        """A subquery that shows the events that are stored whenever it runs, until the table is replaced."""
-        return f"(SELECT appliance_id, event, ts, data FROM {self._content(self.version().parts[0]).sql_relation()})"
+    def sql_query(self) -> str:
+        """A query that shows the events that are stored whenever it runs, until the table is replaced."""
+        return f"SELECT appliance_id, event, ts, data FROM {self._content(self.version().parts[0]).sql_relation()}"
 
     def append(self, events: DataFrame, order: str) -> int:
         """Add the events whose key is not stored yet, however old they are, and return their number.

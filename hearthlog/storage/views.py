@@ -2,9 +2,11 @@
 
 from pyspark.sql import SparkSession
 
-from hearthlog.operators.activity import activity_sql, numbering_sql, signals_sql
-from hearthlog.operators.alerts import alert_intervals_sql
+from hearthlog.operators.activity import activity_steps, signals_sql
+from hearthlog.operators.alerts import alert_interval_steps
+from hearthlog.operators.numbering import numbering_steps
 from hearthlog.operators.registry import appliance_types_sql
+from hearthlog.plans.evaluation import SqlStep, as_one_query
 from hearthlog.plans.timeline import slice_width
 from hearthlog.vocabulary import SESSION_GAP_SECONDS
 
@@ -33,7 +35,7 @@ class Views:
         return {row.viewName for row in listed if row.isTemporary == (not self.database)}.intersection(VIEW_NAMES)
 
     def define(self, events: str, snapshot_folder: str) -> None:
-        """Point the views at a relation of events and a snapshot. If one fails, none is left newly defined."""
+        """Point the views at a query for the events and a snapshot. If one fails, none is left newly defined."""
         if self.database:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         existing = self.existing()
@@ -57,14 +59,16 @@ class Views:
 
     def _queries(self, events: str, snapshot_folder: str) -> list[str]:
         width = slice_width(self.spark)
-        signals = f"({signals_sql(events)})"
-        numbered = numbering_sql(signals, ["data"], SESSION_GAP_SECONDS, width)
-        labelled = f"(SELECT appliance_id, event, ts, data, label FROM {signals})"
+
+        def events_with(columns: str) -> SqlStep:
+            return lambda rows: f"SELECT appliance_id, event, ts, data, {columns} FROM {rows}"
+
+        numbering = numbering_steps(["data"], SESSION_GAP_SECONDS, width)
         return [
-            appliance_types_sql(events),
-            alert_intervals_sql(events, width),
-            f"SELECT appliance_id, event, ts, data, is_active FROM ({activity_sql(labelled, width)})",
-            f"SELECT appliance_id, event, ts, data, is_active, session_id FROM ({numbered})",
+            as_one_query(events, appliance_types_sql),
+            as_one_query(events, *alert_interval_steps(width)),
+            as_one_query(events, signals_sql, *activity_steps(width), events_with("is_active")),
+            as_one_query(events, signals_sql, *numbering, events_with("is_active, session_id")),
             f"SELECT * FROM parquet.`{snapshot_folder}`",
         ]
 

@@ -25,7 +25,11 @@ class LiveAggregate(LiveTable):
     output_mode = "update"
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.table.upsert(batch, label)
+        if self.table.has(label):
+            # Spark commits the aggregation's state only when the batch is computed, so even a replayed one must be.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(batch, label)
 
 
 class EventCounters(LiveAggregate):

@@ -1,4 +1,4 @@
-"""The live job's reaction: the follow-up requests that start-ups and pushed frames make due."""
+"""The live job's reaction: the follow-up requests that start-ups and pushed frames make due. None is sent."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +15,59 @@ from hearthlog.streaming.runner import LiveTable
 from hearthlog.vocabulary import START_UP, THROTTLE_SECONDS
 
 
-class FollowUpRequests(LiveTable):
-    """Lists, from a stream of frames, the throttled requests that are due. None is sent.
+class ThrottledRequests(LiveTable):
+    """Applies the request throttle to a stream of candidates.
 
-    Every appliance of the ``registry`` begins with all the requests that the program ``catalog`` allows it, and frames
-    of other appliances are ignored. The stored requests are also the throttle's clocks. A micro-batch replays each
-    appliance from its earliest new frame on, so a late frame counts at its own time.
+    The stored requests are also the throttle's clocks. A micro-batch replays each appliance from its earliest new row
+    on, so a late row counts at its own time and may withdraw requests that no longer pass.
     """
 
     schema = "appliance_id string, kind string, ts timestamp, event string, forced boolean"
     keys = ("appliance_id", "kind", "ts", "event")
+    input_schema = schema
+
+    def __init__(self, spark: SparkSession, folder: str, min_seconds: float = THROTTLE_SECONDS):
+        super().__init__(spark, folder)
+        self.min_seconds = min_seconds
+        self._inputs = DailyTable(spark, f"{folder}/inputs", self.input_schema)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self.table.columns)
+
+    def candidates(self, inputs: DataFrame) -> DataFrame:
+        """The candidates for stored input rows, among which those of a replayed micro-batch occur twice."""
+        return inputs.distinct()
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        if not self.table.has(label):
+            self._inputs.append(batch)
+            with cached(batch.groupBy("appliance_id").agg(F.min("ts").alias("since"))) as touched:
+                self._replay(touched, label)
+
+    def _replay(self, touched: DataFrame, label: str) -> None:
+        first_day, first_micros = touched.agg(utc_date(F.min("since")), F.unix_micros(F.min("since"))).first()
+        if first_day is None:
+            return
+        interval = to_micros(self.min_seconds)
+        inputs = salted_join(self._inputs.read_from(first_day), touched, "appliance_id").where("ts >= since")
+        recent = self.table.read().where(F.col("ts") >= F.timestamp_micros(F.lit(first_micros - interval)))
+        due = salted_join(recent, touched, "appliance_id")
+        # Requests that still hold the clock are forced through again, under a kind that no event has.
+        clocks = due.where(F.col("ts").between(shifted("since", -interval), shifted("since", -1))).selectExpr(
+            "appliance_id", "kind", "ts", "'' AS event", "true AS forced"
+        )
+        replayed = throttle_requests(self.candidates(inputs.drop("since")).unionByName(clocks), self.min_seconds)
+        self.table.replace(due.where("ts >= since"), replayed.where("event != ''"), label)
+
+
+class FollowUpRequests(ThrottledRequests):
+    """Lists, from a stream of frames, the throttled requests that are due.
+
+    Every appliance of the ``registry`` begins with all the requests that the program ``catalog`` allows it. Frames of
+    other appliances are ignored.
+    """
+
+    input_schema = "appliance_id string, event string, ts timestamp, frame_id bigint, cause string"
 
     def __init__(
         self,
@@ -34,40 +77,22 @@ class FollowUpRequests(LiveTable):
         catalog: DataFrame,
         min_seconds: float = THROTTLE_SECONDS,
     ):
-        super().__init__(spark, folder)
-        self.min_seconds = min_seconds
-        self._registry = materialize(registry)
-        self._targets = materialize(request_targets(self._registry, catalog))
-        causes = "appliance_id string, event string, ts timestamp, frame_id bigint, cause string"
-        self._causes = DailyTable(spark, f"{folder}/causes", causes)
+        super().__init__(spark, folder, min_seconds)
+        self._targets = materialize(request_targets(registry, catalog))
         self._starting = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return frame_causes(stream)
 
+    def candidates(self, inputs: DataFrame) -> DataFrame:
+        return request_candidates(as_triggers(first_per_key(inputs, "frame_id")), self._targets)
+
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.table.has(label):
             return
         if self._starting:
             served = self.table.read().where(F.col("event") == START_UP)
-            start_ups = start_up_causes(self._registry).join(served, list(EVENT_KEY), "anti")
+            start_ups = start_up_causes(self._targets).join(served, list(EVENT_KEY), "anti")
             batch = batch.unionByName(start_ups.withColumn("frame_id", F.lit(0)))
-        # A replayed batch is stored again, which is harmless because only one row per event key is ever used.
-        self._causes.append(batch)
-        with cached(batch.groupBy("appliance_id").agg(F.min("ts").alias("since"))) as touched:
-            self._replay(touched, label)
+        super().apply(batch, label)
         self._starting = False
-
-    def _replay(self, touched: DataFrame, label: str) -> None:
-        first_day, first_micros = touched.agg(utc_date(F.min("since")), F.unix_micros(F.min("since"))).first()
-        if first_day is None:
-            return
-        interval = to_micros(self.min_seconds)
-        causes = salted_join(self._causes.read_from(first_day), touched, "appliance_id").where("ts >= since")
-        candidates = request_candidates(as_triggers(first_per_key(causes, "frame_id")), self._targets)
-        recent = self.table.read().where(F.col("ts") >= F.timestamp_micros(F.lit(first_micros - interval)))
-        due = salted_join(recent, touched, "appliance_id")
-        clocks = due.where(F.col("ts").between(shifted("since", -interval), shifted("since", -1)))
-        seeds = clocks.selectExpr("appliance_id", "kind", "ts", "'' AS event", "true AS forced")
-        replayed = throttle_requests(candidates.unionByName(seeds), self.min_seconds).where("event != ''")
-        self.table.replace(due.where("ts >= since"), replayed, label)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlog.functions.time import utc_date
-from hearthlog.operators.activity import add_counts, number_sessions
+from hearthlog.operators.activity import number_sessions
+from hearthlog.operators.numbering import add_counts
 from hearthlog.operators.sessions import (
     SESSION_KEY,
     last_word,

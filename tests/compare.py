@@ -30,9 +30,11 @@ def _close(one, other):
     return one == other
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: list[dict]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict]) -> None:
     """Expected rows may have further columns. Doubles may differ by rounding."""
-    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    table, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    if isinstance(expected, pa.Table):
+        expected = rows_of(expected)
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     names = [field.name for field in fields if field.name not in _FREE_COLUMNS]
     found, wanted = Counter(_comparable(rows_of(table), names)), Counter(_comparable(expected, names))
