@@ -186,7 +186,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--incremental", action="store_true", help="recompute only appliances with new events")
     add(history, _add_store_options)
     add(export, _add_jdbc_options, envelopes="of the envelopes", quarantine="for refused envelopes")
-    command = add(watch, _add_stream_options, _add_sink_options, frames="where frames land", responses="where they land")
+    command = add(
+        watch, _add_stream_options, _add_sink_options, frames="where frames land", responses="where answers land"
+    )
     command.add_argument("--appliance", help="watch only this appliance")
     add(relay, _add_stream_options, _add_sink_options, envelopes="where envelopes land")
     add(follow_up, _add_stream_options, frames="where frames land", listings="of a capture with both listing tables")

@@ -5,6 +5,7 @@ Values are VARIANTs, which keep a missing field (SQL null), a JSON null, ``false
 """
 
 _END_MARK = "~end of text 5f3a~"
+_OBJECT = "map<string, variant>"
 
 
 def _wrapped(text: str) -> str:
@@ -13,18 +14,19 @@ def _wrapped(text: str) -> str:
     return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
 
 
-def _unwrapped(pair: str) -> str:
-    return f"IF(try_variant_get({pair}, '$[1]', 'string') = '{_END_MARK}', try_variant_get({pair}, '$[0]'), NULL)"
+def _unwrapped(pair: str, as_type: str = "variant") -> str:
+    is_whole = f"try_variant_get({pair}, '$[1]', 'string') = '{_END_MARK}'"
+    return f"IF({is_whole}, try_variant_get({pair}, '$[0]', '{as_type}'), NULL)"
 
 
-def parse(text: str) -> str:
-    """The value that the whole of ``text`` spells, or SQL null if it is not valid JSON."""
-    return f"transform(array({_wrapped(text)}), _pair -> {_unwrapped('_pair')})[0]"
+def parse(text: str, as_type: str = "variant") -> str:
+    """The value that the whole of ``text`` spells, or SQL null if it is not valid JSON or not of that type."""
+    return f"transform(array({_wrapped(text)}), _pair -> {_unwrapped('_pair', as_type)})[0]"
 
 
 def parse_object(text: str) -> str:
     """The fields of the JSON object in ``text`` as a map, or null for any other text."""
-    return fields(parse(text))
+    return parse(text, _OBJECT)
 
 
 def parse_flat_object(text: str) -> str:
@@ -36,7 +38,7 @@ def parse_flat_object(text: str) -> str:
 
 def fields(value: str) -> str:
     """The fields of an object as a map, or null for any other value."""
-    return f"try_cast({value} AS map<string, variant>)"
+    return f"try_cast({value} AS {_OBJECT})"
 
 
 def records(value: str, *names: str) -> str:

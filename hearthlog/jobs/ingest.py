@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlog.functions import json
 from hearthlog.operators.decoding import MALFORMED, OK, decode_log_lines
 from hearthlog.operators.payloads import event_columns, first_per_key, rejected_events, with_items
 from hearthlog.operators.registry import appliance_registry, decode_listings
@@ -40,14 +41,16 @@ def append_events(
 def quarantine_rejected(envelopes: DataFrame, quarantine: Quarantine, strict: bool = False) -> DataFrame:
     """Set aside and return the envelopes whose payload cannot be flattened. With ``strict``, fail on the first."""
     refused = materialize(rejected_events(envelopes, strict))
-    quarantine.add(refused.withColumnRenamed("reject_reason", "problem").select("problem", as_record(*envelopes.columns)))
+    quarantine.add(
+        refused.withColumnRenamed("reject_reason", "problem").select("problem", as_record(*envelopes.columns))
+    )
     return refused
 
 
 def read_event_log(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Decode the lines of an archive, and quarantine the malformed ones with their text."""
     decoded = decode_log_lines(lines.select(*_FILE, "line_text")).withColumn("problem", _malformed_line())
-    rows = materialize(decoded.select("*", as_record(*_FILE, "line_text")).drop("line_text"))
+    rows = materialize(decoded.select("*", as_record(*_FILE, "line_text")).drop("line_text", "line"))
     quarantine.add(rows)
     return rows.drop("problem", "record")
 
@@ -61,7 +64,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     readable = F.col("status") == OK
     problem = _malformed_line().when(readable, F.col("reject_reason"))
     return (
-        with_items(decode_log_lines(lines))
+        with_items(decode_log_lines(lines), fields_of=lambda name: json.fields(f"line['{name}']"))
         .withColumn("problem", problem)
         .select(
             *_as_event(),

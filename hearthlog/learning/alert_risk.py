@@ -32,7 +32,9 @@ def _learn_risk(examples: DataFrame) -> Column:
     if min(examples.agg(F.count_if("alerted"), F.count_if(~F.col("alerted"))).first()) < _MIN_EXAMPLES:
         return -F.expm1(-F.col("fault_rate"))
     features = [F.log1p(name) for name in _FEATURES]
-    training = examples.select(array_to_vector(F.array(*features)).alias("features"), F.expr("double(alerted) AS label"))
+    training = examples.select(
+        array_to_vector(F.array(*features)).alias("features"), F.expr("double(alerted) AS label")
+    )
     model = LogisticRegression(regParam=0.01, maxIter=15, tol=1e-3).fit(training)
     log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
     return 1 / (1 + F.exp(-log_odds))

@@ -20,7 +20,9 @@ def classify_appliance_type(events: DataFrame, registry: DataFrame) -> DataFrame
     leave-one-out validation at no extra cost. The prediction is null only if no other appliance is listed.
     """
     labels = of_appliances(registry).select("appliance_id", F.col("appliance_type").alias("listed_type"))
-    family = F.when(F.col("item_key").isin(v.ACTIVE_PROGRAM, v.SELECTED_PROGRAM), F.substring_index("item_value", ".", 2))
+    family = F.when(
+        F.col("item_key").isin(v.ACTIVE_PROGRAM, v.SELECTED_PROGRAM), F.substring_index("item_value", ".", 2)
+    )
     shown = explode_items(of_appliances(events), keep_empty=True).select(
         "appliance_id", F.coalesce(family, "item_key", "event").alias("trait")
     )

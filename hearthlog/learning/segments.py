@@ -39,5 +39,7 @@ def _nearest(centres: dict[int, list[float]]) -> Column:
         point = ", ".join(f"{share!r}d" for share in centre)
         return f"aggregate(zip_with(profile, array({point}), (a, b) -> (a - b) * (a - b)), 0d, (a, b) -> a + b)"
 
-    options = ", ".join(f"struct({distance(centre)} AS distance, {number} AS number)" for number, centre in centres.items())
+    options = ", ".join(
+        f"struct({distance(centre)} AS distance, {number} AS number)" for number, centre in centres.items()
+    )
     return F.expr(f"array_min(array({options})).number")

@@ -163,7 +163,9 @@ def alerts_during_sessions(intervals: DataFrame, sessions: DataFrame) -> DataFra
     nearest-row lookups find the ends of that range, and the work after that is proportional to the result.
     """
     runs = materialize(
-        sessions.selectExpr("appliance_id", "session_id", "coalesce(session_id, -1) + 1 AS rank", "trigger_time", "end_time")
+        sessions.selectExpr(
+            "appliance_id", "session_id", "coalesce(session_id, -1) + 1 AS rank", "trigger_time", "end_time"
+        )
     )
     last_trigger = runs.groupBy().agg(F.max("trigger_time")).scalar()
     alerts = faults(intervals).select(

@@ -43,7 +43,7 @@ def _described() -> dict[str, Column]:
 
 
 def decode_log_lines(lines: DataFrame) -> DataFrame:
-    """Add the envelope that each ``line_text`` holds.
+    """Add the envelope that each ``line_text`` holds, and all its fields as the map ``line``.
 
     ``status`` is blank, malformed, no_timestamp or ok, and only ok lines have an envelope. A line is malformed unless
     it is one JSON object with a string ``event``, whose ``appliance_id`` is a string and whose ``timestamp`` is a
@@ -65,6 +65,7 @@ def decode_log_lines(lines: DataFrame) -> DataFrame:
     judged = evaluate_once(parsed.selectExpr("*", f"{json.number(timestamp)} AS seconds"), status=status)
     return judged.selectExpr(
         *lines.columns,
+        "line",
         "status",
         *_only_if(
             OK,

@@ -69,7 +69,9 @@ def feed_silences(frames: DataFrame, timeout_seconds: float = v.IDLE_TIMEOUT_SEC
     return (
         heard_spans(usable_frames(frames), timeout_seconds)
         .select(
-            "feed_id", F.lag("heard_until").over(in_feed).alias("silence_start"), F.col("heard_from").alias("silence_end")
+            "feed_id",
+            F.lag("heard_until").over(in_feed).alias("silence_start"),
+            F.col("heard_from").alias("silence_end"),
         )
         .where(micros_between("silence_start", "silence_end") > to_micros(timeout_seconds))
         .withColumn("silence_seconds", seconds_between("silence_start", "silence_end"))

@@ -1,5 +1,7 @@
 """Reduce the many shapes of raw payloads to flat items, and envelopes to rows of the event table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,12 +74,15 @@ _ITEMS = """
            filter(pairs, (pair, index) -> array_position(pairs.key, pair.key) = index + 1)))"""
 
 
-def with_items(envelopes: DataFrame, strict: bool = False) -> DataFrame:
+def with_items(
+    envelopes: DataFrame, strict: bool = False, fields_of: Callable[[str], str] = json.parse_object
+) -> DataFrame:
     """Add ``items``, a map from key to JSON value, or else the ``reject_reason`` why there cannot be one.
 
     Of a repeated key the last entry counts. With ``strict``, a refused envelope fails the query instead.
+    ``fields_of`` gives the SQL for the fields of ``data`` and of ``error``, for callers that have parsed them already.
     """
-    parsed = evaluate_once(envelopes, payload=json.parse_object("data"), failure=json.parse_object("error"))
+    parsed = evaluate_once(envelopes, payload=fields_of("data"), failure=fields_of("error"))
     key = "failure['key']"
     keyed = parsed.selectExpr("*", f"IF({json.is_string(key)}, CAST({key} AS string), NULL) AS failure_key")
     listed = keyed.selectExpr("*", f"{_SHAPE} AS shape").selectExpr("*", f"{_ENTRIES} AS entries")

@@ -110,7 +110,9 @@ def program_catalog(answers: DataFrame) -> DataFrame:
         END"""
     programs = "array_distinct(transform(listed, entry -> CAST(entry.key AS string)))"
     judged = _with_list(answers, "programs", "key").selectExpr("*", f"{support} AS support")
-    answer = F.expr(f"struct(received_at, answer_id, support, IF(support = '{SUPPORTED}', {programs}, NULL) AS programs)")
+    answer = F.expr(
+        f"struct(received_at, answer_id, support, IF(support = '{SUPPORTED}', {programs}, NULL) AS programs)"
+    )
     definite = F.col("support").isin(SUPPORTED, UNSUPPORTED)
     return (
         judged.groupBy("appliance_id")

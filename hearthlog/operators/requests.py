@@ -102,7 +102,9 @@ def request_candidates(triggers: DataFrame, targets: DataFrame) -> DataFrame:
     ]
     return (
         salted_join(triggers, targets, "appliance_id")
-        .select("appliance_id", F.explode(F.array(*kinds)).alias("kind"), "ts", "event", F.expr("NOT throttled AS forced"))
+        .select(
+            "appliance_id", F.explode(F.array(*kinds)).alias("kind"), "ts", "event", F.expr("NOT throttled AS forced")
+        )
         .where("kind IS NOT NULL")
     )
 
@@ -129,7 +131,9 @@ def _departure(delay: int) -> Scan:
     return Scan(local=in_slice, inherit=busy_until, merge=leaves_at)
 
 
-def request_pacing(requests: DataFrame, registry: DataFrame, delay_seconds: float = v.REQUEST_DELAY_SECONDS) -> DataFrame:
+def request_pacing(
+    requests: DataFrame, registry: DataFrame, delay_seconds: float = v.REQUEST_DELAY_SECONDS
+) -> DataFrame:
     """When each due request goes out, given that a feed sends one at a time and waits before each."""
     queued = salted_join(requests, registry.select("appliance_id", "feed_id"), "appliance_id").select(
         "appliance_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.plans.joins import salted_join
-from hearthlog.session import materialize
+from hearthlog.session import write_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,13 +17,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     merges = []
-    for seed in count():
+    for number in count():
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        priority = F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
-        merge = materialize(neighbours.groupBy("node").agg(F.min(priority)["neighbour"].alias("component")))
+        # Keeping the hash for a second pass lets a hub that merged into a spoke pull in all its other spokes.
+        priority = F.struct(F.xxhash64(F.lit(number // 2), "neighbour"), "neighbour")
+        merge = write_out(neighbours.groupBy("node").agg(F.min(priority)["neighbour"].alias("component")))
         merges.append(merge)
         merged = _renamed(_renamed(edges, "a", merge, spread_by="b"), "b", merge, spread_by="a")
-        edges = materialize(merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        edges = write_out(merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.isEmpty():
             break
 

@@ -102,7 +102,7 @@ def stream_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_refresh_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the envelopes into a copy of the event table, refreshing when due and at the end, and show the sessions."""
+    """Stream the envelopes into a copy of the event table, and show its sessions after a last refresh."""
     capture = Capture(spark, folder)
     store = copy_of_events(capture)
     job = partial(export.stream_export, sinks=[export.TableSink(store)], checkpoint=scratch_folder(spark))

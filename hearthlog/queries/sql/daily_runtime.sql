@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT appliance_id, midnight::DATE AS run_date,
-           sum(epoch_us(least(end_time, midnight + INTERVAL 1 DAY)) - epoch_us(greatest(start_time, midnight))) AS micros,
+           sum(epoch_us(least(end_time, midnight + INTERVAL 1 DAY)) - epoch_us(greatest(start_time, midnight)))
+               AS micros,
            count(*) FILTER (start_time >= midnight) AS n_started
     FROM (SELECT *, unnest(generate_series(start_time::DATE, end_time, INTERVAL 1 DAY)) AS midnight FROM $sessions)
     GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH RECURSIVE drops AS (SELECT * FROM $stored_events WHERE event = 'DISCONNECTED' AND appliance_id <> ''),
 links AS (
     SELECT one.appliance_id, other.appliance_id AS partner
-    FROM drops AS one JOIN drops AS other ON other.ts BETWEEN one.ts - INTERVAL 3 SECONDS AND one.ts + INTERVAL 3 SECONDS
+    FROM drops AS one
+    JOIN drops AS other ON other.ts BETWEEN one.ts - INTERVAL 3 SECONDS AND one.ts + INTERVAL 3 SECONDS
     WHERE one.appliance_id <> other.appliance_id
     GROUP BY ALL
     HAVING count(DISTINCT least(one.ts, other.ts)::DATE) >= 3

@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT *, count(*) FILTER (error_key IS DISTINCT FROM '429') OVER in_feed AS served, lead(ts) OVER in_feed AS next_ts
+    SELECT *, count(*) FILTER (error_key IS DISTINCT FROM '429') OVER in_feed AS served,
+           lead(ts) OVER in_feed AS next_ts
     FROM $wrapped_responses
     WHERE status <> 'malformed'
     WINDOW in_feed AS (PARTITION BY feed_id ORDER BY ts, response_id)

@@ -14,7 +14,8 @@ SELECT line_id, feed_id, file_name,
            ELSE 'malformed'
        END AS status,
        line ->> 'appliance_id' AS appliance_id, line ->> 'event' AS event,
-       try(make_timestamp(floor(seconds)::BIGINT * 1000000 + round_even((seconds - floor(seconds)) * 1e6, 0)::BIGINT)) AS ts,
+       try(make_timestamp(floor(seconds)::BIGINT * 1000000 + round_even((seconds - floor(seconds)) * 1e6, 0)::BIGINT))
+           AS ts,
        CASE WHEN json_type(line, '$.data') = 'OBJECT' THEN line -> 'data' END AS data,
        CASE WHEN json_type(line, '$.error') = 'OBJECT' THEN line -> 'error' END AS error
 FROM parsed

@@ -7,7 +7,8 @@ WITH labelled AS (
            data -> '/BSH.Common.Option.RemainingProgramTime' AS remaining,
            CASE
                WHEN finished OR event IN ('CONNECTED', 'DISCONNECTED') THEN false
-               WHEN reported IS NOT NULL AND coalesce(remaining::VARCHAR, '') NOT IN ('0', '0.0', '"0"', 'null') THEN true
+               WHEN reported IS NOT NULL AND coalesce(remaining::VARCHAR, '') NOT IN ('0', '0.0', '"0"', 'null')
+                   THEN true
                ELSE state IN ('Run', 'Pause', 'Aborting', 'DelayedStart')
            END AS label
     FROM $histories
@@ -27,7 +28,8 @@ runs AS (
     FROM activations
 ),
 programs AS (
-    SELECT *, arg_max(reported, place) OVER (PARTITION BY history, appliance_id, run_id ORDER BY place) AS active_program
+    SELECT *,
+           arg_max(reported, place) OVER (PARTITION BY history, appliance_id, run_id ORDER BY place) AS active_program
     FROM runs
 ),
 starts AS (

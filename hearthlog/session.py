@@ -61,6 +61,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """``materialize`` through a Parquet table, for loops.
+
+    A checkpoint keeps its plan's size estimate, which joins multiply until the number alone stalls the optimizer.
+    A table is simply as large as its files.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during a block that reads them several times."""

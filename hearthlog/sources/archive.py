@@ -5,31 +5,44 @@ from pyspark.sql import functions as F
 
 from hearthlog.plans.timeline import Timeline, previous
 
-# A log is a *.jsonl file, or a folder of that name in which Spark wrote it in parts.
-_LOG_NAME = r"/(?:file_name=([^/]*)/part-[^/]*|([^/]*\.jsonl)(?:/part-[^/]*)?)$"
+_PATH = "_metadata.file_path"
 
 
-def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every log, as ``line_text`` with its ``file_name``.
+def _folder_value(name: str, as_type: str) -> Column:
+    """The value of the innermost folder called ``<name>=<value>`` on a line's path."""
+    value = F.substring_index(F.substring_index(_PATH, f"/{name}=", -1), "/", 1)
+    return F.when(F.col(_PATH).contains(f"/{name}="), value.try_cast(as_type))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    ``feed_id`` and ``log_date`` come from folders named ``feed_id=<feed>`` and ``log_date=<day>``, and are null
-    without them. ``line_id`` sorts in reading order: by feed, path and position in the file.
-    """
-    path = F.col("_metadata.file_path")
 
-    def in_path(pattern: str, group: int = 1) -> Column:
-        return F.regexp_extract(path, pattern, group)
+def _log_name() -> Column:
+    """The name of the log to which a file belongs, or null if it belongs to none."""
+    file = F.substring_index(_PATH, "/", -1)
+    folder = F.substring_index(F.substring_index(_PATH, "/", -2), "/", 1)
+    return _unescaped(
+        F.when(file.endswith(".jsonl"), file)
+        .when(folder.startswith("file_name="), _unescaped(_folder_value("file_name", "string")))
+        .when(folder.endswith(".jsonl"), folder)
+    )
 
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    feed_id = in_path(r".*/feed_id=(-?\d+)/").try_cast("long")
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(path.rlike(_LOG_NAME))
+def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every log, as ``line_text`` with its ``file_name``.
+
+    A log is a *.jsonl file, or a folder of that name in which Spark wrote it in parts. ``feed_id`` and ``log_date``
+    come from folders named ``feed_id=<feed>`` and ``log_date=<day>``, and are null without them. ``line_id`` sorts in
+    reading order: by feed, path and position in the file.
+    """
+    feed_id = _folder_value("feed_id", "bigint")
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(_log_name().isNotNull())
     return lines.select(
-        F.struct(feed_id, path, "_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_id"),
+        F.struct(feed_id, _PATH, "_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_id"),
         feed_id.alias("feed_id"),
-        F.concat(unescaped(unescaped(in_path(_LOG_NAME, 1))), unescaped(in_path(_LOG_NAME, 2))).alias("file_name"),
-        in_path(r".*/log_date=([^/]+)/").try_cast("date").alias("log_date"),
+        _log_name().alias("file_name"),
+        _folder_value("log_date", "date").alias("log_date"),
         F.col("value").alias("line_text"),
     )
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog import schemas
 from hearthlog.session import configure
-from hearthlog.storage.files import Files
 
 # Spark gives a scan task at least this much Parquet, which unpacks to a hundred times as much JSON.
 _LEAST_BYTES_PER_TASK = 4 << 20
@@ -54,10 +53,9 @@ class Capture:
 
     def _read(self, table: str, schema: str, spread_by: str) -> DataFrame:
         """Read a table. One that would keep most cores idle while a few parse its JSON is spread over them."""
-        path = f"{self.folder}/{table}.parquet"
-        rows = self.spark.read.schema(schema).parquet(path)
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
         cores = self.spark.sparkContext.defaultParallelism
-        size = Files(self.spark, path).size(path)
+        size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
         if _LEAST_BYTES_PER_TASK // 8 < size < cores * _LEAST_BYTES_PER_TASK // 2:
             return rows.repartition(cores, spread_by)
         return rows

@@ -18,10 +18,6 @@ class Files:
         """``path`` with its scheme, as other applications have to name it."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def size(self, path: str) -> int:
-        """The number of bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder``; none if it does not exist."""
         path = self._path(folder)

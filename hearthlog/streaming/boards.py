@@ -45,7 +45,9 @@ class EventCounters(LiveAggregate):
 class LatestState(LiveAggregate):
     """Rebuilds each appliance's current state from a stream of events. A late row never replaces a newer value."""
 
-    schema = "appliance_id string, item_key string, item_value string, value_type string, updated_at timestamp, event string"
+    schema = """
+        appliance_id string, item_key string, item_value string, value_type string,
+        updated_at timestamp, event string"""
     keys = ("appliance_id", "item_key")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -73,8 +75,10 @@ class OpenAlerts(LiveTable):
         return of_appliances(stream).where(F.col("event").isin(v.EVENT, v.DISCONNECTED))
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        touched = batch.select("appliance_id").distinct()
+
         def of_touched(table: KeyedTable, spread_by: str) -> DataFrame:
-            return salted_join(table.read(), batch.select("appliance_id").distinct(), "appliance_id", "semi", [spread_by])
+            return salted_join(table.read(), touched, "appliance_id", "semi", [spread_by])
 
         if not self._marks.has(label):
             remembered = of_touched(self._marks, "ts")

@@ -2,7 +2,9 @@
 
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,13 +64,17 @@ class DatabaseSink:
 
 
 def fan_out(sinks: Sequence[Sink]) -> Sink:
-    """One sink that feeds all of ``sinks`` in turn. It is an error to have none, since events would be lost."""
+    """One sink that feeds all of ``sinks`` at once. It is an error to have none, since events would be lost."""
     if not sinks:
         raise ValueError("At least one sink is required.")
 
     def feed_all(envelopes: DataFrame, label: str) -> None:
-        for sink in sinks:
-            sink(envelopes, label)
+        # Each thread inherits the stream's job group, so that stopping the stream also cancels its jobs.
+        in_stream = inheritable_thread_target(envelopes.sparkSession)
+        with ThreadPoolExecutor(len(sinks)) as pool:
+            deliveries = [pool.submit(in_stream(sink), envelopes, label) for sink in sinks]
+        for delivery in deliveries:
+            delivery.result()
 
     return feed_all
 

@@ -98,7 +98,9 @@ def _resume(signals: DataFrame, states: DataFrame) -> DataFrame:
     numbered = (
         number_sessions(recent.unionByName(stand_ins, allowMissingColumns=True))
         .where("has_items IS NOT NULL")
-        .withColumns({name: F.expr(add_counts("sessions_before", name)) for name in ("session_id", "previous_session_id")})
+        .withColumns(
+            {name: F.expr(add_counts("sessions_before", name)) for name in ("session_id", "previous_session_id")}
+        )
     )
     state = "struct(ts, event, is_active, active_program, run_id IS NULL AS run_unknown)"
     return (

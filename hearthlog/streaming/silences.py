@@ -49,6 +49,8 @@ class FeedSilences(LiveTable):
         heard = self._heard.read()
         now = heard.agg(F.max("heard_until")).scalar()
         silences = heard.select(
-            "feed_id", F.col("heard_until").alias("silence_start"), F.lead("heard_from").over(in_feed).alias("silence_end")
+            "feed_id",
+            F.col("heard_until").alias("silence_start"),
+            F.lead("heard_from").over(in_feed).alias("silence_end"),
         ).where(micros_between("silence_start", F.coalesce("silence_end", now)) > timeout)
         self.table.replace(self.table.read(), silences, label)

@@ -93,7 +93,9 @@ def stream_events(
     answered = _SeenKeys(frames.sparkSession, f"{folder}/answered", "source_id bigint, ts timestamp")
 
     def handle(batch: DataFrame, label: str) -> None:
-        quarantine.add(batch.select("problem", as_record("source", "source_id", "feed_id", "received_at", "raw")), label)
+        quarantine.add(
+            batch.select("problem", as_record("source", "source_id", "feed_id", "received_at", "raw")), label
+        )
         decoded = batch.where("problem IS NULL").drop("problem", "raw")
         polled = F.col("source") == POLL
         with cached(answered.keep_new(decoded.where(polled), label).distinct()) as answers:

@@ -73,7 +73,9 @@ def sessions_of(events, gap_seconds=5400):
             programs = {last_segment(text(row["items"].get(v.ACTIVE_PROGRAM))) for row in kept} - {None}
             details = {name: value for row in kept for name, value in row["items"].items()}
             closing = rows[-1]["next"]
-            times = {"trigger_time": kept[0]["ts"], "start_time": (running or kept)[0]["ts"], "end_time": kept[-1]["ts"]}
+            times = {
+                "trigger_time": kept[0]["ts"], "start_time": (running or kept)[0]["ts"], "end_time": kept[-1]["ts"]
+            }
             content = {"program": min(programs, default=None), "details": details, "n_details": len(details)}
             ending = {"rows": rows, "closed_at": closing and closing["ts"], "outcome": outcome_of(rows, closing)}
             found.append(key | times | content | ending)
@@ -207,7 +209,9 @@ class Histories(Ingest):
             runs = [list(run) for _, run in groupby(rows, lambda row: row["item_value"])]
             for place, (run, following) in enumerate(zip(runs, [*runs[1:], None]), 1):
                 span = {"valid_from": run[0]["ts"], "valid_to": following and following[0]["ts"]}
-                versions.append(key | span | {"version_no": place, "item_value": run[0]["item_value"], "n_reports": len(run)})
+                versions.append(
+                    key | span | {"version_no": place, "item_value": run[0]["item_value"], "n_reports": len(run)}
+                )
         return versions
 
     @cached_property
@@ -216,7 +220,9 @@ class Histories(Ingest):
         for key, rows in grouped(self.heard_items, "appliance_id", "item_key"):
             if checks := [(known, row) for known, row in pairwise(rows) if row["event"] == v.STATUS_REQUEST]:
                 misses = [row["ts"] for known, row in checks if known["item_value"] != row["item_value"]]
-                report.append(key | {"n_checks": len(checks), "n_misses": len(misses), "last_miss": max(misses, default=None)})
+                report.append(
+                    key | {"n_checks": len(checks), "n_misses": len(misses), "last_miss": max(misses, default=None)}
+                )
         return report
 
     @cached_property
@@ -270,7 +276,9 @@ class Histories(Ingest):
             cleared = max((row["ts"] for row in rows if row["present"] is False), default=float("-inf"))
             standing = [row["ts"] for row in rows if row["present"] and row["ts"] > cleared]
             if standing and key["appliance_id"]:
-                alerts.append(key | {"open_since": min(standing), "last_reported": max(standing), "n_reports": len(standing)})
+                alerts.append(
+                    key | {"open_since": min(standing), "last_reported": max(standing), "n_reports": len(standing)}
+                )
         return alerts
 
     @cached_property
@@ -315,6 +323,8 @@ class Histories(Ingest):
     def throttle_requests(self):
         return throttle(self.request_candidates)
 
+    stream_throttle_requests = property(lambda self: self.throttle_requests)
+
     @cached_property
     def watch_follow_up_requests(self):
         events = [row | {"items": items_of(row) or {}} for row in firsts(self.pushed)]
@@ -337,7 +347,9 @@ class Histories(Ingest):
             found = {"response_id": None, "outcome": "missing", "latency_seconds": None}
             for answer in reversed(answers[row["appliance_id"], row["kind"].upper().replace("_", "-")]):
                 if 0 <= (latency := (answer["ts"] - row["ts"]) / SECOND) <= 120:
-                    found = {"response_id": answer["response_id"], "outcome": answer["status"], "latency_seconds": latency}
+                    found = {
+                        "response_id": answer["response_id"], "outcome": answer["status"], "latency_seconds": latency
+                    }
             report.append(row | found)
         return report
 
@@ -349,7 +361,9 @@ class Histories(Ingest):
     def event_counts(self):
         counts = Counter((row["appliance_id"], row["event"]) for row in self.envelopes)
         expected = {(None, v.KEEP_ALIVE)} | {(name, kind) for name in self.registry for kind in v.APPLIANCE_KINDS}
-        return [{"appliance_id": name, "event": kind, "n": counts[name, kind]} for name, kind in expected | counts.keys()]
+        return [
+            {"appliance_id": name, "event": kind, "n": counts[name, kind]} for name, kind in expected | counts.keys()
+        ]
 
     @cached_property
     def feed_times(self):

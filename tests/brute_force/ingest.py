@@ -123,14 +123,17 @@ def decode_frame(frame):
             values[name].append(rest.strip(" \t\r"))
     payloads = [parse(value) for value in values["data"] if value]
     if not values["event"] or INVALID in payloads:
-        return dict.fromkeys(("event", "appliance_id", "has_data", "data")) | {"status": "malformed" if frame else "empty"}
+        nothing = dict.fromkeys(("event", "appliance_id", "has_data", "data"))
+        return nothing | {"status": "malformed" if frame else "empty"}
     head = {"status": "ok", "event": values["event"][-1], "appliance_id": [None, *values["id"]][-1]}
     return head | payload_columns([None, *payloads][-1], None)
 
 
 class Ingest:
     def __init__(self, folder):
-        self.events = [row | {"items": as_object(parse(row["data"])) or {}} for row in read_table(folder, "appliance_events")]
+        self.events = [
+            row | {"items": as_object(parse(row["data"])) or {}} for row in read_table(folder, "appliance_events")
+        ]
         self.envelopes = ordered(read_table(folder, "event_envelopes"), "seq")
         self.lines = ordered(read_table(folder, "archive_lines"), "line_id")
         self.frames = ordered(read_table(folder, "wire_frames"), "frame_id")
@@ -273,7 +276,9 @@ class Ingest:
             verdicts.append({"appliance_id": key[0], "event_date": day_of(key[2]), "verdict": verdict})
         zeros = dict.fromkeys(("n_equal", "n_different", "n_archive_only", "n_table_only"), 0)
         return [
-            key | zeros | Counter(column(rows, "verdict")) for key, rows in grouped(verdicts, "appliance_id", "event_date")
+            key | zeros | Counter(column(rows, "verdict")) for key, rows in grouped(
+                verdicts, "appliance_id", "event_date"
+            )
         ]
 
     @cached_property

@@ -54,7 +54,9 @@ def outage_groups(events):
         group = {appliance}
         while wider := {other for member in group for other in links[member]} - group:
             group |= wider
-        found.append({"appliance_id": appliance, "group_id": min(group), "group_size": len(group), "n_links": len(partners)})
+        found.append(
+            {"appliance_id": appliance, "group_id": min(group), "group_size": len(group), "n_links": len(partners)}
+        )
     return found
 
 
@@ -123,7 +125,9 @@ class Reports(Histories):
         states = [row for row in self.heard_items if row["item_key"] == v.OPERATION_STATE and row["value"] is not None]
         moves = []
         for key, rows in grouped(states, "appliance_id"):
-            stays = [(state, next(run)["ts"]) for state, run in groupby(rows, lambda row: last_segment(row["item_value"]))]
+            stays = [
+                (state, next(run)["ts"]) for state, run in groupby(rows, lambda row: last_segment(row["item_value"]))
+            ]
             moves += [
                 {"from_state": left, "to_state": entered, "seconds": (end - start) / SECOND}
                 | {"appliance_type": self.listed_type(key["appliance_id"])}
@@ -149,7 +153,9 @@ class Reports(Histories):
 
     @cached_property
     def hourly_readings(self):
-        numbers = [row | {"hour_start": row["ts"] // HOUR * HOUR} for row in self.heard_items if row["value_type"] == "number"]
+        numbers = [
+            row | {"hour_start": row["ts"] // HOUR * HOUR} for row in self.heard_items if row["value_type"] == "number"
+        ]
         report = []
         for key, rows in grouped(numbers, "appliance_id", "item_key", "hour_start"):
             values = [float(row["value"]) for row in rows]
@@ -167,7 +173,10 @@ class Reports(Histories):
                     pairs.append(
                         pick(run, *SESSION)
                         | {"alert_key": alert["alert_key"], "alert_start": alert["start_time"]}
-                        | {"overlap_seconds": shared / SECOND, "raised_during": alert["start_time"] >= run["trigger_time"]}
+                        | {
+                            "overlap_seconds": shared / SECOND,
+                            "raised_during": alert["start_time"] >= run["trigger_time"],
+                        }
                     )
         return pairs
 
@@ -176,7 +185,11 @@ class Reports(Histories):
         report = []
         for key, rows in grouped((row for row in self.alert_intervals if row["raised"]), "alert_key"):
             times = [(row["end_time"] - row["start_time"]) / SECOND for row in rows if row["end_time"] is not None]
-            counts = {"n_raised": len(rows), "n_appliances": n_distinct(rows, "appliance_id"), "n_open": len(rows) - len(times)}
+            counts = {
+                "n_raised": len(rows),
+                "n_appliances": n_distinct(rows, "appliance_id"),
+                "n_open": len(rows) - len(times),
+            }
             levels = {"median_seconds": 0.5, "p90_seconds": 0.9, "max_seconds": 1}
             report.append(key | counts | {name: quantile(times, level) for name, level in levels.items()})
         return report
@@ -189,7 +202,13 @@ class Reports(Histories):
                 keys = {other["alert_key"] for other in alerts if 0 < other["start_time"] - alert["start_time"] <= HOUR}
                 followed.update((alert["alert_key"], key) for key in keys - {alert["alert_key"]})
         return [
-            {"first_key": first, "next_key": second, "n_first": totals[first], "n_followed": n, "confidence": n / totals[first]}
+            {
+                "first_key": first,
+                "next_key": second,
+                "n_first": totals[first],
+                "n_followed": n,
+                "confidence": n / totals[first],
+            }
             for (first, second), n in followed.items()
         ]
 
@@ -279,7 +298,9 @@ class Reports(Histories):
             for dry in reversed(runs["Dryer", wash["feed_id"]]):
                 if 0 <= (wait := dry["trigger_time"] - wash["end_time"]) <= 6 * HOUR:
                     found = dict(zip(found, (dry["appliance_id"], dry["session_id"], dry["program"], wait / SECOND)))
-            own = {"washer_id": wash["appliance_id"], "washer_session_id": wash["session_id"], "wash_end": wash["end_time"]}
+            own = {
+                "washer_id": wash["appliance_id"], "washer_session_id": wash["session_id"], "wash_end": wash["end_time"]
+            }
             report.append(own | found | pick(wash, "feed_id"))
         return report
 
@@ -291,7 +312,9 @@ class Reports(Histories):
                 reported, truth = row["items"].get(v.REMAINING_TIME), (run["closed_at"] - row["ts"]) / SECOND
                 if row["ts"] >= run["start_time"] and isinstance(reported, Decimal) and reported > 0:
                     horizon = "near" if truth < 900 else "mid" if truth < 3600 else "far"
-                    readings.append({"program": run["program"], "horizon": horizon, "run": place, "error": float(reported) - truth})
+                    readings.append(
+                        {"program": run["program"], "horizon": horizon, "run": place, "error": float(reported) - truth}
+                    )
         return [
             key
             | {"n_readings": len(rows), "n_sessions": n_distinct(rows, "run")}
@@ -307,7 +330,9 @@ class Reports(Histories):
             runs = sessions_of(self.events, gap)
             lengths = [run["end_time"] - run["trigger_time"] for run in runs]
             counts = {"n_sessions": len(runs), "n_without_program": column(runs, "program").count(None)}
-            report.append(counts | {"gap_seconds": gap, "n_instant": lengths.count(0), "total_seconds": sum(lengths) / SECOND})
+            report.append(
+                counts | {"gap_seconds": gap, "n_instant": lengths.count(0), "total_seconds": sum(lengths) / SECOND}
+            )
         return report
 
     @cached_property
@@ -323,7 +348,9 @@ class Reports(Histories):
         for program, by_use in users.items():
             offered, run = by_use["offered"], by_use[v.ACTIVE_PROGRAM]
             counts = {"n_offering": len(offered), "n_selecting": len(by_use[v.SELECTED_PROGRAM]), "n_running": len(run)}
-            report.append(counts | {"program": program, "n_never_run": len(offered - run), "n_unlisted": len(run - offered)})
+            report.append(
+                counts | {"program": program, "n_never_run": len(offered - run), "n_unlisted": len(run - offered)}
+            )
         return report
 
     @cached_property

@@ -40,6 +40,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     found, wanted = Counter(_comparable(rows_of(table), names)), Counter(_comparable(expected, names))
     extra, missing = (sorted(rows.elements(), key=_sort_key) for rows in (found - wanted, wanted - found))
     differing = [pair for pair in zip(extra, missing) if not all(map(_close, *pair))]
+    examples = differing[:2] or (extra + missing)[-2:]
     assert len(extra) == len(missing) and not differing, (
-        f"{names}: {len(extra)} unexpected and {len(missing)} missing rows, such as {differing[:2] or (extra + missing)[-2:]}"
+        f"{names}: {len(extra)} unexpected and {len(missing)} missing rows, such as {examples}"
     )

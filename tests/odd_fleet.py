@@ -21,19 +21,35 @@ TABLES = {
     "appliance_listings": schemas.APPLIANCE_LISTINGS,
     "program_listings": schemas.PROGRAM_LISTINGS,
 }
-ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp": pa.timestamp("us", "UTC")
+}
 
 APPLIANCES = ["washer", "Washer", "dryer-1", "dryer-2", "007", "7", "öfen 🔥", "it's", "fridge", "hob", "hood", ""]
-PROGRAMS = ["Laundry.Washer.Program.Wool", "Laundry.Washer.Program.Mix.Eco", "Laundry.Dryer.Program.Wool", "Dotless", "crème."]
-ALERTS = [v.PROGRAM_FINISHED, "Laundry.Washer.Event.Blocked", "Laundry.Dryer.Event.Blocked", "Oven.Event.Hot", "Oven.event.Hot"]
-STATES = [*v.ACTIVE_STATES, v.RUN, v.RUN, v.FINISHED, v.FINISHED, v.ERROR, "State.Ready", "Other.Run", v.RUN.lower(), None, 3]
+PROGRAMS = [
+    "Laundry.Washer.Program.Wool", "Laundry.Washer.Program.Mix.Eco", "Laundry.Dryer.Program.Wool", "Dotless", "crème."
+]
+ALERTS = [
+    v.PROGRAM_FINISHED,
+    "Laundry.Washer.Event.Blocked",
+    "Laundry.Dryer.Event.Blocked",
+    "Oven.Event.Hot",
+    "Oven.event.Hot",
+]
+STATES = [
+    *v.ACTIVE_STATES, v.RUN, v.RUN, v.FINISHED, v.FINISHED, v.ERROR, "State.Ready", "Other.Run", v.RUN.lower(), None, 3
+]
 KINDS = [*v.APPLIANCE_KINDS, *[v.NOTIFY, v.STATUS, v.EVENT] * 4, v.KEEP_ALIVE, "notify", "MYSTERY"]
 STEPS = [0, 0, 0.000001, 1, 2.5, 10, 30, 60, 120, 299.999999, 300, 900, 1800, 3600, 5400, 5400.000001, 20000]
-ERROR_KEYS = ["429", "429", "429", "503", "éöü", v.OFFLINE, v.NO_PROGRAM_ACTIVE, v.NO_PROGRAM_SELECTED, v.WRONG_OPERATION_STATE]
+ERROR_KEYS = [
+    "429", "429", "429", "503", "éöü", v.OFFLINE, v.NO_PROGRAM_ACTIVE, v.NO_PROGRAM_SELECTED, v.WRONG_OPERATION_STATE
+]
 
 # Numbers that are spliced into the JSON with exactly this spelling.
 SPELLINGS = ["0.0", "-0.0", "0e0", "1.50", "15e-1", "1E3", "1e-7", "-2.5e21", "12345678901234567890123"]
-VALUES = [True, False, "false", 0, "0", 1.5, -3, None, "null", "", "é", "é", 'a"}\\\n😀', [], [1, None], {"b": 1, "a": {}}]
+VALUES = [
+    True, False, "false", 0, "0", 1.5, -3, None, "null", "", "é", "é", 'a"}\\\n😀', [], [1, None], {"b": 1, "a": {}}
+]
 VALUES += [f"<{spelling}>" for spelling in SPELLINGS]
 
 
@@ -79,7 +95,9 @@ class OddFleet(random.Random):
         if not self.chance(share):
             return source
         glued = [source + source, source + " x", source + "]", source + ",1", f" {source}\r", source.replace('"', "'")]
-        return self.choice([*glued, source[:-1], source[1:], "", " \t\r", "null", "[]", "7", "{}", "<html>", '{"a":NaN}'])
+        return self.choice(
+            [*glued, source[:-1], source[1:], "", " \t\r", "null", "[]", "7", "{}", "<html>", '{"a":NaN}']
+        )
 
     def items(self, kind):
         choices = {
@@ -107,7 +125,10 @@ class OddFleet(random.Random):
         for day in range(1, 8):
             for _ in range(4):
                 moment = START + day * 86400 + self.choice([-2, 40000])
-                moments += [(name, v.DISCONNECTED, moment + self.choice([0, 1, 3, 3.5, 6])) for name in self.sample(APPLIANCES, 3)]
+                moments += [
+                    (name, v.DISCONNECTED, moment + self.choice([0, 1, 3, 3.5, 6]))
+                    for name in self.sample(APPLIANCES, 3)
+                ]
         keys = dict.fromkeys((appliance, kind, round(time * 1e6)) for appliance, kind, time in moments)
         return [(*key, self.damaged(self.dumps(self.items(key[1])))) for key in keys]
 
@@ -118,7 +139,9 @@ class OddFleet(random.Random):
         if entries and self.chance(0.15):
             entries.append({"key": entries[0]["key"], "value": "again"})
         if self.chance(0.06):
-            entries.append(self.choice([{"key": "k"}, {"value": 1}, {"key": 1, "value": 1}, {"Key": "k", "value": 1}, None, 5]))
+            entries.append(
+                self.choice([{"key": "k"}, {"value": 1}, {"key": 1, "value": 1}, {"Key": "k", "value": 1}, None, 5])
+            )
         return self.choice([None, {}, "[]"]) if self.chance(0.04) else entries
 
     def payload(self, kind, time):
@@ -128,7 +151,8 @@ class OddFleet(random.Random):
             return {"key": "Unit.Link", "value": self.choice(VALUES)}
         if kind.endswith("PROGRAM-REQUEST"):
             return {"key": self.choice([*PROGRAMS, None]), "options": self.entries(kind, time)}
-        return {{v.STATUS_REQUEST: "status", v.SETTINGS_REQUEST: "settings"}.get(kind, "items"): self.entries(kind, time)}
+        name = {v.STATUS_REQUEST: "status", v.SETTINGS_REQUEST: "settings"}.get(kind, "items")
+        return {name: self.entries(kind, time)}
 
     def failure(self):
         if self.chance(0.25):
@@ -150,7 +174,9 @@ class OddFleet(random.Random):
             data = None if self.chance(0.05) else self.damaged(self.dumps(self.payload(kind, time)))
             error = self.dumps(self.failure()) if self.chance(0.2) else None
             data = data and data.replace("{", "{\r\n", self.chance(0.1))
-            rows.append((3 * place, self.randint(1, 2), appliance, kind, None if self.chance(0.04) else time, data, error))
+            rows.append(
+                (3 * place, self.randint(1, 2), appliance, kind, None if self.chance(0.04) else time, data, error)
+            )
             if self.chance(0.1):
                 rows.append((3 * place + 1, *rows[-1][1:]))
         return rows
@@ -161,10 +187,14 @@ class OddFleet(random.Random):
             line = {"appliance_id": appliance, "event": kind, "timestamp": time, "data": self.payload(kind, time)}
             line |= {"error": self.failure()} if self.chance(0.2) else {"Event": 1}
             if self.chance(0.08):
-                line[self.choice(["appliance_id", "event", "timestamp"])] = self.choice([None, -1, 2e11, True, str(time)])
+                line[
+                    self.choice(["appliance_id", "event", "timestamp"])
+                ] = self.choice([None, -1, 2e11, True, str(time)])
             if self.chance(0.05):
                 del line[self.choice(list(line))]
-            lines.append((self.choice([2, 10]), f"log {self.choice(['a', 'b+%', 'ç'])}.jsonl", self.damaged(self.dumps(line), 0.1)))
+            lines.append(
+                (self.choice([2, 10]), f"log {self.choice(['a', 'b+%', 'ç'])}.jsonl", self.damaged(self.dumps(line), 0.1)),
+            )
         return [(place, *line) for place, line in enumerate(sorted(lines, key=lambda line: line[:2]))]
 
     def frames(self, responses):
@@ -174,7 +204,9 @@ class OddFleet(random.Random):
             data = "" if kind == v.KEEP_ALIVE else self.damaged(self.dumps(self.payload(kind, time)))
             lines = [f"event:{kind}", f"data:{data}"] + ([] if appliance is None else [f"id: {appliance}\t"])
             if self.chance(0.2):
-                lines.append(self.choice([": ping", "data:", "data:7", "data:{", "event:", "Event:X", " id:x", "x\rid:y", "id:a "]))
+                lines.append(
+                    self.choice([": ping", "data:", "data:7", "data:{", "event:", "Event:X", " id:x", "x\rid:y", "id:a "]),
+                )
             if self.chance(0.1):
                 lines = self.sample(lines, self.randint(0, len(lines)))
             ending = self.choice(["\n", "\r\n"])
@@ -205,13 +237,19 @@ class OddFleet(random.Random):
         for place in range(40):
             names = self.choices([*APPLIANCES, "brief-1", "brief-2"], k=self.randint(0, 6))
             entries = [{"haId": name, "type": self.choice(["Washer", "Dryer", "Oven"])} for name in names]
-            rows.append((place, self.randint(2, 6), START + self.choice([-9e4, -9e4, 0.5, 400]), self.answer("homeappliances", entries)))
-        laundry = [{"haId": name, "type": kind} for name, kind in zip(APPLIANCES, ["Washer", "Washer", "Dryer", "Dryer"])]
+            rows.append(
+                (place, self.randint(2, 6), START + self.choice([-9e4, -9e4, 0.5, 400]), self.answer("homeappliances", entries)),
+            )
+        laundry = [
+            {"haId": name, "type": kind} for name, kind in zip(APPLIANCES, ["Washer", "Washer", "Dryer", "Dryer"])
+        ]
         return [*rows, (40, 1, START + 500.0, self.dumps({"data": {"homeappliances": laundry}})), (41, 8, START, None)]
 
     def program_listings(self):
         rows = [(0, 1, APPLIANCES[0], START - 1.0, self.dumps({"data": {"programs": [{"key": PROGRAMS[0]}]}}))]
         for place in range(1, 40):
             entries = [{"key": program} for program in self.choices(PROGRAMS, k=self.randint(0, 4))]
-            rows.append((place, 1, self.choice([*APPLIANCES, *"abcdefg"]), START + self.randint(0, 3), self.answer("programs", entries)))
+            rows.append(
+                (place, 1, self.choice([*APPLIANCES, *"abcdefg"]), START + self.randint(0, 3), self.answer("programs", entries)),
+            )
         return rows + self.sample(rows, 5)

@@ -12,7 +12,9 @@ from tests.builders import fetch
 
 
 def test_active_appliances_on_dirty_data(spark, odd_capture, expected):
-    running = [row | {"day": day_of(row["ts"])} for row in expected.heard if row["items"].get(v.OPERATION_STATE) == v.RUN]
+    running = [
+        row | {"day": day_of(row["ts"])} for row in expected.heard if row["items"].get(v.OPERATION_STATE) == v.RUN
+    ]
     found = fetch(appliances.approx_active_appliances(spark, odd_capture))
     assert sorted(column(found, "event_date")) == sorted(set(column(running, "day")))
     for row in found:

@@ -8,7 +8,9 @@ from tests.brute_force import basics
 from tests.builders import fetch, table
 
 # Deliberately broken JSON, made up for the test, followed by valid texts.
-TEXTS = ["", " ", "{", '{"a":1}{"a":2}', '{"a":1} x', '{"a":1}]', '{"a":1},1', '{"a":1}}', "{'a':1}", "NaN", "01", "1 2"]
+TEXTS = [
+    "", " ", "{", '{"a":1}{"a":2}', '{"a":1} x', '{"a":1}]', '{"a":1},1', '{"a":1}}', "{'a':1}", "NaN", "01", "1 2"
+]
 TEXTS += ['{"a":1,"a":2}', ' {"b":"}","a":{"d":1.50,"c":[]}}\r', '"é\\n"', "null", "false", "[]", "{}", '{"é":"😀"}']
 TEXTS += ["0.0", "-0.0", "-0e0", "100", "1E3", "15e-1", "1e-7", "2.5e21", "0.000000010", "12345678901234567890123"]
 
@@ -29,7 +31,9 @@ def test_instants_round_the_exact_double_with_halves_to_even(spark):
     draw = random.Random(0)
     seconds = [1.7e9 + draw.random() * 1e6 for _ in range(3000)]
     seconds += [1.7e9 + half / 128 for half in range(128)]
-    seconds += [sign * (whole + (micros + 0.5) / 1e6) for sign in (1, -1) for whole in (0, 1, 70) for micros in range(200)]
+    seconds += [
+        sign * (whole + (micros + 0.5) / 1e6) for sign in (1, -1) for whole in (0, 1, 70) for micros in range(200)
+    ]
     rows = table(spark, "seconds double", [{"seconds": value} for value in [*seconds, 0.0, 0.9999996, 1e11]])
     for row in fetch(rows.withColumn("ts", instant("seconds")).withColumn("day", utc_date("ts"))):
         assert row["ts"] == basics.instant(row["seconds"])

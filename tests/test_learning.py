@@ -42,11 +42,15 @@ def test_segments_are_tighter_than_a_split_by_peak_hour(spark, trial):
         if len(runs) >= 5:
             counts = np.bincount([run["trigger_time"] // HOUR % 24 for run in runs], minlength=24)
             profiles[key["appliance_id"]] = counts / len(runs)
-            wanted.append(key | {"n_sessions": len(runs), "peak_hour": counts.argmax(), "segment": counts.argmax() // 6})
+            wanted.append(
+                key | {"n_sessions": len(runs), "peak_hour": counts.argmax(), "segment": counts.argmax() // 6}
+            )
     assert_same_rows(result.drop("segment"), wanted)
 
     def cost(rows):
-        groups = [np.array([profiles[row["appliance_id"]] for row in members]) for _, members in grouped(rows, "segment")]
+        groups = [
+            np.array([profiles[row["appliance_id"]] for row in members]) for _, members in grouped(rows, "segment")
+        ]
         return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
     found = fetch(result)
@@ -56,7 +60,9 @@ def test_segments_are_tighter_than_a_split_by_peak_hour(spark, trial):
 
 def test_durations_beat_the_median(spark, trial):
     result = models.predict_session_duration(spark, trial.folder)
-    runs = [run | {"actual_seconds": run["seconds"]} for run in trial.truth.typed_sessions if run["program"] is not None]
+    runs = [
+        run | {"actual_seconds": run["seconds"]} for run in trial.truth.typed_sessions if run["program"] is not None
+    ]
     assert_same_rows(result.drop("predicted_seconds"), [run for run in runs if run["trigger_time"] >= trial.cutoff])
     found = fetch(result)
     assert all(0 <= row["predicted_seconds"] < float("inf") for row in found)
@@ -95,7 +101,9 @@ def test_an_appliances_own_label_does_not_affect_its_prediction(spark):
     stored = events(spark, [event(f"unit-{n}", 0, v.NOTIFY, {f"key-{n % 2}": 1, "shared": 1}) for n in range(12)])
 
     def judged_when_listed_as(label):
-        listed = [{"appliance_id": f"unit-{n}", "appliance_type": ("Hob", "Oven")[n % 2] if n else label} for n in range(12)]
+        listed = [
+            {"appliance_id": f"unit-{n}", "appliance_type": ("Hob", "Oven")[n % 2] if n else label} for n in range(12)
+        ]
         registry = table(spark, "appliance_id string, appliance_type string", listed)
         row = classify_appliance_type(stored, registry).where("appliance_id = 'unit-0'").first()
         return row.predicted_type, round(row.confidence, 9)
@@ -108,7 +116,10 @@ def test_risks_rank_alerted_appliances_higher(spark, trial):
     result = models.predict_alert_risk(spark, trial.folder)
     alerts = Counter((row["appliance_id"], row["start_time"] >= trial.cutoff) for row in trial.truth.faults)
     known = {row["appliance_id"] for row in trial.truth.heard if row["ts"] < trial.cutoff}
-    wanted = [{"appliance_id": name, "n_past_alerts": alerts[name, False], "alerted": alerts[name, True] > 0} for name in known]
+    wanted = [
+        {"appliance_id": name, "n_past_alerts": alerts[name, False], "alerted": alerts[name, True] > 0}
+        for name in known
+    ]
     assert_same_rows(result.drop("risk"), wanted)
     found = fetch(result)
     assert all(0 <= row["risk"] <= 1 for row in found)
@@ -145,7 +156,9 @@ def test_planted_oddities_are_ranked_first_and_explained(spark):
         end = minutes + draw.randint(-3, 3)
         rows.append(event(name, -1, v.CONNECTED))
         rows.append(event(name, 0, v.STATUS, {v.OPERATION_STATE: v.RUN, v.ACTIVE_PROGRAM: "Oven.Program.Bake"}))
-        rows.extend(event(name, 60 * n, v.NOTIFY, {"Heat": heat + draw.randint(-9, 9)}) for n in [*range(1, end, step), end])
+        rows.extend(
+            event(name, 60 * n, v.NOTIFY, {"Heat": heat + draw.randint(-9, 9)}) for n in [*range(1, end, step), end]
+        )
         rows.extend(event(name, 90 + n, v.STATUS, {v.OPERATION_STATE: v.PAUSE}) for n in range(pauses))
 
     for number in range(60):

@@ -79,7 +79,10 @@ def test_the_throttle_is_exact_for_candidates_that_never_pause(spark, min_second
 def test_quantiles_are_exact_with_ties_nulls_and_null_groups(spark):
     draw = random.Random(0)
     rows = [
-        {"name": draw.choice(["hot", "hot", "cold", None]), "value": draw.choice([None, 0.0, 3600.0, draw.gauss(0, 99)])}
+        {
+            "name": draw.choice(["hot", "hot", "cold", None]),
+            "value": draw.choice([None, 0.0, 3600.0, draw.gauss(0, 99)]),
+        }
         for _ in range(999)
     ] + [{"name": "one", "value": -1.0}, {"name": "none", "value": None}]
     levels = {"least": 0.0, "low": 0.1, "median": 0.5, "high": 0.62, "greatest": 1.0}
@@ -87,7 +90,9 @@ def test_quantiles_are_exact_with_ties_nulls_and_null_groups(spark):
         key | {"n_values": len(members)} | {name: quantile(column(members, "value"), q) for name, q in levels.items()}
         for key, members in grouped((row for row in rows if row["value"] is not None), "name")
     ]
-    assert_same_rows(exact_quantiles(table(spark, "name string, value double", rows), ["name"], "value", **levels), wanted)
+    assert_same_rows(
+        exact_quantiles(table(spark, "name string, value double", rows), ["name"], "value", **levels), wanted
+    )
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

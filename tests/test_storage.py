@@ -94,7 +94,8 @@ def test_an_append_that_stopped_between_two_files_is_completed_once(spark, tmp_p
 
 
 def test_lines_are_ordered_by_feed_file_and_position_even_in_split_files(spark, tmp_path):
-    for name, lines in {"feed_id=10/a.jsonl": ["last"], "feed_id=9/b.jsonl": range(3000), "old.jsonl": ["x\ry"]}.items():
+    logs = {"feed_id=10/a.jsonl": ["last"], "feed_id=9/b.jsonl": range(3000), "old.jsonl": ["x\ry"]}
+    for name, lines in logs.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes("\n".join(map(str, lines)).encode())
     (tmp_path / "notes.txt").write_text("not a log")
@@ -107,5 +108,7 @@ def test_lines_are_ordered_by_feed_file_and_position_even_in_split_files(spark,
 
 @pytest.mark.parametrize(("names", "in_order"), [("aab", True), ("aba", False), ("ba", False)])
 def test_recognises_lines_that_were_not_read_file_by_file(spark, names, in_order):
-    lines = spark.createDataFrame([(place, 1, name) for place, name in enumerate(names)], ["line_id", "feed_id", "file_name"])
+    lines = spark.createDataFrame(
+        [(place, 1, name) for place, name in enumerate(names)], ["line_id", "feed_id", "file_name"]
+    )
     assert follows_file_order(lines) is in_order

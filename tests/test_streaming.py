@@ -93,7 +93,9 @@ def shuffled_results(spark, odd_capture, stops, tmp_path_factory):
         job, source = LIVE_TABLES[name]
         job = partial(job, capture.spark, str(root / name))
         if name == "watch_follow_up_requests":
-            job = partial(job, appliance_registry(capture.appliance_listings), program_catalog(capture.program_listings))
+            job = partial(
+                job, appliance_registry(capture.appliance_listings), program_catalog(capture.program_listings)
+            )
         rows = getattr(capture, source)
         # Most rows arrive in random order, and a few stragglers after all others.
         lot = F.pmod(F.hash(*rows.columns), F.lit(201))
