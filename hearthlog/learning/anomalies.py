@@ -1,6 +1,6 @@
 """Learn what normal runs of each program look like, and rank the sessions that depart from that."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog import vocabulary as v
@@ -14,36 +14,38 @@ from hearthlog.session import materialize
 
 _SESSION = (*SESSION_KEY, "program", "start_time")
 
+# The measures of every session, each with the least spread that it is taken to have. Without that, a measure that
+# hardly ever varies would drown the others. A sensor reading has a least spread of one unit.
+_LEAST_SPREADS = {"duration_seconds": 30.0, "longest_silence_seconds": 300.0, "n_pauses": 0.5}
+_LEAST_RELATIVE_SPREAD = 0.05
+
+# Too little of these is no cause for concern.
+_ONLY_EXCESS_COUNTS = ("longest_silence_seconds", "n_pauses")
+
 # In a normal distribution the first and the ninth decile lie this many standard deviations from the median.
 _DECILE_DEVIATIONS = 1.2816
 
-# The least spread on the logarithmic scale, so that a measure that hardly ever varies does not drown the others.
-_LEAST_SPREAD = 0.15
-
 
 def unusual_sessions(events: DataFrame, threshold: float = 4.0, min_peers: int = 8) -> DataFrame:
     """Score and rank every session by how far it is from the other runs of its program.
 
-    A session is measured by its duration, its longest silence, its number of pauses and the mean of each sensor
-    reading. Each measure is compared, on a logarithmic scale, with the program's median and with the spread on that
-    side of it, which outliers barely move. ``score`` combines the deviations as the root of their sum of squares.
-    ``main_cause`` is the measure that deviates most, with its ``observed`` and ``typical`` value, and ``is_unusual``
-    says whether it does so by at least ``threshold`` standard deviations. Measures that fewer than ``min_peers``
-    sessions of the program have are not judged.
+    A session is measured by its duration, its longest silence, its number of pauses, and the mean and peak of each
+    sensor reading. Each measure is compared with the program's median and with the spread on that side of it, which
+    outliers barely move. ``score`` combines the deviations as the root of their sum of squares. ``main_cause`` is the
+    measure that deviates most, with its ``observed`` and ``typical`` value, and ``is_unusual`` says whether it does so
+    by at least ``threshold`` standard deviations. Measures that fewer than ``min_peers`` sessions of the program have
+    are not judged.
     """
     measures = materialize(_measures(events))
     norms = (
         measures.groupBy("peers")
-        .agg(F.percentile_approx(F.asinh("observed"), [0.1, 0.5, 0.9]).alias("deciles"), F.count("*").alias("n"))
+        .agg(F.percentile_approx("observed", [0.1, 0.5, 0.9]).alias("deciles"), F.count("*").alias("n"))
         .where(F.col("n") >= min_peers)
     )
-    offset = F.asinh("observed") - F.col("deciles")[1]
-    reach = F.when(offset < 0, F.expr("deciles[1] - deciles[0]")).otherwise(F.expr("deciles[2] - deciles[1]"))
-    deviation = F.abs(offset) / F.greatest(reach / _DECILE_DEVIATIONS, F.lit(_LEAST_SPREAD))
-    finding = "struct(deviation, peers.measure AS main_cause, observed, sinh(deciles[1]) AS typical)"
+    finding = "struct(deviation, peers.measure AS main_cause, observed, deciles[1] AS typical)"
     scored = materialize(
         salted_join(measures, norms, "peers", "left", SESSION_KEY)
-        .withColumn("deviation", deviation)
+        .withColumn("deviation", _deviation())
         .groupBy(*_SESSION)
         .agg(
             F.expr("round(sqrt(coalesce(sum(deviation * deviation), 0)), 6) AS score"),
@@ -59,6 +61,20 @@ def unusual_sessions(events: DataFrame, threshold: float = 4.0, min_peers: int =
     return ranked.select("rank", *_SESSION, "score", is_unusual, "worst.main_cause", "worst.observed", "worst.typical")
 
 
+def _deviation() -> Column:
+    """By how many standard deviations ``observed`` is off, judged by the ``deciles`` of its peers."""
+    measure = F.col("peers.measure")
+    low, typical, high = (F.col("deciles")[place] for place in range(3))
+    offset = F.col("observed") - typical
+    least = F.create_map(*(F.lit(part) for entry in _LEAST_SPREADS.items() for part in entry))
+    spread = F.greatest(
+        F.when(offset < 0, typical - low).otherwise(high - typical) / _DECILE_DEVIATIONS,
+        F.abs(typical) * _LEAST_RELATIVE_SPREAD,
+        F.coalesce(F.try_element_at(least, measure), F.lit(1.0)),
+    )
+    return F.when(measure.isin(*_ONLY_EXCESS_COUNTS) & (offset < 0), 0.0).otherwise(F.abs(offset) / spread)
+
+
 def _measures(events: DataFrame) -> DataFrame:
     """One row per session and measure, with the ``observed`` value and the ``peers`` to compare it with."""
     pauses = (F.col("operation_state").eqNullSafe(v.PAUSE) & (F.col("event") == v.STATUS)).alias("pauses")
@@ -67,27 +83,28 @@ def _measures(events: DataFrame) -> DataFrame:
     silence = F.when(continues, seconds_between("previous_ts", "ts")).otherwise(0.0)
     # Options and settings are what a person chose, not what the appliance measured.
     is_reading = f"NOT contains(key, '{v.OPTION_MARK}') AND NOT contains(key, '{v.SETTING_MARK}')"
-    per_key = (
-        active.select("*", silence.alias("silence"), F.expr(f"explode_outer({ITEMS}) AS (key, value)"))
+    per_sensor = (
+        active.select("*", silence.alias("silence"), F.expr(f"explode({ITEMS}) AS (key, value)"))
         .withColumn("reading", F.expr(f"IF({is_reading}, {json.number('value')}, NULL)"))
-        .groupBy(*SESSION_KEY, F.expr("IF(reading IS NULL, NULL, key) AS measure"))
+        .groupBy(*SESSION_KEY, F.expr("IF(reading IS NULL, NULL, key) AS sensor"))
         .agg(
             *merged_bounds(),
-            F.avg("reading").alias("observed"),
+            F.avg("reading").alias("mean"),
+            F.max("reading").alias("peak"),
             F.max("silence").alias("silence"),
             F.count_if(F.col("pauses") & (F.col("key") == v.OPERATION_STATE)).alias("n_pauses"),
         )
     )
+    of_sensor = ", ".join(f"struct('{name} ' || sensor AS measure, {name} AS observed)" for name in ("mean", "peak"))
+    of_session = ", ".join(f"struct('{name}' AS measure, double({name}) AS observed)" for name in _LEAST_SPREADS)
     summary = summarise(
-        per_key,
-        F.expr("collect_list(IF(measure IS NULL, NULL, struct(measure, observed))) AS readings"),
+        per_sensor,
+        F.expr(f"flatten(collect_list(IF(sensor IS NULL, NULL, array({of_sensor})))) AS readings"),
         F.max("silence").alias("longest_silence_seconds"),
         F.sum("n_pauses").alias("n_pauses"),
-    ).withColumn("duration_seconds", seconds_between("start_time", "end_time"))
-    own = ", ".join(
-        f"struct('{name}' AS measure, double({name}) AS observed)"
-        for name in ("duration_seconds", "longest_silence_seconds", "n_pauses")
     )
-    return summary.selectExpr(*_SESSION, f"inline(concat(array({own}), readings))").select(
-        *_SESSION, F.struct("program", "measure").alias("peers"), "observed"
+    return (
+        summary.withColumn("duration_seconds", seconds_between("start_time", "end_time"))
+        .selectExpr(*_SESSION, f"inline(concat(array({of_session}), readings))")
+        .select(*_SESSION, F.struct("program", "measure").alias("peers"), "observed")
     )

@@ -44,6 +44,7 @@ STEPS = [0, 0, 0.000001, 1, 2.5, 10, 30, 60, 120, 299.999999, 300, 900, 1800, 36
 ERROR_KEYS = [
     "429", "429", "429", "503", "éöü", v.OFFLINE, v.NO_PROGRAM_ACTIVE, v.NO_PROGRAM_SELECTED, v.WRONG_OPERATION_STATE
 ]
+STRAY_LINES = [": ping", "data:", "data:7", "data:{", "event:", "Event:X", " id:x", "x\rid:y", "id:a\u2028"]
 
 # Numbers that are spliced into the JSON with exactly this spelling.
 SPELLINGS = ["0.0", "-0.0", "0e0", "1.50", "15e-1", "1E3", "1e-7", "-2.5e21", "12345678901234567890123"]
@@ -192,9 +193,8 @@ class OddFleet(random.Random):
                 ] = self.choice([None, -1, 2e11, True, str(time)])
             if self.chance(0.05):
                 del line[self.choice(list(line))]
-            lines.append(
-                (self.choice([2, 10]), f"log {self.choice(['a', 'b+%', 'ç'])}.jsonl", self.damaged(self.dumps(line), 0.1)),
-            )
+            feed, name = self.choice([2, 10]), self.choice(["a", "b+%", "ç"])
+            lines.append((feed, f"log {name}.jsonl", self.damaged(self.dumps(line), 0.1)))
         return [(place, *line) for place, line in enumerate(sorted(lines, key=lambda line: line[:2]))]
 
     def frames(self, responses):
@@ -204,9 +204,7 @@ class OddFleet(random.Random):
             data = "" if kind == v.KEEP_ALIVE else self.damaged(self.dumps(self.payload(kind, time)))
             lines = [f"event:{kind}", f"data:{data}"] + ([] if appliance is None else [f"id: {appliance}\t"])
             if self.chance(0.2):
-                lines.append(
-                    self.choice([": ping", "data:", "data:7", "data:{", "event:", "Event:X", " id:x", "x\rid:y", "id:a "]),
-                )
+                lines.append(self.choice(STRAY_LINES))
             if self.chance(0.1):
                 lines = self.sample(lines, self.randint(0, len(lines)))
             ending = self.choice(["\n", "\r\n"])
@@ -237,9 +235,8 @@ class OddFleet(random.Random):
         for place in range(40):
             names = self.choices([*APPLIANCES, "brief-1", "brief-2"], k=self.randint(0, 6))
             entries = [{"haId": name, "type": self.choice(["Washer", "Dryer", "Oven"])} for name in names]
-            rows.append(
-                (place, self.randint(2, 6), START + self.choice([-9e4, -9e4, 0.5, 400]), self.answer("homeappliances", entries)),
-            )
+            feed, time = self.randint(2, 6), START + self.choice([-9e4, -9e4, 0.5, 400])
+            rows.append((place, feed, time, self.answer("homeappliances", entries)))
         laundry = [
             {"haId": name, "type": kind} for name, kind in zip(APPLIANCES, ["Washer", "Washer", "Dryer", "Dryer"])
         ]
@@ -249,7 +246,6 @@ class OddFleet(random.Random):
         rows = [(0, 1, APPLIANCES[0], START - 1.0, self.dumps({"data": {"programs": [{"key": PROGRAMS[0]}]}}))]
         for place in range(1, 40):
             entries = [{"key": program} for program in self.choices(PROGRAMS, k=self.randint(0, 4))]
-            rows.append(
-                (place, 1, self.choice([*APPLIANCES, *"abcdefg"]), START + self.randint(0, 3), self.answer("programs", entries)),
-            )
+            appliance, time = self.choice([*APPLIANCES, *"abcdefg"]), START + self.randint(0, 3)
+            rows.append((place, 1, appliance, time, self.answer("programs", entries)))
         return rows + self.sample(rows, 5)

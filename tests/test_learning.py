@@ -164,12 +164,15 @@ def test_planted_oddities_are_ranked_first_and_explained(spark):
     for number in range(60):
         bake(f"oven-{number}")
     bake("duration_seconds", minutes=400)
-    bake("Heat", heat=30)
+    bake("mean Heat", heat=30)
+    rows.append(event("mean Heat", 100, v.NOTIFY, {"Heat": 185}))
+    bake("peak Heat")
+    rows.append(event("peak Heat", 100, v.NOTIFY, {"Heat": 320}))
     bake("n_pauses", pauses=6)
     bake("longest_silence_seconds", step=30)
 
     ranked = ordered(fetch(unusual_sessions(events(spark, rows))), "rank")
-    assert column(ranked, "rank") == list(range(1, 65))
+    assert column(ranked, "rank") == list(range(1, 66))
     assert column(ranked, "score") == sorted(column(ranked, "score"), reverse=True)
-    assert column(ranked, "is_unusual") == [True] * 4 + [False] * 60
-    assert column(ranked[:4], "main_cause") == column(ranked[:4], "appliance_id")
+    assert column(ranked, "is_unusual") == [True] * 5 + [False] * 60
+    assert column(ranked[:5], "main_cause") == column(ranked[:5], "appliance_id")
