@@ -1,6 +1,7 @@
 """Load, watch, publish and query the telemetry of household appliances."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -55,7 +56,6 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     store = _store(spark, args)
     if args.incremental:
         print(f"{publish.update_snapshot(store).count()} sessions changed.")
-        publish.publish_views(store)
     else:
         publish.refresh_sessions(store)
 
@@ -68,7 +68,12 @@ def history(spark: SparkSession, args: argparse.Namespace) -> None:
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a Parquet table of envelopes to a table in a relational database."""
     envelopes = spark.read.schema(schemas.ENVELOPES).parquet(args.envelopes)
-    ingest.append_events(envelopes, _database(spark, args), Quarantine(spark, args.quarantine))
+    ingest.export_database(envelopes, args.jdbc_url, Quarantine(spark, args.quarantine), args.jdbc_table)
+
+
+def mirror(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the event table's rows to a table in a relational database."""
+    _database(spark, args).append(_store(spark, args).events.read_loads(), "load_no")
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,20 +92,20 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def relay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send already decoded envelopes, as they land, to logs and tables."""
-    sinks = _further_sinks(spark, args)
-    store = _store(spark, args) if args.store else None
-    if store:
-        sinks.append(TableSink(store, args.refresh_seconds))
+    table = TableSink(_store(spark, args), args.refresh_seconds) if args.store else None
+    sinks = _further_sinks(spark, args) + ([table] if table else [])
     envelopes = read_landing(spark, args.envelopes, schemas.ENVELOPES)
     stream_export(envelopes, sinks, f"{args.state}/checkpoint", args.flush_seconds).awaitTermination()
-    if store:
-        publish.refresh_sessions(store)
+    if table:
+        table.finish()
 
 
 def follow_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the table of follow-up requests that landing frames make due."""
     listings = Capture(spark, args.listings)
     registry = ingest.load_registry(listings.appliance_listings, Quarantine(spark, f"{args.state}/quarantine"))
+    if args.appliance is not None:
+        registry = registry.where(registry["appliance_id"] == args.appliance)
     job = FollowUpRequests(spark, args.state, registry, program_catalog(listings.program_listings))
     job.start(read_landing(spark, args.frames, schemas.FRAMES), args.flush_seconds).awaitTermination()
 
@@ -167,6 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The command line, with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="hearthlog", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
+    parser.add_argument("--log-level", default="info", help="how much the jobs report (default: %(default)s)")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Callable, *option_sets: Callable, **folders: str) -> argparse.ArgumentParser:
@@ -185,13 +191,15 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(refresh, _add_store_options)
     command.add_argument("--incremental", action="store_true", help="recompute only appliances with new events")
     add(history, _add_store_options)
+    add(mirror, _add_store_options, _add_jdbc_options)
     add(export, _add_jdbc_options, envelopes="of the envelopes", quarantine="for refused envelopes")
     command = add(
         watch, _add_stream_options, _add_sink_options, frames="where frames land", responses="where answers land"
     )
     command.add_argument("--appliance", help="watch only this appliance")
     add(relay, _add_stream_options, _add_sink_options, envelopes="where envelopes land")
-    add(follow_up, _add_stream_options, frames="where frames land", listings="of a capture with both listing tables")
+    command = add(follow_up, _add_stream_options, frames="where frames land", listings="of the two listing tables")
+    command.add_argument("--appliance", help="follow only this appliance")
     command = add(track, _add_stream_options, landing="where the table's input lands")
     command.add_argument("table", choices=_LIVE_TABLES)
     command = add(query, capture="of the captured tables")
@@ -203,4 +211,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active Spark session if there is one."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hearthlog").setLevel(args.log_level.upper())
     args.run(configure(SparkSession.getActiveSession() or build_session(args.master)), args)

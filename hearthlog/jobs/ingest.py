@@ -1,5 +1,6 @@
 """Bring envelopes, archives and listings into stored form. Every job here can be run again after a stop."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from hearthlog.storage.event_table import EventTable
 from hearthlog.storage.quarantine import Quarantine, as_record
 from hearthlog.storage.store import Store
 
+logger = logging.getLogger(__name__)
+
 _FILE = ("feed_id", "file_name")
 
 
@@ -24,6 +27,10 @@ def _as_event() -> list[Column]:
     return [column.alias(name) for name, column in event_columns().items()]
 
 
+def _malformed_line() -> Column:
+    return F.when(F.col("status") == MALFORMED, "the line is not an envelope")
+
+
 def append_events(
     envelopes: DataFrame, table: EventTable | DatabaseTable, quarantine: Quarantine, label: str | None = None
 ) -> None:
@@ -38,6 +45,13 @@ def append_events(
         table.append(rows.where("problem IS NULL"), "seq")
 
 
+def export_database(envelopes: DataFrame, url: str, quarantine: Quarantine, name: str = "events") -> DatabaseTable:
+    """``append_events`` into a table of the database at the JDBC address ``url``, creating the table if need be."""
+    table = DatabaseTable(envelopes.sparkSession, url, name)
+    append_events(envelopes, table, quarantine)
+    return table
+
+
 def quarantine_rejected(envelopes: DataFrame, quarantine: Quarantine, strict: bool = False) -> DataFrame:
     """Set aside and return the envelopes whose payload cannot be flattened. With ``strict``, fail on the first."""
     refused = materialize(rejected_events(envelopes, strict))
@@ -55,10 +69,6 @@ def read_event_log(lines: DataFrame, quarantine: Quarantine) -> DataFrame:
     return rows.drop("problem", "record")
 
 
-def _malformed_line() -> Column:
-    return F.when(F.col("status") == MALFORMED, "the line is not an envelope")
-
-
 def judge_lines(lines: DataFrame) -> DataFrame:
     """One row per line, with its ``status``, the event that it holds if it is ``accepted``, and any ``problem``."""
     readable = F.col("status") == OK
@@ -117,9 +127,12 @@ def load_lines(lines: DataFrame, store: Store, clean: bool = False) -> LoadRepor
     store.quarantine.add(judged)
     if clean:
         n_added = store.events.replace(archived_events(judged))
+        store.update_views()
     else:
         n_added = store.events.append(judged.where("accepted"), "line_id")
-    return LoadReport(n_added, judged.where(F.col("status") == OK).count(), judged)
+    n_read = judged.where(F.col("status") == OK).count()
+    logger.info("Read %d events, of which %d were new to %s.", n_read, n_added, store.folder)
+    return LoadReport(n_added, n_read, judged)
 
 
 def load_archive(archive: str, store: Store, clean: bool = False) -> LoadReport:

@@ -1,5 +1,7 @@
 """Derive the session snapshot, the views and the state history from a store's event table."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from hearthlog.operators.sessions import session_changes, sessions_with_details
@@ -9,9 +11,13 @@ from hearthlog.session import materialize
 from hearthlog.storage.store import Store
 from hearthlog.storage.versions import Version
 
+logger = logging.getLogger(__name__)
+
 
 def _store_sessions(store: Store, sessions: DataFrame, source: Version) -> None:
     store.sessions.write(sessions, source_parts=source.parts, source_number=source.number)
+    store.update_views()
+    logger.info("Stored the sessions of version %d of the events in %s.", source.number, store.folder)
 
 
 def rebuild_snapshot(store: Store) -> None:
@@ -23,19 +29,20 @@ def rebuild_snapshot(store: Store) -> None:
 def publish_views(store: Store, drop: bool = False) -> None:
     """Define the five views, creating the event table and the snapshot if they are absent.
 
-    With ``drop`` the views are dropped first and the snapshot is computed anew; otherwise it is kept as it is.
+    With ``drop`` the snapshot is computed anew and only then are the views dropped, so that they are hardly ever
+    missing. Otherwise an existing snapshot is kept.
     """
     if drop or store.sessions.version() is None:
         rebuild_snapshot(store)
     if drop:
         store.views.drop()
-    store.views.define(store.events.sql_query(), store.sessions.location())
+    store.define_views()
 
 
 def refresh_sessions(store: Store) -> None:
     """Replace the snapshot and point ``v_sessions`` at it, creating the table and the views if they are absent."""
     rebuild_snapshot(store)
-    publish_views(store)
+    store.define_views()
 
 
 def update_snapshot(store: Store) -> DataFrame:

@@ -53,10 +53,10 @@ def unusual_sessions(events: DataFrame, threshold: float = 4.0, min_peers: int =
         )
     )
     # The ranking covers the whole fleet, so it is counted in narrow bands of score rather than in one window.
-    ranking = Timeline(["fleet"], ("descent", *SESSION_KEY), "floor(-log1p(score) * 4096)")
-    ranked = ranking.scan(
-        scored.withColumns({"fleet": F.col("score") >= 0, "descent": -F.col("score")}), rank=running_sum(F.lit(1))
-    )
+    scores = scored.groupBy("score").count().withColumn("fleet", F.isnotnull("score"))
+    ranking = Timeline(["fleet"], ["score"], "floor(log1p(score) * 4096)", backwards=True)
+    ranks = ranking.scan(scores, through=running_sum("count")).selectExpr("score", "through - count + 1 AS rank")
+    ranked = salted_join(scored, ranks, "score", spread_by=SESSION_KEY)
     is_unusual = (F.col("worst.deviation") >= threshold).eqNullSafe(True).alias("is_unusual")
     return ranked.select("rank", *_SESSION, "score", is_unusual, "worst.main_cause", "worst.observed", "worst.typical")
 

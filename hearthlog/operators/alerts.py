@@ -8,7 +8,7 @@ from hearthlog.functions.time import micros_between, period_number, seconds_betw
 from hearthlog.operators.items import ITEMS
 from hearthlog.operators.numbering import add_counts
 from hearthlog.plans.evaluation import SqlStep, through_sql
-from hearthlog.plans.joins import SALTS, nearest_join
+from hearthlog.plans.joins import SALTS, explode_range, nearest_join
 from hearthlog.plans.quantiles import exact_quantiles
 from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE, slice_width, sliced_sql
 from hearthlog.session import materialize
@@ -179,12 +179,11 @@ def alerts_during_sessions(intervals: DataFrame, sessions: DataFrame) -> DataFra
     on = ["appliance_id"]
     alerts = nearest_join(materialize(alerts), ends, on, "alert_start", ["end_time", "rank"], ahead=True, name="low")
     alerts = nearest_join(alerts, triggers, on, "reach", ["trigger_time", "rank"], ahead=False, name="high")
-    blocks = alerts.where("low.rank <= high.rank").selectExpr(
-        "*", f"explode(sequence(low.rank DIV {_SESSIONS_PER_BLOCK}, high.rank DIV {_SESSIONS_PER_BLOCK})) AS block"
-    )
+    low_block, high_block, block = (f"{rank} DIV {_SESSIONS_PER_BLOCK}" for rank in ("low.rank", "high.rank", "rank"))
+    blocks = explode_range(alerts.where("low.rank <= high.rank"), low_block, high_block, "block")
     shared = seconds_between(F.greatest("alert_start", "trigger_time"), F.least("alert_end", "end_time"))
     return (
-        blocks.join(runs.selectExpr("*", f"rank DIV {_SESSIONS_PER_BLOCK} AS block"), ["appliance_id", "block"])
+        blocks.join(runs.withColumn("block", F.expr(block)), ["appliance_id", "block"])
         .where("rank >= low.rank AND rank <= high.rank")
         .select(
             "appliance_id",

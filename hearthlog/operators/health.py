@@ -11,8 +11,8 @@ from hearthlog.operators.registry import current_listings
 from hearthlog.plans.quantiles import exact_quantiles
 from hearthlog.plans.timeline import Timeline, following, run_end, run_number, running_max
 
-# The range of arrival numbers is cut into this many slices per core.
-_ARRIVAL_SLICES_PER_CORE = 16
+# The middle half of the arrival numbers is cut into this many slices per core, and the rest likewise.
+_ARRIVAL_SLICES_PER_CORE = 8
 
 
 def count_events(envelopes: DataFrame) -> DataFrame:
@@ -113,9 +113,9 @@ def late_arrivals(envelopes: DataFrame, refresh_seconds: float = v.REFRESH_SECON
 
     Those that lag by more than ``refresh_seconds`` rewrite sessions that were already published.
     """
-    lowest, highest = envelopes.agg(F.min("seq"), F.max("seq")).first()
+    low, high = envelopes.agg(F.percentile_approx("seq", [0.25, 0.75], 100)).first()[0] or (0, 0)
     n_slices = envelopes.sparkSession.sparkContext.defaultParallelism * _ARRIVAL_SLICES_PER_CORE
-    slice_length = ((highest or 0) - (lowest or 0)) // n_slices + 1
+    slice_length = (high - low) // n_slices + 1
     timed = envelopes.where("received_at IS NOT NULL").select("feed_id", "seq", instant("received_at").alias("ts"))
     arrivals = Timeline(["feed_id"], ["seq"], f"seq DIV {slice_length}").scan(timed, newest=running_max("ts"))
     lateness = micros_between("ts", "newest")

@@ -9,6 +9,8 @@ from hearthlog.plans.timeline import Timeline, last_known
 
 SALTS = 16
 
+_RANGE_CHUNK = 4096
+
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", spread_by: Sequence[str] = ("ts",)
@@ -25,6 +27,16 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
+    """Repeat each row for every whole number ``name`` between two SQL expressions, to turn a range into a join key.
+
+    Ranges are dealt out in chunks first, so that a very long one is neither one huge array nor one task's work.
+    """
+    chunks = rows.selectExpr("*", f"explode(sequence({first}, {last}, {_RANGE_CHUNK})) AS _chunk")
+    numbers = f"sequence(_chunk, least({last}, _chunk + {_RANGE_CHUNK - 1}))"
+    return chunks.repartition(*chunks.columns).selectExpr(*rows.columns, f"explode({numbers}) AS {name}")
+
+
 def nearest_join(
     probes: DataFrame,
     targets: DataFrame,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlog.functions.time import utc_date
-from hearthlog.jobs.publish import refresh_sessions
 from hearthlog.operators.decoding import decode_log_lines
 from hearthlog.operators.items import list_items
 from hearthlog.operators.registry import appliance_registry, program_catalog
@@ -104,11 +103,10 @@ def stream_export(spark: SparkSession, folder: str) -> DataFrame:
 def stream_refresh_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the envelopes into a copy of the event table, and show its sessions after a last refresh."""
     capture = Capture(spark, folder)
-    store = copy_of_events(capture)
-    job = partial(export.stream_export, sinks=[export.TableSink(store)], checkpoint=scratch_folder(spark))
-    replay(job, (capture.envelopes, "seq"))
-    refresh_sessions(store)
-    return store.sessions.read().select(*SESSION_COLUMNS)
+    sink = export.TableSink(copy_of_events(capture))
+    replay(partial(export.stream_export, sinks=[sink], checkpoint=scratch_folder(spark)), (capture.envelopes, "seq"))
+    sink.finish()
+    return sink.store.sessions.read().select(*SESSION_COLUMNS)
 
 
 def stream_event_counts(spark: SparkSession, folder: str) -> DataFrame:

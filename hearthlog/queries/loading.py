@@ -14,7 +14,6 @@ from hearthlog.session import scratch_folder
 from hearthlog.sources.archive import follows_file_order, pack_archive, read_archive_lines, unpack_archive
 from hearthlog.sources.capture import Capture
 from hearthlog.storage import event_log
-from hearthlog.storage.database import DatabaseTable
 from hearthlog.storage.views import VIEW_NAMES
 
 DATABASE_SETTING = "spark.hearthlog.database"
@@ -153,8 +152,7 @@ def export_database(spark: SparkSession, folder: str) -> DataFrame:
     database, which only a local session can use.
     """
     url = spark.conf.get(DATABASE_SETTING, "jdbc:derby:memory:hearthlog;create=true")
-    table = DatabaseTable(spark, url, f"events_{uuid4().hex}")
+    name = f"events_{uuid4().hex}"
     envelopes, quarantine = Capture(spark, folder).envelopes, empty_store(spark).quarantine
-    for _ in range(2):
-        ingest.append_events(envelopes, table, quarantine, label="export")
-    return list_items(table.read())
+    ingest.export_database(envelopes, url, quarantine, name)
+    return list_items(ingest.export_database(envelopes, url, quarantine, name).read())

@@ -21,3 +21,12 @@ class Store:
         self.state_history = Snapshot(spark, f"{folder}/state_history")
         self.quarantine = Quarantine(spark, f"{folder}/quarantine")
         self.views = Views(spark, database)
+
+    def define_views(self) -> None:
+        """Point the views at the event table and the current snapshot, which must exist."""
+        self.views.define(self.events.sql_query(), self.sessions.location())
+
+    def update_views(self) -> None:
+        """Let the views, if there are any, follow a table or snapshot that was replaced."""
+        if self.views.are_published():
+            self.define_views()

@@ -31,9 +31,15 @@ class Views:
 
     def existing(self) -> set[str]:
         """Those of the five that are defined."""
+        if self.database and not self.spark.catalog.databaseExists(self.database):
+            return set()
         listed = self.spark.sql(f"SHOW VIEWS IN {self.database}" if self.database else "SHOW VIEWS").collect()
         return {row.viewName for row in listed if row.isTemporary == (not self.database)}.intersection(VIEW_NAMES)
 
+    def are_published(self) -> bool:
+        """Whether there are views to keep current. Temporary ones that this object did not define are not its own."""
+        return bool((self.database or self._defined) and self.existing())
+
     def define(self, events: str, snapshot_folder: str) -> None:
         """Point the views at a query for the events and a snapshot. If one fails, none is left newly defined."""
         if self.database:
@@ -54,8 +60,7 @@ class Views:
 
     def drop(self) -> None:
         """Drop the views. No data is touched."""
-        if not self.database or self.spark.catalog.databaseExists(self.database):
-            self._drop(*VIEW_NAMES)
+        self._drop(*self.existing())
 
     def _queries(self, events: str, snapshot_folder: str) -> list[str]:
         width = slice_width(self.spark)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlog.jobs.ingest import append_events
-from hearthlog.jobs.publish import refresh_sessions
+from hearthlog.jobs.publish import rebuild_snapshot
 from hearthlog.storage.database import DatabaseTable
 from hearthlog.storage.event_log import write_event_log
 from hearthlog.storage.quarantine import Quarantine, as_record
@@ -49,7 +49,11 @@ class TableSink:
         if self.refresh_seconds is not None:
             snapshot = self.store.sessions.version()
             if time.time() - (snapshot.committed_at if snapshot else self._opened_at) >= self.refresh_seconds:
-                refresh_sessions(self.store)
+                rebuild_snapshot(self.store)
+
+    def finish(self) -> None:
+        """Refresh the sessions one last time, for a stream that is used up."""
+        rebuild_snapshot(self.store)
 
 
 class DatabaseSink:

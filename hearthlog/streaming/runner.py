@@ -5,6 +5,7 @@ executors is kept in tables by day instead, of which a micro-batch reads only th
 """
 
 import json
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
@@ -17,6 +18,8 @@ from hearthlog.storage.files import Files
 from hearthlog.storage.keyed_table import KeyedTable
 from hearthlog.vocabulary import FLUSH_SECONDS
 
+logger = logging.getLogger(__name__)
+
 # Takes a micro-batch and its label. A batch that is replayed after a stop has the same rows and the same label.
 Sink = Callable[[DataFrame, str], None]
 
@@ -33,6 +36,7 @@ def start_batches(
         # The updates of an aggregation are written once. Other batches are read several times.
         with nullcontext() if output_mode == "update" else cached(batch):
             sink(batch, f"{stream_id}-{number}")
+        logger.info("Finished micro-batch %d of the stream at %s.", number, checkpoint)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     if flush_seconds is None:

@@ -70,7 +70,7 @@ class PushFirstTableSink(TableSink):
         if posing.count():
             events = first_per_key(normalize_events(posing).select(*EVENT_KEY, "data", "seq"), "seq")
             self.store.events.correct(self._pushed.keep_new(events, label))
-            publish_views(self.store)
+            self.store.update_views()
         super().__call__(envelopes, label)
 
 

@@ -93,6 +93,14 @@ def test_permanent_views_follow_the_table_and_the_snapshot_waits_for_a_refresh(s
     assert n_rows("v_sessions") == 2
 
 
+def test_temporary_views_follow_a_clean_load(store, tmp_path):
+    (tmp_path / "only.jsonl").write_text(log_line("oven", 1, {}))
+    add(store, envelope(1, "hob", 0, v.STATUS, RUNNING))
+    publish.publish_views(store)
+    ingest.load_archive(str(tmp_path), store, clean=True)
+    assert store.spark.table("v_raw_events_active").select("appliance_id", "is_active").collect() == [("oven", False)]
+
+
 def test_views_are_defined_all_or_none(store, tmp_path):
     with pytest.raises(PySparkException):
         store.views.define(store.events.sql_query(), str(tmp_path / "no snapshot here"))

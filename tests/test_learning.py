@@ -172,7 +172,7 @@ def test_planted_oddities_are_ranked_first_and_explained(spark):
     bake("longest_silence_seconds", step=30)
 
     ranked = ordered(fetch(unusual_sessions(events(spark, rows))), "rank")
-    assert column(ranked, "rank") == list(range(1, 66))
-    assert column(ranked, "score") == sorted(column(ranked, "score"), reverse=True)
+    scores = column(ranked, "score")
+    assert column(ranked, "rank") == [1 + sum(other > score for other in scores) for score in scores]
     assert column(ranked, "is_unusual") == [True] * 5 + [False] * 60
     assert column(ranked[:5], "main_cause") == column(ranked[:5], "appliance_id")

@@ -158,7 +158,7 @@ def test_own_sinks_get_every_batch_and_sessions_are_refreshed_only_when_due(spar
         envelopes(session, running, envelope(-seq, "hob", None, v.NOTIFY, {})).write.parquet(landing, "append")
         stream, sinks = read_landing(session, landing, schemas.ENVELOPES), [TableSink(store, refresh_seconds), note]
         stream_export(stream, sinks, str(tmp_path / "checkpoint"), flush_seconds=None).awaitTermination()
-        return session.table("v_sessions").count()
+        return store.sessions.read().count()
 
     assert [relay(1, refresh_seconds=0), relay(2, refresh_seconds=3600), relay(3, refresh_seconds=0.001)] == [1, 1, 3]
     assert list(delivered.values()) == [2, 2, 2]
