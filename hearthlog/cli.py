@@ -65,6 +65,11 @@ def history(spark: SparkSession, args: argparse.Namespace) -> None:
     publish.refresh_state_history(_store(spark, args))
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the event table into well-sized files, while no other job writes to it."""
+    ingest.compact_events(_store(spark, args))
+
+
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a Parquet table of envelopes to a table in a relational database."""
     envelopes = spark.read.schema(schemas.ENVELOPES).parquet(args.envelopes)
@@ -191,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(refresh, _add_store_options)
     command.add_argument("--incremental", action="store_true", help="recompute only appliances with new events")
     add(history, _add_store_options)
+    add(compact, _add_store_options)
     add(mirror, _add_store_options, _add_jdbc_options)
     add(export, _add_jdbc_options, envelopes="of the envelopes", quarantine="for refused envelopes")
     command = add(

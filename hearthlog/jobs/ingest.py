@@ -146,6 +146,12 @@ def load_archive(archive: str, store: Store, clean: bool = False) -> LoadReport:
     return load_lines(read_archive_lines(store.spark, archive), store, clean)
 
 
+def compact_events(store: Store) -> None:
+    """Rewrite the event table into well-sized files. A live job adds a small one per day with every micro-batch."""
+    store.events.replace(store.events.read())
+    store.update_views()
+
+
 def load_registry(listings: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Build the appliance registry, and quarantine the error answers and malformed listings."""
     quarantine.add(decode_listings(listings).select("problem", as_record(*listings.columns)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hearthlog.operators.sessions import session_changes, sessions_with_details
 from hearthlog.operators.state import state_history
-from hearthlog.plans.joins import salted_join
+from hearthlog.plans.joins import Lookup
 from hearthlog.session import materialize
 from hearthlog.storage.store import Store
 from hearthlog.storage.versions import Version
@@ -56,9 +56,9 @@ def update_snapshot(store: Store) -> DataFrame:
     stored = store.sessions.read() if snapshot else sessions_with_details(events.limit(0))
     if snapshot and snapshot.notes["source_parts"] == source.parts:
         added = store.events.added_since(snapshot.notes["source_number"])
-        touched = materialize(added.select("appliance_id").distinct())
-        events = salted_join(events, touched, "appliance_id", "semi")
-        outdated, kept = (salted_join(stored, touched, "appliance_id", how, ["end_time"]) for how in ("semi", "anti"))
+        touched = Lookup(materialize(added.select("appliance_id").distinct()))
+        events = touched.join(events, "semi")
+        outdated, kept = (touched.join(stored, how, ["end_time"]) for how in ("semi", "anti"))
     else:
         outdated, kept = stored, stored.limit(0)
     fresh = materialize(sessions_with_details(events))

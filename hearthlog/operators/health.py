@@ -1,6 +1,6 @@
 """The health of the feeds: what they deliver, when they fall silent, and which polls fail."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlog import vocabulary as v
@@ -33,12 +33,12 @@ def event_counts(envelopes: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def feed_status(frames: DataFrame, listings: DataFrame) -> DataFrame:
+def feed_status(frames: DataFrame, listings: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Per feed, the age of its last pushed event (-1 if none) and the length of its current appliance listing.
 
-    Ages are measured against the newest frame of any feed, so the report can be reproduced.
+    Ages are measured against ``as_of``. By default that is the newest frame, so the report can be reproduced.
     """
-    now = frames.agg(F.max(instant("received_at"))).scalar()
+    now = frames.agg(F.max(instant("received_at"))).scalar() if as_of is None else as_of
     heard = parse_stream_frames(frames).select("feed_id", F.when(F.col("status") == OK, F.col("ts")).alias("ts"))
     sizes = current_listings(listings).select("feed_id", F.size("entries").cast("long").alias("n_appliances"))
     return (

@@ -18,7 +18,7 @@ from hearthlog.schemas import EVENT_KEY
 # The columns that numbering needs.
 SIGNAL_COLUMNS = (*EVENT_KEY, "label", "reported_program")
 
-_IN_HISTORY = "PARTITION BY appliance_id ORDER BY last_ts, part_no"
+_EARLIER_PARTS = f"PARTITION BY appliance_id ORDER BY last_ts, part_no {BEFORE_HERE}"
 
 
 def numbering_steps(carried: Sequence[str], gap_seconds: float | None, slice_micros: int) -> list[SqlStep]:
@@ -42,12 +42,13 @@ def _is_long_silence(start: str, end: str, gap: str) -> str:
 def _count_inside_parts(signals: str, carried: Sequence[str], gap: str, slice_micros: int) -> str:
     # Carried columns are in the order so that both readers of the slices need the same shuffle, which then runs once.
     in_slice = f"PARTITION BY slice, appliance_id ORDER BY {', '.join(('ts', 'event', *carried))}"
+    earlier = f"{in_slice} {BEFORE_HERE}"
     stepped = f"""(
         SELECT
             slice, {", ".join((*SIGNAL_COLUMNS, *carried))},
-            row_number() OVER ({in_slice}) AS row_no,
-            lag(ts) OVER ({in_slice}) AS ts_before,
-            lag(label) IGNORE NULLS OVER ({in_slice}) AS state_before
+            count(*) OVER ({earlier}) + 1 AS row_no,
+            last(ts) OVER ({earlier}) AS ts_before,
+            last(label, true) OVER ({earlier}) AS state_before
         FROM {sliced_sql(signals, slice_micros, "appliance_id")})"""
 
     # A slice is settled once it is past its first event and has seen a label. From there on it knows where runs begin.
@@ -73,7 +74,7 @@ def _count_inside_parts(signals: str, carried: Sequence[str], gap: str, slice_mi
                 OR {_is_long_silence("ts_before", "ts", gap)} AS opens_part,
             IF(opens_part, NULL, int(activates AND ts_before < ts OR own_program != news_before.reported_program))
                 AS starts_inside
-        FROM (SELECT *, lag(news) IGNORE NULLS OVER ({in_slice}) AS news_before FROM {marked}))"""
+        FROM (SELECT *, last(news, true) OVER ({earlier}) AS news_before FROM {marked}))"""
 
     return f"""
         SELECT
@@ -112,9 +113,9 @@ def _part_offsets(counted: str, gap: str) -> str:
         FROM (
             SELECT
                 *,
-                lag(last_ts) OVER ({_IN_HISTORY}) AS entry_ts,
-                lag(last_state) IGNORE NULLS OVER ({_IN_HISTORY}) AS entry_label,
-                lag(last_program) OVER ({_IN_HISTORY}) AS entry_program
+                last(last_ts) OVER ({_EARLIER_PARTS}) AS entry_ts,
+                last(last_state, true) OVER ({_EARLIER_PARTS}) AS entry_label,
+                last(last_program) OVER ({_EARLIER_PARTS}) AS entry_program
             FROM {parts}
         ))"""
 
@@ -128,34 +129,31 @@ def _part_offsets(counted: str, gap: str) -> str:
                 OR head_program != coalesce(entry_program, inherited[0])
                 OR head_active AND {_is_long_silence("entry_ts", "head.ts", gap)}
             ) AS head_starts
-        FROM (SELECT *, lag(bequest) IGNORE NULLS OVER ({_IN_HISTORY}) AS inherited FROM {entered}))"""
+        FROM (SELECT *, last(bequest, true) OVER ({_EARLIER_PARTS}) AS inherited FROM {entered}))"""
 
     return f"""(
         SELECT
-            slice, appliance_id, part_no, entry_ts, entry_state, head_active, head_program,
-            sum(int(head_activates)) OVER ({_IN_HISTORY} {UP_TO_HERE}) AS head_runs,
-            sum(slice_runs) OVER ({_IN_HISTORY} {BEFORE_HERE}) AS earlier_runs,
-            sum(head_starts) OVER ({_IN_HISTORY} {UP_TO_HERE}) AS head_sessions,
-            sum(head_starts) OVER ({_IN_HISTORY} {BEFORE_HERE}) AS head_sessions_before,
-            sum(slice_sessions) OVER ({_IN_HISTORY} {BEFORE_HERE}) AS earlier_sessions
+            slice, appliance_id, part_no, entry_ts, entry_state, head_active, head_program, head_starts,
+            int(head_activates) + coalesce(sum(int(head_activates) + slice_runs) OVER ({_EARLIER_PARTS}), 0)
+                AS runs_outside,
+            sum({add_counts("head_starts", "slice_sessions")}) OVER ({_EARLIER_PARTS}) AS earlier_sessions
         FROM {judged})"""
 
 
 def _add_offsets(counted: str, carried: Sequence[str], gap: str) -> str:
-    def session_id(at_heads: str, inside_slice: str) -> str:
-        return add_counts("earlier_sessions", add_counts(at_heads, inside_slice))
+    def session_id(at_head: str, inside_slice: str) -> str:
+        return add_counts("earlier_sessions", add_counts(at_head, inside_slice))
 
     # Parts are matched by a difference. An equality would become a join key and make Spark shuffle the events again.
     return f"""
         SELECT /*+ MERGE(offsets) */
             {", ".join((*SIGNAL_COLUMNS, *carried))},
             coalesce(state, head_active) AS is_active,
-            head_runs + coalesce(earlier_runs, 0) + runs_inside AS run_id,
+            runs_outside + runs_inside AS run_id,
             IF(knows_program, own_program, head_program) AS active_program,
-            {session_id("head_sessions", "sessions_inside")} AS session_id,
+            {session_id("head_starts", "sessions_inside")} AS session_id,
             coalesce(ts_before, entry_ts) AS previous_ts,
             IF(opens_part, entry_state, coalesce(state_before, head_active)) AS was_active,
-            {session_id("IF(opens_part, head_sessions_before, head_sessions)", "sessions_inside_before")}
-                AS previous_session_id
+            {session_id("IF(opens_part, NULL, head_starts)", "sessions_inside_before")} AS previous_session_id
         FROM {counted} JOIN {_part_offsets(counted, gap)} AS offsets USING (slice, appliance_id)
         WHERE part - part_no = 0"""

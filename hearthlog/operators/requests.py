@@ -11,7 +11,7 @@ from hearthlog.operators.items import ITEMS, item, of_appliances
 from hearthlog.operators.payloads import first_per_key, with_items
 from hearthlog.operators.registry import SUPPORTED
 from hearthlog.plans.evaluation import evaluate_once
-from hearthlog.plans.joins import nearest_join, salted_join
+from hearthlog.plans.joins import Lookup, nearest_join
 from hearthlog.plans.timeline import Scan, Timeline, before_here, up_to_here
 from hearthlog.schemas import EVENT_KEY
 
@@ -101,7 +101,8 @@ def request_candidates(triggers: DataFrame, targets: DataFrame) -> DataFrame:
         for kind in REQUEST_KINDS
     ]
     return (
-        salted_join(triggers, targets, "appliance_id")
+        Lookup(targets.select("appliance_id", "has_programs"))
+        .join(triggers)
         .select(
             "appliance_id", F.explode(F.array(*kinds)).alias("kind"), "ts", "event", F.expr("NOT throttled AS forced")
         )
@@ -135,7 +136,8 @@ def request_pacing(
     requests: DataFrame, registry: DataFrame, delay_seconds: float = v.REQUEST_DELAY_SECONDS
 ) -> DataFrame:
     """When each due request goes out, given that a feed sends one at a time and waits before each."""
-    queued = salted_join(requests, registry.select("appliance_id", "feed_id"), "appliance_id").select(
+    feeds = Lookup(registry.select("appliance_id", "feed_id"))
+    queued = feeds.join(requests).select(
         "appliance_id",
         "kind",
         "ts",

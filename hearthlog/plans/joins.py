@@ -9,6 +9,9 @@ from hearthlog.plans.timeline import Timeline, last_known
 
 SALTS = 16
 
+BROADCAST_SETTING = "spark.hearthlog.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
+
 _RANGE_CHUNK = 4096
 
 
@@ -27,6 +30,26 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+class Lookup:
+    """A lookup table that is cheap to read, because it is cached or stored, and is therefore measured first.
+
+    If it is no larger than ``spark.hearthlog.broadcastBytes`` it is broadcast, and the facts need no shuffle at all.
+    Beyond that size its joins are salted.
+    """
+
+    def __init__(self, rows: DataFrame, on: str = "appliance_id"):
+        self.rows = rows
+        self.on = on
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._is_small = (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+
+    def join(self, facts: DataFrame, how: str = "inner", spread_by: Sequence[str] = ("ts",)) -> DataFrame:
+        """Join ``facts`` to this table, with the arguments of ``salted_join``."""
+        if self._is_small:
+            return facts.join(F.broadcast(self.rows), self.on, how)
+        return salted_join(facts, self.rows, self.on, how, spread_by)
+
+
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every whole number ``name`` between two SQL expressions, to turn a range into a join key.
 

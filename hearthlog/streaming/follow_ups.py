@@ -7,7 +7,7 @@ from hearthlog.functions.time import shifted, to_micros, utc_date
 from hearthlog.operators.payloads import first_per_key
 from hearthlog.operators.requests import as_triggers, frame_causes, request_candidates, request_targets, start_up_causes
 from hearthlog.operators.throttle import throttle_requests
-from hearthlog.plans.joins import salted_join
+from hearthlog.plans.joins import Lookup
 from hearthlog.schemas import EVENT_KEY
 from hearthlog.session import cached, materialize
 from hearthlog.storage.appends import DailyTable
@@ -49,9 +49,10 @@ class ThrottledRequests(LiveTable):
         if first_day is None:
             return
         interval = to_micros(self.min_seconds)
-        inputs = salted_join(self._inputs.read_from(first_day), touched, "appliance_id").where("ts >= since")
+        starts = Lookup(touched)
+        inputs = starts.join(self._inputs.read_from(first_day)).where("ts >= since")
         recent = self.table.read().where(F.col("ts") >= F.timestamp_micros(F.lit(first_micros - interval)))
-        due = salted_join(recent, touched, "appliance_id")
+        due = starts.join(recent)
         # Requests that still hold the clock are forced through again, under a kind that no event has.
         clocks = due.where(F.col("ts").between(shifted("since", -interval), shifted("since", -1))).selectExpr(
             "appliance_id", "kind", "ts", "'' AS event", "true AS forced"

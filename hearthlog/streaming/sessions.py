@@ -17,7 +17,7 @@ from hearthlog.operators.sessions import (
     with_bounds,
     with_closings,
 )
-from hearthlog.plans.joins import salted_join
+from hearthlog.plans.joins import Lookup
 from hearthlog.session import cached
 from hearthlog.storage.appends import DailyTable
 from hearthlog.storage.keyed_table import KeyedTable
@@ -27,6 +27,7 @@ _SIGNALS = """
     appliance_id string, event string, ts timestamp,
     label boolean, reported_program string, has_items boolean, says_run boolean"""
 
+_PIECE = (*SESSION_KEY, "day")
 _PIECES = """
     appliance_id string, session_id bigint, day date,
     trigger_time timestamp, run_time timestamp, end_time timestamp, program string,
@@ -46,31 +47,30 @@ class SessionTracker(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._signals = DailyTable(spark, f"{folder}/signals", _SIGNALS)
-        self._pieces = KeyedTable(spark, f"{folder}/pieces", _PIECES, (*SESSION_KEY, "day"))
+        self._pieces = KeyedTable(spark, f"{folder}/pieces", _PIECES, _PIECE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return session_signals(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(batch.groupBy("appliance_id").agg(utc_date(F.min("ts")).alias("since"))) as touched:
-            first_day = touched.agg(F.min("since")).first()[0]
+        with cached(batch.groupBy("appliance_id").agg(utc_date(F.min("ts")).alias("since"))) as first_days:
+            first_day = first_days.agg(F.min("since")).first()[0]
             if first_day is None:
                 return
+            touched = Lookup(first_days)
             self._signals.append(batch, label)
             if not self._pieces.has(label):
-                known = self._pieces_of(touched)
-                with cached(touched.join(_last_states(known.where("day < since")), "appliance_id", "left")) as states:
+                known = touched.join(self._pieces.read(), spread_by=_PIECE)
+                resumed = first_days.join(_last_states(known.where("day < since")), "appliance_id", "left")
+                with cached(resumed) as states:
                     pieces = _resume(self._signals.read_from(first_day), states)
                     self._pieces.replace(known.where("day >= since"), pieces, label)
-            self.publish(self._pieces_of(touched), touched, label)
+            self.publish(touched.join(self._pieces.read(), "semi", _PIECE), touched, label)
 
     @abstractmethod
-    def publish(self, pieces: DataFrame, touched: DataFrame, label: str) -> None:
+    def publish(self, pieces: DataFrame, touched: Lookup, label: str) -> None:
         """Update the table from all pieces of the appliances that a micro-batch touched."""
 
-    def _pieces_of(self, touched: DataFrame) -> DataFrame:
-        return salted_join(self._pieces.read(), touched, "appliance_id", spread_by=["session_id", "day"])
-
 
 def _last_states(pieces: DataFrame) -> DataFrame:
     """Each appliance's state and session after the last event of its pieces."""
@@ -80,8 +80,8 @@ def _last_states(pieces: DataFrame) -> DataFrame:
 
 def _resume(signals: DataFrame, states: DataFrame) -> DataFrame:
     """The pieces from each appliance's day ``since`` on, given its state before that day, if it has one."""
-    starts = states.select("appliance_id", "since", "sessions_before")
-    recent = salted_join(signals, starts, "appliance_id").where(utc_date("ts") >= F.col("since")).drop("since")
+    starts = Lookup(states.select("appliance_id", "since", "sessions_before"))
+    recent = starts.join(signals).where(utc_date("ts") >= F.col("since")).drop("since")
     # Two stand-in events at one instant, an idle one and one with the state, bring the numbering into that state
     # without starting a session. The idle one is left out where the real history began with that very event.
     stand_ins = (
@@ -121,7 +121,7 @@ class RunningNow(SessionTracker):
     schema = "appliance_id string, is_active boolean, state_since timestamp, active_program string, last_seen timestamp"
     keys = ("appliance_id",)
 
-    def publish(self, pieces: DataFrame, touched: DataFrame, label: str) -> None:
+    def publish(self, pieces: DataFrame, touched: Lookup, label: str) -> None:
         board = (
             pieces.groupBy("appliance_id")
             .agg(F.max("state").alias("state"), F.max("changed_at").alias("state_since"))
@@ -143,7 +143,7 @@ class ClosedSessions(SessionTracker):
         program string, closed_at timestamp"""
     keys = SESSION_KEY
 
-    def publish(self, pieces: DataFrame, touched: DataFrame, label: str) -> None:
+    def publish(self, pieces: DataFrame, touched: Lookup, label: str) -> None:
         closed = summarise(pieces, F.max("last_word").alias("last")).where("last.closes")
-        published = salted_join(self.table.read(), touched, "appliance_id", "semi", ["session_id"])
+        published = touched.join(self.table.read(), "semi", ["session_id"])
         self.table.replace(published, closed.withColumn("closed_at", F.col("last.ts")), label)

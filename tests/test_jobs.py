@@ -14,7 +14,8 @@ from hearthlog.sources.capture import Capture
 from hearthlog.storage.database import DatabaseTable
 from hearthlog.storage.store import Store
 from hearthlog.storage.views import VIEW_NAMES
-from tests.builders import at, envelope, envelopes, fetch
+from tests.builders import at, envelope, envelopes, fetch, side_by_side
+from tests.compare import assert_same_rows
 
 RUNNING = {v.OPERATION_STATE: v.RUN}
 
@@ -79,11 +80,14 @@ def test_permanent_views_follow_the_table_and_the_snapshot_waits_for_a_refresh(s
     def n_rows(view):
         return spark.newSession().table(f"kitchen.{view}").count()
 
+    def all_sizes():
+        return [size.result() for size in side_by_side(n_rows, VIEW_NAMES).values()]
+
     run("views")
-    assert [n_rows(view) for view in VIEW_NAMES] == [0] * 5
+    assert all_sizes() == [0] * 5
     selected = {v.SELECTED_PROGRAM: "Kitchen.Hob.Program.Sear"}
     add(store, envelope(1, "hob", 0, v.NOTIFY, RUNNING | selected), envelope(2, "hob", 9, v.DISCONNECTED, None))
-    assert [n_rows(view) for view in VIEW_NAMES] == [1, 1, 2, 2, 0]
+    assert all_sizes() == [1, 1, 2, 2, 0]
     run("views")
     assert n_rows("v_sessions") == 0
     run("views", "--drop")
@@ -126,6 +130,16 @@ def test_an_update_finds_events_that_an_earlier_run_added_and_recomputes_no_othe
     assert set(reopened.sessions.read().select("appliance_id", "session_id").collect()) == {("hob", 1), ("oven", None)}
 
 
+def test_compacting_and_mirroring_keep_every_event(store):
+    add(store, envelope(1, "hob", 1, v.STATUS, RUNNING))
+    add(store, envelope(2, "hob", 2, v.STATUS, {}))
+    before, url = store.events.read(), "jdbc:derby:memory:mirror;create=true"
+    main(["compact", "--store", store.folder])
+    main(["mirror", "--store", store.folder, "--jdbc-url", url])
+    assert (len(before.inputFiles()), len(store.events.read().inputFiles())) == (2, 1)
+    assert_same_rows(DatabaseTable(store.spark, url).read(), before)
+
+
 def test_the_database_table_has_a_key_and_keeps_the_first_row(store):
     spark, long_value = store.spark, "x" * 70_000
     table = DatabaseTable(spark, "jdbc:derby:memory:keyed;create=true")

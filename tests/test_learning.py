@@ -15,28 +15,32 @@ from hearthlog.learning.appliance_types import classify_appliance_type
 from hearthlog.learning.load_forecast import forecast_fleet_load
 from hearthlog.operators.sessions import sessions
 from hearthlog.queries import models
+from hearthlog.queries.index import all_queries
 from hearthlog.sources.capture import Capture
 from tests.brute_force import BruteForce
-from tests.brute_force.basics import DAY, HOUR, SECOND, column, grouped, ordered
-from tests.builders import at, event, events, fetch, table
+from tests.brute_force.basics import DAY, HOUR, SECOND, column, grouped, ordered, rows_of
+from tests.builders import at, event, events, fetch, side_by_side, table
 from tests.compare import assert_same_rows
 
+MODELS = [name for name, query in all_queries().items() if query.__module__ == models.__name__]
+
 
 class Trial:
     """A capture with its last week held out. Accuracy is only demanded if it is ``realistic``."""
 
-    def __init__(self, folder, realistic):
+    def __init__(self, spark, folder, realistic):
         self.folder, self.realistic, self.truth = folder, realistic, BruteForce(folder)
         self.cutoff = max(column(self.truth.events, "ts")) - 7 * DAY
+        self.results = side_by_side(lambda name: getattr(models, name)(spark, folder).toArrow(), MODELS)
 
 
 @pytest.fixture(scope="module", params=["dirty", "sample"])
-def trial(request, odd_capture, samples):
-    return Trial(odd_capture, False) if request.param == "dirty" else Trial(samples / "sf0.1", True)
+def trial(request, spark, odd_capture, samples):
+    return Trial(spark, odd_capture, False) if request.param == "dirty" else Trial(spark, samples / "sf0.1", True)
 
 
-def test_segments_are_tighter_than_a_split_by_peak_hour(spark, trial):
-    result = models.usage_segments(spark, trial.folder)
+def test_segments_are_tighter_than_a_split_by_peak_hour(trial):
+    result = trial.results["usage_segments"].result()
     profiles, wanted = {}, []
     for key, runs in grouped(trial.truth.sessions, "appliance_id"):
         if len(runs) >= 5:
@@ -45,7 +49,7 @@ def test_segments_are_tighter_than_a_split_by_peak_hour(spark, trial):
             wanted.append(
                 key | {"n_sessions": len(runs), "peak_hour": counts.argmax(), "segment": counts.argmax() // 6}
             )
-    assert_same_rows(result.drop("segment"), wanted)
+    assert_same_rows(result.drop_columns("segment"), wanted)
 
     def cost(rows):
         groups = [
@@ -53,18 +57,20 @@ def test_segments_are_tighter_than_a_split_by_peak_hour(spark, trial):
         ]
         return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
 
-    found = fetch(result)
+    found = rows_of(result)
     assert set(column(found, "segment")) <= {0, 1, 2, 3}
     assert cost(found) <= cost(wanted) * (0.99 if trial.realistic else 1 + 1e-9)
 
 
-def test_durations_beat_the_median(spark, trial):
-    result = models.predict_session_duration(spark, trial.folder)
+def test_durations_beat_the_median(trial):
+    result = trial.results["predict_session_duration"].result()
     runs = [
         run | {"actual_seconds": run["seconds"]} for run in trial.truth.typed_sessions if run["program"] is not None
     ]
-    assert_same_rows(result.drop("predicted_seconds"), [run for run in runs if run["trigger_time"] >= trial.cutoff])
-    found = fetch(result)
+    assert_same_rows(
+        result.drop_columns("predicted_seconds"), [run for run in runs if run["trigger_time"] >= trial.cutoff]
+    )
+    found = rows_of(result)
     assert all(0 <= row["predicted_seconds"] < float("inf") for row in found)
     if trial.realistic:
         usual = median(run["seconds"] for run in runs if run["end_time"] < trial.cutoff)
@@ -72,23 +78,23 @@ def test_durations_beat_the_median(spark, trial):
         assert error <= 0.5 * fmean(abs(row["actual_seconds"] - usual) for row in found)
 
 
-def test_next_programs_beat_repeating_the_previous_one(spark, trial):
-    result = models.predict_next_program(spark, trial.folder)
+def test_next_programs_beat_repeating_the_previous_one(trial):
+    result = trial.results["predict_next_program"].result()
     wanted = [
         move | {"previous_program": move["from_program"], "actual_program": move["to_program"]}
         for move in trial.truth.program_moves
         if move["trigger_time"] >= trial.cutoff
     ]
-    assert_same_rows(result.drop("predicted_program"), wanted)
-    found = fetch(result)
+    assert_same_rows(result.drop_columns("predicted_program"), wanted)
+    found = rows_of(result)
     assert None not in column(found, "predicted_program")
     if trial.realistic:
         hits = Counter(name for row in found for name in row if row[name] == row["actual_program"])
         assert hits["predicted_program"] >= 1.3 * hits["previous_program"]
 
 
-def test_types_match_the_registry(spark, trial):
-    found = fetch(models.classify_appliance_type(spark, trial.folder))
+def test_types_match_the_registry(trial):
+    found = rows_of(trial.results["classify_appliance_type"].result())
     assert sorted(column(found, "appliance_id")) == sorted(set(column(trial.truth.heard, "appliance_id")))
     assert all(row["listed_type"] == trial.truth.listed_type(row["appliance_id"]) for row in found)
     assert set(column(found, "predicted_type")) <= set(column(trial.truth.appliance_registry, "appliance_type"))
@@ -112,28 +118,28 @@ def test_an_appliances_own_label_does_not_affect_its_prediction(spark):
     assert judged_when_listed_as("Oven")[0] == "Hob"
 
 
-def test_risks_rank_alerted_appliances_higher(spark, trial):
-    result = models.predict_alert_risk(spark, trial.folder)
+def test_risks_rank_alerted_appliances_higher(trial):
+    result = trial.results["predict_alert_risk"].result()
     alerts = Counter((row["appliance_id"], row["start_time"] >= trial.cutoff) for row in trial.truth.faults)
     known = {row["appliance_id"] for row in trial.truth.heard if row["ts"] < trial.cutoff}
     wanted = [
         {"appliance_id": name, "n_past_alerts": alerts[name, False], "alerted": alerts[name, True] > 0}
         for name in known
     ]
-    assert_same_rows(result.drop("risk"), wanted)
-    found = fetch(result)
+    assert_same_rows(result.drop_columns("risk"), wanted)
+    found = rows_of(result)
     assert all(0 <= row["risk"] <= 1 for row in found)
     if trial.realistic:
         hit, spared = ([row["risk"] for row in found if row["alerted"] is alerted] for alerted in (True, False))
         assert (np.sign(np.subtract.outer(hit, spared)).mean() + 1) / 2 >= 0.65
 
 
-def test_the_forecast_beats_a_constant(spark, trial):
-    result = models.forecast_fleet_load(spark, trial.folder)
+def test_the_forecast_beats_a_constant(trial):
+    result = trial.results["forecast_fleet_load"].result()
     starts, first = Counter(run["start_time"] // HOUR for run in trial.truth.sessions), trial.cutoff // HOUR
     wanted = [{"hour_start": hour * HOUR, "actual_starts": starts[hour]} for hour in range(first, first + 168)]
-    assert_same_rows(result.drop("predicted_starts"), wanted)
-    found = fetch(result)
+    assert_same_rows(result.drop_columns("predicted_starts"), wanted)
+    found = rows_of(result)
     assert all(0 <= row["predicted_starts"] < float("inf") for row in found)
     if trial.realistic:
         constant = fmean(starts[hour] for hour in range(first - 168, first))
@@ -149,6 +155,13 @@ def test_predictions_are_the_same_without_the_events_after_the_cutoff(spark, odd
     assert_same_rows(predict_alert_risk(everything, cutoff).drop("alerted"), predict_alert_risk(past, cutoff))
 
 
+def test_every_session_is_ranked_and_few_are_unusual(trial):
+    result = trial.results["unusual_sessions"].result()
+    assert_same_rows(result.select(["appliance_id", "session_id", "program", "start_time"]), trial.truth.sessions)
+    if trial.realistic:
+        assert 0 < fmean(column(rows_of(result), "is_unusual")) < 0.05
+
+
 def test_planted_oddities_are_ranked_first_and_explained(spark):
     draw, rows = random.Random(0), []
 

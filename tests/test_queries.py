@@ -3,6 +3,7 @@
 import duckdb
 import pytest
 
+from hearthlog.plans.joins import BROADCAST_SETTING
 from hearthlog.plans.timeline import SLICE_SETTING
 from hearthlog.queries.index import all_queries
 from hearthlog.queries.plain_sql import plain_sql, stated_queries
@@ -29,7 +30,7 @@ def run_selected(request, test, spark, folder, settings):
 
 @pytest.fixture(scope="module")
 def odd_results(request, spark, odd_capture):
-    settings = {WAVES_SETTING: "3", SLICE_SETTING: "1000"}
+    settings = {WAVES_SETTING: "3", SLICE_SETTING: "1000", BROADCAST_SETTING: "0"}
     return run_selected(request, test_matches_brute_force_on_dirty_data, spark, odd_capture, settings)
 
 
