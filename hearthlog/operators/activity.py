@@ -13,7 +13,8 @@ from hearthlog.functions.text import quoted
 from hearthlog.operators.items import ITEMS, item
 from hearthlog.operators.numbering import SIGNAL_COLUMNS, numbering_steps
 from hearthlog.plans.evaluation import SqlStep, through_sql
-from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE, slice_width, sliced_sql
+from hearthlog.plans.slices import fitted_width, sliced_sql
+from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE
 from hearthlog.schemas import EVENT_KEY
 
 
@@ -82,7 +83,9 @@ def signals(events: DataFrame) -> DataFrame:
     return through_sql(events, signals_sql)
 
 
-def number_sessions(signal_rows: DataFrame, gap_seconds: float | None = v.SESSION_GAP_SECONDS) -> DataFrame:
+def number_sessions(
+    signal_rows: DataFrame, slice_micros: int, gap_seconds: float | None = v.SESSION_GAP_SECONDS
+) -> DataFrame:
     """Place each row of ``signals`` in its appliance's history. All input columns are shuffled, so select first.
 
     The added columns are:
@@ -98,8 +101,7 @@ def number_sessions(signal_rows: DataFrame, gap_seconds: float | None = v.SESSIO
     - ``previous_ts``, ``was_active`` and ``previous_session_id``: the values of the event before.
     """
     carried = [name for name in signal_rows.columns if name not in SIGNAL_COLUMNS]
-    width = slice_width(signal_rows.sparkSession)
-    return through_sql(signal_rows, *numbering_steps(carried, gap_seconds, width))
+    return through_sql(signal_rows, *numbering_steps(carried, gap_seconds, slice_micros))
 
 
 def label_activity(events: DataFrame) -> DataFrame:
@@ -109,17 +111,17 @@ def label_activity(events: DataFrame) -> DataFrame:
 
 def activity_state(events: DataFrame) -> DataFrame:
     """Mark each event with whether its appliance was running a program at that moment."""
-    width = slice_width(events.sparkSession)
+    width = fitted_width(events)
     return through_sql(label_activity(events), *activity_steps(width)).select(*EVENT_KEY, "is_active")
 
 
 def active_programs(events: DataFrame) -> DataFrame:
     """Number each appliance's stretches of activity and carry the running program forward within them."""
-    numbered = number_sessions(signals(events).select(*SIGNAL_COLUMNS), gap_seconds=None)
+    numbered = number_sessions(signals(events).select(*SIGNAL_COLUMNS), fitted_width(events), gap_seconds=None)
     return numbered.select(*EVENT_KEY, "is_active", "run_id", "active_program")
 
 
 def session_ids(events: DataFrame, gap_seconds: float = v.SESSION_GAP_SECONDS) -> DataFrame:
     """Assign every event to a session. Late events can renumber sessions, so the id is not a lasting key."""
-    numbered = number_sessions(signals(events).select(*SIGNAL_COLUMNS), gap_seconds)
+    numbered = number_sessions(signals(events).select(*SIGNAL_COLUMNS), fitted_width(events), gap_seconds)
     return numbered.select(*EVENT_KEY, "is_active", "session_id")

@@ -10,7 +10,8 @@ from hearthlog.operators.numbering import add_counts
 from hearthlog.plans.evaluation import SqlStep, through_sql
 from hearthlog.plans.joins import SALTS, explode_range, nearest_join
 from hearthlog.plans.quantiles import exact_quantiles
-from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE, slice_width, sliced_sql
+from hearthlog.plans.slices import fitted_width, sliced_sql
+from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE
 from hearthlog.session import materialize
 
 # How many consecutive sessions of an appliance share a join key when alerts are matched to them.
@@ -104,7 +105,7 @@ def alert_intervals(events: DataFrame) -> DataFrame:
     ``raised`` is false. At one instant a disconnect comes after a report, and a report that directly follows a null
     value raises nothing, since the alert may have been present all along.
     """
-    return through_sql(events, *alert_interval_steps(slice_width(events.sparkSession)))
+    return through_sql(events, *alert_interval_steps(fitted_width(events)))
 
 
 def faults(intervals: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def approx_active_appliances(events: DataFrame) -> DataFrame:
 
 def approx_gap_quantiles(events: DataFrame, registry: DataFrame) -> DataFrame:
     """Estimate how long running appliances of each type stay silent, as a check on the session gap."""
-    history = Timeline(["appliance_id"]).scan(
+    history = Timeline.of_events(events).scan(
         label_activity(of_appliances(events)), was_active=last_known("label", inclusive=False), since=previous("ts")
     )
     gaps = history.where("was_active AND label IS NOT FALSE").select(

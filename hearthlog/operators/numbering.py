@@ -12,7 +12,8 @@ from functools import partial
 
 from hearthlog.functions.time import to_micros
 from hearthlog.plans.evaluation import SqlStep
-from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE, sliced_sql
+from hearthlog.plans.slices import sliced_sql
+from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE
 from hearthlog.schemas import EVENT_KEY
 
 # The columns that numbering needs.

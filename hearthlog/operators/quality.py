@@ -71,7 +71,7 @@ def missed_pushes(events: DataFrame) -> DataFrame:
     Every change should have been pushed, so each contradiction stands for a push that was lost.
     """
     items = explode_items(of_appliances(events)).select("appliance_id", "item_key", "ts", "event", "item_value")
-    history = Timeline(["appliance_id", "item_key"]).scan(items, known=previous(F.struct("item_value")))
+    history = Timeline.of_events(events, "item_key").scan(items, known=previous(F.struct("item_value")))
     missed = ~F.col("item_value").eqNullSafe(F.col("known.item_value"))
     return (
         history.where((F.col("event") == STATUS_REQUEST) & F.isnotnull("known"))

@@ -12,6 +12,7 @@ from hearthlog.functions.time import SECOND, micros_between, to_micros
 from hearthlog.operators.activity import number_sessions, signals
 from hearthlog.operators.items import explode_items, of_appliances
 from hearthlog.operators.numbering import SIGNAL_COLUMNS
+from hearthlog.plans.slices import fitted_width
 from hearthlog.plans.timeline import Timeline, running_sum
 
 SESSION_KEY = ("appliance_id", "session_id")
@@ -53,9 +54,11 @@ def summarise(bounded: DataFrame, *extras: Column, keys: Sequence[str] = SESSION
     return merged.withColumn("start_time", F.coalesce("run_time", "trigger_time"))
 
 
-def session_events(events: DataFrame, *carried: Column | str, gap_seconds: float = v.SESSION_GAP_SECONDS) -> DataFrame:
+def session_events(
+    events: DataFrame, *carried: Column | str, gap_seconds: float | None = v.SESSION_GAP_SECONDS
+) -> DataFrame:
     """All events of appliances, numbered and with their bounds."""
-    return with_bounds(number_sessions(session_signals(events, *carried), gap_seconds))
+    return with_bounds(number_sessions(session_signals(events, *carried), fitted_width(events), gap_seconds))
 
 
 def sessions(events: DataFrame, gap_seconds: float = v.SESSION_GAP_SECONDS) -> DataFrame:
@@ -146,7 +149,7 @@ def session_outcomes(events: DataFrame, gap_seconds: float = v.SESSION_GAP_SECON
     That is aborted, open (nothing has followed yet), split (another session took over), connection, finished, error
     or stopped.
     """
-    return session_endings(number_sessions(session_signals(events, *ending_signals()), gap_seconds))
+    return session_endings(session_events(events, *ending_signals(), gap_seconds=gap_seconds))
 
 
 def session_gap_sensitivity(events: DataFrame, gaps: Sequence[int] = (900, 1800, 3600, 5400, 10800)) -> DataFrame:
@@ -155,8 +158,8 @@ def session_gap_sensitivity(events: DataFrame, gaps: Sequence[int] = (900, 1800,
     The history is numbered once without the silence rule. Each threshold then only adds its own running count of
     silences, and a session is a stretch in which neither number changes.
     """
-    numbered = number_sessions(session_signals(events), gap_seconds=None).where("is_active")
-    rows = with_bounds(numbered).select(
+    active = session_events(events, gap_seconds=None).where("is_active")
+    rows = active.select(
         "appliance_id", "ts", "event", "session_id", *_BOUNDS, micros_between("previous_ts", "ts").alias("silence")
     )
     counters = {
@@ -164,7 +167,7 @@ def session_gap_sensitivity(events: DataFrame, gaps: Sequence[int] = (900, 1800,
         for gap in gaps
     }
     stretches = (
-        Timeline(["appliance_id"]).scan(rows, **counters).groupBy(*SESSION_KEY, *counters).agg(*merged_bounds())
+        Timeline.of_events(events).scan(rows, **counters).groupBy(*SESSION_KEY, *counters).agg(*merged_bounds())
     )
     by_gap = F.create_map(*(column for gap in gaps for column in (F.lit(gap).cast("long"), f"silences_{gap}")))
     # Once a silence has started a session, the step from a null id to 0 no longer starts one.

@@ -18,6 +18,7 @@ from hearthlog.functions.time import (
 from hearthlog.operators.items import explode_items, items_containing, of_appliances
 from hearthlog.operators.registry import with_listed_type
 from hearthlog.plans.joins import nearest_join, salted_join
+from hearthlog.plans.slices import fitted_width
 from hearthlog.plans.timeline import Timeline, following, previous, run_end, run_number
 from hearthlog.session import materialize
 
@@ -39,7 +40,7 @@ def state_history(events: DataFrame) -> DataFrame:
     """One row per period during which a key kept one value. The current version has a null ``valid_to``."""
     items = explode_items(of_appliances(events)).select(*_SIGNAL, "ts", "event", "item_value")
     return (
-        Timeline(_SIGNAL)
+        Timeline.of_events(events, "item_key")
         .scan(items, version_no=run_number("item_value"), next_ts=following("ts"))
         .groupBy(*_SIGNAL, "version_no", "item_value")
         .agg(F.min("ts").alias("valid_from"), run_end("next_ts").alias("valid_to"), F.count("*").alias("n_reports"))
@@ -57,7 +58,8 @@ def state_at_session_start(events: DataFrame, sessions: DataFrame) -> DataFrame:
         .where("first_reported <= start_time")
         .select("appliance_id", "session_id", "item_key", "start_time")
     )
-    answered = nearest_join(questions, reports, _SIGNAL, "start_time", ["ts", "event"], ahead=False)
+    width = fitted_width(events)
+    answered = nearest_join(questions, reports, _SIGNAL, "start_time", ["ts", "event"], ahead=False, slice_micros=width)
     return answered.selectExpr(*questions.columns, "match.item_value", "match.ts AS reported_at")
 
 
@@ -103,7 +105,7 @@ def operation_state_transitions(events: DataFrame, registry: DataFrame) -> DataF
         .select("appliance_id", "ts", "event", last_segment("item_value").alias("state"))
     )
     stays = (
-        Timeline(["appliance_id"])
+        Timeline.of_events(events)
         .scan(states, stay=run_number("state"), next=following(F.struct("ts", "state")))
         .groupBy("appliance_id", "stay", "state")
         .agg(F.min("ts").alias("entered_at"), F.expr("max(IF(next.state != state, next, NULL)) AS exit"))
@@ -127,7 +129,7 @@ def daily_availability(events: DataFrame) -> DataFrame:
     horizon = events.agg(F.max("ts")).scalar()
     links = events.where(F.col("event").isin(v.CONNECTED, v.DISCONNECTED)).select("appliance_id", "ts", "event")
     offline = (
-        Timeline(["appliance_id"])
+        Timeline.of_events(events)
         .scan(links, event_before=previous("event"), next_ts=following("ts"))
         .where(F.col("event") == v.DISCONNECTED)
         .select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hearthlog.functions.time import SECOND, to_micros
 from hearthlog.plans.folds import fold_groups
-from hearthlog.plans.timeline import time_slice
+from hearthlog.plans.slices import time_slice
 from hearthlog.vocabulary import THROTTLE_SECONDS
 
 # A slice lasts this many throttle intervals. Only candidates in the first of them give routes.

@@ -18,9 +18,8 @@ from hearthlog.functions.time import (
     seconds_between,
     to_micros,
 )
-from hearthlog.operators.activity import number_sessions
 from hearthlog.operators.items import items_containing, of_appliances
-from hearthlog.operators.sessions import SESSION_KEY, ending_signals, last_values, session_endings, session_signals
+from hearthlog.operators.sessions import SESSION_KEY, ending_signals, last_values, session_endings, session_events
 from hearthlog.operators.state import transitions_by_type
 from hearthlog.plans.joins import nearest_join, salted_join
 from hearthlog.plans.quantiles import exact_quantiles
@@ -179,7 +178,7 @@ def remaining_time_accuracy(events: DataFrame, near_seconds: float = 900, mid_se
 
     Errors are positive where appliances overestimate.
     """
-    numbered = number_sessions(session_signals(events, "remaining_seconds", *ending_signals()))
+    numbered = session_events(events, "remaining_seconds", *ending_signals())
     session = F.struct(*SESSION_KEY).alias("session")
     # The hour is part of the join key, so that the readings of one endless session are spread out.
     finished = (

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlog.plans.slices import slice_width, time_slice
 from hearthlog.plans.timeline import Timeline, last_known
 
 SALTS = 16
@@ -69,6 +70,7 @@ def nearest_join(
     *,
     ahead: bool,
     name: str = "match",
+    slice_micros: int | None = None,
 ) -> DataFrame:
     """Give each probe the nearest target of its key, without forming any other pair.
 
@@ -80,6 +82,7 @@ def nearest_join(
         target_order: The targets' time column, followed by the columns that break ties.
         ahead: Whether to take the first target at or after the probe, or else the last one at or before it.
         name: The struct column in which the target's other columns arrive; null where there is no target.
+        slice_micros: The length of the time slices, if not the usual one.
     """
     time, *tie_breakers = target_order
     rest = [column for column in targets.columns if column not in (*on, *target_order)]
@@ -92,6 +95,7 @@ def nearest_join(
     )
     marked_probes = probes.select("*", F.col(probe_time).alias("_time"), F.lit(not ahead).alias("_side"))
     both = marked_probes.unionByName(marked_targets, allowMissingColumns=True)
-    timeline = Timeline(on, ("_time", "_side", "_target"), backwards=ahead)
+    slice_by = time_slice(slice_micros or slice_width(probes.sparkSession), "_time")
+    timeline = Timeline(on, ("_time", "_side", "_target"), slice_by, backwards=ahead)
     matched = timeline.scan(both, _nearest=last_known("_target"))
     return matched.where(F.col("_target").isNull()).select(*probes.columns, F.col("_nearest").alias(name))

@@ -8,43 +8,16 @@ slice inherits from the others, and that is joined back. The rows are shuffled o
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hearthlog.functions.time import to_micros
-
-SLICE_SETTING = "spark.hearthlog.sliceSeconds"
-DEFAULT_SLICE_SECONDS = 3600
+from hearthlog.plans.slices import fitted_width, slice_tag, slice_width, time_slice
 
 # Window frames for the sliced queries that are written in SQL.
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def slice_width(spark: SparkSession) -> int:
-    """The length of a time slice in microseconds. It affects how work is spread, never a result."""
-    return to_micros(float(spark.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SECONDS))))
-
-
-def slice_tag(number: str, *keys: str) -> str:
-    """SQL for a value that tells a key's slices apart, given their ``number``.
-
-    The key's hash is mixed in so that sorts, which compare the first column cheaply, seldom have to compare keys.
-    The tag is not nullable, or a join would filter just one of the shuffle's two readers and so undo their sharing.
-    """
-    return f"(xxhash64({', '.join(keys)}) ^ coalesce({number}, 0))"
-
-
-def time_slice(width: int, ts: str = "ts") -> str:
-    """SQL for the number of the slice of ``width`` microseconds that holds a time."""
-    return f"unix_micros({ts}) DIV {width}"
-
-
-def sliced_sql(rows: str, width: int, *keys: str) -> str:
-    """A subquery that adds the tag of each row's time slice as ``slice``."""
-    return f"(SELECT *, {slice_tag(time_slice(width), *keys)} AS slice FROM {rows})"
-
-
 def up_to_here(window: WindowSpec) -> WindowSpec:
     """The frame of all rows up to and including the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -90,6 +63,11 @@ class Timeline:
     slice_by: str | None = None
     backwards: bool = False
 
+    @classmethod
+    def of_events(cls, events: DataFrame, *subkeys: str) -> "Timeline":
+        """Each appliance's history in (ts, event) order, in slices that suit ``events`` and rows derived from them."""
+        return cls(("appliance_id", *subkeys), slice_by=time_slice(fitted_width(events)))
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to ``rows``, whose columns must all be orderable."""
         slice_by = self.slice_by or time_slice(slice_width(rows.sparkSession), self.order[0])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog import schemas
-from hearthlog.session import configure
+from hearthlog.session import configure, estimated_bytes
 
 # Spark gives a scan task at least this much Parquet, which unpacks to a hundred times as much JSON.
 _LEAST_BYTES_PER_TASK = 4 << 20
@@ -55,7 +55,6 @@ class Capture:
         """Read a table. One that would keep most cores idle while a few parse its JSON is spread over them."""
         rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
         cores = self.spark.sparkContext.defaultParallelism
-        size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-        if _LEAST_BYTES_PER_TASK // 8 < size < cores * _LEAST_BYTES_PER_TASK // 2:
+        if _LEAST_BYTES_PER_TASK // 8 < estimated_bytes(rows) < cores * _LEAST_BYTES_PER_TASK // 2:
             return rows.repartition(cores, spread_by)
         return rows

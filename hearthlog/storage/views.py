@@ -7,7 +7,7 @@ from hearthlog.operators.alerts import alert_interval_steps
 from hearthlog.operators.numbering import numbering_steps
 from hearthlog.operators.registry import appliance_types_sql
 from hearthlog.plans.evaluation import SqlStep, as_one_query
-from hearthlog.plans.timeline import slice_width
+from hearthlog.plans.slices import slice_width
 from hearthlog.vocabulary import SESSION_GAP_SECONDS
 
 VIEW_NAMES = ("v_appliances", "v_events", "v_raw_events_active", "v_raw_events_session_id", "v_sessions")

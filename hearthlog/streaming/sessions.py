@@ -18,6 +18,7 @@ from hearthlog.operators.sessions import (
     with_closings,
 )
 from hearthlog.plans.joins import Lookup
+from hearthlog.plans.slices import fitted_width
 from hearthlog.session import cached
 from hearthlog.storage.appends import DailyTable
 from hearthlog.storage.keyed_table import KeyedTable
@@ -96,7 +97,7 @@ def _resume(signals: DataFrame, states: DataFrame) -> DataFrame:
         .drop("run_unknown")
     )
     numbered = (
-        number_sessions(recent.unionByName(stand_ins, allowMissingColumns=True))
+        number_sessions(recent.unionByName(stand_ins, allowMissingColumns=True), fitted_width(signals))
         .where("has_items IS NOT NULL")
         .withColumns(
             {name: F.expr(add_counts("sessions_before", name)) for name in ("session_id", "previous_session_id")}

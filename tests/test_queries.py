@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from hearthlog.plans.joins import BROADCAST_SETTING
-from hearthlog.plans.timeline import SLICE_SETTING
+from hearthlog.plans.slices import SLICE_SETTING
 from hearthlog.queries.index import all_queries
 from hearthlog.queries.plain_sql import plain_sql, stated_queries
 from hearthlog.streaming.replay import WAVES_SETTING

@@ -15,7 +15,7 @@ from hearthlog.operators.state import state_history
 from hearthlog.operators.throttle import throttle_requests
 from hearthlog.plans.components import connected_components
 from hearthlog.plans.quantiles import exact_quantiles
-from hearthlog.plans.timeline import SLICE_SETTING
+from hearthlog.plans.slices import SLICE_ROWS_SETTING, SLICE_SETTING, fitted_width
 from hearthlog.queries.index import all_queries
 from hearthlog.sources.capture import Capture
 from hearthlog.streaming.follow_ups import ThrottledRequests
@@ -30,24 +30,27 @@ def test_the_slice_length_does_not_change_results(spark, odd_capture, expected,
     session = spark.newSession()
     session.conf.set(SLICE_SETTING, str(slice_seconds))
     stored = Capture(session, odd_capture).events
-    numbered = number_sessions(signals(stored).select(*SIGNAL_COLUMNS))
+    numbered = number_sessions(signals(stored).select(*SIGNAL_COLUMNS), fitted_width(stored))
     shown = ("appliance_id", "event", "ts", "is_active", "run_id", "active_program", "session_id")
     assert_same_rows(numbered.select(*shown), expected.session_ids)
     assert_same_rows(alert_intervals(stored), expected.alert_intervals)
     assert_same_rows(state_history(stored), expected.state_history)
 
 
-def test_one_flooding_appliance_is_numbered_in_many_tasks(spark):
+@pytest.mark.parametrize("seconds_apart", [30, 0.01])
+def test_one_appliance_is_numbered_in_many_tasks_whether_it_floods_for_weeks_or_minutes(spark, seconds_apart):
     session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, "500")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     flood = session.range(40_000).selectExpr(
         "'oven' AS appliance_id",
         "'NOTIFY' AS event",
-        "timestamp_seconds(id * 30) AS ts",
+        f"timestamp_seconds(id * {seconds_apart}) AS ts",
         "id % 3 > 0 AS label",
         "string(id % 2) AS reported_program",
     )
-    loads = number_sessions(flood).groupBy(F.spark_partition_id()).agg(F.count("session_id").alias("n"))
+    numbered = number_sessions(flood, fitted_width(flood))
+    loads = numbered.groupBy(F.spark_partition_id()).agg(F.count("session_id").alias("n"))
     assert max(column(fetch(loads), "n")) < 40_000 / 5
 
 
