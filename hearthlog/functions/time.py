@@ -9,6 +9,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
+# Epoch seconds that lie safely within the years 1 to 9999.
+_EARLIEST, _LATEST = -62_000_000_000, 253_000_000_000
+
 
 def to_micros(seconds: float) -> int:
     """A duration given in seconds."""
@@ -19,7 +22,8 @@ def instant(epoch_seconds: str) -> Column:
     """The exact value of a column of epoch seconds, rounded to the microsecond with halves to even.
 
     The result is part of an event's key, so it must not depend on floating-point error. Only the fraction is
-    scaled. Where even that product was rounded onto a half, the sign of what it lost breaks the tie.
+    scaled. Where even that product was rounded onto a half, the sign of what it lost breaks the tie. A number that
+    is no time on the calendar gives null.
     """
     whole = f"CAST({epoch_seconds} AS bigint)"
     fraction = f"({epoch_seconds} - {whole})"
@@ -27,7 +31,10 @@ def instant(epoch_seconds: str) -> Column:
     scaled = f"({fraction} * 1e6d)"
     lost = f"({leading_bits} * 1e6d - {scaled} + ({fraction} - {leading_bits}) * 1e6d)"
     nudge = f"IF(abs({scaled} - rint({scaled})) = 0.5d, signum({lost}) / 4, 0d)"
-    return F.expr(f"timestamp_micros({whole} * {SECOND} + CAST(rint({scaled} + {nudge}) AS bigint))")
+    micros = f"{whole} * {SECOND} + CAST(rint({scaled} + {nudge}) AS bigint)"
+    return F.expr(
+        f"IF({epoch_seconds} > {_EARLIEST} AND {epoch_seconds} < {_LATEST}, timestamp_micros({micros}), NULL)"
+    )
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

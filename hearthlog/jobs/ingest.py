@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.functions import json
-from hearthlog.operators.decoding import MALFORMED, OK, decode_log_lines
+from hearthlog.operators.decoding import MALFORMED, OK, decode_log_lines, missing_time
 from hearthlog.operators.payloads import event_columns, first_per_key, rejected_events, with_items
 from hearthlog.operators.registry import appliance_registry, decode_listings
 from hearthlog.schemas import EVENT_KEY
@@ -38,7 +38,7 @@ def append_events(
 
     Envelopes without a time, or whose payload cannot be flattened, go to the quarantine.
     """
-    problem = F.coalesce("reject_reason", F.when(F.isnull("received_at"), "there is no time"))
+    problem = F.coalesce("reject_reason", missing_time())
     judged = with_items(envelopes).withColumn("problem", problem)
     with cached(judged.select(*_as_event(), "seq", "problem", as_record(*envelopes.columns))) as rows:
         quarantine.add(rows, label)

@@ -42,6 +42,11 @@ def _described() -> dict[str, Column]:
     return {"ts": instant("received_at"), "has_data": F.isnotnull("data"), "has_error": F.isnotnull("error")}
 
 
+def missing_time() -> Column:
+    """The problem of a row whose ``received_at`` is null or no time at all; null for any other row."""
+    return F.when(instant("received_at").isNull(), "there is no time")
+
+
 def decode_log_lines(lines: DataFrame) -> DataFrame:
     """Add the envelope that each ``line_text`` holds, and all its fields as the map ``line``.
 
@@ -142,8 +147,9 @@ def distinct_answers(responses: DataFrame) -> DataFrame:
 
 
 def usable_frames(frames: DataFrame) -> DataFrame:
-    """The frames that decode, as envelopes."""
-    return parse_stream_frames(frames).where(F.col("status") == OK).withColumn("error", F.lit(None).cast("string"))
+    """The frames that have a time and decode, as envelopes."""
+    timed = frames.where(missing_time().isNull())
+    return parse_stream_frames(timed).where(F.col("status") == OK).withColumn("error", F.lit(None).cast("string"))
 
 
 def merge_feeds(frames: DataFrame, responses: DataFrame, appliance_id: str | None = None) -> DataFrame:
@@ -158,7 +164,7 @@ def merge_feeds(frames: DataFrame, responses: DataFrame, appliance_id: str | Non
         "frame_id AS source_id",
         *shared,
         f"IF(status = '{OK}', NULL, concat(status, ' frame')) AS problem",
-        f"IF(status = '{OK}', NULL, frame) AS raw",
+        "frame AS raw",
     )
     polled = wrap_responses(responses).selectExpr(
         f"'{POLL}' AS source",
@@ -166,9 +172,14 @@ def merge_feeds(frames: DataFrame, responses: DataFrame, appliance_id: str | Non
         *shared,
         "error",
         "error_key",
-        *_only_if(MALFORMED, problem=f"'{MALFORMED} response'", raw="body"),
+        *_only_if(MALFORMED, problem=f"'{MALFORMED} response'"),
+        "body AS raw",
+    )
+    merged = (
+        pushed.unionByName(polled, allowMissingColumns=True)
+        .withColumns(_described() | {"problem": F.coalesce("problem", missing_time())})
+        .withColumn("raw", F.when(F.isnotnull("problem"), F.col("raw")))
     )
-    merged = pushed.unionByName(polled, allowMissingColumns=True).withColumns(_described())
     if appliance_id is None:
         return merged
     return merged.where((F.col("appliance_id") == appliance_id) | F.isnotnull("problem"))

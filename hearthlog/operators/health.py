@@ -5,7 +5,18 @@ from pyspark.sql import functions as F
 
 from hearthlog import vocabulary as v
 from hearthlog.functions import json
-from hearthlog.functions.time import SECOND, instant, micros_between, period_number, seconds_between, to_micros
+from hearthlog.functions.time import (
+    DAY,
+    SECOND,
+    date_of_day,
+    instant,
+    micros_between,
+    micros_in_period,
+    period_number,
+    periods_touched,
+    seconds_between,
+    to_micros,
+)
 from hearthlog.operators.decoding import OK, parse_stream_frames, usable_frames
 from hearthlog.operators.registry import current_listings
 from hearthlog.plans.quantiles import exact_quantiles
@@ -78,6 +89,31 @@ def feed_silences(frames: DataFrame, timeout_seconds: float = v.IDLE_TIMEOUT_SEC
     )
 
 
+def daily_feed_uptime(frames: DataFrame, timeout_seconds: float = v.IDLE_TIMEOUT_SECONDS) -> DataFrame:
+    """Per feed and day, how often its connection timed out and for which share of the time it was up.
+
+    A feed is observed from its first frame until the newest frame of any feed. It is down during its silences,
+    including one that has not ended, and a timeout counts on the day on which its silence began.
+    """
+    spans = heard_spans(usable_frames(frames), timeout_seconds)
+    now = spans.agg(F.max(F.greatest("heard_from", "heard_until"))).scalar()
+    heard_again = F.lead("heard_from").over(Window.partitionBy("feed_id").orderBy("heard_from"))
+    day, timed_out = F.col("day"), micros_between("heard_until", "end") > to_micros(timeout_seconds)
+    silent = F.when(timed_out, F.greatest(micros_in_period("heard_until", "end", day, DAY), F.lit(0))).otherwise(0)
+    return (
+        spans.withColumn("end", heard_again)
+        .withColumn("end", F.coalesce("end", now))
+        .withColumn("day", F.explode(periods_touched("heard_from", "end", DAY)))
+        .groupBy("feed_id", date_of_day(day).alias("event_date"))
+        .agg(
+            F.count_if(timed_out & (period_number("heard_until", DAY) == day)).alias("n_timeouts"),
+            (F.sum(micros_in_period("heard_from", "end", day, DAY)) / SECOND).alias("observed_seconds"),
+            (F.sum(silent) / SECOND).alias("silent_seconds"),
+        )
+        .withColumn("uptime", 1 - F.coalesce(F.try_divide("silent_seconds", "observed_seconds"), F.lit(0)))
+    )
+
+
 def request_error_rates(answers: DataFrame) -> DataFrame:
     """How the wrapped answers to each kind of poll on each feed divide over statuses and error keys."""
     counts = answers.groupBy("feed_id", "event", "status", "error_key").agg(
@@ -116,7 +152,7 @@ def late_arrivals(envelopes: DataFrame, refresh_seconds: float = v.REFRESH_SECON
     low, high = envelopes.agg(F.percentile_approx("seq", [0.25, 0.75], 100)).first()[0] or (0, 0)
     n_slices = envelopes.sparkSession.sparkContext.defaultParallelism * _ARRIVAL_SLICES_PER_CORE
     slice_length = (high - low) // n_slices + 1
-    timed = envelopes.where("received_at IS NOT NULL").select("feed_id", "seq", instant("received_at").alias("ts"))
+    timed = envelopes.select("feed_id", "seq", instant("received_at").alias("ts")).where("ts IS NOT NULL")
     arrivals = Timeline(["feed_id"], ["seq"], f"seq DIV {slice_length}").scan(timed, newest=running_max("ts"))
     lateness = micros_between("ts", "newest")
     return arrivals.groupBy("feed_id").agg(

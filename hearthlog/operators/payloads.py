@@ -129,9 +129,9 @@ def normalize_events(envelopes: DataFrame, strict: bool = False) -> DataFrame:
 
     Repeats stay, and so do columns such as ``seq`` that tell them apart.
     """
-    accepted = with_items(envelopes, strict).where("reject_reason IS NULL AND received_at IS NOT NULL")
+    accepted = with_items(envelopes, strict).where("reject_reason IS NULL")
     shaped = accepted.withColumns(event_columns() | {"n_items": F.size("items").cast("long")})
-    return shaped.drop("received_at", "error", "items", "reject_reason")
+    return shaped.where("ts IS NOT NULL").drop("received_at", "error", "items", "reject_reason")
 
 
 def first_per_key(events: DataFrame, order: str) -> DataFrame:

@@ -66,7 +66,9 @@ def derive_triggers(events: DataFrame) -> DataFrame:
 def frame_causes(frames: DataFrame) -> DataFrame:
     """The event key, ``frame_id`` and ``cause`` (which may be null) of every frame of a kind that can trigger."""
     relevant = usable_frames(frames).where(F.col("event").isin(*_TRIGGERING_KINDS))
-    return evaluate_once(with_items(of_appliances(relevant)), cause=_CAUSE).select(*EVENT_KEY, "frame_id", "cause")
+    # Only a STATUS is judged by its items, so the other payloads need no flattening.
+    trimmed = of_appliances(relevant).withColumn("data", F.when(F.col("event") == v.STATUS, F.col("data")))
+    return evaluate_once(with_items(trimmed), cause=_CAUSE).select(*EVENT_KEY, "frame_id", "cause")
 
 
 def frame_triggers(frames: DataFrame) -> DataFrame:

@@ -73,13 +73,14 @@ def _opening_clocks(routes: DataFrame, interval: int) -> DataFrame:
     """Per slice, the ``clock``: the time of the last request before it."""
 
     def follow(route_rows: Iterator[tuple]) -> Iterator[tuple]:
-        clock, current_slice, crossed = _LONG_AGO, None, False
+        clock, current_slice = _LONG_AGO, None
         for slice_number, ready_by, last_request in route_rows:
             if slice_number != current_slice:
-                current_slice, crossed = slice_number, False
+                current_slice = slice_number
                 yield slice_number, clock
-            if not crossed and clock + interval <= ready_by:
-                clock, crossed = last_request, True
+            # Once a route is taken, the clock is too late for the slice's other routes.
+            if clock + interval <= ready_by:
+                clock = last_request
 
     return fold_groups(routes, _CLOCK, ["slice", "ready_by"], follow, "slice bigint, clock bigint")
 

@@ -11,7 +11,7 @@ SLICE_ROWS_SETTING = "spark.hearthlog.maxSliceRows"
 DEFAULT_SLICE_ROWS = 5_000_000
 
 # Lengths to try in turn. A second always does, since an appliance has at most one event per kind and microsecond.
-_WIDTHS = (HOUR, 5 * MINUTE, 20 * SECOND, SECOND)
+_WIDTHS = (6 * HOUR, HOUR, 5 * MINUTE, 20 * SECOND, SECOND)
 
 # About what an event takes up in Parquet.
 _BYTES_PER_EVENT = 12
@@ -20,7 +20,7 @@ _BYTES_PER_EVENT = 12
 def slice_width(spark: SparkSession) -> int:
     """The length in microseconds that is used where nothing is measured: the setting, or else an hour."""
     seconds = spark.conf.get(SLICE_SETTING, None)
-    return _WIDTHS[0] if seconds is None else to_micros(float(seconds))
+    return HOUR if seconds is None else to_micros(float(seconds))
 
 
 def fitted_width(events: DataFrame) -> int:
@@ -30,13 +30,19 @@ def fitted_width(events: DataFrame) -> int:
     """
     spark = events.sparkSession
     limit = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if spark.conf.get(SLICE_SETTING, None) is not None or estimated_bytes(events) <= limit * _BYTES_PER_EVENT:
+    if spark.conf.get(SLICE_SETTING, None) is not None:
         return slice_width(spark)
-    for width in _WIDTHS[:-1]:
+    width = _WIDTHS[0]
+    if estimated_bytes(events) <= limit * _BYTES_PER_EVENT:
+        return width
+    while width > _WIDTHS[-1]:
         sizes = events.groupBy("appliance_id", F.expr(time_slice(width))).count()
-        if not sizes.where(F.col("count") > limit).count():
-            return width
-    return _WIDTHS[-1]
+        largest = sizes.agg(F.max("count")).first()[0] or 0
+        if largest <= limit:
+            break
+        # Lengths that would be too long even if that slice were evenly filled are not worth measuring.
+        width = next((shorter for shorter in _WIDTHS if largest * shorter <= limit * width), _WIDTHS[-1])
+    return width
 
 
 def time_slice(width: int, ts: str = "ts") -> str:

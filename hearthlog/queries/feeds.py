@@ -26,6 +26,11 @@ def feed_silences(spark: SparkSession, folder: str) -> DataFrame:
     return health.feed_silences(Capture(spark, folder).frames)
 
 
+def daily_feed_uptime(spark: SparkSession, folder: str) -> DataFrame:
+    """Say for each feed and day how often it timed out and for which share of the time it was up."""
+    return health.daily_feed_uptime(Capture(spark, folder).frames)
+
+
 def request_error_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Show how often each kind of poll fails on each feed, and with which error."""
     return health.request_error_rates(distinct_answers(Capture(spark, folder).responses))

@@ -33,8 +33,7 @@ def write_event_log(envelopes: DataFrame, folder: str, label: str | None = None)
         F.lit("}"),
     )
     log = ("feed_id", "log_date")
-    lines = envelopes.where("received_at IS NOT NULL").select(
-        "feed_id", utc_date(instant("received_at")).alias("log_date"), line.alias("line")
-    )
+    day = utc_date(instant("received_at"))
+    lines = envelopes.select("feed_id", day.alias("log_date"), line.alias("line")).where("log_date IS NOT NULL")
     writer = lines.hint("rebalance", *log).write.format("csv").options(**_PLAIN_LINES).partitionBy(*log)
     append_files(envelopes.sparkSession, writer, folder, label)

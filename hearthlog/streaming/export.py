@@ -6,11 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlog.jobs.ingest import append_events
 from hearthlog.jobs.publish import rebuild_snapshot
+from hearthlog.operators.decoding import missing_time
 from hearthlog.storage.database import DatabaseTable
 from hearthlog.storage.event_log import write_event_log
 from hearthlog.storage.quarantine import Quarantine, as_record
@@ -28,8 +28,8 @@ class LogSink:
 
     def __call__(self, envelopes: DataFrame, label: str) -> None:
         if self.quarantine is not None:
-            timeless = envelopes.where("received_at IS NULL").withColumn("problem", F.lit("there is no time"))
-            self.quarantine.add(timeless.select("problem", as_record(*envelopes.columns)), f"{label}-log")
+            judged = envelopes.withColumn("problem", missing_time())
+            self.quarantine.add(judged.select("problem", as_record(*envelopes.columns)), f"{label}-log")
         write_event_log(envelopes, self.folder, label)
 
 

@@ -71,6 +71,21 @@ class Reports(Histories):
             for key, rows in grouped(self.wrap_responses, "feed_id", "event", "status", "error_key")
         ]
 
+    @cached_property
+    def daily_feed_uptime(self):
+        now, silences = max(column(self.pushed, "ts"), default=None), indexed(self.stream_feed_silences, "feed_id")
+        report = []
+        for feed, (first, *_) in self.feed_times.items():
+            spans = [(row["silence_start"], row["silence_end"] or now) for row in silences[feed,]]
+            for day in range(first // DAY, now // DAY + 1):
+                observed, silent = overlap_seconds([(first, now)], day, DAY), overlap_seconds(spans, day, DAY)
+                report.append(
+                    {"feed_id": feed, "event_date": day_of(day * DAY), "uptime": 1 - silent / (observed or 1)}
+                    | {"observed_seconds": observed, "silent_seconds": silent}
+                    | {"n_timeouts": sum(start // DAY == day for start, _ in spans)}
+                )
+        return report
+
     @cached_property
     def payload_key_profile(self):
         return [

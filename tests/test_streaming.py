@@ -165,6 +165,16 @@ def test_own_sinks_get_every_batch_and_sessions_are_refreshed_only_when_due(spar
     assert [row.problem for row in store.quarantine.read().collect()] == ["there is no time"] * 3
 
 
+def test_frames_with_impossible_times_are_quarantined_instead_of_blocking_the_stream(spark, tmp_path):
+    times = [START, float("nan"), float("inf"), START * 1000.0, -1e18]
+    beats = [{"frame_id": n, "feed_id": 1, "received_at": time, "frame": "event:X"} for n, time in enumerate(times)]
+    job = partial(watch_feeds, folder=str(tmp_path), sinks=[LogSink(str(tmp_path / "logs"))])
+    replay(job, (table(spark, schemas.FRAMES, beats), "frame_id"), (table(spark, schemas.RESPONSES, []), "response_id"))
+    assert read_archive_lines(spark, str(tmp_path / "logs")).count() == 1
+    problems = [row.problem for row in Quarantine(spark, str(tmp_path / "quarantine")).read().collect()]
+    assert problems == ["there is no time"] * 4
+
+
 def test_a_stream_needs_a_sink(spark, tmp_path):
     frames, responses = (read_landing(spark, str(tmp_path), schema) for schema in (schemas.FRAMES, schemas.RESPONSES))
     with pytest.raises(ValueError, match="sink"):
