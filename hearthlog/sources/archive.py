@@ -7,6 +7,9 @@ from hearthlog.plans.timeline import Timeline, previous
 
 _PATH = "_metadata.file_path"
 
+# What Spark writes in a folder's name in place of an empty value.
+_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _folder_value(name: str, as_type: str) -> Column:
     """The value of the innermost folder called ``<name>=<value>`` on a line's path."""
@@ -22,9 +25,10 @@ def _log_name() -> Column:
     """The name of the log to which a file belongs, or null if it belongs to none."""
     file = F.substring_index(_PATH, "/", -1)
     folder = F.substring_index(F.substring_index(_PATH, "/", -2), "/", 1)
+    given = F.replace(_folder_value("file_name", "string"), F.lit(_EMPTY_FOLDER_VALUE))
     return _unescaped(
         F.when(file.endswith(".jsonl"), file)
-        .when(folder.startswith("file_name="), _unescaped(_folder_value("file_name", "string")))
+        .when(folder.startswith("file_name="), _unescaped(given))
         .when(folder.endswith(".jsonl"), folder)
     )
 
@@ -34,16 +38,19 @@ def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A log is a *.jsonl file, or a folder of that name in which Spark wrote it in parts. ``feed_id`` and ``log_date``
     come from folders named ``feed_id=<feed>`` and ``log_date=<day>``, and are null without them. ``line_id`` sorts in
-    reading order: by feed, path and position in the file.
+    reading order: by feed, day, file name and position in the file.
     """
-    feed_id = _folder_value("feed_id", "bigint")
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(_log_name().isNotNull())
-    return lines.select(
-        F.struct(feed_id, _PATH, "_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_id"),
-        feed_id.alias("feed_id"),
-        _log_name().alias("file_name"),
-        _folder_value("log_date", "date").alias("log_date"),
-        F.col("value").alias("line_text"),
+    log = {
+        "feed_id": _folder_value("feed_id", "bigint"),
+        "log_date": _folder_value("log_date", "date"),
+        "file_name": _log_name(),
+    }
+    line_id = F.struct(*log, _PATH, "_metadata.file_block_start", F.monotonically_increasing_id())
+    return (
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .withColumns(log)
+        .where("file_name IS NOT NULL")
+        .select(line_id.alias("line_id"), *log, F.col("value").alias("line_text"))
     )
 
 
