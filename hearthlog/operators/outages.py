@@ -3,7 +3,8 @@
 Time is cut into ticks as long as the tolerance, so a disconnect can only coincide with those in its own tick and the
 two next to it. Most ticks are quiet, and there coincidences are listed one by one. A fleet-wide outage puts millions
 of appliances into one tick, where that is out of the question. Appliances are therefore put into *cohorts* that went
-through the same crowded ticks, and links that rest on crowded ticks alone are found once per pair of cohorts.
+through the same crowded ticks, and links that rest on crowded ticks alone are found once per pair of cohorts. In a very
+large fleet every tick is crowded by chance, so cohorts are only compared if they met on two separate occasions.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from hearthlog.plans.joins import salted_join
 from hearthlog.session import materialize
 from hearthlog.vocabulary import DISCONNECTED
 
+# A cohort with more visits than this has too many pairs of them, and is compared with everyone whom it meets instead.
+_SHORT_TRAIL = 40
+
 
 def outage_groups(events: DataFrame, tolerance_seconds: float = 3, min_days: int = 3, crowd: int = 64) -> DataFrame:
     """One row per appliance that is linked to another, with its group and its number of direct links.
@@ -125,27 +129,52 @@ def _cohort_members(crowded: DataFrame, tick: int) -> DataFrame:
     )
 
 
-def _single_links(pairs: DataFrame, members: DataFrame, tick: int, min_days: int) -> DataFrame:
-    """The links that need a quiet coincidence to reach ``min_days``."""
+def _with_crowded_days(pairs: DataFrame, members: DataFrame, tick: int) -> DataFrame:
+    """Add the ``crowded_days`` on which the trails of the nodes ``a`` and ``b`` meet."""
     for end, other_end in (("a", "b"), ("b", "a")):
         trails = members.select(F.col("node").alias(end), F.col("trail").alias(f"trail_{end}"))
         pairs = salted_join(pairs, trails, end, "left", spread_by=[other_end])
     met = f"transform(trail_a, one -> array_compact(transform(trail_b, other -> {_shared_day('one', 'other', tick)})))"
+    return pairs.selectExpr("*", f"coalesce(array_distinct(flatten({met})), array()) AS crowded_days")
+
+
+def _single_links(pairs: DataFrame, members: DataFrame, tick: int, min_days: int) -> DataFrame:
+    """The links that need a quiet coincidence to reach ``min_days``."""
     return (
-        pairs.selectExpr("*", f"coalesce(array_distinct(flatten({met})), array()) AS crowded_days")
+        _with_crowded_days(pairs, members, tick)
         .where((F.size("crowded_days") < min_days) & (F.size(F.array_union("days", "crowded_days")) >= min_days))
         .select("a", "b")
     )
 
 
+def _linked_trails(trails: DataFrame, tick: int, min_days: int) -> DataFrame:
+    """The pairs of nodes ``a`` <= ``b`` whose trails meet on at least ``min_days`` days."""
+    is_short = (F.size("trail") <= _SHORT_TRAIL) & F.lit(min_days >= 3)
+    everyone, restless = (rows.selectExpr("node", "inline(trail)") for rows in (trails, trails.where(~is_short)))
+    with_restless = _coincidences(everyone, restless, tick).where(F.size("days") >= min_days)
+
+    # Whole days lie between the first and the last meeting of a linked pair, so both have two such distant visits.
+    occasions = (
+        trails.where(is_short)
+        .selectExpr("node", "trail.tick AS ticks", "explode(trail.tick) AS early")
+        .selectExpr("node", "early", "explode(ticks) AS late")
+        .where(F.col("late") - F.col("early") >= (min_days - 2) * (DAY // tick))
+    )
+    nearby = occasions.selectExpr("node AS b", "late", "explode(sequence(early - 1, early + 1)) AS early").selectExpr(
+        "b", "early", "explode(sequence(late - 1, late + 1)) AS late"
+    )
+    suspects = occasions.join(nearby, ["early", "late"]).where("node <= b").selectExpr("node AS a", "b").distinct()
+    confirmed = _with_crowded_days(suspects, trails, tick).where(F.size("crowded_days") >= min_days)
+    return confirmed.select("a", "b").unionByName(with_restless.select("a", "b"))
+
+
 def _cohort_links(members: DataFrame, tick: int, min_days: int) -> tuple[DataFrame, DataFrame]:
     """For the links that rest on crowded ticks alone: few edges that connect the same nodes, and the true degrees."""
     # A visit just after midnight can also coincide on the day before.
     days = f"array({_day_of('visit.tick', tick)}, {_day_of('(visit.tick - 1)', tick)})"
     members = members.where(f"size(array_distinct(flatten(transform(trail, visit -> {days})))) >= {min_days}")
     cohorts = materialize(members.groupBy("trail").agg(F.min("node").alias("head"), F.count("*").alias("size")))
-    heads = cohorts.selectExpr("head AS node", "inline(trail)")
-    linked = materialize(_coincidences(heads, heads, tick).where(F.size("days") >= min_days).select("a", "b"))
+    linked = materialize(_linked_trails(cohorts.selectExpr("head AS node", "trail"), tick, min_days))
 
     directed = linked.selectExpr("stack(2, a, b, b, a) AS (head, partner)").distinct()
     sizes = cohorts.select(F.col("head").alias("partner"), "size")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlog.functions.time import HOUR, MINUTE, SECOND, to_micros
+from hearthlog.functions.time import DAY, HOUR, MINUTE, SECOND, to_micros
 from hearthlog.session import estimated_bytes
 
 SLICE_SETTING = "spark.hearthlog.sliceSeconds"
@@ -18,9 +18,14 @@ _BYTES_PER_EVENT = 12
 
 
 def slice_width(spark: SparkSession) -> int:
-    """The length in microseconds that is used where nothing is measured: the setting, or else an hour."""
+    """The length in microseconds that is used where nothing is measured.
+
+    Unless it is set, it gives every core two slices of each day, within 20 seconds and an hour.
+    """
     seconds = spark.conf.get(SLICE_SETTING, None)
-    return HOUR if seconds is None else to_micros(float(seconds))
+    if seconds is not None:
+        return to_micros(float(seconds))
+    return min(max(DAY // (2 * spark.sparkContext.defaultParallelism), 20 * SECOND), HOUR)
 
 
 def fitted_width(events: DataFrame) -> int:

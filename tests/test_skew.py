@@ -112,6 +112,11 @@ def test_outage_groups_are_the_same_whichever_ticks_count_as_crowded(spark, crow
         for size, spread in [(14, 2), (14, 9), (5, 5), (3, 4), (3, 4), (2, 6)]:
             start = day * 86_400 + draw.choice([-2, draw.randint(0, 80_000)])
             moments |= {(name, start + draw.randint(0, 2 * spread) / 2) for name in draw.choices(range(50), k=size)}
+    times = sorted(seconds for _, seconds in moments)
+    moments |= {
+        (name, time + draw.randint(-4, 4)) for name in ("flapper", "twitcher") for time in draw.sample(times, 6)
+    }
+    moments |= {(name, 5000 * number + 7) for name in ("flapper", "twitcher") for number in range(60)}
     rows = [event(f"unit-{name}", seconds, v.DISCONNECTED) for name, seconds in moments]
     assert 10 < len(reports.outage_groups(rows)) < 50
     assert_same_rows(outage_groups(events(spark, rows), crowd=crowd), reports.outage_groups(rows))
