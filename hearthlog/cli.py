@@ -209,7 +209,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(track, _add_stream_options, landing="where the table's input lands")
     command.add_argument("table", choices=_LIVE_TABLES)
     command = add(query, capture="of the captured tables")
-    command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name:28} {run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
+    command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of those listed below")
     command.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
     return parser
 

@@ -1,5 +1,7 @@
 """Time arithmetic in whole microseconds. Days and hours are UTC whatever the session's time zone."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,16 @@ def to_micros(seconds: float) -> int:
     return round(seconds * SECOND)
 
 
+def day_of(epoch_micros: int) -> date:
+    """The UTC day that holds a time."""
+    return date(1970, 1, 1) + timedelta(epoch_micros // DAY)
+
+
+def at_micros(epoch_micros: int) -> Column:
+    """A time as a constant."""
+    return F.timestamp_micros(F.lit(epoch_micros))
+
+
 def instant(epoch_seconds: str) -> Column:
     """The exact value of a column of epoch seconds, rounded to the microsecond with halves to even.
 

@@ -5,8 +5,9 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from hearthlog.functions.time import utc_date
+from hearthlog.functions.time import at_micros, day_of, utc_date
 from hearthlog.session import no_rows
 from hearthlog.storage.files import Files
 
@@ -34,9 +35,11 @@ def append_files(spark: SparkSession, writer: DataFrameWriter, folder: str, labe
     files.delete(f"{own}/files" if label else staging)
 
 
-def days_of(rows: DataFrame) -> list[date]:
-    """The UTC days on which ``ts`` falls in some row. There are only as many as the calendar has."""
-    return sorted(row[0] for row in rows.select(utc_date("ts")).dropna().distinct().collect())
+def daily_spans(rows: DataFrame) -> list[tuple[int, int]]:
+    """Per UTC day in order, the first and last ``ts`` in epoch microseconds. The calendar bounds their number."""
+    micros = F.unix_micros("ts")
+    spans = rows.where(micros.isNotNull()).groupBy(utc_date("ts")).agg(F.min(micros), F.max(micros)).collect()
+    return sorted((first, last) for _, first, last in spans)
 
 
 class DailyTable:
@@ -63,6 +66,22 @@ class DailyTable:
         """The rows of ``first_day`` and later."""
         return self.read(day for day in self.days() if day >= first_day)
 
+    def read_near(self, rows: DataFrame, margin: int = 0) -> DataFrame:
+        """At least those stored rows whose ``ts`` is within ``margin`` microseconds, up to a day, of one of ``rows``.
+
+        A micro-batch is mostly recent rows and a few late ones. The time between them is skipped, so that Parquet's
+        statistics spare it the files that earlier batches wrote on the same day.
+        """
+        spans = [(first - margin, last + margin) for first, last in daily_spans(rows)]
+        stored = self.read(day_of(micros) for first, last in spans for micros in (first, (first + last) // 2, last))
+        if not spans:
+            return stored
+        *earlier, latest = spans
+        wanted = F.col("ts").between(*map(at_micros, latest))
+        if earlier:
+            wanted |= F.col("ts").between(at_micros(earlier[0][0]), at_micros(earlier[-1][1]))
+        return stored.where(wanted)
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, once per ``label``."""
         self.append_arranged(self.arrange(rows), label)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlog.functions.time import utc_date
 from hearthlog.operators.payloads import first_per_key
 from hearthlog.schemas import EVENT_KEY, EVENTS
-from hearthlog.storage.appends import DailyTable, days_of
+from hearthlog.storage.appends import DailyTable
 from hearthlog.storage.versions import Version, VersionedFolder
 
 
@@ -48,14 +47,8 @@ class EventTable:
 
         Of several with one key, the least in the column ``order`` is added. ``events`` is read twice.
         """
-        micros = F.unix_micros("ts")
-        spans = events.groupBy(utc_date("ts")).agg(F.min(micros), F.max(micros)).collect()
-        if not spans:
-            return 0
-        days, firsts, lasts = zip(*spans)
         base = self.version()
-        in_span = F.col("ts").between(F.timestamp_micros(F.lit(min(firsts))), F.timestamp_micros(F.lit(max(lasts))))
-        stored = self._content(base.parts[0]).read(days).where(in_span)
+        stored = self._content(base.parts[0]).read_near(events)
         offered = first_per_key(events.select(*EVENT_KEY, "data", order), order)
         return self._write(offered.join(stored, list(EVENT_KEY), "anti"), base, base.parts[0])
 
@@ -68,7 +61,7 @@ class EventTable:
 
     def correct(self, events: DataFrame) -> None:
         """Give stored events the items of these events with the same key. If any differ, the table is rewritten."""
-        stored = self._content(self.version().parts[0]).read(days_of(events)).withColumnRenamed("data", "stored")
+        stored = self._content(self.version().parts[0]).read_near(events).withColumnRenamed("data", "stored")
         differing = events.join(stored, list(EVENT_KEY)).where("data != stored").select(*EVENT_KEY, "data")
         if not differing.isEmpty():
             self.replace(self.read().join(differing, list(EVENT_KEY), "anti").unionByName(differing))

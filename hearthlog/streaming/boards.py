@@ -1,7 +1,5 @@
 """Live tables of what appliances report: counters, current state, open alerts and floods."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from hearthlog.operators.state import latest_state
 from hearthlog.plans.evaluation import through_sql
 from hearthlog.plans.joins import salted_join
 from hearthlog.session import cached
-from hearthlog.storage.appends import DailyTable, days_of
+from hearthlog.storage.appends import DailyTable
 from hearthlog.storage.keyed_table import KeyedTable
 from hearthlog.streaming.runner import LiveTable
 
@@ -135,10 +133,8 @@ class EventFloods(LiveTable):
             F.count("*").alias("n_events"), F.count_if(F.col("event") == v.EVENT).alias("n_alerts")
         )
         self._tallies.append(tallies.withColumn("batch", F.lit(label)), label)
-        # A period can reach across midnight.
-        days = {day + timedelta(shift) for day in days_of(batch) for shift in (-1, 0, 1)}
         periods = (
-            self._tallies.read(days)
+            self._tallies.read_near(batch, margin=5 * MINUTE)
             .groupBy("appliance_id", F.window("ts", "10 minutes", "5 minutes")["start"].alias("period_start"))
             .agg(
                 F.sum("n_events").alias("n_events"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlog.functions.time import shifted, to_micros, utc_date
+from hearthlog.functions.time import at_micros, day_of, shifted, to_micros
 from hearthlog.operators.payloads import first_per_key
 from hearthlog.operators.requests import as_triggers, frame_causes, request_candidates, request_targets, start_up_causes
 from hearthlog.operators.throttle import throttle_requests
@@ -45,14 +45,14 @@ class ThrottledRequests(LiveTable):
                 self._replay(touched, label)
 
     def _replay(self, touched: DataFrame, label: str) -> None:
-        first_day, first_micros = touched.agg(utc_date(F.min("since")), F.unix_micros(F.min("since"))).first()
-        if first_day is None:
+        earliest = touched.agg(F.unix_micros(F.min("since"))).first()[0]
+        if earliest is None:
             return
         interval = to_micros(self.min_seconds)
         starts = Lookup(touched)
-        inputs = starts.join(self._inputs.read_from(first_day)).where("ts >= since")
-        recent = self.table.read().where(F.col("ts") >= F.timestamp_micros(F.lit(first_micros - interval)))
-        due = starts.join(recent)
+        recent = self._inputs.read_from(day_of(earliest)).where(F.col("ts") >= at_micros(earliest))
+        inputs = starts.join(recent).where("ts >= since")
+        due = starts.join(self.table.read().where(F.col("ts") >= at_micros(earliest - interval)))
         # Requests that still hold the clock are forced through again, under a kind that no event has.
         clocks = due.where(F.col("ts").between(shifted("since", -interval), shifted("since", -1))).selectExpr(
             "appliance_id", "kind", "ts", "'' AS event", "true AS forced"

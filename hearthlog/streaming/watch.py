@@ -12,7 +12,7 @@ from hearthlog.operators.health import count_events
 from hearthlog.operators.payloads import first_per_key, normalize_events
 from hearthlog.schemas import EVENT_KEY
 from hearthlog.session import cached
-from hearthlog.storage.appends import DailyTable, days_of
+from hearthlog.storage.appends import DailyTable
 from hearthlog.storage.keyed_table import KeyedTable
 from hearthlog.storage.quarantine import Quarantine, as_record
 from hearthlog.storage.store import Store
@@ -33,7 +33,7 @@ class _SeenKeys:
         self._seen = DailyTable(spark, folder, f"{schema}, batch string")
 
     def keep_new(self, rows: DataFrame, label: str) -> DataFrame:
-        earlier = self._seen.read(days_of(rows)).where(F.col("batch") != label).drop("batch")
+        earlier = self._seen.read_near(rows).where(F.col("batch") != label).drop("batch")
         self._seen.append(rows.withColumn("batch", F.lit(label)), label)
         return rows.join(earlier, earlier.columns, "anti")
 

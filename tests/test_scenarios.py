@@ -5,7 +5,7 @@ import pytest
 from hearthlog import vocabulary as v
 from hearthlog.operators.alerts import alert_intervals
 from hearthlog.operators.registry import appliance_types
-from hearthlog.operators.requests import derive_triggers, request_candidates, request_pacing
+from hearthlog.operators.requests import derive_triggers, initial_triggers, request_candidates, request_pacing
 from hearthlog.operators.sessions import session_outcomes, sessions_with_details
 from hearthlog.operators.throttle import throttle_requests
 from tests.brute_force.basics import column, indexed, ordered
@@ -152,6 +152,12 @@ def test_types_come_from_pushed_selections_only(spark):
     assert sorted(appliance_types(events(spark, rows)).collect()) == [("hob", "Hob"), ("odd", "")]
 
 
+def test_start_up_can_be_limited_to_one_appliance(spark):
+    listed = [{"appliance_id": name, "listed_at": at(0)} for name in ("hob", "oven")]
+    registry = table(spark, "appliance_id string, listed_at timestamp", listed)
+    assert column(fetch(initial_triggers(registry, "oven")), "appliance_id") == ["oven"]
+
+
 def test_a_forced_request_restarts_the_clock_and_requests_queue_up(spark):
     rows = [event("hob", seconds, v.NOTIFY) for seconds in (0, 200, 300, 450, 700, 800)]
     rows += [event("hob", 500, v.CONNECTED), event("unknown", 0, v.CONNECTED)]

@@ -14,6 +14,7 @@ from hearthlog.operators.outages import outage_groups
 from hearthlog.operators.state import state_history
 from hearthlog.operators.throttle import throttle_requests
 from hearthlog.plans.components import connected_components
+from hearthlog.plans.joins import BROADCAST_SETTING, Lookup, explode_range
 from hearthlog.plans.quantiles import exact_quantiles
 from hearthlog.plans.slices import SLICE_ROWS_SETTING, SLICE_SETTING, fitted_width
 from hearthlog.queries.index import all_queries
@@ -79,6 +80,22 @@ def test_the_throttle_is_exact_for_candidates_that_never_pause(spark, min_second
     assert_same_rows(kept, histories.throttle(candidates, min_seconds))
 
 
+@pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (1000, False)])
+def test_a_lookup_table_is_broadcast_only_if_it_measures_small(spark, capsys, n_rows, is_broadcast):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "1000")
+    facts = session.range(500).selectExpr("id % 5 AS id", "id AS ts")
+    joined = Lookup(session.range(n_rows), "id").join(facts)
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) is is_broadcast
+    assert joined.count() == 500
+
+
+def test_a_long_range_is_exploded_whole(spark):
+    numbers = explode_range(spark.range(5, 6), "id", "id + 10000", "number")
+    assert sorted(column(fetch(numbers), "number")) == list(range(5, 10_006))
+
+
 def test_quantiles_are_exact_with_ties_nulls_and_null_groups(spark):
     draw = random.Random(0)
     rows = [
