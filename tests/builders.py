@@ -56,5 +56,11 @@ def fetch(rows: DataFrame) -> list[dict]:
 
 def side_by_side(work: Callable, names) -> dict[str, Future]:
     """Run ``work`` for each name. Jobs on tiny data mostly wait, so several at once finish much sooner."""
-    with ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(8) as pool:
         return {name: pool.submit(work, name) for name in names}
+
+
+def check_side_by_side(check: Callable, cases) -> None:
+    """Run a check for each case, and fail as the first failing one did."""
+    for outcome in side_by_side(check, cases).values():
+        outcome.result()

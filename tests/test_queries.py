@@ -45,12 +45,17 @@ def sample_results(request, spark, samples):
     return run_selected(request, test_matches_plain_sql_on_the_sample, spark, samples / "sf0.01", {})
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_matches_plain_sql_on_the_sample(name, sample_results, samples):
-    with duckdb.connect() as database:
+@pytest.fixture(scope="module")
+def database(samples):
+    with duckdb.connect() as connection:
         for table in TABLES:
-            database.read_parquet(str(samples / "sf0.01" / f"{table}.parquet")).create_view(table)
-        assert_same_rows(sample_results[name].result(), database.sql(plain_sql(name)).to_arrow_table())
+            connection.read_parquet(str(samples / "sf0.01" / f"{table}.parquet")).create(table)
+        yield connection
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_matches_plain_sql_on_the_sample(name, sample_results, database):
+    assert_same_rows(sample_results[name].result(), database.sql(plain_sql(name)).to_arrow_table())
 
 
 @pytest.fixture(scope="module")

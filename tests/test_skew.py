@@ -22,20 +22,22 @@ from hearthlog.sources.capture import Capture
 from hearthlog.streaming.follow_ups import ThrottledRequests
 from tests.brute_force import histories, reports
 from tests.brute_force.basics import column, grouped, quantile
-from tests.builders import at, event, events, fetch, table
+from tests.builders import at, check_side_by_side, event, events, fetch, table
 from tests.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("slice_seconds", [0.5, 20_000, 1e9])
-def test_the_slice_length_does_not_change_results(spark, odd_capture, expected, slice_seconds):
-    session = spark.newSession()
-    session.conf.set(SLICE_SETTING, str(slice_seconds))
-    stored = Capture(session, odd_capture).events
-    numbered = number_sessions(signals(stored).select(*SIGNAL_COLUMNS), fitted_width(stored))
-    shown = ("appliance_id", "event", "ts", "is_active", "run_id", "active_program", "session_id")
-    assert_same_rows(numbered.select(*shown), expected.session_ids)
-    assert_same_rows(alert_intervals(stored), expected.alert_intervals)
-    assert_same_rows(state_history(stored), expected.state_history)
+def test_the_slice_length_does_not_change_results(spark, odd_capture, expected):
+    def check(slice_seconds):
+        session = spark.newSession()
+        session.conf.set(SLICE_SETTING, str(slice_seconds))
+        stored = Capture(session, odd_capture).events
+        numbered = number_sessions(signals(stored).select(*SIGNAL_COLUMNS), fitted_width(stored))
+        shown = ("appliance_id", "event", "ts", "is_active", "run_id", "active_program", "session_id")
+        assert_same_rows(numbered.select(*shown), expected.session_ids)
+        assert_same_rows(alert_intervals(stored), expected.alert_intervals)
+        assert_same_rows(state_history(stored), expected.state_history)
+
+    check_side_by_side(check, [0.5, 20_000, 1e9])
 
 
 @pytest.mark.parametrize("seconds_apart", [30, 0.01])
@@ -65,19 +67,21 @@ def test_events_are_read_once_and_never_leave_the_jvm(spark, odd_capture, name,
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("min_seconds", [0, 7, 300])
-def test_the_throttle_is_exact_for_candidates_that_never_pause(spark, min_seconds):
-    draw, candidates = random.Random(min_seconds), []
-    patterns = {"regular": ([7], 0), "ragged": ([1, 3, 50, 299], 0), "forced": ([1, 6, 100, 300, 50_000], 0.05)}
-    for appliance, (steps, share_forced) in patterns.items():
-        now = 0
-        for _ in range(9000):
-            now += draw.choice(steps)
-            for kind in draw.sample([v.EVENT, v.NOTIFY, v.PAIRED], draw.choice([1, 1, 3])):
-                row = {"appliance_id": appliance, "kind": "status", "ts": at(now), "event": kind}
-                candidates.append(row | {"forced": draw.random() < share_forced})
-    kept = throttle_requests(table(spark, ThrottledRequests.schema, candidates), min_seconds)
-    assert_same_rows(kept, histories.throttle(candidates, min_seconds))
+def test_the_throttle_is_exact_for_candidates_that_never_pause(spark):
+    def check(min_seconds):
+        draw, candidates = random.Random(min_seconds), []
+        patterns = {"regular": ([7], 0), "ragged": ([1, 3, 50, 299], 0), "forced": ([1, 6, 100, 300, 50_000], 0.05)}
+        for appliance, (steps, share_forced) in patterns.items():
+            now = 0
+            for _ in range(9000):
+                now += draw.choice(steps)
+                for kind in draw.sample([v.EVENT, v.NOTIFY, v.PAIRED], draw.choice([1, 1, 3])):
+                    row = {"appliance_id": appliance, "kind": "status", "ts": at(now), "event": kind}
+                    candidates.append(row | {"forced": draw.random() < share_forced})
+        kept = throttle_requests(table(spark, ThrottledRequests.schema, candidates), min_seconds)
+        assert_same_rows(kept, histories.throttle(candidates, min_seconds))
+
+    check_side_by_side(check, [0, 7, 300])
 
 
 @pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (1000, False)])
@@ -122,21 +126,23 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert found == [list(range(151)), list(range(500, 600)), [900, 901]]
 
 
-@pytest.mark.parametrize("crowd", [0, 4])
-def test_outage_groups_are_the_same_whichever_ticks_count_as_crowded(spark, crowd):
-    draw, moments = random.Random(crowd), set()
-    for day in range(7):
-        for size, spread in [(14, 2), (14, 9), (5, 5), (3, 4), (3, 4), (2, 6)]:
-            start = day * 86_400 + draw.choice([-2, draw.randint(0, 80_000)])
-            moments |= {(name, start + draw.randint(0, 2 * spread) / 2) for name in draw.choices(range(50), k=size)}
-    times = sorted(seconds for _, seconds in moments)
-    moments |= {
-        (name, time + draw.randint(-4, 4)) for name in ("flapper", "twitcher") for time in draw.sample(times, 6)
-    }
-    moments |= {(name, 5000 * number + 7) for name in ("flapper", "twitcher") for number in range(60)}
-    rows = [event(f"unit-{name}", seconds, v.DISCONNECTED) for name, seconds in moments]
-    assert 10 < len(reports.outage_groups(rows)) < 50
-    assert_same_rows(outage_groups(events(spark, rows), crowd=crowd), reports.outage_groups(rows))
+def test_outage_groups_are_the_same_whichever_ticks_count_as_crowded(spark):
+    def check(crowd):
+        draw, moments = random.Random(crowd), set()
+        for day in range(7):
+            for size, spread in [(14, 2), (14, 9), (5, 5), (3, 4), (3, 4), (2, 6)]:
+                start = day * 86_400 + draw.choice([-2, draw.randint(0, 80_000)])
+                moments |= {(name, start + draw.randint(0, 2 * spread) / 2) for name in draw.choices(range(50), k=size)}
+        times = sorted(seconds for _, seconds in moments)
+        moments |= {
+            (name, time + draw.randint(-4, 4)) for name in ("flapper", "twitcher") for time in draw.sample(times, 6)
+        }
+        moments |= {(name, 5000 * number + 7) for name in ("flapper", "twitcher") for number in range(60)}
+        rows = [event(f"unit-{name}", seconds, v.DISCONNECTED) for name, seconds in moments]
+        assert 10 < len(reports.outage_groups(rows)) < 50
+        assert_same_rows(outage_groups(events(spark, rows), crowd=crowd), reports.outage_groups(rows))
+
+    check_side_by_side(check, [0, 4])
 
 
 def test_fleet_wide_outages_are_not_expanded_into_pairs(spark):

@@ -83,45 +83,53 @@ LIVE_TABLES = {
 }
 
 
+def track_shuffled(name, capture, folder):
+    capture.spark.conf.set(WAVES_SETTING, "3")
+    job, source = LIVE_TABLES[name]
+    job = partial(job, capture.spark, folder)
+    if name == "watch_follow_up_requests":
+        job = partial(job, appliance_registry(capture.appliance_listings), program_catalog(capture.program_listings))
+    rows = getattr(capture, source)
+    # Most rows arrive in random order, and a few stragglers after all others.
+    lot = F.pmod(F.hash(*rows.columns), F.lit(201))
+    replay(until_done(lambda stream, flush_seconds: job().start(stream, flush_seconds)), (rows, F.floor(lot / 100)))
+    return job()
+
+
+def watch_with_repeats(capture, folder):
+    store = Store(capture.spark, f"{folder}/store")
+    job = partial(watch_feeds, folder=folder, store=store, sinks=[LogSink(f"{folder}/logs")])
+    # All responses land in the first wave and again in the second, so some precede frames that claim their keys.
+    twice = capture.responses.withColumn("wave", F.explode(F.array(F.lit(0), F.lit(1))))
+    replay(until_done(job), (capture.frames, "frame_id"), (twice, "wave"))
+    return store
+
+
 @pytest.fixture(scope="module")
-def shuffled_results(spark, odd_capture, stops, tmp_path_factory):
+def unlucky_runs(spark, odd_capture, stops, tmp_path_factory):
+    """The folder and the outcome of each job after it was stopped around each of its commits."""
     root = tmp_path_factory.mktemp("unlucky")
+    runs = {"watch_feeds": watch_with_repeats} | {name: partial(track_shuffled, name) for name in LIVE_TABLES}
 
     def run(name):
-        capture = Capture(spark.newSession(), odd_capture)
-        capture.spark.conf.set(WAVES_SETTING, "3")
-        job, source = LIVE_TABLES[name]
-        job = partial(job, capture.spark, str(root / name))
-        if name == "watch_follow_up_requests":
-            job = partial(
-                job, appliance_registry(capture.appliance_listings), program_catalog(capture.program_listings)
-            )
-        rows = getattr(capture, source)
-        # Most rows arrive in random order, and a few stragglers after all others.
-        lot = F.pmod(F.hash(*rows.columns), F.lit(201))
-        replay(until_done(lambda stream, flush_seconds: job().start(stream, flush_seconds)), (rows, F.floor(lot / 100)))
-        assert (str(root / name / "table"), "after") in stops
-        return job().read().toArrow()
-
-    return side_by_side(run, LIVE_TABLES)
+        folder = str(root / name)
+        return folder, runs[name](Capture(spark.newSession(), odd_capture), folder)
 
+    return side_by_side(run, runs)
 
-@pytest.mark.parametrize("name", LIVE_TABLES)
-def test_arrival_order_and_stops_do_not_change_a_live_table(name, shuffled_results, expected):
-    assert_same_rows(shuffled_results[name].result(), getattr(expected, name))
 
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_arrival_order_and_stops_do_not_change_a_live_table(name, unlucky_runs, stops, expected):
+    folder, job = unlucky_runs[name].result()
+    assert (f"{folder}/table", "after") in stops
+    assert_same_rows(job.read(), getattr(expected, name))
 
-def test_the_live_job_stores_logs_and_counts_each_row_once_despite_stops(spark, odd_capture, expected, stops, tmp_path):
-    capture, folder = Capture(spark.newSession(), odd_capture), str(tmp_path / "unlucky")
-    store = Store(capture.spark, f"{folder}/store")
-    job = partial(watch_feeds, folder=folder, store=store, sinks=[LogSink(f"{folder}/logs")])
-    # All responses land in the first wave and again in the second, so some precede frames that claim their keys.
-    twice = capture.responses.withColumn("wave", F.explode(F.array(F.lit(0), F.lit(1))))
-    replay(until_done(job), (capture.frames, "frame_id"), (twice, "wave"))
 
+def test_the_live_job_stores_logs_and_counts_each_row_once_despite_stops(spark, unlucky_runs, stops, expected):
+    folder, store = unlucky_runs["watch_feeds"].result()
     assert (f"{folder}/counts", "after") in stops
     assert_same_rows(list_items(store.events.read()), expected.watch_feeds)
-    assert capture.spark.table("v_raw_events_active").count() == store.events.read().count()
+    assert store.spark.table("v_raw_events_active").count() == store.events.read().count()
     assert read_archive_lines(spark, f"{folder}/logs").count() == len(expected.stream_events)
     counts = [key | {"n": len(rows)} for key, rows in grouped(expected.stream_events, "appliance_id", "event")]
     assert_same_rows(CountSink(spark, f"{folder}/counts").table.read(), counts)
