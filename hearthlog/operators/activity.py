@@ -88,7 +88,7 @@ def number_sessions(
 ) -> DataFrame:
     """Place each row of ``signals`` in its appliance's history. All input columns are shuffled, so select first.
 
-    The added columns are:
+    ``slice_micros`` comes from ``fitted_width``. The added columns are:
 
     - ``is_active``: the latest label, or false before the first one.
     - ``run_id``: how often the appliance has gone from idle to active. If its very first event is active, that event
