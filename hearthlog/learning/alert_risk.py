@@ -12,30 +12,33 @@ from hearthlog.session import materialize
 
 _FEATURES = ("fault_rate", "recent_faults", "recent_events")
 
-# With fewer examples of either outcome a regression would only learn noise.
-_MIN_EXAMPLES = 10
+# How many examples the prior belief is worth.
+_PRIOR_WEIGHT = 10
 
 
 def predict_alert_risk(events: DataFrame, cutoff: Column) -> DataFrame:
     """The ``risk`` that each appliance heard before ``cutoff`` raises a fault after it, and whether it did.
 
     A logistic regression is trained on the same question asked one week earlier, so it never sees beyond the cutoff.
-    Where there are too few examples, faults are taken to keep coming at each appliance's past rate.
+    A weak prior, that faults keep coming at each appliance's past rate, lets the same model serve a single household
+    or a history without both outcomes.
     """
     situations = materialize(_situations(of_appliances(events), cutoff))
-    risk = _learn_risk(situations.where("asked_in = -1"))
+    risk = _learn_risk(situations)
     return situations.where("asked_in = 0").select("appliance_id", "n_past_alerts", "alerted", risk.alias("risk"))
 
 
-def _learn_risk(examples: DataFrame) -> Column:
+def _learn_risk(situations: DataFrame) -> Column:
     """The chance of ``alerted`` as an expression over the features."""
-    if min(examples.agg(F.count_if("alerted"), F.count_if(~F.col("alerted"))).first()) < _MIN_EXAMPLES:
-        return -F.expm1(-F.col("fault_rate"))
+    if not (n_situations := situations.count()):
+        return F.lit(0.5)
     features = [F.log1p(name) for name in _FEATURES]
-    training = examples.select(
-        array_to_vector(F.array(*features)).alias("features"), F.expr("double(alerted) AS label")
-    )
-    model = LogisticRegression(regParam=0.01, maxIter=15, tol=1e-3).fit(training)
+    outcomes = situations.withColumn("label", F.explode(F.lit([0.0, 1.0])))
+    believed = F.abs(F.col("label") - F.exp(-F.col("fault_rate")))
+    seen = F.expr("double(asked_in = -1 AND label = double(alerted))")
+    weight = (seen + believed * _PRIOR_WEIGHT / n_situations).alias("weight")
+    training = outcomes.select(array_to_vector(F.array(*features)).alias("features"), "label", weight)
+    model = LogisticRegression(regParam=0.01, maxIter=15, tol=1e-3, weightCol="weight").fit(training)
     log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
     return 1 / (1 + F.exp(-log_odds))
 

@@ -26,25 +26,20 @@ _ONLY_EXCESS_COUNTS = ("longest_silence_seconds", "n_pauses")
 _DECILE_DEVIATIONS = 1.2816
 
 
-def unusual_sessions(events: DataFrame, threshold: float = 4.0, min_peers: int = 8) -> DataFrame:
+def unusual_sessions(events: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score and rank every session by how far it is from the other runs of its program.
 
     A session is measured by its duration, its longest silence, its number of pauses, and the mean and peak of each
     sensor reading. Each measure is compared with the program's median and with the spread on that side of it, which
     outliers barely move. ``score`` combines the deviations as the root of their sum of squares. ``main_cause`` is the
     measure that deviates most, with its ``observed`` and ``typical`` value, and ``is_unusual`` says whether it does so
-    by at least ``threshold`` standard deviations. Measures that fewer than ``min_peers`` sessions of the program have
-    are not judged.
+    by at least ``threshold`` standard deviations. A program's norm is blended with the whole fleet's, the more the
+    fewer runs it has, so that even its only run is judged.
     """
     measures = materialize(_measures(events))
-    norms = (
-        measures.groupBy("peers")
-        .agg(F.percentile_approx("observed", [0.1, 0.5, 0.9]).alias("deciles"), F.count("*").alias("n"))
-        .where(F.col("n") >= min_peers)
-    )
     finding = "struct(deviation, peers.measure AS main_cause, observed, deciles[1] AS typical)"
     scored = materialize(
-        salted_join(measures, norms, "peers", "left", SESSION_KEY)
+        salted_join(measures, _norms(measures), "peers", "left", SESSION_KEY)
         .withColumn("deviation", _deviation())
         .groupBy(*_SESSION)
         .agg(
@@ -61,6 +56,25 @@ def unusual_sessions(events: DataFrame, threshold: float = 4.0, min_peers: int =
     return ranked.select("rank", *_SESSION, "score", is_unusual, "worst.main_cause", "worst.observed", "worst.typical")
 
 
+def _norms(measures: DataFrame) -> DataFrame:
+    """For each set of ``peers``, three ``deciles``: the first, the median and the ninth.
+
+    Among ten runs or fewer the outer deciles are the extremes, by which an odd run would excuse itself, so they move
+    inwards. The fleet makes up for what such a norm lacks. Its share falls with the square of the number of runs,
+    because programs differ far more from each other than their runs do.
+    """
+    deciles = F.percentile_approx("observed", [tenth / 10 for tenth in range(1, 10)])
+    own = measures.groupBy("peers").agg(deciles.alias("own"), F.count("*").alias("n"))
+    fleet = measures.groupBy("peers.measure").agg(deciles.alias("fleet"))
+    places = {1: "least(5, 10 DIV n + 1)", 5: "5", 9: "greatest(5, 10 * (n - 1) DIV n)"}
+    blends = (
+        f"element_at(own, int({place})) * (1 - pow(n, -2)) + element_at(fleet, {tenth}) * pow(n, -2)"
+        for tenth, place in places.items()
+    )
+    both = salted_join(own.withColumn("measure", F.col("peers.measure")), fleet, "measure", spread_by=["peers"])
+    return both.selectExpr("peers", f"array({', '.join(blends)}) AS deciles")
+
+
 def _deviation() -> Column:
     """By how many standard deviations ``observed`` is off, judged by the ``deciles`` of its peers."""
     measure = F.col("peers.measure")

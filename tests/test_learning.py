@@ -189,3 +189,17 @@ def test_planted_oddities_are_ranked_first_and_explained(spark):
     assert column(ranked, "rank") == [1 + sum(other > score for other in scores) for score in scores]
     assert column(ranked, "is_unusual") == [True] * 5 + [False] * 60
     assert column(ranked[:5], "main_cause") == column(ranked[:5], "appliance_id")
+
+
+@pytest.mark.parametrize("rare_minutes", [[25, 27, 300], [900]])
+def test_an_odd_run_of_a_rare_program_is_ranked_first(spark, rare_minutes):
+    runs = [(program, minutes + n % 5) for program, minutes in (("Bake", 40), ("Warm", 15)) for n in range(20)]
+    rows = [
+        event(f"oven-{number}", 60 * minute, v.STATUS, {v.ACTIVE_PROGRAM: program})
+        for number, (program, minutes) in enumerate(runs + [("Rare", minutes) for minutes in rare_minutes])
+        for minute in range(minutes + 1)
+    ]
+    rows += [event(name, -1, v.CONNECTED) for name in set(column(rows, "appliance_id"))]
+    first, *others = ordered(fetch(unusual_sessions(events(spark, rows))), "rank")
+    assert (first["observed"], first["is_unusual"]) == (60 * rare_minutes[-1], True)
+    assert not any(column(others, "is_unusual"))
