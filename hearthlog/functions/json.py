@@ -2,16 +2,31 @@
 
 Each function takes and returns a SQL expression, so that DataFrame code and catalog views share one definition.
 Values are VARIANTs, which keep a missing field (SQL null), a JSON null, ``false`` and ``"false"`` apart.
+
+A VARIANT would round a number with an exponent or more than 38 digits to a double. Such *wide* numbers are therefore
+parsed as marked strings that keep their spelling, and the functions here treat those as the numbers that they are.
 """
 
 _END_MARK = "~end of text 5f3a~"
+_NUMBER_MARK = "~wide number 5f3a~"
 _OBJECT = "map<string, variant>"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_WIDE = r"(?=-?(?:[\d.]{38}|[\d.]++[eE]))-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?=\s*+(?:[,\]}]|$))"
+_MARKED = f'"{_NUMBER_MARK}([^"]*)"'
+
+
+def _marked(text: str) -> str:
+    """The text with its wide numbers as marked strings. A quick look spares most texts the walk past their strings."""
+    walk = rf'''\G((?:{_STRING}|[^"\d-]++|(?!{_WIDE})[-+.\deE]++)*+)({_WIDE})'''
+    marked = f"""regexp_replace({text}, r'{walk}', '$1"{_NUMBER_MARK}$2"')"""
+    return rf"IF({text} RLIKE r'\d(?:[eE][-+\d]++\s*+(?:[,\]}}]|$)|[\d.]{{37}})', {marked}, {text})"
+
 
 def _wrapped(text: str) -> str:
     # Spark's parser stops after the first value and would accept two glued lines. Inside an array,
     # the end mark is the second element only if the whole text is exactly one value.
-    return f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
+    return f"""try_parse_json(concat('[', {_marked(text)}, ',"{_END_MARK}"]'))"""
 
 
 def _unwrapped(pair: str, as_type: str = "variant") -> str:
@@ -33,7 +48,7 @@ def parse_flat_object(text: str) -> str:
     """As ``parse_object``, and faster where most texts hold no nested object."""
     all_but_last_byte = f"string(substring(binary({text}), 1, octet_length({text}) - 1))"
     nothing_can_follow = f"NOT contains({all_but_last_byte}, '}}')"
-    return fields(f"IF({nothing_can_follow}, try_parse_json({text}), {_unwrapped(_wrapped(text))})")
+    return fields(f"IF({nothing_can_follow}, try_parse_json({_marked(text)}), {_unwrapped(_wrapped(text))})")
 
 
 def fields(value: str) -> str:
@@ -57,7 +72,11 @@ def is_object(value: str) -> str:
 
 def is_string(value: str) -> str:
     """Whether the value is a string; never null."""
-    return f"(schema_of_variant({value}) <=> 'STRING')"
+    return f"(schema_of_variant({value}) <=> 'STRING' AND NOT {_is_wide(value)})"
+
+
+def _is_wide(value: str) -> str:
+    return f"startswith(CAST({value} AS string), '{_NUMBER_MARK}')"
 
 
 def is_absent(value: str) -> str:
@@ -70,12 +89,13 @@ def type_name(value: str) -> str:
     return f"""element_at(
         map('STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
             'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object'),
-        substring(schema_of_variant({value}), 1, 3))"""
+        IF({_is_wide(value)}, 'DEC', substring(schema_of_variant({value}), 1, 3)))"""
 
 
 def number(value: str) -> str:
     """A JSON number as a double. Numeric strings and all other values give null."""
-    return f"IF({type_name(value)} = 'number', try_cast({value} AS double), NULL)"
+    spelled = f"replace(CAST({value} AS string), '{_NUMBER_MARK}')"
+    return f"IF({type_name(value)} = 'number', try_cast({spelled} AS double), NULL)"
 
 
 def plain_decimal(double: str) -> str:
@@ -88,8 +108,31 @@ def text(value: str) -> str:
 
     That is a string's content, a number in plain decimals, compact JSON for the rest, and SQL null for JSON null.
     """
-    as_double = f"try_cast({value} AS double)"
-    return f"IF(schema_of_variant({value}) = 'DOUBLE', {plain_decimal(as_double)}, CAST({value} AS string))"
+    quoted = f"""IF(startswith(_shown, '{_NUMBER_MARK}'), concat('"', _shown, '"'), _shown)"""
+    pieces = f"split({quoted}, '{_MARKED}'), regexp_extract_all({quoted}, '{_MARKED}')"
+    rewritten = f"concat_ws('', zip_with({pieces}, (_piece, _wide) -> concat_ws('', _piece, {_written_out('_wide')})))"
+    shown = f"IF(contains(_shown, '{_NUMBER_MARK}'), {rewritten}, _shown)"
+    return f"transform(array(CAST({value} AS string)), _shown -> {shown})[0]"
+
+
+def _written_out(number_text: str) -> str:
+    """Move a number's decimal point by its exponent. One that would take over a megabyte stays as it is spelled."""
+    sign, whole, fraction, exponent = (
+        rf"regexp_extract({number_text}, r'(-?)(\d+)\.?(\d*)[eE]?(.*)', {group})" for group in range(1, 5)
+    )
+    shift = f"coalesce(try_cast({exponent} AS int), 0)"
+    digits = f"concat(repeat('0', -{shift}), {whole}, {fraction}, repeat('0', {shift}))"
+    pointed = f"overlay({digits} PLACING '.' FROM length({whole}) + greatest({shift}, 0) + 1 FOR 0)"
+    return rf"""CASE
+        WHEN {number_text} RLIKE r'^[-0.]*+(?!\d)' THEN '0'
+        WHEN {number_text} RLIKE r'[eE][-+]?0*+\d{{7}}' THEN {number_text}
+        ELSE {sign} || trim(TRAILING '.' FROM trim(TRAILING '0' FROM regexp_replace({pointed}, r'^0+(?=\d)', '')))
+    END"""
+
+
+def write(value: str) -> str:
+    """A value, or a map of them, as JSON text."""
+    return f"regexp_replace(to_json({value}), '{_MARKED}', '$1')"
 
 
 def may_contain(json_text: str, *fragments: str) -> str:

@@ -27,7 +27,7 @@ def _trimmed(text: str) -> str:
 
 
 def _object_text(value: str) -> str:
-    return f"IF({json.is_object(value)}, to_json({value}), NULL)"
+    return f"IF({json.is_object(value)}, {json.write(value)}, NULL)"
 
 
 def _error_key(error: str) -> str:

@@ -120,7 +120,7 @@ def event_columns() -> dict[str, Column]:
         "appliance_id": F.coalesce("appliance_id", F.lit(v.NO_APPLIANCE)),
         "event": F.col("event"),
         "ts": instant("received_at"),
-        "data": F.to_json("items"),
+        "data": F.expr(json.write("items")),
     }
 
 

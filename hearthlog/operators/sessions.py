@@ -20,7 +20,7 @@ SESSION_COLUMNS = (*SESSION_KEY, "trigger_time", "start_time", "end_time", "prog
 
 # A session's summary is built from these bounds. Each merges the same way whether it comes from one event or from
 # a part of the session that is already summed up.
-_BOUNDS = {"trigger_time": F.min, "run_time": F.min, "end_time": F.max, "program": F.min}
+BOUNDS = {"trigger_time": F.min, "run_time": F.min, "end_time": F.max, "program": F.min}
 
 
 def session_signals(events: DataFrame, *carried: Column | str) -> DataFrame:
@@ -45,7 +45,7 @@ def with_bounds(numbered: DataFrame) -> DataFrame:
 
 def merged_bounds() -> list[Column]:
     """The aggregates that merge the bounds of events, or of groups of them."""
-    return [merge(name).alias(name) for name, merge in _BOUNDS.items()]
+    return [merge(name).alias(name) for name, merge in BOUNDS.items()]
 
 
 def summarise(bounded: DataFrame, *extras: Column, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
@@ -90,7 +90,7 @@ def session_details(events: DataFrame, gap_seconds: float = v.SESSION_GAP_SECOND
 
 def sessions_with_details(events: DataFrame, gap_seconds: float = v.SESSION_GAP_SECONDS) -> DataFrame:
     """``sessions``, with each one's ``session_details`` as a JSON object that has one field per key."""
-    details = F.to_json(F.to_variant_object(F.map_from_entries(F.collect_list(F.struct("item_key", "value")))))
+    details = F.expr(json.write("to_variant_object(map_from_entries(collect_list(struct(item_key, value))))"))
     summary = summarise(last_values(events, gap_seconds), details.alias("session_details"))
     return summary.select(*SESSION_COLUMNS, "session_details")
 
@@ -160,7 +160,7 @@ def session_gap_sensitivity(events: DataFrame, gaps: Sequence[int] = (900, 1800,
     """
     active = session_events(events, gap_seconds=None).where("is_active")
     rows = active.select(
-        "appliance_id", "ts", "event", "session_id", *_BOUNDS, micros_between("previous_ts", "ts").alias("silence")
+        "appliance_id", "ts", "event", "session_id", *BOUNDS, micros_between("previous_ts", "ts").alias("silence")
     )
     counters = {
         f"silences_{gap}": running_sum((F.col("silence") > to_micros(gap)).eqNullSafe(True).cast("long"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthlog import vocabulary as v
+from hearthlog.functions import json
 from hearthlog.functions.text import last_segment
 from hearthlog.functions.time import (
     DAY,
@@ -67,7 +68,7 @@ def hourly_readings(events: DataFrame) -> DataFrame:
     """Roll the items that are JSON numbers, such as temperature and progress, up to hours."""
     numbers = explode_items(of_appliances(events)).where("value_type = 'number'")
     return (
-        numbers.withColumn("reading", F.col("value").try_cast("double"))
+        numbers.withColumn("reading", F.expr(json.number("value")))
         .groupBy(*_SIGNAL, period_start("ts", HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("n_readings"),

@@ -4,8 +4,10 @@ import random
 
 from hearthlog.functions import json
 from hearthlog.functions.time import instant, utc_date
+from hearthlog.operators.items import list_items
+from hearthlog.operators.payloads import flatten_payloads, normalize_events
 from tests.brute_force import basics
-from tests.builders import fetch, table
+from tests.builders import envelope, envelopes, fetch, table
 
 # Deliberately broken JSON, made up for the test, followed by valid texts.
 TEXTS = [
@@ -13,6 +15,8 @@ TEXTS = [
 ]
 TEXTS += ['{"a":1,"a":2}', ' {"b":"}","a":{"d":1.50,"c":[]}}\r', '"é\\n"', "null", "false", "[]", "{}", '{"é":"😀"}']
 TEXTS += ["0.0", "-0.0", "-0e0", "100", "1E3", "15e-1", "1e-7", "2.5e21", "0.000000010", "12345678901234567890123"]
+TEXTS += ["1e400", "-1.50E-400", "7" * 42, "0." + "3" * 50 + "0", "[1e2,1e-7, 100 ,-12.5e+1]", "1234567890123456789e-2"]
+TEXTS += ['{"a":"1e2,","b\\"":[{"c":1e2}],"d":"\\\\","e":2E0}', '"1e2"', "{1e2:1}", "[01e2]", "[1.e2]", "1e", "1e2e3"]
 
 
 def test_json_is_parsed_whole_and_shown_as_plain_text(spark):
@@ -38,3 +42,10 @@ def test_instants_round_the_exact_double_with_halves_to_even(spark):
     for row in fetch(rows.withColumn("ts", instant("seconds")).withColumn("day", utc_date("ts"))):
         assert row["ts"] == basics.instant(row["seconds"])
         assert row["day"] == basics.day_of(row["ts"])
+
+
+def test_wide_numbers_stay_exact_on_their_way_into_the_event_table(spark):
+    data = '{"items":[{"key":"a","value":1e400},{"key":"b","value":[1e2,%s]}]}' % ("7" * 42)
+    arrived = envelopes(spark, envelope(1, "hob", 0, "NOTIFY", None) | {"data": data})
+    for items in (flatten_payloads(arrived), list_items(normalize_events(arrived))):
+        assert dict(items.select("item_key", "item_value").collect()) == {"a": str(10**400), "b": f"[100,{'7' * 42}]"}
