@@ -1,3 +1,10 @@
 """Spark analytics for the telemetry of connected household appliances."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they need, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,15 +1,21 @@
 """Group appliances that keep losing their connection together, which points to a shared network fault.
 
-Time is cut into ticks as long as the tolerance, so a disconnect can only coincide with those in its own tick and the
-two next to it. Most ticks are quiet, and there coincidences are listed one by one. A fleet-wide outage puts millions
-of appliances into one tick, where that is out of the question. Appliances are therefore put into *cohorts* that went
-through the same crowded ticks, and links that rest on crowded ticks alone are found once per pair of cohorts. In a very
-large fleet every tick is crowded by chance, so cohorts are only compared if they met on two separate occasions.
+A blackout makes millions of appliances coincide, and exact link counts need those comparisons. So the appliances are
+dealt into blocks, and each pair of blocks is a *tile* that one task counts in a small matrix. It reports only each
+appliance's number of links and an edge that keeps it connected; pairs are never stored or shuffled. A disconnect goes
+only to the tiles of blocks that have one nearby, so outside blackouts it is hardly copied at all.
 """
 
+from collections.abc import Iterator
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlog.functions.arrays import cuts, ranges, smallest_connected
 from hearthlog.functions.time import DAY, period_number, to_micros
 from hearthlog.operators.items import of_appliances
 from hearthlog.plans.components import connected_components
@@ -17,174 +23,119 @@ from hearthlog.plans.joins import salted_join
 from hearthlog.session import materialize
 from hearthlog.vocabulary import DISCONNECTED
 
-# A cohort with more visits than this has too many pairs of them, and is compared with everyone whom it meets instead.
-_SHORT_TRAIL = 40
+_COINCIDENCES_AT_ONCE = 1 << 16
 
 
-def outage_groups(events: DataFrame, tolerance_seconds: float = 3, min_days: int = 3, crowd: int = 64) -> DataFrame:
+def outage_groups(
+    events: DataFrame, tolerance_seconds: float = 3, min_days: int = 3, block_size: int = 1024
+) -> DataFrame:
     """One row per appliance that is linked to another, with its group and its number of direct links.
 
     Two appliances are linked if they disconnect within ``tolerance_seconds`` of each other on at least ``min_days``
-    days, and a group is everything that chains of links connect. It is named after its least appliance id. A tick
-    with more than ``crowd`` appliances counts as crowded, which changes the method but not the result.
+    days, and a group is everything that chains of links connect. It is named after its least appliance id. Blocks have
+    about ``block_size`` appliances, which decides how the work is spread but not the result.
     """
     tick = to_micros(tolerance_seconds)
-    if tick <= 0 or DAY % tick:
-        raise ValueError("The tolerance must divide a day evenly.")
-    visits = materialize(_visits(events, tick, crowd))
-    pairs = _quiet_coincidences(visits, tick)
-
-    if visits.where("crowded").isEmpty():
-        edges = materialize(pairs.where(F.size("days") >= min_days).select("a", "b"))
-        degrees = _degrees(edges)
-    else:
-        members = materialize(_cohort_members(visits.where("crowded"), tick))
-        single_links = materialize(_single_links(pairs, members, tick, min_days))
-        cohort_edges, cohort_degrees = _cohort_links(members, tick, min_days)
-        edges = single_links.unionByName(cohort_edges)
-        degrees = _degrees(single_links).unionByName(cohort_degrees)
-
-    links = degrees.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    nodes = materialize(connected_components(edges).join(links, "node"))
+    if tick <= 0 or DAY % tick or min_days < 1:
+        raise ValueError("The tolerance must divide a day evenly, and min_days must be at least 1.")
+
+    def count_tile(drops: pa.Table) -> pa.Table:
+        return _count_tile(drops, tick, min_days)
+
+    tiles = _tiled_drops(events, tick, block_size).groupBy("low_block", "high_block")
+    reports = tiles.applyInArrow(count_tile, "node string, anchor string, n_links bigint")
+    reports = materialize(reports.groupBy("node", "anchor").agg(F.sum("n_links").alias("n_links")))
+    links = reports.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    nodes = materialize(connected_components(reports.selectExpr("node AS a", "anchor AS b")).join(links, "node"))
     groups = nodes.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return salted_join(nodes, groups, "component", spread_by=["node"]).select(
         F.col("node").alias("appliance_id"), "group_id", "group_size", "n_links"
     )
 
 
-def _visits(events: DataFrame, tick: int, crowd: int) -> DataFrame:
-    """One row per appliance and tick in which it disconnected, with the times of its ``first`` and ``last``."""
-    visits = (
+def _tiled_drops(events: DataFrame, tick: int, block_size: int) -> DataFrame:
+    """Each disconnect, once for every tile in which it may coincide with another.
+
+    Time is cut into ticks as long as the tolerance. Only an appliance's first and last disconnect in a tick matter,
+    which bounds what a flapping one adds, and they can only coincide with those of the same and the adjacent ticks.
+    """
+    visits = materialize(
         of_appliances(events)
         .where(F.col("event") == DISCONNECTED)
         .groupBy(F.col("appliance_id").alias("node"), period_number("ts", tick).alias("tick"))
-        .agg(F.unix_micros(F.min("ts")).alias("first"), F.unix_micros(F.max("ts")).alias("last"))
+        .agg(F.array_distinct(F.array(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts")))).alias("times"))
+    )
+    n_blocks = max(1, ceil(visits.agg(F.approx_count_distinct("node")).first()[0] / block_size))
+    visits = visits.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(n_blocks)))
+    around = (
+        visits.withColumn("near", F.explode(F.sequence(F.col("tick") - 1, F.col("tick") + 1)))
+        .groupBy("near")
+        .agg(
+            F.collect_set("block").alias("partners"),
+            F.expr("collect_set(IF(tick = near, block, NULL)) AS present"),
+            F.expr("min(node) != max(node) AS is_shared"),
+        )
+        .where("is_shared")
+        .select(F.col("near").alias("tick"), F.explode("present").alias("block"), "partners")
     )
-    crowds = visits.groupBy("tick").count().where(F.col("count") > crowd)
-    joined = salted_join(visits, crowds, "tick", "left", spread_by=["node"])
-    return joined.select(*visits.columns, F.isnotnull("count").alias("crowded"))
-
-
-def _day_of(tick_number: str, tick: int) -> str:
-    return f"floor({tick_number} / {DAY // tick})"
-
-
-def _shared_day(one: str, other: str, tick: int) -> str:
-    """SQL for the day on which two visits coincide, or null if they do not."""
-    return f"""
-        CASE
-            WHEN {one}.tick = {other}.tick
-                OR {other}.tick = {one}.tick + 1 AND {other}.first - {one}.last <= {tick}
-                OR {one}.tick = {other}.tick + 1 AND {one}.first - {other}.last <= {tick}
-            THEN {_day_of(f"least({one}.tick, {other}.tick)", tick)}
-        END"""
-
-
-def _coincidences(everyone: DataFrame, some: DataFrame, tick: int) -> DataFrame:
-    """Pairs of nodes ``a`` <= ``b``, with the ``days`` on which a visit of ``some`` meets one of ``everyone``."""
-    visit = "struct(node, tick, first, last)"
-    probes = some.selectExpr(f"{visit} AS one", "explode(array(tick - 1, tick, tick + 1)) AS tick")
     return (
-        everyone.selectExpr(f"{visit} AS other", "tick")
-        .join(probes, "tick")
+        visits.join(around, ["tick", "block"])
+        .withColumn("partner", F.explode("partners"))
         .selectExpr(
-            "least(one.node, other.node) AS a",
-            "greatest(one.node, other.node) AS b",
-            f"{_shared_day('one', 'other', tick)} AS day",
+            "least(block, partner) AS low_block",
+            "greatest(block, partner) AS high_block",
+            "block",
+            "node",
+            "explode(times) AS time",
         )
-        .where("day IS NOT NULL")
-        .groupBy("a", "b")
-        .agg(F.collect_set("day").alias("days"))
     )
 
 
-def _quiet_coincidences(visits: DataFrame, tick: int) -> DataFrame:
-    """The coincidences with at least one side in a quiet tick. No visit has more than three ticks' worth of them."""
-    return _coincidences(visits, visits.where("NOT crowded"), tick).where("a != b")
-
-
-def _degrees(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("explode(array(a, b)) AS node", "1L AS n_links")
-
+def _count_tile(drops: pa.Table, tolerance: int, min_days: int) -> pa.Table:
+    """The linked nodes of a tile, with their ``n_links`` in it and an ``anchor`` to which they are connected.
 
-def _cohort_members(crowded: DataFrame, tick: int) -> DataFrame:
-    """Each appliance's ``trail`` of visits to crowded ticks. Appliances with equal trails form a cohort.
-
-    Exact times only decide who meets whom across the border of two crowded ticks. Where everyone does they are moved
-    onto the border, and where nobody does they are blanked, so that jitter alone does not split a cohort.
+    The anchor is the least connected node of the node's own block, and for that one the least of the other block. Most
+    tiles then name the same anchor, so their reports add up to about one row per node.
     """
-    sides = crowded.selectExpr("*", "stack(2, tick, true, first, tick + 1, false, last) AS (border, is_after, time)")
-    before, after = F.when(~F.col("is_after"), F.col("time")), F.when(F.col("is_after"), F.col("time"))
-    borders = sides.groupBy("border").agg(
-        (F.max(after) - F.min(before) <= tick).alias("all_meet"),
-        (F.min(after) - F.max(before) <= tick).alias("some_meet"),
-    )
-    return (
-        salted_join(sides, borders, "border", spread_by=["node"])
-        .withColumn("time", F.when(F.col("all_meet"), F.col("border") * tick).when(F.col("some_meet"), F.col("time")))
-        .groupBy("node", "tick")
-        .agg(F.max(after).alias("first"), F.max(before).alias("last"))
-        .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("tick", "first", "last"))).alias("trail"))
-    )
-
-
-def _with_crowded_days(pairs: DataFrame, members: DataFrame, tick: int) -> DataFrame:
-    """Add the ``crowded_days`` on which the trails of the nodes ``a`` and ``b`` meet."""
-    for end, other_end in (("a", "b"), ("b", "a")):
-        trails = members.select(F.col("node").alias(end), F.col("trail").alias(f"trail_{end}"))
-        pairs = salted_join(pairs, trails, end, "left", spread_by=[other_end])
-    met = f"transform(trail_a, one -> array_compact(transform(trail_b, other -> {_shared_day('one', 'other', tick)})))"
-    return pairs.selectExpr("*", f"coalesce(array_distinct(flatten({met})), array()) AS crowded_days")
-
-
-def _single_links(pairs: DataFrame, members: DataFrame, tick: int, min_days: int) -> DataFrame:
-    """The links that need a quiet coincidence to reach ``min_days``."""
-    return (
-        _with_crowded_days(pairs, members, tick)
-        .where((F.size("crowded_days") < min_days) & (F.size(F.array_union("days", "crowded_days")) >= min_days))
-        .select("a", "b")
-    )
-
-
-def _linked_trails(trails: DataFrame, tick: int, min_days: int) -> DataFrame:
-    """The pairs of nodes ``a`` <= ``b`` whose trails meet on at least ``min_days`` days."""
-    is_short = (F.size("trail") <= _SHORT_TRAIL) & F.lit(min_days >= 3)
-    everyone, restless = (rows.selectExpr("node", "inline(trail)") for rows in (trails, trails.where(~is_short)))
-    with_restless = _coincidences(everyone, restless, tick).where(F.size("days") >= min_days)
-
-    # Whole days lie between the first and the last meeting of a linked pair, so both have two such distant visits.
-    occasions = (
-        trails.where(is_short)
-        .selectExpr("node", "trail.tick AS ticks", "explode(trail.tick) AS early")
-        .selectExpr("node", "early", "explode(ticks) AS late")
-        .where(F.col("late") - F.col("early") >= (min_days - 2) * (DAY // tick))
-    )
-    nearby = occasions.selectExpr("node AS b", "late", "explode(sequence(early - 1, early + 1)) AS early").selectExpr(
-        "b", "early", "explode(sequence(late - 1, late + 1)) AS late"
-    )
-    suspects = occasions.join(nearby, ["early", "late"]).where("node <= b").selectExpr("node AS a", "b").distinct()
-    confirmed = _with_crowded_days(suspects, trails, tick).where(F.size("crowded_days") >= min_days)
-    return confirmed.select("a", "b").unionByName(with_restless.select("a", "b"))
-
-
-def _cohort_links(members: DataFrame, tick: int, min_days: int) -> tuple[DataFrame, DataFrame]:
-    """For the links that rest on crowded ticks alone: few edges that connect the same nodes, and the true degrees."""
-    # A visit just after midnight can also coincide on the day before.
-    days = f"array({_day_of('visit.tick', tick)}, {_day_of('(visit.tick - 1)', tick)})"
-    members = members.where(f"size(array_distinct(flatten(transform(trail, visit -> {days})))) >= {min_days}")
-    cohorts = materialize(members.groupBy("trail").agg(F.min("node").alias("head"), F.count("*").alias("size")))
-    linked = materialize(_linked_trails(cohorts.selectExpr("head AS node", "trail"), tick, min_days))
-
-    directed = linked.selectExpr("stack(2, a, b, b, a) AS (head, partner)").distinct()
-    sizes = cohorts.select(F.col("head").alias("partner"), "size")
-    reach = (
-        salted_join(directed, sizes, "partner", spread_by=["head"])
-        .groupBy("head")
-        .agg(F.expr("sum(size - int(head = partner)) AS n_links"))
-        .where("n_links > 0")
-    )
-    reached = salted_join(members, cohorts.join(reach, "head"), "trail", spread_by=["node"])
-    reached = materialize(reached.select("node", "head", "n_links"))
-    edges = linked.unionByName(reached.selectExpr("head AS a", "node AS b")).where("a != b")
-    return edges, reached.select("node", "n_links")
+    drops = drops.sort_by("time")
+    names, nodes, times = [], [], []
+    for side in ("low_block", "high_block"):
+        own = drops.filter(pc.equal(drops["block"], drops[side]))
+        names.append(pc.unique(own["node"]).sort())
+        nodes.append(pc.index_in(own["node"], names[-1]).to_numpy().astype(np.intp))
+        times.append(own["time"].to_numpy())
+    is_diagonal = drops["low_block"][0] == drops["high_block"][0]
+    height, width = map(len, names)
+
+    n_days, last_day = np.zeros((2, height * width), np.int32)
+    for day, low, high in _coincidences(*times, tolerance):
+        cells = nodes[0][low] * width + nodes[1][high]
+        cells = cells[last_day[cells] != day]
+        n_days[cells] += 1
+        last_day[cells] = day
+    linked = n_days.reshape(height, width) >= min_days
+    if is_diagonal:
+        np.fill_diagonal(linked, False)
+
+    low, high = np.nonzero(linked)
+    root = smallest_connected(height + width, low, high + height)
+    n_links = np.append(linked.sum(axis=1), linked.sum(axis=0))
+    members = np.flatnonzero(n_links)
+    least_high = np.full(height + width, height + width)
+    np.minimum.at(least_high, root[members[members >= height]], members[members >= height])
+    anchors = np.where(members > least_high[root[members]], least_high[root[members]], root[members])
+    counted = np.where(is_diagonal & (members >= height), 0, n_links[members])
+    names = pa.concat_arrays(names)
+    return pa.table({"node": names.take(members), "anchor": names.take(anchors), "n_links": counted})
+
+
+def _coincidences(low: np.ndarray, high: np.ndarray, tolerance: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The places of coinciding times in two sorted arrays, in bounded portions, by the earlier one's day from 1 up."""
+    for number, day in enumerate(np.unique(np.append(low, high) // DAY), 1):
+        for early, late in ((low, high), (high, low)):
+            own = np.arange(*np.searchsorted(early, [day * DAY, (day + 1) * DAY]))
+            starts = np.searchsorted(late, early[own])
+            counts = np.searchsorted(late, early[own] + tolerance, side="right") - starts
+            for part in cuts(counts, _COINCIDENCES_AT_ONCE):
+                pair = np.repeat(own[part], counts[part]), ranges(starts[part], counts[part])
+                yield number, *(pair if early is low else pair[::-1])

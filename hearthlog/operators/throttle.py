@@ -1,33 +1,38 @@
 """Replay the request throttle over a whole history.
 
 Whether a candidate passes depends on the last one that *passed*. That is a recurrence, and a flooding appliance never
-pauses long enough to cut it. It is therefore solved in three steps, of which the two large ones run per time slice:
+pauses long enough to cut it. The candidates are therefore sorted across all tasks and cut into *slices* of one Arrow
+batch each, which fit the load however long or short a flood is.
 
-1. Each slice works out, for every candidate that could be its first to pass, when its last request would then be.
-2. Each appliance and kind follows these few routes from slice to slice, to find the clock with which each begins.
-3. Each slice replays its candidates from that clock.
+1. A candidate is *sure* to pass if it is forced, or follows a pause or another clock's candidate. From its first sure
+   one on, a slice settles itself. Without any, it notes *routes*: when its last request would be for each first one.
+2. Each appliance and kind follows the routes from slice to slice, one step per slice, for the clock each begins with.
+3. The candidates before each slice's first sure one are replayed from that clock.
+
+All steps work on whole arrays, and for appliances that do not flood the last two see hardly any rows.
 """
 
-from collections import deque
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.functions.time import SECOND, to_micros
+from hearthlog.functions.time import to_micros
 from hearthlog.plans.folds import fold_groups
-from hearthlog.plans.slices import time_slice
+from hearthlog.session import materialize
 from hearthlog.vocabulary import THROTTLE_SECONDS
 
-# A slice lasts this many throttle intervals. Only candidates in the first of them give routes.
-_INTERVALS_PER_SLICE = 96
-
-# Microsecond times before and after all real ones.
-_LONG_AGO = -(2**62)
-_NEVER = 2**62
+_LONG_AGO, _NEVER = -(2**63), 2**63 - 1
 
 _CLOCK = ("appliance_id", "kind")
-_CELL = ("slice", *_CLOCK)
+_CELL = (*_CLOCK, "slice")
+_CANDIDATE = "appliance_id string, kind string, time bigint, event string, forced boolean"
+_JUDGED = f"{_CANDIDATE}, slice bigint, is_open boolean, route struct<ready_by: bigint, last_request: bigint>"
 
 
 def throttle_requests(candidates: DataFrame, min_seconds: float = THROTTLE_SECONDS) -> DataFrame:
@@ -36,61 +41,79 @@ def throttle_requests(candidates: DataFrame, min_seconds: float = THROTTLE_SECON
     Candidates are taken in (ts, event) order. Every kept one restarts the clock, and a dropped one never does.
     """
     interval = to_micros(min_seconds)
-    sliced = candidates.dropna(subset=_CLOCK).selectExpr(
-        f"coalesce({time_slice(max(interval, SECOND) * _INTERVALS_PER_SLICE)}, 0) AS slice",
-        *_CLOCK,
-        "unix_micros(ts) AS time",
-        "event",
-        "forced",
-    )
-    clocks = _opening_clocks(_routes(sliced, interval), interval)
-    kept = _replay(sliced.repartition(*_CELL).join(clocks.hint("merge"), list(_CELL)), interval)
+    judged = materialize(settle_slices(candidates, interval))
+    columns = [*_CLOCK, "time", "event", "forced"]
+
+    def follow(slices: Iterator[tuple]) -> Iterator[tuple]:
+        ready = _LONG_AGO
+        for number, ready_by, last_requests in slices:
+            yield number, ready
+            if (route := np.searchsorted(ready_by, ready)) < len(ready_by):
+                ready = int(last_requests[route]) + interval
+
+    def replay(head: pa.Table, clock: pa.Table) -> pa.Table:
+        head = head.sort_by([("time", "ascending"), ("event", "ascending")])
+        head = head.filter(pc.greater_equal(head["time"], clock["ready"][0]))
+        times = head["time"].to_numpy()
+        return head.select(columns).filter(_passing(times, np.arange(len(times)) == 0, interval))
+
+    routes = judged.where("is_open OR route IS NOT NULL").groupBy(*_CELL)
+    routes = routes.agg(F.sort_array(F.collect_list("route")).alias("routes"))
+    routes = routes.select(*_CELL, "routes.ready_by", "routes.last_request")
+    clocks = fold_groups(routes, _CLOCK, ["slice"], follow, "slice bigint, ready bigint")
+    heads = judged.where("is_open").select(*columns, "slice")
+    replayed = heads.groupBy(*_CELL).cogroup(clocks.groupBy(*_CELL)).applyInArrow(replay, _CANDIDATE)
+    kept = judged.where("NOT is_open").select(columns).unionByName(replayed)
     return kept.select(*_CLOCK, F.timestamp_micros("time").alias("ts"), "event", "forced")
 
 
-def _routes(sliced: DataFrame, interval: int) -> DataFrame:
-    """Rows (ready_by, last_request): a clock that runs out by the first time leaves the slice set to the second."""
-
-    def trace_backwards(candidates: Iterator[tuple]) -> Iterator[tuple]:
-        # Routes from the candidates of the interval ahead and from one beyond it, the farthest first.
-        routes: deque[tuple[int, int]] = deque()
-        for time, _, forced in candidates:
-            ready = time + interval
-            while len(routes) > 1 and routes[1][0] >= ready:
-                routes.popleft()
-            last_request = routes[0][1] if routes and routes[0][0] >= ready else time
-            if forced:
-                routes.clear()
-            if not routes or routes[-1][1] != last_request:
-                routes.append((_NEVER if forced else time, last_request))
-        return iter(routes)
-
-    order = [F.desc("time"), F.desc("event")]
-    return fold_groups(sliced, _CELL, order, trace_backwards, "ready_by bigint, last_request bigint")
-
-
-def _opening_clocks(routes: DataFrame, interval: int) -> DataFrame:
-    """Per slice, the ``clock``: the time of the last request before it."""
-
-    def follow(route_rows: Iterator[tuple]) -> Iterator[tuple]:
-        clock, current_slice = _LONG_AGO, None
-        for slice_number, ready_by, last_request in route_rows:
-            if slice_number != current_slice:
-                current_slice = slice_number
-                yield slice_number, clock
-            # Once a route is taken, the clock is too late for the slice's other routes.
-            if clock + interval <= ready_by:
-                clock = last_request
-
-    return fold_groups(routes, _CLOCK, ["slice", "ready_by"], follow, "slice bigint, clock bigint")
-
-
-def _replay(clocked: DataFrame, interval: int) -> DataFrame:
-    def keep_due(candidates: Iterator[tuple]) -> Iterator[tuple]:
-        last_request = _LONG_AGO
-        for time, event, forced, opening_clock in candidates:
-            if forced or time >= max(last_request, opening_clock) + interval:
-                last_request = time
-                yield time, event, forced
-
-    return fold_groups(clocked, _CELL, ["time", "event"], keep_due, "time bigint, event string, forced boolean")
+def settle_slices(candidates: DataFrame, interval: int) -> DataFrame:
+    """Step 1: the candidates that pass, and those for which it ``is_open``, with ``slice`` and any ``route``."""
+    timed = candidates.dropna(subset=[*_CLOCK, "ts"]).selectExpr(*_CLOCK, "unix_micros(ts) AS time", "event", "forced")
+    return timed.orderBy(*_CLOCK, "time", "event").mapInArrow(partial(_settle, interval=interval), _JUDGED)
+
+
+def _settle(batches: Iterator[pa.RecordBatch], interval: int) -> Iterator[pa.RecordBatch]:
+    for number, batch in enumerate(filter(len, batches), TaskContext.get().partitionId() << 32):
+        times, sure = batch["time"].to_numpy(), batch["forced"].to_numpy(zero_copy_only=False, writable=True)
+        sure[1:] |= times[1:] >= times[:-1] + interval
+        for key in _CLOCK:
+            sure[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False)
+        passes, is_open = _passing(times, sure, interval), np.cumsum(sure) == 0
+
+        if passes.any():
+            ready_by, last_requests = np.full(len(times), _NEVER), times
+            is_route = np.arange(len(times)) == np.flatnonzero(passes)[-1]
+        else:
+            # The opening clock runs out within an interval. Of neighbours with one outcome, the last stands for all.
+            ready_by, last_requests = times, times[_last_passing(times, interval)]
+            latest_first = min(np.searchsorted(times, times[0] + interval), len(times) - 1)
+            is_route = np.append(np.diff(last_requests) != 0, True) & (np.arange(len(times)) < latest_first)
+            is_route[latest_first] = True
+
+        routes = pc.make_struct(ready_by, last_requests, field_names=["ready_by", "last_request"])
+        added = {"slice": np.full(len(times), number), "is_open": is_open, "route": pc.if_else(is_route, routes, None)}
+        yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added).filter(passes | is_open)
+
+
+def _jumps(times: np.ndarray, sure: np.ndarray, interval: int) -> np.ndarray:
+    """For each candidate, the place of the next to pass if it passes itself; their number if there is none."""
+    elapsed = np.cumsum(np.where(sure, interval, np.diff(times, prepend=times[:1])))
+    return np.maximum(np.searchsorted(elapsed, elapsed + interval), np.arange(len(times)) + 1)
+
+
+def _passing(times: np.ndarray, sure: np.ndarray, interval: int) -> np.ndarray:
+    """Which candidates pass from the first sure one on. The jumps double in length, so few passes reach them all."""
+    jumps, passes = np.append(_jumps(times, sure, interval), len(times)), np.append(sure, True)
+    while not passes[reached := jumps[passes]].all():
+        passes[reached], jumps = True, jumps[jumps]
+    return passes[:-1]
+
+
+def _last_passing(times: np.ndarray, interval: int) -> np.ndarray:
+    """Among candidates of which none is sure, the place of the last to pass if each were the first."""
+    jumps = _jumps(times, np.zeros(len(times), bool), interval)
+    last = np.where(jumps < len(times), jumps, np.arange(len(times)))
+    while not np.array_equal(further := last[last], last):
+        last = further
+    return last

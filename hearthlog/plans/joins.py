@@ -14,6 +14,7 @@ BROADCAST_SETTING = "spark.hearthlog.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
 _RANGE_CHUNK = 4096
+_BYTES_PER_WORD = 32
 
 
 def salted_join(
@@ -35,21 +36,30 @@ class Lookup:
     """A lookup table that is cheap to read, because it is cached or stored, and is therefore measured first.
 
     If it is no larger than ``spark.hearthlog.broadcastBytes`` it is broadcast, and the facts need no shuffle at all.
-    Beyond that size its joins are salted.
+    Beyond that size its joins are salted, and a bitmap of its keys' hashes, of that size at most, keeps most facts
+    without a match out of an inner or semi join's shuffle.
     """
 
     def __init__(self, rows: DataFrame, on: str = "appliance_id"):
         self.rows = rows
         self.on = on
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self._is_small = (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+        self._limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._is_small = (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= self._limit
 
     def join(self, facts: DataFrame, how: str = "inner", spread_by: Sequence[str] = ("ts",)) -> DataFrame:
         """Join ``facts`` to this table, with the arguments of ``salted_join``."""
         if self._is_small:
             return facts.join(F.broadcast(self.rows), self.on, how)
+        if how in ("inner", "semi") and self._limit >= _BYTES_PER_WORD:
+            facts = self._likely_matches(facts)
         return salted_join(facts, self.rows, self.on, how, spread_by)
 
+    def _likely_matches(self, facts: DataFrame) -> DataFrame:
+        word = F.pmod(F.xxhash64(self.on), F.lit(self._limit // _BYTES_PER_WORD))
+        bit = F.expr(f"shiftleft(1L, hash(`{self.on}`))")
+        bitmap = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        return facts.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every whole number ``name`` between two SQL expressions, to turn a range into a join key.

@@ -1,5 +1,7 @@
 """Time slices: the pieces into which histories are cut. Their length affects how work is spread, never a result."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ _WIDTHS = (6 * HOUR, HOUR, 5 * MINUTE, 20 * SECOND, SECOND)
 # About what an event takes up in Parquet.
 _BYTES_PER_EVENT = 12
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def slice_width(spark: SparkSession) -> int:
     """The length in microseconds that is used where nothing is measured.
@@ -31,12 +35,18 @@ def slice_width(spark: SparkSession) -> int:
 def fitted_width(events: DataFrame) -> int:
     """The setting, or else the longest slice in which no appliance has too many events, even during a burst.
 
-    Finding it reads two columns, usually once. An input that would fit into one slice whole is not read at all.
+    Finding it reads two columns, usually once, and operators that are given the same DataFrame share the answer. An
+    input that would fit into one slice whole is not read at all.
     """
     spark = events.sparkSession
-    limit = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if spark.conf.get(SLICE_SETTING, None) is not None:
         return slice_width(spark)
+    if events not in _measured:
+        _measured[events] = _measure(events, int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
+    return _measured[events]
+
+
+def _measure(events: DataFrame, limit: int) -> int:
     width = _WIDTHS[0]
     if estimated_bytes(events) <= limit * _BYTES_PER_EVENT:
         return width

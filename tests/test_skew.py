@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hearthlog import vocabulary as v
+from hearthlog.functions.time import to_micros
 from hearthlog.operators.activity import number_sessions, signals
 from hearthlog.operators.alerts import alert_intervals
 from hearthlog.operators.numbering import SIGNAL_COLUMNS
 from hearthlog.operators.outages import outage_groups
 from hearthlog.operators.state import state_history
-from hearthlog.operators.throttle import throttle_requests
+from hearthlog.operators.throttle import settle_slices, throttle_requests
+from hearthlog.plans import slices
 from hearthlog.plans.components import connected_components
 from hearthlog.plans.joins import BROADCAST_SETTING, Lookup, explode_range
 from hearthlog.plans.quantiles import exact_quantiles
@@ -68,7 +70,8 @@ def test_events_are_read_once_and_never_leave_the_jvm(spark, odd_capture, name,
 
 
 def test_the_throttle_is_exact_for_candidates_that_never_pause(spark):
-    def check(min_seconds):
+    def check(case):
+        min_seconds, slice_rows = case
         draw, candidates = random.Random(min_seconds), []
         patterns = {"regular": ([7], 0), "ragged": ([1, 3, 50, 299], 0), "forced": ([1, 6, 100, 300, 50_000], 0.05)}
         for appliance, (steps, share_forced) in patterns.items():
@@ -78,10 +81,32 @@ def test_the_throttle_is_exact_for_candidates_that_never_pause(spark):
                 for kind in draw.sample([v.EVENT, v.NOTIFY, v.PAIRED], draw.choice([1, 1, 3])):
                     row = {"appliance_id": appliance, "kind": "status", "ts": at(now), "event": kind}
                     candidates.append(row | {"forced": draw.random() < share_forced})
-        kept = throttle_requests(table(spark, ThrottledRequests.schema, candidates), min_seconds)
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(slice_rows))
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        kept = throttle_requests(table(session, ThrottledRequests.schema, candidates), min_seconds)
         assert_same_rows(kept, histories.throttle(candidates, min_seconds))
 
-    check_side_by_side(check, [0, 7, 300])
+    check_side_by_side(check, [(0, 10_000), (7, 10_000), (300, 10_000), (300, 200), (300, 17)])
+
+
+def test_a_flood_of_one_hour_is_throttled_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    flood = session.range(360_000).selectExpr(
+        "'oven' AS appliance_id", "'status' AS kind", "timestamp_millis(id * 10) AS ts", "'X' AS event", "false forced"
+    )
+    loads = settle_slices(flood, to_micros(300)).groupBy(F.spark_partition_id()).count()
+    assert max(column(fetch(loads), "count")) < 360_000 / 4
+    assert sorted(column(fetch(throttle_requests(flood)), "ts")) == [to_micros(300 * n) for n in range(12)]
+
+
+def test_operators_on_the_same_events_measure_their_slices_once(spark, odd_capture, monkeypatch):
+    measured = []
+    monkeypatch.setattr(slices, "_measure", lambda events, limit: measured.append(events) or to_micros(3600))
+    for name in ("session_gap_sensitivity", "state_at_session_start", "alerts_during_sessions"):
+        all_queries()[name](spark, odd_capture)
+    assert len(measured) == 3
 
 
 @pytest.mark.parametrize(("n_rows", "is_broadcast"), [(10, True), (1000, False)])
@@ -91,7 +116,9 @@ def test_a_lookup_table_is_broadcast_only_if_it_measures_small(spark, capsys, n_
     facts = session.range(500).selectExpr("id % 5 AS id", "id AS ts")
     joined = Lookup(session.range(n_rows), "id").join(facts)
     joined.explain()
-    assert ("Broadcast" in capsys.readouterr().out) is is_broadcast
+    plan = capsys.readouterr().out
+    assert ("BroadcastHashJoin [id" in plan) is is_broadcast
+    assert ("_salt" in plan) is ("bit_or" in plan) is not is_broadcast
     assert joined.count() == 500
 
 
@@ -126,9 +153,9 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert found == [list(range(151)), list(range(500, 600)), [900, 901]]
 
 
-def test_outage_groups_are_the_same_whichever_ticks_count_as_crowded(spark):
-    def check(crowd):
-        draw, moments = random.Random(crowd), set()
+def test_outage_groups_are_the_same_whatever_the_size_of_the_blocks(spark):
+    def check(case):
+        draw, moments, block_size = random.Random(case[0]), set(), case[1]
         for day in range(7):
             for size, spread in [(14, 2), (14, 9), (5, 5), (3, 4), (3, 4), (2, 6)]:
                 start = day * 86_400 + draw.choice([-2, draw.randint(0, 80_000)])
@@ -140,9 +167,17 @@ def test_outage_groups_are_the_same_whichever_ticks_count_as_crowded(spark):
         moments |= {(name, 5000 * number + 7) for name in ("flapper", "twitcher") for number in range(60)}
         rows = [event(f"unit-{name}", seconds, v.DISCONNECTED) for name, seconds in moments]
         assert 10 < len(reports.outage_groups(rows)) < 50
-        assert_same_rows(outage_groups(events(spark, rows), crowd=crowd), reports.outage_groups(rows))
+        assert_same_rows(outage_groups(events(spark, rows), block_size=block_size), reports.outage_groups(rows))
+
+    check_side_by_side(check, [(0, 1024), (4, 5)])
+
 
-    check_side_by_side(check, [0, 4])
+def test_outage_groups_survive_jittered_blackouts_and_a_flapping_appliance(spark):
+    draw = random.Random(1)
+    moments = [(f"unit-{n}", day * 86_400 - 2 + draw.uniform(0, 6)) for day in (1, 3, 5) for n in range(500)]
+    moments += [("flapper", day * 86_400 + step * 1.3) for day in (1, 3, 5) for step in range(-1000, 1000)]
+    rows = [event(name, seconds, v.DISCONNECTED) for name, seconds in moments]
+    assert_same_rows(outage_groups(events(spark, rows), block_size=100), reports.outage_groups(rows))
 
 
 def test_fleet_wide_outages_are_not_expanded_into_pairs(spark):
