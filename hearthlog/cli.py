@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog import schemas
 from hearthlog.jobs import ingest, publish
@@ -18,6 +18,7 @@ from hearthlog.storage.quarantine import Quarantine
 from hearthlog.storage.store import Store
 from hearthlog.streaming.boards import EventCounters, EventFloods, LatestState, OpenAlerts
 from hearthlog.streaming.export import DatabaseSink, LogSink, TableSink, stream_export
+from hearthlog.streaming.fleet import FleetRequests
 from hearthlog.streaming.follow_ups import FollowUpRequests
 from hearthlog.streaming.runner import Sink
 from hearthlog.streaming.sessions import ClosedSessions, RunningNow
@@ -25,6 +26,8 @@ from hearthlog.streaming.silences import FeedSilences
 from hearthlog.streaming.watch import watch_feeds
 from hearthlog.vocabulary import FLUSH_SECONDS, REFRESH_SECONDS
 
+_MAX_FILES = 10_000
+
 # The live tables, each with the schema of the stream that it follows.
 _LIVE_TABLES = {
     "event-counts": (EventCounters, schemas.ENVELOPES),
@@ -49,6 +52,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def views(spark: SparkSession, args: argparse.Namespace) -> None:
     """Define the five SQL views over the event table."""
     publish.publish_views(_store(spark, args), args.drop)
+    if not args.database or spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        print(f"No metastore keeps these views. Query them with: hearthlog sql --store {args.store} QUERY")
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,8 +89,8 @@ def mirror(spark: SparkSession, args: argparse.Namespace) -> None:
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Decode frames and responses as they land, and log, store and count them."""
     watch_feeds(
-        read_landing(spark, args.frames, schemas.FRAMES),
-        read_landing(spark, args.responses, schemas.RESPONSES),
+        read_landing(spark, args.frames, schemas.FRAMES, args.max_files),
+        read_landing(spark, args.responses, schemas.RESPONSES, args.max_files),
         args.state,
         store=_store(spark, args) if args.store else None,
         sinks=_further_sinks(spark, args),
@@ -99,7 +104,7 @@ def relay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send already decoded envelopes, as they land, to logs and tables."""
     table = TableSink(_store(spark, args), args.refresh_seconds) if args.store else None
     sinks = _further_sinks(spark, args) + ([table] if table else [])
-    envelopes = read_landing(spark, args.envelopes, schemas.ENVELOPES)
+    envelopes = read_landing(spark, args.envelopes, schemas.ENVELOPES, args.max_files)
     stream_export(envelopes, sinks, f"{args.state}/checkpoint", args.flush_seconds).awaitTermination()
     if table:
         table.finish()
@@ -112,18 +117,40 @@ def follow_up(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.appliance is not None:
         registry = registry.where(registry["appliance_id"] == args.appliance)
     job = FollowUpRequests(spark, args.state, registry, program_catalog(listings.program_listings))
-    job.start(read_landing(spark, args.frames, schemas.FRAMES), args.flush_seconds).awaitTermination()
+    job.start(read_landing(spark, args.frames, schemas.FRAMES, args.max_files), args.flush_seconds).awaitTermination()
+
+
+def follow_fleet(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the table of follow-up requests while new listings and program answers change the fleet."""
+    FleetRequests(spark, args.state).watch(
+        read_landing(spark, args.events, schemas.EVENTS, args.max_files),
+        read_landing(spark, args.listings, schemas.APPLIANCE_LISTINGS, args.max_files),
+        read_landing(spark, args.answers, schemas.PROGRAM_LISTINGS, args.max_files),
+        args.flush_seconds,
+    ).awaitTermination()
 
 
 def track(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current, such as the open alerts or the running programs."""
     job, schema = _LIVE_TABLES[args.table]
-    job(spark, args.state).start(read_landing(spark, args.landing, schema), args.flush_seconds).awaitTermination()
+    stream = read_landing(spark, args.landing, schema, args.max_files)
+    job(spark, args.state).start(stream, args.flush_seconds).awaitTermination()
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of captured tables."""
-    result = all_queries()[args.name](spark, args.capture)
+    _deliver(all_queries()[args.name](spark, args.capture), args)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a SQL query over the five views of a store."""
+    try:
+        _deliver(publish.query_store(spark, args.store, args.query), args)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -139,12 +166,11 @@ def _database(spark: SparkSession, args: argparse.Namespace) -> DatabaseTable:
 
 
 def _further_sinks(spark: SparkSession, args: argparse.Namespace) -> list[Sink]:
-    quarantine = Quarantine(spark, f"{args.state}/quarantine")
     sinks: list[Sink] = []
     if args.logs:
-        sinks.append(LogSink(args.logs, quarantine))
+        sinks.append(LogSink(args.logs))
     if args.jdbc_url:
-        sinks.append(DatabaseSink(_database(spark, args), quarantine))
+        sinks.append(DatabaseSink(_database(spark, args), Quarantine(spark, f"{args.state}/quarantine")))
     return sinks
 
 
@@ -160,12 +186,19 @@ def _add_jdbc_options(parser: argparse.ArgumentParser, required: bool = True) ->
 
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--state", required=True, help="folder for the job's checkpoint, tables and quarantine")
+    parser.add_argument(
+        "--max-files", type=int, default=_MAX_FILES, help="most new files per micro-batch (default: %(default)s)"
+    )
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--flush-seconds", type=float, help=f"time between micro-batches (default: {FLUSH_SECONDS})")
     pace.add_argument("--once", action="store_const", const=None, dest="flush_seconds", help="catch up, then stop")
     parser.set_defaults(flush_seconds=FLUSH_SECONDS)
 
 
+def _add_output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
+
+
 def _add_sink_options(parser: argparse.ArgumentParser) -> None:
     _add_store_options(parser, required=False)
     _add_jdbc_options(parser, required=False)
@@ -206,13 +239,16 @@ def build_parser() -> argparse.ArgumentParser:
     add(relay, _add_stream_options, _add_sink_options, envelopes="where envelopes land")
     command = add(follow_up, _add_stream_options, frames="where frames land", listings="of the two listing tables")
     command.add_argument("--appliance", help="follow only this appliance")
+    landings = {"events": "where events land", "listings": "where listings land", "answers": "where programs land"}
+    add(follow_fleet, _add_stream_options, **landings)
+    command = add(sql, _add_output_option, store="of the store")
+    command.add_argument("query", help="any SQL query, which may name the five views")
     command = add(track, _add_stream_options, landing="where the table's input lands")
     command.add_argument("table", choices=_LIVE_TABLES)
-    command = add(query, capture="of the captured tables")
+    command = add(query, _add_output_option, capture="of the captured tables")
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name:28} {run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of those listed below")
-    command.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
     return parser
 
 

@@ -1,7 +1,5 @@
 """Time arithmetic in whole microseconds. Days and hours are UTC whatever the session's time zone."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +9,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-# Epoch seconds that lie safely within the years 1 to 9999.
-_EARLIEST, _LATEST = -62_000_000_000, 253_000_000_000
+# How many seconds a timestamp reaches to either side of the epoch: 292,000 years, less a week to round in.
+_REACH = (2**63 - WEEK) // SECOND
 
 
 def to_micros(seconds: float) -> int:
@@ -20,11 +18,6 @@ def to_micros(seconds: float) -> int:
     return round(seconds * SECOND)
 
 
-def day_of(epoch_micros: int) -> date:
-    """The UTC day that holds a time."""
-    return date(1970, 1, 1) + timedelta(epoch_micros // DAY)
-
-
 def at_micros(epoch_micros: int) -> Column:
     """A time as a constant."""
     return F.timestamp_micros(F.lit(epoch_micros))
@@ -35,7 +28,7 @@ def instant(epoch_seconds: str) -> Column:
 
     The result is part of an event's key, so it must not depend on floating-point error. Only the fraction is
     scaled. Where even that product was rounded onto a half, the sign of what it lost breaks the tie. A number that
-    is no time on the calendar gives null.
+    no timestamp can hold gives null.
     """
     whole = f"CAST({epoch_seconds} AS bigint)"
     fraction = f"({epoch_seconds} - {whole})"
@@ -44,9 +37,7 @@ def instant(epoch_seconds: str) -> Column:
     lost = f"({leading_bits} * 1e6d - {scaled} + ({fraction} - {leading_bits}) * 1e6d)"
     nudge = f"IF(abs({scaled} - rint({scaled})) = 0.5d, signum({lost}) / 4, 0d)"
     micros = f"{whole} * {SECOND} + CAST(rint({scaled} + {nudge}) AS bigint)"
-    return F.expr(
-        f"IF({epoch_seconds} > {_EARLIEST} AND {epoch_seconds} < {_LATEST}, timestamp_micros({micros}), NULL)"
-    )
+    return F.expr(f"IF(abs({epoch_seconds}) < {_REACH}, timestamp_micros({micros}), NULL)")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -3,10 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthlog.functions import json
+from hearthlog.functions.time import instant
 from hearthlog.operators.decoding import MALFORMED, OK, decode_log_lines, missing_time
 from hearthlog.operators.payloads import event_columns, first_per_key, rejected_events, with_items
 from hearthlog.operators.registry import appliance_registry, decode_listings
@@ -36,9 +37,11 @@ def append_events(
 ) -> None:
     """Add envelopes to a table. Stored rows never change, and the least ``seq`` wins a new key.
 
-    Envelopes without a time, or whose payload cannot be flattened, go to the quarantine.
+    Envelopes without a time that the table can hold, or whose payload cannot be flattened, go to the quarantine.
     """
     problem = F.coalesce("reject_reason", missing_time())
+    if isinstance(table, DatabaseTable):
+        problem = F.coalesce(problem, table.refusal(instant("received_at")))
     judged = with_items(envelopes).withColumn("problem", problem)
     with cached(judged.select(*_as_event(), "seq", "problem", as_record(*envelopes.columns))) as rows:
         quarantine.add(rows, label)
@@ -121,20 +124,6 @@ class LoadReport:
     lines: DataFrame
 
 
-def load_lines(lines: DataFrame, store: Store, clean: bool = False) -> LoadReport:
-    """``load_archive`` for lines that are already read, in the order of their ``line_id``."""
-    judged = materialize(judge_lines(lines))
-    store.quarantine.add(judged)
-    if clean:
-        n_added = store.events.replace(archived_events(judged))
-        store.update_views()
-    else:
-        n_added = store.events.append(judged.where("accepted"), "line_id")
-    n_read = judged.where(F.col("status") == OK).count()
-    logger.info("Read %d events, of which %d were new to %s.", n_read, n_added, store.folder)
-    return LoadReport(n_added, n_read, judged)
-
-
 def load_archive(archive: str, store: Store, clean: bool = False) -> LoadReport:
     """Backfill the event table, which is created if need be, from the logs below the folder ``archive``.
 
@@ -143,7 +132,17 @@ def load_archive(archive: str, store: Store, clean: bool = False) -> LoadReport:
     """
     if not archive:
         raise ValueError("The folder of the archive is required.")
-    return load_lines(read_archive_lines(store.spark, archive), store, clean)
+    seen = Observation()
+    judged = judge_lines(read_archive_lines(store.spark, archive))
+    judged = materialize(judged.observe(seen, F.count_if(F.col("status") == OK).alias("n_read")))
+    store.quarantine.add(judged)
+    if clean:
+        n_added = store.events.replace(archived_events(judged))
+        store.update_views()
+    else:
+        n_added = store.events.append(judged.where("accepted"), "line_id")
+    logger.info("Read %d events, of which %d were new to %s.", seen.get["n_read"], n_added, store.folder)
+    return LoadReport(n_added, seen.get["n_read"], judged)
 
 
 def compact_events(store: Store) -> None:

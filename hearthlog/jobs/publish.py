@@ -2,28 +2,41 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthlog.operators.sessions import session_changes, sessions_with_details
 from hearthlog.operators.state import state_history
 from hearthlog.plans.joins import Lookup
-from hearthlog.session import materialize
+from hearthlog.session import estimated_bytes, materialize
 from hearthlog.storage.store import Store
 from hearthlog.storage.versions import Version
 
 logger = logging.getLogger(__name__)
 
+# The snapshot is partitioned by a hash of the appliance. A rebuild chooses the number by the size of the events.
+_EVENT_BYTES_PER_PARTITION = 256 << 20
+_FEWEST_PARTITIONS, _MOST_PARTITIONS = 4, 4096
 
-def _store_sessions(store: Store, sessions: DataFrame, source: Version) -> None:
-    store.sessions.write(sessions, source_parts=source.parts, source_number=source.number)
+
+def _partition(n_partitions: int) -> Column:
+    return F.pmod(F.xxhash64("appliance_id"), F.lit(n_partitions))
+
+
+def _store_sessions(
+    store: Store, sessions: DataFrame, source: Version, n_partitions: int, only: list[int] | None = None
+) -> None:
+    notes = {"source_parts": source.parts, "source_number": source.number, "n_partitions": n_partitions}
+    store.sessions.write(sessions, _partition(n_partitions), only, **notes)
     store.update_views()
     logger.info("Stored the sessions of version %d of the events in %s.", source.number, store.folder)
 
 
 def rebuild_snapshot(store: Store) -> None:
     """Recompute all sessions with their details. Readers keep the old snapshot until the new one is complete."""
-    source = store.events.version()
-    _store_sessions(store, sessions_with_details(store.events.read()), source)
+    source, events = store.events.version(), store.events.read()
+    n_partitions = min(max(estimated_bytes(events) // _EVENT_BYTES_PER_PARTITION, _FEWEST_PARTITIONS), _MOST_PARTITIONS)
+    _store_sessions(store, sessions_with_details(events), source, n_partitions)
 
 
 def publish_views(store: Store, drop: bool = False) -> None:
@@ -49,23 +62,38 @@ def update_snapshot(store: Store) -> DataFrame:
     """Recompute the sessions of just the appliances that got events since the snapshot, and return what changed.
 
     A late event can renumber all later sessions, so the unit of work is an appliance's whole history. What is new is
-    read from the table itself, which is why a stop between an append and this job loses nothing.
+    read from the table itself, which is why a stop between an append and this job loses nothing. Partitions of the
+    snapshot that hold none of these appliances are neither read nor written.
     """
     source, snapshot = store.events.version(), store.sessions.version()
     events = store.events.read()
-    stored = store.sessions.read() if snapshot else sessions_with_details(events.limit(0))
-    if snapshot and snapshot.notes["source_parts"] == source.parts:
-        added = store.events.added_since(snapshot.notes["source_number"])
-        touched = Lookup(materialize(added.select("appliance_id").distinct()))
-        events = touched.join(events, "semi")
-        outdated, kept = (touched.join(stored, how, ["end_time"]) for how in ("semi", "anti"))
-    else:
-        outdated, kept = stored, stored.limit(0)
-    fresh = materialize(sessions_with_details(events))
-    _store_sessions(store, kept.unionByName(fresh), source)
+    if not snapshot or snapshot.notes["source_parts"] != source.parts or "n_partitions" not in snapshot.notes:
+        outdated = store.sessions.read() if snapshot else sessions_with_details(events.limit(0))
+        rebuild_snapshot(store)
+        return session_changes(outdated, store.sessions.read())
+
+    n_partitions = snapshot.notes["n_partitions"]
+    added = store.events.added_since(snapshot.notes["source_number"])
+    touched = Lookup(materialize(added.select("appliance_id").distinct()))
+    partitions = [number for (number,) in touched.rows.select(_partition(n_partitions)).distinct().collect()]
+    stored = store.sessions.read(partitions)
+    outdated, kept = (touched.join(stored, how, ["end_time"]) for how in ("semi", "anti"))
+    fresh = materialize(sessions_with_details(touched.join(events, "semi")))
+    _store_sessions(store, kept.unionByName(fresh), source, n_partitions, only=partitions)
     return session_changes(outdated, fresh)
 
 
+def query_store(spark: SparkSession, folder: str, sql: str) -> DataFrame:
+    """Answer SQL over the five views of a store that any earlier process left behind. No stored data is changed."""
+    store = Store(spark, folder)
+    if not store.events.exists():
+        raise FileNotFoundError(f"There is no store at {folder}.")
+    if store.sessions.version() is None:
+        raise FileNotFoundError(f"The views of the store at {folder} were never published.")
+    store.define_views()
+    return spark.sql(sql)
+
+
 def refresh_state_history(store: Store, events: DataFrame | None = None) -> None:
     """Replace the stored history of every key's values by that of ``events``, by default those of the store."""
     store.state_history.write(state_history(store.events.read() if events is None else events))

@@ -1,5 +1,7 @@
 """The health of the feeds: what they deliver, when they fall silent, and which polls fail."""
 
+import time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from hearthlog.functions import json
 from hearthlog.functions.time import (
     DAY,
     SECOND,
+    at_micros,
     date_of_day,
     instant,
     micros_between,
@@ -93,9 +96,11 @@ def daily_feed_uptime(frames: DataFrame, timeout_seconds: float = v.IDLE_TIMEOUT
     """Per feed and day, how often its connection timed out and for which share of the time it was up.
 
     A feed is observed from its first frame until the newest frame of any feed. It is down during its silences,
-    including one that has not ended, and a timeout counts on the day on which its silence began.
+    including one that has not ended, and a timeout counts on the day on which its silence began. A frame from
+    the future counts as heard now, or a clock that is millennia ahead would add all the days up to it.
     """
-    spans = heard_spans(usable_frames(frames), timeout_seconds)
+    present = at_micros(time.time_ns() // 1000)
+    spans = heard_spans(usable_frames(frames).withColumn("ts", F.least("ts", present)), timeout_seconds)
     now = spans.agg(F.max(F.greatest("heard_from", "heard_until"))).scalar()
     heard_again = F.lead("heard_from").over(Window.partitionBy("feed_id").orderBy("heard_from"))
     day, timed_out = F.col("day"), micros_between("heard_until", "end") > to_micros(timeout_seconds)

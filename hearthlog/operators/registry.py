@@ -68,8 +68,13 @@ def appliance_registry(listings: DataFrame) -> DataFrame:
 
 def registry_changes(listings: DataFrame) -> DataFrame:
     """The appliances that each valid listing added to its feed, removed from it or gave another type."""
+    return listing_changes(_valid_listings(listings))
+
+
+def listing_changes(valid: DataFrame) -> DataFrame:
+    """``registry_changes`` for listings that are decoded and valid."""
     timeline = Timeline(["feed_id"], ("listed_at", "received_at", "listing_id"))
-    differing = timeline.scan(_valid_listings(listings), earlier=previous("entries")).where("NOT entries <=> earlier")
+    differing = timeline.scan(valid, earlier=previous("entries")).where("NOT entries <=> earlier")
     entries = differing.selectExpr(
         "listing_id", "feed_id", "listed_at AS changed_at", "stack(2, false, earlier, true, entries) AS (is_new, side)"
     ).selectExpr("*", "posexplode(side) AS (position, entry)")
@@ -93,12 +98,8 @@ def registry_changes(listings: DataFrame) -> DataFrame:
     )
 
 
-def program_catalog(answers: DataFrame) -> DataFrame:
-    """One row per appliance and program that it offers, or one row with a null program if it offers none.
-
-    ``support`` is supported, unsupported, unknown (the appliance was offline or busy) or error. The first definite
-    answer stands for good, since an appliance's programs do not change. Without one the last answer counts.
-    """
+def judge_answers(answers: DataFrame) -> DataFrame:
+    """Add ``answered_at``, the ``listed`` programs and the ``support`` that ``program_catalog`` describes."""
     failure_key = "try_variant_get(failure, '$.key', 'string')"
     support = f"""
         CASE
@@ -108,14 +109,24 @@ def program_catalog(answers: DataFrame) -> DataFrame:
                 THEN IF(size(listed) > 0, '{SUPPORTED}', '{UNSUPPORTED}')
             ELSE 'error'
         END"""
-    programs = "array_distinct(transform(listed, entry -> CAST(entry.key AS string)))"
     judged = _with_list(answers, "programs", "key").selectExpr("*", f"{support} AS support")
+    return judged.withColumn("answered_at", instant("received_at"))
+
+
+def program_catalog(answers: DataFrame) -> DataFrame:
+    """One row per appliance and program that it offers, or one row with a null program if it offers none.
+
+    ``support`` is supported, unsupported, unknown (the appliance was offline or busy) or error. The first definite
+    answer stands for good, since an appliance's programs do not change. Without one the last answer counts.
+    """
+    programs = "array_distinct(transform(listed, entry -> CAST(entry.key AS string)))"
     answer = F.expr(
         f"struct(received_at, answer_id, support, IF(support = '{SUPPORTED}', {programs}, NULL) AS programs)"
     )
     definite = F.col("support").isin(SUPPORTED, UNSUPPORTED)
     return (
-        judged.groupBy("appliance_id")
+        judge_answers(answers)
+        .groupBy("appliance_id")
         .agg(F.coalesce(F.min(F.when(definite, answer)), F.max(answer)).alias("answer"))
         .select(
             "appliance_id",

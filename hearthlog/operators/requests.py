@@ -43,13 +43,13 @@ _CAUSE = f"""
     END"""
 
 
-def as_triggers(causes: DataFrame) -> DataFrame:
+def as_triggers(causes: DataFrame, *extras: Column) -> DataFrame:
     """Turn the events that have a ``cause`` into triggers: a flag per kind of request, and ``throttled``."""
     flags = [
         F.col("cause").isin([cause for cause, asked in _CAUSES.items() if flag in asked]).alias(flag)
         for flag in (*REQUEST_KINDS, "throttled")
     ]
-    return causes.where("cause IS NOT NULL").select(*EVENT_KEY, *flags)
+    return causes.where("cause IS NOT NULL").select(*EVENT_KEY, *flags, *extras)
 
 
 def derive_triggers(events: DataFrame) -> DataFrame:
@@ -58,9 +58,14 @@ def derive_triggers(events: DataFrame) -> DataFrame:
     An appliance that connects or is paired is asked for everything, and one that starts running for its program and
     settings. Subject to the throttle, any change asks for the status, and the end of local control for both programs.
     """
+    return as_triggers(event_causes(events))
+
+
+def event_causes(events: DataFrame) -> DataFrame:
+    """The key and ``cause`` of every event that triggers a request."""
     relevant = of_appliances(events).where(F.col("event").isin(*_TRIGGERING_KINDS))
     parsed = evaluate_once(relevant, items=f"IF(event = '{v.STATUS}', {ITEMS}, NULL)")
-    return as_triggers(evaluate_once(parsed, cause=_CAUSE))
+    return evaluate_once(parsed, cause=_CAUSE).where("cause IS NOT NULL").select(*EVENT_KEY, "cause")
 
 
 def frame_causes(frames: DataFrame) -> DataFrame:
@@ -98,18 +103,17 @@ def request_targets(registry: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def request_candidates(triggers: DataFrame, targets: DataFrame) -> DataFrame:
     """Expand triggers into single requests, for the appliances and kinds that ``request_targets`` allows."""
+    return single_requests(Lookup(targets.select("appliance_id", "has_programs")).join(triggers))
+
+
+def single_requests(triggers: DataFrame) -> DataFrame:
+    """One candidate per flag of each trigger; for programs only where the trigger ``has_programs``."""
     kinds = [
         F.when(F.col(kind) & F.col("has_programs") if kind in _PROGRAM_KINDS else F.col(kind), kind)
         for kind in REQUEST_KINDS
     ]
-    return (
-        Lookup(targets.select("appliance_id", "has_programs"))
-        .join(triggers)
-        .select(
-            "appliance_id", F.explode(F.array(*kinds)).alias("kind"), "ts", "event", F.expr("NOT throttled AS forced")
-        )
-        .where("kind IS NOT NULL")
-    )
+    kind, forced = F.explode(F.array(*kinds)).alias("kind"), F.expr("NOT throttled AS forced")
+    return triggers.select("appliance_id", kind, "ts", "event", forced).where("kind IS NOT NULL")
 
 
 def _departure(delay: int) -> Scan:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlog.jobs.ingest import archived_events, judge_lines
-from hearthlog.operators import estimates, health, quality
+from hearthlog.operators import collectors, estimates, health, quality
 from hearthlog.operators.decoding import distinct_answers
 from hearthlog.operators.registry import appliance_registry
+from hearthlog.operators.sessions import session_outcomes
 from hearthlog.sources.capture import Capture
 
 
@@ -26,6 +27,18 @@ def feed_silences(spark: SparkSession, folder: str) -> DataFrame:
     return health.feed_silences(Capture(spark, folder).frames)
 
 
+def daily_collector_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Report each collector's disconnects, token refreshes, starts, connected time and uptime per day."""
+    return collectors.daily_collector_health(Capture(spark, folder).collector_log)
+
+
+def session_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the sessions during which the collector was not listening."""
+    capture = Capture(spark, folder)
+    outcomes, registry = session_outcomes(capture.events), appliance_registry(capture.appliance_listings)
+    return collectors.session_blind_spots(outcomes, registry, capture.collector_log)
+
+
 def daily_feed_uptime(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each feed and day how often it timed out and for which share of the time it was up."""
     return health.daily_feed_uptime(Capture(spark, folder).frames)

@@ -18,6 +18,7 @@ from hearthlog.sources.capture import Capture
 from hearthlog.storage.appends import DailyTable
 from hearthlog.streaming import export, watch
 from hearthlog.streaming.boards import EventCounters, EventFloods, LatestState, OpenAlerts
+from hearthlog.streaming.fleet import FleetRequests
 from hearthlog.streaming.follow_ups import FollowUpRequests, ThrottledRequests
 from hearthlog.streaming.replay import replay
 from hearthlog.streaming.runner import LiveTable
@@ -76,6 +77,14 @@ def watch_follow_up_requests(spark: SparkSession, folder: str) -> DataFrame:
     return _replayed(FollowUpRequests(spark, scratch_folder(spark), registry, catalog), capture.frames, "frame_id")
 
 
+def watch_changing_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the due requests while listings and program answers change who may be asked for what."""
+    capture, job = Capture(spark, folder), FleetRequests(spark, scratch_folder(spark))
+    listings, answers = (capture.appliance_listings, "listing_id"), (capture.program_listings, "answer_id")
+    replay(job.watch, (capture.events, "ts"), listings, answers)
+    return job.read()
+
+
 def stream_throttle_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the request throttle to the stored events' candidates as they stream by."""
     candidates = materialize(request_candidates(spark, folder))

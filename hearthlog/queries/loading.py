@@ -11,7 +11,7 @@ from hearthlog.operators.items import list_items
 from hearthlog.operators.sessions import SESSION_COLUMNS
 from hearthlog.queries.workspace import copy_of_events, empty_store
 from hearthlog.session import scratch_folder
-from hearthlog.sources.archive import follows_file_order, pack_archive, read_archive_lines, unpack_archive
+from hearthlog.sources.archive import read_archive_lines, unpack_archive
 from hearthlog.sources.capture import Capture
 from hearthlog.storage import event_log
 from hearthlog.storage.views import VIEW_NAMES
@@ -20,6 +20,27 @@ DATABASE_SETTING = "spark.hearthlog.database"
 
 _PAYLOAD = ("has_data", "has_error", "error_key", "data", "error")
 
+_APPLIANCE_OVERVIEW = """
+    SELECT
+        appliance_id, n_events, n_active, coalesce(n_types, 0) AS n_types, coalesce(n_open, 0) AS n_open_alerts,
+        last_session_id, coalesce(n_sessions, 0) AS n_sessions, coalesce(n_details, 0) AS n_details, last_run_end
+    FROM (
+        SELECT appliance_id, count(*) AS n_events, count_if(is_active) AS n_active FROM v_raw_events_active GROUP BY 1
+    )
+    LEFT JOIN (SELECT appliance_id, count(*) AS n_types FROM v_appliances GROUP BY 1) USING (appliance_id)
+    LEFT JOIN (
+        SELECT appliance_id, count_if(raised AND end_time IS NULL) AS n_open FROM v_events GROUP BY 1
+    ) USING (appliance_id)
+    LEFT JOIN (
+        SELECT appliance_id, max(session_id) AS last_session_id FROM v_raw_events_session_id GROUP BY 1
+    ) USING (appliance_id)
+    LEFT JOIN (
+        SELECT
+            appliance_id, count(*) AS n_sessions, sum(size(json_object_keys(session_details))) AS n_details,
+            max(end_time) AS last_run_end
+        FROM v_sessions GROUP BY 1
+    ) USING (appliance_id)"""
+
 
 def read_event_log(spark: SparkSession, folder: str) -> DataFrame:
     """Read the archive's log files into envelopes, with a status for each line."""
@@ -79,7 +100,7 @@ def write_event_log(spark: SparkSession, folder: str) -> DataFrame:
 def load_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill a copy of the event table from the archive, and list all its items, marking those that were added."""
     capture, archive = Capture(spark, folder), scratch_folder(spark)
-    pack_archive(capture.archive_lines, archive)
+    unpack_archive(capture.archive_lines, archive)
     store = copy_of_events(capture)
     before = store.events.version().number
     ingest.load_archive(archive, store)
@@ -89,20 +110,14 @@ def load_archive(spark: SparkSession, folder: str) -> DataFrame:
 def load_archive_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the content of a copy of the event table by the archive, and say what became of each file's lines."""
     capture, archive = Capture(spark, folder), scratch_folder(spark)
-    store = copy_of_events(capture)
-    if follows_file_order(capture.archive_lines):
-        unpack_archive(capture.archive_lines, archive)
-        report = ingest.load_archive(archive, store, clean=True)
-    else:
-        # No folder of logs reads in the captured order, on which it depends which repeated line counts.
-        report = ingest.load_lines(capture.archive_lines, store, clean=True)
-    return ingest.account_for_lines(report.lines)
+    unpack_archive(capture.archive_lines, archive)
+    return ingest.account_for_lines(ingest.load_archive(archive, copy_of_events(capture), clean=True).lines)
 
 
 def archive_to_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archive into a new table, define its views, and show the stored sessions."""
     store, archive = empty_store(spark), scratch_folder(spark)
-    pack_archive(Capture(spark, folder).archive_lines, archive)
+    unpack_archive(Capture(spark, folder).archive_lines, archive)
     ingest.load_archive(archive, store)
     publish.refresh_sessions(store)
     n_details = F.size(F.json_object_keys("session_details")).cast("long")
@@ -121,6 +136,16 @@ def publish_views(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(" UNION ALL ".join(counts))
 
 
+def query_stored_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a store, add the envelopes without a refresh, and sum up its five views as a later reader sees them."""
+    capture = Capture(spark, folder)
+    store = copy_of_events(capture)
+    publish.publish_views(store)
+    ingest.append_events(capture.envelopes, store.events, store.quarantine)
+    store.views.drop()
+    return publish.query_store(spark, store.folder, _APPLIANCE_OVERVIEW)
+
+
 def refresh_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Add the envelopes to a copy of the event table, and show its snapshot before and after a refresh."""
     capture = Capture(spark, folder)

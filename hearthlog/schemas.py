@@ -11,3 +11,4 @@ FRAMES = "frame_id bigint, feed_id bigint, received_at double, frame string"
 RESPONSES = "response_id bigint, feed_id bigint, appliance_id string, request string, received_at double, body string"
 APPLIANCE_LISTINGS = "listing_id bigint, feed_id bigint, received_at double, body string"
 PROGRAM_LISTINGS = "answer_id bigint, feed_id bigint, appliance_id string, received_at double, body string"
+COLLECTOR_LOG = "entry_id bigint, feed_id bigint, ts timestamp, action string, status_code bigint"

@@ -1,51 +1,45 @@
 """An archive: daily JSON-lines logs anywhere below one folder."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthlog.plans.timeline import Timeline, previous
+from hearthlog.plans.timeline import up_to_here
+from hearthlog.storage.task_files import write_lines
 
 _PATH = "_metadata.file_path"
 
-# What Spark writes in a folder's name in place of an empty value.
-_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-
-def _folder_value(name: str, as_type: str) -> Column:
-    """The value of the innermost folder called ``<name>=<value>`` on a line's path."""
-    value = F.substring_index(F.substring_index(_PATH, f"/{name}=", -1), "/", 1)
-    return F.when(F.col(_PATH).contains(f"/{name}="), value.try_cast(as_type))
+def _path_value(name: str, until: str = "/") -> Column:
+    """The value of the innermost ``<name>=<value>`` on a line's path."""
+    value = F.substring_index(F.substring_index(_PATH, f"/{name}=", -1), until, 1)
+    return F.when(F.col(_PATH).contains(f"/{name}="), value)
 
 
 def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _log_name() -> Column:
-    """The name of the log to which a file belongs, or null if it belongs to none."""
-    file = F.substring_index(_PATH, "/", -1)
-    folder = F.substring_index(F.substring_index(_PATH, "/", -2), "/", 1)
-    given = F.replace(_folder_value("file_name", "string"), F.lit(_EMPTY_FOLDER_VALUE))
-    return _unescaped(
-        F.when(file.endswith(".jsonl"), file)
-        .when(folder.startswith("file_name="), _unescaped(given))
-        .when(folder.endswith(".jsonl"), folder)
-    )
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
 
 
 def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every log, as ``line_text`` with its ``file_name``.
 
-    A log is a *.jsonl file, or a folder of that name in which Spark wrote it in parts. ``feed_id`` and ``log_date``
-    come from folders named ``feed_id=<feed>`` and ``log_date=<day>``, and are null without them. ``line_id`` sorts in
-    reading order: by feed, day, file name and position in the file.
+    A log is a *.jsonl file, or the parts in a folder named ``file_name=<name>`` or ``*.jsonl``. ``feed_id`` and
+    ``log_date`` come from folders named ``feed_id=<feed>`` and ``log_date=<day>``, and are null without them.
+    ``line_id`` sorts in reading order: by feed, day, file name and position in the file. Only parts that are named
+    ``from_line=<number>.jsonl`` go by that number first.
     """
+    file, parent = (F.substring_index(F.substring_index(_PATH, "/", -depth), "/", 1) for depth in (1, 2))
+    name = (
+        F.when(parent.startswith("file_name="), _unescaped(_path_value("file_name")))
+        .when(file.endswith(".jsonl"), file)
+        .when(parent.endswith(".jsonl"), parent)
+    )
     log = {
-        "feed_id": _folder_value("feed_id", "bigint"),
-        "log_date": _folder_value("log_date", "date"),
-        "file_name": _log_name(),
+        "feed_id": _path_value("feed_id").try_cast("bigint"),
+        "log_date": _path_value("log_date").try_cast("date"),
+        "file_name": _unescaped(name),
     }
-    line_id = F.struct(*log, _PATH, "_metadata.file_block_start", F.monotonically_increasing_id())
+    from_line = _path_value("from_line", until=".jsonl").try_cast("bigint")
+    line_id = F.struct(from_line, *log, _PATH, "_metadata.file_block_start", F.monotonically_increasing_id())
     return (
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         .withColumns(log)
@@ -55,21 +49,16 @@ def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpack_archive(lines: DataFrame, folder: str) -> None:
-    """Write a table of captured lines out as one log per feed and file name. A large log is written in parts."""
-    log = ("feed_id", "file_name")
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    ordered = lines.repartitionByRange(2 * cores, *log, "line_id").sortWithinPartitions(*log, "line_id")
-    ordered.select(*log, "line_text").write.partitionBy(*log).text(folder, lineSep="\n")
+    """Write a table of captured lines out as one log per feed and file name, which read back in ``line_id`` order.
 
-
-def pack_archive(lines: DataFrame, folder: str) -> None:
-    """Write a table of captured lines out as a single log in reading order, which loads faster than many small ones."""
-    lines.orderBy("line_id").select("line_text").write.text(f"{folder}/all.jsonl", lineSep="\n")
-
-
-def follows_file_order(lines: DataFrame) -> bool:
-    """Whether captured lines were read log by log in the order of feeds and names, as a folder of them would be."""
-    logs = lines.groupBy("feed_id", "file_name").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
-    order = Timeline(["archive"], ("feed_id", "file_name"), "feed_id DIV 4096")
-    neighbours = order.scan(logs.withColumn("archive", F.isnotnull("first")), last_before=previous("last"))
-    return neighbours.where("first < last_before").isEmpty()
+    Each run of consecutive lines of one log is a part that is named after its first line. Runs are found within ranges
+    of ``line_id``, which also cuts a huge log into parts.
+    """
+    ranged = lines.repartitionByRange("line_id").withColumn("range", F.spark_partition_id())
+    in_range = Window.partitionBy("range").orderBy("line_id")
+    log = F.struct("feed_id", "file_name")
+    starts = ranged.withColumn("starts", ~log.eqNullSafe(F.lag(log).over(in_range)))
+    name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
+    path = F.format_string("feed_id=%d/file_name=%s/from_line=%d.jsonl", "feed_id", name, "line_id")
+    parts = starts.withColumn("path", F.last(F.when(F.col("starts"), path), True).over(up_to_here(in_range)))
+    write_lines(parts.select("path", F.col("line_text").alias("line")), folder)

@@ -51,6 +51,11 @@ class Capture:
         """Answers to the question which programs an appliance offers."""
         return self._read("program_listings", schemas.PROGRAM_LISTINGS, "answer_id")
 
+    @property
+    def collector_log(self) -> DataFrame:
+        """What the collectors noted about their processes and connections."""
+        return self._read("collector_log", schemas.COLLECTOR_LOG, "entry_id")
+
     def _read(self, table: str, schema: str, spread_by: str) -> DataFrame:
         """Read a table. One that would keep most cores idle while a few parse its JSON is spread over them."""
         rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -1,38 +1,57 @@
-"""Appends that a stopped job can repeat."""
+"""Appends that a stopped job can repeat, and tables by day of which a micro-batch reads only what it needs."""
 
-from collections.abc import Iterable
-from datetime import date
+from collections import defaultdict, deque
+from collections.abc import Callable
+from statistics import median_low
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlog.functions.time import at_micros, day_of, utc_date
-from hearthlog.session import no_rows
+from hearthlog.functions.time import DAY, HOUR, MINUTE, period_number, shifted, utc_date
+from hearthlog.plans.joins import Lookup
+from hearthlog.session import materialize, no_rows
 from hearthlog.storage.files import Files
 
 _DAY_FOLDER = "event_date="
+_KEY_BUCKETS = 1 << 14
 
+# Only the latest micro-batch can come again, but several sinks may each have appended a part of it.
+_MARKS_KEPT = 8
 
-def append_files(spark: SparkSession, writer: DataFrameWriter, folder: str, label: str | None = None) -> None:
-    """Add what ``writer`` writes to ``folder``. Appends with the same ``label`` take effect only once.
+
+class Appender:
+    """Adds files to ``folder``.
 
     The files are first written in full to a hidden folder, then marked as complete, and then moved into place. A
     repeated append that finds the mark only finishes the move. Spark's own append mode would write the rows again,
-    and can even pick up the leftovers of a failed job.
+    and can even pick up the leftovers of a failed job. An appender removes its own marks once they are outdated.
     """
-    files = Files(spark, folder)
-    staging = f"{folder}/_staging/{label or uuid4().hex}"
-    for attempt in files.names(staging):
-        if files.exists(f"{staging}/{attempt}/complete"):
-            files.merge(f"{staging}/{attempt}/files", folder)
-            return
 
-    own = f"{staging}/{uuid4().hex}"
-    writer.save(f"{own}/files")
-    files.make_folder(f"{own}/complete")
-    files.merge(f"{own}/files", folder)
-    files.delete(f"{own}/files" if label else staging)
+    def __init__(self, spark: SparkSession, folder: str):
+        self.folder = folder
+        self._files = Files(spark, folder)
+        self._own_marks: deque[str] = deque()
+
+    def append(self, writer: DataFrameWriter, label: str | None = None) -> None:
+        """Add what ``writer`` writes. Repeating a recent ``label`` adds nothing."""
+        files, staging = self._files, f"{self.folder}/_staging/{label or uuid4().hex}"
+        earlier_attempts = files.names(staging)
+        for attempt in earlier_attempts:
+            if files.exists(f"{staging}/{attempt}/complete"):
+                files.merge(f"{staging}/{attempt}/files", self.folder)
+                return
+
+        own = f"{staging}/{uuid4().hex}"
+        writer.save(f"{own}/files")
+        files.make_folder(f"{own}/complete")
+        files.merge(f"{own}/files", self.folder)
+        files.delete(f"{own}/files" if label else staging)
+        if label:
+            self._own_marks.append(own if earlier_attempts else staging)
+            if len(self._own_marks) > _MARKS_KEPT:
+                files.delete(self._own_marks.popleft())
 
 
 def daily_spans(rows: DataFrame) -> list[tuple[int, int]]:
@@ -42,45 +61,75 @@ def daily_spans(rows: DataFrame) -> list[tuple[int, int]]:
     return sorted((first, last) for _, first, last in spans)
 
 
+def _key_bucket(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(_KEY_BUCKETS))
+
+
+class Touched:
+    """The keys that a micro-batch has rows for, in ``starts``, each with the time ``since`` of its earliest."""
+
+    def __init__(self, batch: DataFrame, key: str = "appliance_id", time: Column | str = "ts"):
+        self.starts = materialize(batch.groupBy(key).agg(F.min(time).alias("since")).where("since IS NOT NULL"))
+        self._since_by_bucket = dict(self.starts.groupBy(_key_bucket(key)).agg(F.unix_micros(F.min("since"))).collect())
+        self.earliest = min(self._since_by_bucket.values(), default=None)
+        self.lookup = Lookup(self.starts, key)
+
+    def __bool__(self) -> bool:
+        return self.earliest is not None
+
+    def scan_filter(self, margin: int) -> str:
+        """A condition for Parquet's statistics that holds for each key's rows from ``margin`` before ``since`` on.
+
+        Most keys are on time and share one bound. The late ones are named by their hash buckets, in tiers that each
+        reach twice as far back, so that they do not widen the scan for the others.
+        """
+        usual, tiers = median_low(self._since_by_bucket.values()), defaultdict(dict)
+        for bucket, since in self._since_by_bucket.items():
+            tiers[(max(usual - since, 0) // HOUR).bit_length()][bucket] = since
+        return " OR ".join(
+            f"epoch_minute >= {(min(members.values()) - margin) // MINUTE}"
+            + (f" AND key_bucket IN ({', '.join(map(str, members))})" if tier else "")
+            for tier, members in tiers.items()
+        )
+
+
 class DailyTable:
-    """An append-only Parquet table with one folder per UTC day of its column ``ts``."""
+    """An append-only Parquet table with one folder per UTC day of its column ``time``.
+
+    Spark's timestamps have no statistics in Parquet, so rows also carry their ``epoch_minute``, by which scans skip
+    files. With a ``key``, each file is sorted by that column's hash bucket, so that they skip pages as well.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str | None = None, time: str = "ts"):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.key = key
+        self.time = time
+        self._appender = Appender(spark, folder)
 
-    def days(self) -> list[date]:
-        """The days that have a folder."""
-        names = Files(self.spark, self.folder).names(self.folder)
-        return [date.fromisoformat(name.removeprefix(_DAY_FOLDER)) for name in names if name.startswith(_DAY_FOLDER)]
+    def read(self) -> DataFrame:
+        """The rows that are stored at this moment."""
+        return self._read(lambda day: True, "true")
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
-        """The rows that are stored at this moment, of all days or of some. Other days' files are not even listed."""
-        wanted = self.days() if days is None else sorted(set(days).intersection(self.days()))
-        if not wanted:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{_DAY_FOLDER}{day}" for day in wanted))
-
-    def read_from(self, first_day: date) -> DataFrame:
-        """The rows of ``first_day`` and later."""
-        return self.read(day for day in self.days() if day >= first_day)
+    def read_since(self, touched: Touched, margin: int = 0) -> DataFrame:
+        """The rows of each touched key from ``margin`` microseconds before its ``since`` on, with that column."""
+        first_day = (touched.earliest - margin) // DAY
+        likely = self._read(lambda day: day >= first_day, touched.scan_filter(margin))
+        return touched.lookup.join(likely, spread_by=[self.time]).where(F.col(self.time) >= shifted("since", -margin))
 
     def read_near(self, rows: DataFrame, margin: int = 0) -> DataFrame:
-        """At least those stored rows whose ``ts`` is within ``margin`` microseconds, up to a day, of one of ``rows``.
+        """At least those stored rows whose time is within ``margin`` microseconds of the ``ts`` of one of ``rows``.
 
         A micro-batch is mostly recent rows and a few late ones. The time between them is skipped, so that Parquet's
         statistics spare it the files that earlier batches wrote on the same day.
         """
         spans = [(first - margin, last + margin) for first, last in daily_spans(rows)]
-        stored = self.read(day_of(micros) for first, last in spans for micros in (first, (first + last) // 2, last))
-        if not spans:
-            return stored
-        *earlier, latest = spans
-        wanted = F.col("ts").between(*map(at_micros, latest))
-        if earlier:
-            wanted |= F.col("ts").between(at_micros(earlier[0][0]), at_micros(earlier[-1][1]))
-        return stored.where(wanted)
+        days = {day for first, last in spans for day in range(first // DAY, last // DAY + 1)}
+        if len(spans) > 2:
+            spans = [(spans[0][0], spans[-2][1]), spans[-1]]
+        minutes = (f"epoch_minute BETWEEN {first // MINUTE} AND {last // MINUTE}" for first, last in spans)
+        return self._read(days.__contains__, " OR ".join(("epoch_minute IS NULL", *minutes)))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, once per ``label``."""
@@ -89,16 +138,35 @@ class DailyTable:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into well-sized files: small days are merged, and a large one is split."""
         columns = no_rows(self.spark, self.schema).columns
-        return rows.select(*columns, utc_date("ts").alias("event_date")).hint("rebalance", "event_date")
+        by_day = rows.select(*columns, utc_date(self.time).alias("event_date")).hint("rebalance", "event_date")
+        by_day = by_day.withColumn("epoch_minute", period_number(self.time, MINUTE))
+        if self.key is None:
+            return by_day
+        return by_day.withColumn("key_bucket", _key_bucket(self.key)).sortWithinPartitions("event_date", "key_bucket")
 
     def append_arranged(self, arranged: DataFrame, label: str | None = None) -> None:
         """Add the result of ``arrange``."""
-        append_files(self.spark, arranged.write.format("parquet").partitionBy("event_date"), self.folder, label)
+        self._appender.append(arranged.write.format("parquet").partitionBy("event_date"), label)
 
     def sql_relation(self) -> str:
         """A name under which SQL finds the rows that are stored whenever it runs."""
-        if not self.days():
+        if not self._day_folders():
             # SQL takes the schema from a file, so an empty table needs an empty one.
             empty = no_rows(self.spark, self.schema).write.format("parquet")
-            append_files(self.spark, empty, f"{self.folder}/{_DAY_FOLDER}1970-01-01")
+            Appender(self.spark, f"{self.folder}/{_DAY_FOLDER}1970-01-01").append(empty)
         return f"parquet.`{Files(self.spark, self.folder).absolute(self.folder)}`"
+
+    def _day_folders(self) -> dict[int, str]:
+        """The folders by their day from the epoch. NumPy's calendar, unlike Python's, is as long as Spark's."""
+        return {
+            int(np.datetime64(name.removeprefix(_DAY_FOLDER).lstrip("+"), "D").astype(int)): f"{self.folder}/{name}"
+            for name in Files(self.spark, self.folder).names(self.folder)
+            if name.startswith(_DAY_FOLDER)
+        }
+
+    def _read(self, is_wanted: Callable[[int], bool], condition: str) -> DataFrame:
+        """The files of other days are not even listed."""
+        if not (folders := [folder for day, folder in self._day_folders().items() if is_wanted(day)]):
+            return no_rows(self.spark, self.schema)
+        stored = self.spark.read.schema(f"{self.schema}, epoch_minute bigint, key_bucket int").parquet(*folders)
+        return stored.where(condition).drop("epoch_minute", "key_bucket")

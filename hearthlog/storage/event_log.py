@@ -1,14 +1,19 @@
 """Daily JSON-lines logs of envelopes, which ``hearthlog.sources.archive`` reads."""
 
-from pyspark.sql import Column, DataFrame
+from hashlib import sha256
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlog.functions import json
 from hearthlog.functions.time import instant, utc_date
-from hearthlog.storage.appends import append_files
-
-# The CSV writer is the only one whose files can be named *.jsonl. With these options it passes a line on unchanged.
-_PLAIN_LINES = {"extension": "jsonl", "sep": "\n", "quote": "", "escape": "", "escapeQuotes": "false", "lineSep": "\n"}
+from hearthlog.operators.decoding import missing_time
+from hearthlog.plans.joins import Lookup
+from hearthlog.session import cached
+from hearthlog.storage.quarantine import Quarantine, as_record
+from hearthlog.storage.task_files import write_lines
+from hearthlog.storage.versions import VersionedFolder
 
 
 def _payload_field(name: str) -> Column:
@@ -17,14 +22,9 @@ def _payload_field(name: str) -> Column:
     return F.expr(f"""IF(size({json.parse_object(name)}) > 0, concat(',"{name}":', {on_one_line}), '')""")
 
 
-def write_event_log(envelopes: DataFrame, folder: str, label: str | None = None) -> None:
-    """Append each envelope that has a time, once per ``label``, to the log of its feed and UTC day.
-
-    A log is the *.jsonl files in ``feed_id=<feed>/log_date=<day>``. Payloads are not validated, repeats stay, and
-    the timestamp reads back as exactly the same number.
-    """
+def _line() -> Column:
     header = F.to_json(F.struct("appliance_id", "event"), {"ignoreNullFields": "false"})
-    line = F.concat(
+    return F.concat(
         F.rtrim(header, F.lit("}")),
         F.lit(',"timestamp":'),
         F.expr(json.plain_decimal("received_at")),
@@ -32,8 +32,38 @@ def write_event_log(envelopes: DataFrame, folder: str, label: str | None = None)
         _payload_field("error"),
         F.lit("}"),
     )
-    log = ("feed_id", "log_date")
-    day = utc_date(instant("received_at"))
-    lines = envelopes.select("feed_id", day.alias("log_date"), line.alias("line")).where("log_date IS NOT NULL")
-    writer = lines.hint("rebalance", *log).write.format("csv").options(**_PLAIN_LINES).partitionBy(*log)
-    append_files(envelopes.sparkSession, writer, folder, label)
+
+
+def write_event_log(
+    envelopes: DataFrame, folder: str, label: str | None = None, lines_per_file: int = 1_000_000
+) -> None:
+    """Append each envelope to the log of its feed and UTC day. Repeating the latest ``label`` adds nothing.
+
+    A log is the *.jsonl files in ``feed_id=<feed>/log_date=<day>``, whose names sort in the order of the writes.
+    Payloads are not validated, repeats stay, and the timestamp reads back as exactly the same number. Envelopes of one
+    instant keep their ``seq`` order. Those without a usable time go to ``log_quarantine``.
+    """
+    versions, label = VersionedFolder(envelopes.sparkSession, folder), label or uuid4().hex
+    base = versions.current()
+    if base and base.notes["label"] == label:
+        return
+
+    day = utc_date(instant("received_at")).cast("string")
+    placed = envelopes.withColumn("log", F.concat(F.format_string("feed_id=%s/log_date=", "feed_id"), day))
+    sizes = placed.groupBy("log").agg(F.ceil(F.count("*") / lines_per_file).alias("n_files"))
+    with cached(sizes.where("n_files > 1 OR log IS NULL")) as special:
+        if special.where("log IS NULL").count():
+            refused = envelopes.withColumn("problem", missing_time()).select("problem", as_record(*envelopes.columns))
+            log_quarantine(envelopes.sparkSession, folder).add(refused)
+        timed = Lookup(special, "log").join(placed.where("log IS NOT NULL"), "left", spread_by=["received_at"])
+        name = f"{base.number if base else 0:012}-{sha256(label.encode()).hexdigest()[:8]}"
+        part = F.pmod(F.hash("received_at"), F.coalesce("n_files", F.lit(1)))
+        path = F.format_string(f"%s/{name}-%d.jsonl", "log", part)
+        lines = timed.select(path.alias("path"), "seq", _line().alias("line"))
+        write_lines(lines.repartition("path").sortWithinPartitions("path", "seq"), folder)
+    versions.commit(base, [], label=label)
+
+
+def log_quarantine(spark: SparkSession, folder: str) -> Quarantine:
+    """The envelopes that the logs below ``folder`` could not take. Readers of the logs do not see them."""
+    return Quarantine(spark, f"{folder}/_refused/envelopes")

@@ -20,6 +20,10 @@ class EventTable:
         self.spark = spark
         self._versions = VersionedFolder(spark, folder, remove_old_parts=False)
 
+    def exists(self) -> bool:
+        """Whether the table was created."""
+        return self._versions.current() is not None
+
     def version(self) -> Version:
         """The current version. The table is created, empty, if it does not exist."""
         if self._versions.current() is None:
@@ -59,13 +63,6 @@ class EventTable:
         """
         return self._write(events, self._versions.current(), self._versions.new_part())
 
-    def correct(self, events: DataFrame) -> None:
-        """Give stored events the items of these events with the same key. If any differ, the table is rewritten."""
-        stored = self._content(self.version().parts[0]).read_near(events).withColumnRenamed("data", "stored")
-        differing = events.join(stored, list(EVENT_KEY)).where("data != stored").select(*EVENT_KEY, "data")
-        if not differing.isEmpty():
-            self.replace(self.read().join(differing, list(EVENT_KEY), "anti").unionByName(differing))
-
     def _content(self, part: str) -> DailyTable:
         return DailyTable(self.spark, self._versions.path(part), f"{EVENTS}, load_no bigint")
 

@@ -1,37 +1,35 @@
-"""A table that streams keep current through upserts and deletes."""
+"""Tables that streams keep current through upserts and deletes.
 
+A micro-batch writes only its changes, and readers take the latest change of each key. Each write carries its batch's
+label, so that a batch that is replayed after a stop changes nothing.
+"""
+
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlog.session import no_rows
+from hearthlog.storage.appends import DailyTable, Touched
 from hearthlog.storage.versions import Version, VersionedFolder
 
+_CHANGE = "_exists boolean, _revision bigint"
 
-class KeyedTable:
-    """One row per key, stored as Parquet.
 
-    A micro-batch writes only its changes, and readers take the latest change of each key. Once there are
-    ``max_parts`` sets of changes, the next write merges them. Each write carries its batch's label, so that a batch
-    that is replayed after a stop changes nothing.
-    """
+class ChangingTable(ABC):
+    """One row per key, stored as Parquet."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], max_parts: int = 12):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
         self.spark = spark
         self.schema = schema
         self.columns = no_rows(spark, schema).columns
         self.keys = keys
-        self.max_parts = max_parts
         self._versions = VersionedFolder(spark, folder)
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The current rows."""
-        version = self._versions.current()
-        if version is None:
-            return no_rows(self.spark, self.schema)
-        changes = self._changes(version)
-        return (self._latest(changes) if len(version.parts) > 1 else changes).select(*self.columns)
 
     def has(self, label: str) -> bool:
         """Whether the latest write had this label."""
@@ -51,22 +49,68 @@ class KeyedTable:
         self._write(compared.where("_sides = 1").drop("_sides"), label)
 
     def _write(self, changes: DataFrame, label: str) -> None:
-        if self.has(label):
-            return
-        base = self._versions.current()
-        kept = base.parts if base else []
-        changes = changes.withColumn("_revision", F.lit(base.number if base else 0).cast("long"))
-        if len(kept) >= self.max_parts:
-            changes, kept = self._latest(self._changes(base).unionByName(changes)), []
-        part = self._versions.new_part()
-        changes.write.parquet(self._versions.path(part))
-        self._versions.commit(base, [*kept, part], label=label)
+        if not self.has(label):
+            base = self._versions.current()
+            changes = changes.withColumn("_revision", F.lit(base.number if base else 0).cast("long"))
+            self._versions.commit(base, self._store(changes, base, label), label=label)
 
-    def _changes(self, version: Version) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _exists boolean, _revision bigint")
-        return reader.parquet(*map(self._versions.path, version.parts))
+    @abstractmethod
+    def _store(self, changes: DataFrame, base: Version | None, label: str) -> list[str]:
+        """Write the changes, and return the parts of the next version."""
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         others = [name for name in changes.columns if name not in self.keys]
         latest = F.max_by(F.struct(*others), F.struct("_revision", "_exists"))
         return changes.groupBy(*self.keys).agg(latest.alias("_latest")).select(*self.keys, "_latest.*").where("_exists")
+
+
+class KeyedTable(ChangingTable):
+    """For open state, which grows with the fleet but not with time. ``max_parts`` sets of changes are merged."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], max_parts: int = 12):
+        super().__init__(spark, folder, schema, keys)
+        self.max_parts = max_parts
+
+    def read(self) -> DataFrame:
+        version = self._versions.current()
+        if version is None:
+            return no_rows(self.spark, self.schema)
+        changes = self._changes(version)
+        return (self._latest(changes) if len(version.parts) > 1 else changes).select(*self.columns)
+
+    def _store(self, changes: DataFrame, base: Version | None, label: str) -> list[str]:
+        kept, part = base.parts if base else [], self._versions.new_part()
+        if len(kept) >= self.max_parts:
+            changes, kept = self._latest(self._changes(base).unionByName(changes)), []
+        changes.write.parquet(self._versions.path(part))
+        return [*kept, part]
+
+    def _changes(self, version: Version) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {_CHANGE}").parquet(*map(self._versions.path, version.parts))
+
+
+class HistoryTable(ChangingTable):
+    """For rows that pile up with time. Changes are appended to the day of their ``time``, and nothing is rewritten.
+
+    The first of the ``keys`` is the appliance or feed, and ``time`` must be among them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], time: str):
+        super().__init__(spark, folder, schema, keys)
+        self._changes = DailyTable(spark, folder, f"{schema}, {_CHANGE}", keys[0], time)
+
+    def read(self) -> DataFrame:
+        return self._current(self._changes.read())
+
+    def read_since(self, touched: Touched, margin: int = 0) -> DataFrame:
+        """The current rows, as far as ``DailyTable.read_since`` picks them."""
+        return self._current(self._changes.read_since(touched, margin), "since")
+
+    def _current(self, changes: DataFrame, *extras: str) -> DataFrame:
+        version = self._versions.current()
+        committed = changes.where(F.col("_revision") < (version.number if version else 0))
+        return self._latest(committed).select(*self.columns, *extras)
+
+    def _store(self, changes: DataFrame, base: Version | None, label: str) -> list[str]:
+        self._changes.append(changes, label)
+        return []

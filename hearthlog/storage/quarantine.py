@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlog.session import no_rows
-from hearthlog.storage.appends import append_files
+from hearthlog.storage.appends import Appender
 from hearthlog.storage.files import Files
 
 _SCHEMA = "problem string, record string"
@@ -22,11 +22,12 @@ class Quarantine:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._appender = Appender(spark, folder)
 
     def add(self, rows: DataFrame, label: str | None = None) -> None:
         """Store those of the rows that have a ``problem``, once per ``label``."""
         refused = rows.where("problem IS NOT NULL").select("problem", "record").hint("rebalance")
-        append_files(self.spark, refused.write.format("parquet"), self.folder, label)
+        self._appender.append(refused.write.format("parquet"), label)
 
     def read(self) -> DataFrame:
         """The quarantined rows, each once however many runs set it aside."""

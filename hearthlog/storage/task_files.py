@@ -1,10 +1,21 @@
 """File access from inside Python tasks, which cannot reach Hadoop's file systems through the JVM."""
 
-import sys
+import posixpath
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
+from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthlog.storage.files import Files
 
 # Hadoop's names for the schemes that Arrow calls otherwise.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -18,5 +29,44 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@=')}")
 
 
-# Tasks carry this code with them, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+@contextmanager
+def whole_file(store: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write a file that stays hidden until it is complete. Two attempts at one task may do so side by side."""
+    draft = f"{posixpath.dirname(path)}/.{uuid4().hex}.draft"
+    store.create_dir(posixpath.dirname(path))
+    with store.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
+        yield file
+    store.move(draft, path)
+
+
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write each ``line`` to the file that ``path`` names below ``folder``. A file's lines must follow each other.
+
+    The tasks put the files in place themselves, so there is no commit whose length grows with their number. A task or
+    a whole call that is repeated writes the same files again.
+    """
+    files = Files(lines.sparkSession, folder)
+    files.make_folder(folder)
+    target = files.absolute(folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = open_store(target)
+        for path, passages in groupby(_passages(batches), itemgetter(0)):
+            with whole_file(store, f"{root}/{path}") as file:
+                for number, (_, passage) in enumerate(passages):
+                    if number == 0 and passage.startswith(BOM_UTF8):
+                        # Readers drop one mark at the start of a file, which must not be the line's own.
+                        file.write(BOM_UTF8)
+                    file.write(passage)
+        yield from ()
+
+    ended = lines.select("path", F.concat("line", F.lit("\n")).cast("binary").alias("line"))
+    ended.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each run of lines that share a path, joined."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["path"])
+        lists = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"].cast(pa.binary()))
+        yield from zip(runs.values.to_pylist(), pc.binary_join(lists, b"").to_pylist())

@@ -2,10 +2,11 @@
 
 import json
 import time
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from hearthlog.storage.files import Files
 
@@ -69,17 +70,18 @@ class VersionedFolder:
     def _retire(self, version: Version) -> None:
         self._files.delete(self._version_path(version))
         if self._remove_old_parts:
-            in_use = {part for kept in self._own_versions for part in kept.parts}
-            for part in self._own_parts.intersection(version.parts) - in_use:
+            in_use = {part.partition("/")[0] for kept in self._own_versions for part in kept.parts}
+            for part in self._own_parts.intersection(part.partition("/")[0] for part in version.parts) - in_use:
                 self._files.delete(self.path(part))
                 self._own_parts.remove(part)
 
 
 class Snapshot:
-    """A Parquet table that is replaced whole. Until a write is complete, readers get the previous content."""
+    """A Parquet table that is replaced whole or by partitions. Readers see a write only once it is complete."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self._files = Files(spark, folder)
         self._versions = VersionedFolder(spark, folder)
 
     def version(self) -> Version | None:
@@ -87,19 +89,38 @@ class Snapshot:
         return self._versions.current()
 
     def location(self) -> str:
-        """The folder that holds the current content."""
+        """A path pattern for the folders that hold the current content."""
         version = self.version()
         if version is None:
             raise FileNotFoundError(f"No snapshot was written to {self._versions.root} yet.")
-        path = self._versions.path(version.parts[0])
-        return Files(self.spark, path).absolute(path)
-
-    def read(self) -> DataFrame:
-        """The current content. Later writes do not change what this DataFrame shows."""
-        return self.spark.read.parquet(self.location())
-
-    def write(self, rows: DataFrame, **notes) -> None:
-        """Replace the content."""
-        base, part = self.version(), self._versions.new_part()
-        rows.write.parquet(self._versions.path(part))
-        self._versions.commit(base, [part], **notes)
+        return f"{self._files.absolute(self._versions.root)}/{{{','.join(version.parts)}}}"
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current content, or some of its partitions. Later writes do not change what this DataFrame shows."""
+        if partitions is None:
+            return self.spark.read.parquet(self.location())
+        folders = self._folders_of(partitions)
+        return self.spark.read.parquet(*map(self._versions.path, folders)) if folders else self.read().limit(0)
+
+    def write(
+        self, rows: DataFrame, partition: Column | None = None, only: Collection[int] | None = None, **notes
+    ) -> None:
+        """Replace the content, which ``partition`` may number. With ``only``, other partitions keep their files."""
+        base, new = self.version(), self._versions.new_part()
+        folder, parts = self._versions.path(new), [new]
+        if partition is None:
+            rows.write.parquet(folder)
+        else:
+            rows.withColumn("part", partition).hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+            parts = [f"{new}/{name}" for name in self._files.names(folder) if name.startswith("part=")]
+            if only is not None:
+                parts += sorted(set(base.parts) - set(self._folders_of(only)))
+            if not parts:
+                # Readers take the schema from a file, so an empty table needs an empty one.
+                rows.limit(0).write.parquet(f"{folder}/empty")
+                parts = [f"{new}/empty"]
+        self._versions.commit(base, parts, **notes)
+
+    def _folders_of(self, partitions: Collection[int]) -> list[str]:
+        endings = tuple(f"/part={number}" for number in partitions)
+        return [part for part in self.version().parts if part.endswith(endings)]

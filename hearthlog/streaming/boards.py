@@ -11,8 +11,8 @@ from hearthlog.operators.items import of_appliances
 from hearthlog.operators.state import latest_state
 from hearthlog.plans.evaluation import through_sql
 from hearthlog.plans.joins import salted_join
-from hearthlog.session import cached
-from hearthlog.storage.appends import DailyTable
+from hearthlog.session import materialize
+from hearthlog.storage.appends import DailyTable, Touched
 from hearthlog.storage.keyed_table import KeyedTable
 from hearthlog.streaming.runner import LiveTable
 
@@ -55,7 +55,8 @@ class LatestState(LiveAggregate):
 class OpenAlerts(LiveTable):
     """Lists, from a stream of events, the alerts that were reported after their last clearing or disconnect.
 
-    A cleared report can never stand again, so the job remembers only standing reports and the latest clearings.
+    A small table holds each alert's latest clearing and the sum of its standing reports. The reports themselves are
+    kept by day, and a micro-batch reads only those from each appliance's earliest new row on.
     """
 
     schema = "appliance_id string, alert_key string, open_since timestamp, last_reported timestamp, n_reports bigint"
@@ -66,29 +67,23 @@ class OpenAlerts(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        marks = "appliance_id string, alert_key string, ts timestamp, present boolean"
-        self._marks = KeyedTable(spark, f"{folder}/marks", marks, (*self.keys, "ts"))
+        marks = "appliance_id string, alert_key string, ts timestamp, present boolean, batch string"
+        self._marks = DailyTable(spark, f"{folder}/marks", marks, "appliance_id")
+        self._states = KeyedTable(spark, f"{folder}/states", f"{self.schema}, cleared_at timestamp", self.keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return of_appliances(stream).where(F.col("event").isin(v.EVENT, v.DISCONNECTED))
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        touched = batch.select("appliance_id").distinct()
-
-        def of_touched(table: KeyedTable, spread_by: str) -> DataFrame:
-            return salted_join(table.read(), touched, "appliance_id", "semi", [spread_by])
-
-        if not self._marks.has(label):
-            remembered = of_touched(self._marks, "ts")
-            with cached(self._marks_in(batch).unionByName(remembered).distinct()) as marks:
-                self._marks.replace(remembered, self._still_relevant(marks), label)
-        standing = (
-            of_touched(self._marks, "ts")
-            .where("present")
-            .groupBy(*self.keys)
-            .agg(F.min("ts").alias("open_since"), F.max("ts").alias("last_reported"), F.count("*").alias("n_reports"))
-        )
-        self.table.replace(of_touched(self.table, "alert_key"), standing, label)
+        if self._states.has(label) or not (touched := Touched(batch)):
+            return
+        self._marks.append(self._marks_in(batch).withColumn("batch", F.lit(label)), label)
+        recent = self._marks.read_since(touched).groupBy(*self.keys, "ts", "present")
+        recent = materialize(recent.agg(F.bool_and(F.col("batch") == label).alias("is_new")))
+        old = materialize(touched.lookup.join(self._states.read(), "semi", ["alert_key"]))
+        new = materialize(self._advanced(old, recent))
+        self.table.replace(old.where("n_reports > 0"), new.where("n_reports > 0"), label)
+        self._states.upsert(new, label)
 
     def _marks_in(self, events: DataFrame) -> DataFrame:
         reports = through_sql(events, alert_reports_sql).where("present IS NOT NULL").drop("source")
@@ -97,15 +92,34 @@ class OpenAlerts(LiveTable):
         )
         return reports.unionByName(disconnects)
 
-    def _still_relevant(self, marks: DataFrame) -> DataFrame:
+    def _advanced(self, states: DataFrame, recent: DataFrame) -> DataFrame:
+        """The states after the recent marks.
+
+        An old sum holds if its first report still stands, and then only new reports are added to it. Otherwise the
+        clearing is a recent one, so all reports that stand are recent too and are counted afresh.
+        """
         disconnected = f"max(IF(alert_key = '{self._EVERY_ALERT}', own, NULL)) OVER (PARTITION BY appliance_id)"
         clearings = (
-            marks.groupBy(*self.keys)
-            .agg(F.expr("max(IF(present, NULL, ts)) AS own"))
-            .selectExpr(*self.keys, f"greatest(own, {disconnected}) AS cleared_at")
+            states.unionByName(recent, allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(F.expr("max(IF(NOT present, ts, cleared_at)) AS own"), F.max("open_since").alias("summed_from"))
+            .selectExpr(*self.keys, "summed_from", f"greatest(own, {disconnected}) AS cleared_at")
         )
-        return salted_join(marks, clearings, list(self.keys)).where(
-            "IF(present, cleared_at IS NULL OR ts > cleared_at, ts = cleared_at)"
+        singles = recent.selectExpr(
+            *self.keys, "ts AS open_since", "ts AS last_reported", "bigint(present) AS n_reports", "is_new"
+        )
+        stands = "n_reports > 0 AND (open_since <= cleared_at) IS NOT TRUE"
+        is_summed = "is_new <=> false AND summed_from IS NOT NULL AND (summed_from <= cleared_at) IS NOT TRUE"
+        sums = states.drop("cleared_at").unionByName(singles, allowMissingColumns=True)
+        return (
+            salted_join(sums, clearings, list(self.keys), spread_by=["open_since"])
+            .withColumn("counts", F.expr(f"{stands} AND NOT ({is_summed})"))
+            .groupBy(*self.keys, "cleared_at")
+            .agg(
+                F.expr("min(IF(counts, open_since, NULL)) AS open_since"),
+                F.expr("max(IF(counts, last_reported, NULL)) AS last_reported"),
+                F.expr("sum(IF(counts, n_reports, 0)) AS n_reports"),
+            )
         )
 
 
@@ -117,6 +131,7 @@ class EventFloods(LiveTable):
 
     schema = "appliance_id string, period_start timestamp, n_events bigint, n_alerts bigint"
     keys = ("appliance_id", "period_start")
+    time = "period_start"
 
     def __init__(self, spark: SparkSession, folder: str, min_events: int = 20):
         super().__init__(spark, folder)

@@ -10,26 +10,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthlog.jobs.ingest import append_events
 from hearthlog.jobs.publish import rebuild_snapshot
-from hearthlog.operators.decoding import missing_time
 from hearthlog.storage.database import DatabaseTable
 from hearthlog.storage.event_log import write_event_log
-from hearthlog.storage.quarantine import Quarantine, as_record
+from hearthlog.storage.quarantine import Quarantine
 from hearthlog.storage.store import Store
 from hearthlog.streaming.runner import Sink, start_batches
 from hearthlog.vocabulary import FLUSH_SECONDS, REFRESH_SECONDS
 
 
 class LogSink:
-    """Appends envelopes to the daily logs below ``folder``. Those without a time go to ``quarantine``, if given."""
+    """Appends envelopes to the daily logs below ``folder``. Those without a time go to the logs' quarantine."""
 
-    def __init__(self, folder: str, quarantine: Quarantine | None = None):
+    def __init__(self, folder: str):
         self.folder = folder
-        self.quarantine = quarantine
 
     def __call__(self, envelopes: DataFrame, label: str) -> None:
-        if self.quarantine is not None:
-            judged = envelopes.withColumn("problem", missing_time())
-            self.quarantine.add(judged.select("problem", as_record(*envelopes.columns)), f"{label}-log")
         write_event_log(envelopes, self.folder, label)
 
 

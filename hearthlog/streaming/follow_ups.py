@@ -3,69 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlog.functions.time import at_micros, day_of, shifted, to_micros
+from hearthlog.functions.time import to_micros
 from hearthlog.operators.payloads import first_per_key
 from hearthlog.operators.requests import as_triggers, frame_causes, request_candidates, request_targets, start_up_causes
 from hearthlog.operators.throttle import throttle_requests
-from hearthlog.plans.joins import Lookup
 from hearthlog.schemas import EVENT_KEY
-from hearthlog.session import cached, materialize
-from hearthlog.storage.appends import DailyTable
+from hearthlog.session import materialize
+from hearthlog.sources.landing import read_landing
+from hearthlog.storage.appends import DailyTable, Touched
 from hearthlog.streaming.runner import LiveTable
-from hearthlog.vocabulary import START_UP, THROTTLE_SECONDS
+from hearthlog.vocabulary import THROTTLE_SECONDS
 
 
 class ThrottledRequests(LiveTable):
     """Applies the request throttle to a stream of candidates.
 
-    The stored requests are also the throttle's clocks. A micro-batch replays each appliance from its earliest new row
-    on, so a late row counts at its own time and may withdraw requests that no longer pass.
+    The stored requests are also the throttle's clocks. A micro-batch replays each appliance from its own earliest new
+    row on, so a late row counts at its own time and may withdraw requests that no longer pass.
     """
 
     schema = "appliance_id string, kind string, ts timestamp, event string, forced boolean"
     keys = ("appliance_id", "kind", "ts", "event")
+    time = "ts"
     input_schema = schema
 
     def __init__(self, spark: SparkSession, folder: str, min_seconds: float = THROTTLE_SECONDS):
         super().__init__(spark, folder)
         self.min_seconds = min_seconds
-        self._inputs = DailyTable(spark, f"{folder}/inputs", self.input_schema)
+        self._inputs = DailyTable(spark, f"{folder}/inputs", self.input_schema, "appliance_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.table.columns)
 
-    def candidates(self, inputs: DataFrame) -> DataFrame:
-        """The candidates for stored input rows, among which those of a replayed micro-batch occur twice."""
+    def candidates(self, inputs: DataFrame, touched: Touched) -> DataFrame:
+        """The candidates for stored input rows, among which there may be repeats."""
         return inputs.distinct()
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if not self.table.has(label):
-            self._inputs.append(batch)
-            with cached(batch.groupBy("appliance_id").agg(F.min("ts").alias("since"))) as touched:
-                self._replay(touched, label)
-
-    def _replay(self, touched: DataFrame, label: str) -> None:
-        earliest = touched.agg(F.unix_micros(F.min("since"))).first()[0]
-        if earliest is None:
+        if self.table.has(label) or not (touched := Touched(batch)):
             return
-        interval = to_micros(self.min_seconds)
-        starts = Lookup(touched)
-        recent = self._inputs.read_from(day_of(earliest)).where(F.col("ts") >= at_micros(earliest))
-        inputs = starts.join(recent).where("ts >= since")
-        due = starts.join(self.table.read().where(F.col("ts") >= at_micros(earliest - interval)))
+        self._inputs.append(batch, label)
+        due = materialize(self.table.read_since(touched, margin=to_micros(self.min_seconds)))
         # Requests that still hold the clock are forced through again, under a kind that no event has.
-        clocks = due.where(F.col("ts").between(shifted("since", -interval), shifted("since", -1))).selectExpr(
-            "appliance_id", "kind", "ts", "'' AS event", "true AS forced"
-        )
-        replayed = throttle_requests(self.candidates(inputs.drop("since")).unionByName(clocks), self.min_seconds)
+        clocks = due.where("ts < since").selectExpr("appliance_id", "kind", "ts", "'' AS event", "true AS forced")
+        candidates = self.candidates(self._inputs.read_since(touched).drop("since"), touched)
+        replayed = throttle_requests(candidates.unionByName(clocks), self.min_seconds)
         self.table.replace(due.where("ts >= since"), replayed.where("event != ''"), label)
 
 
 class FollowUpRequests(ThrottledRequests):
-    """Lists, from a stream of frames, the throttled requests that are due.
+    """Lists, from a stream of frames, the throttled requests that are due to a fixed fleet.
 
-    Every appliance of the ``registry`` begins with all the requests that the program ``catalog`` allows it. Frames of
-    other appliances are ignored.
+    Every appliance of the ``registry`` begins with all the requests that the program ``catalog`` allows it, whether or
+    not a frame ever comes. Frames of other appliances are ignored. ``FleetRequests`` follows a fleet that changes.
     """
 
     input_schema = "appliance_id string, event string, ts timestamp, frame_id bigint, cause string"
@@ -80,20 +70,14 @@ class FollowUpRequests(ThrottledRequests):
     ):
         super().__init__(spark, folder, min_seconds)
         self._targets = materialize(request_targets(registry, catalog))
-        self._starting = True
+        self._start_ups = DailyTable(spark, f"{folder}/start_ups", self.input_schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return frame_causes(stream)
+        """Start-ups land in a folder of the job's own and join the stream, so they make a micro-batch by themselves."""
+        new = start_up_causes(self._targets).join(self._start_ups.read(), list(EVENT_KEY), "anti")
+        self._start_ups.append(new.where("ts IS NOT NULL").withColumn("frame_id", F.lit(0).cast("long")))
+        start_ups = read_landing(stream.sparkSession, self._start_ups.folder, self.input_schema)
+        return frame_causes(stream).unionByName(start_ups)
 
-    def candidates(self, inputs: DataFrame) -> DataFrame:
+    def candidates(self, inputs: DataFrame, touched: Touched) -> DataFrame:
         return request_candidates(as_triggers(first_per_key(inputs, "frame_id")), self._targets)
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        if self.table.has(label):
-            return
-        if self._starting:
-            served = self.table.read().where(F.col("event") == START_UP)
-            start_ups = start_up_causes(self._targets).join(served, list(EVENT_KEY), "anti")
-            batch = batch.unionByName(start_ups.withColumn("frame_id", F.lit(0)))
-        super().apply(batch, label)
-        self._starting = False

@@ -1,7 +1,8 @@
 """What all live jobs share: labelled micro-batches, and the table that a job keeps current.
 
 Rows can be weeks late and still count, so no job uses a watermark. What would otherwise be ever-growing state on the
-executors is kept in tables by day instead, of which a micro-batch reads only the days that it touches.
+executors is kept in tables by day instead, of which a micro-batch reads only each key's rows from its earliest new one
+on. Only the open state, a row or so per key, is read whole.
 """
 
 import json
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hearthlog.session import cached
 from hearthlog.storage.files import Files
-from hearthlog.storage.keyed_table import KeyedTable
+from hearthlog.storage.keyed_table import HistoryTable, KeyedTable
 from hearthlog.vocabulary import FLUSH_SECONDS
 
 logger = logging.getLogger(__name__)
@@ -45,15 +46,20 @@ def start_batches(
 
 
 class LiveTable(ABC):
-    """A streaming job that keeps one table current. The table and all of the job's state lie below ``folder``."""
+    """A streaming job that keeps one table current. The table and all of the job's state lie below ``folder``.
+
+    A table that grows with time names the key column by whose day it is stored as ``time``.
+    """
 
     schema: str
     keys: Sequence[str]
+    time: str | None = None
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.keys)
+        layout = spark, f"{folder}/table", self.schema, self.keys
+        self.table = HistoryTable(*layout, self.time) if self.time else KeyedTable(*layout)
 
     def start(self, stream: DataFrame, flush_seconds: float | None = FLUSH_SECONDS) -> StreamingQuery:
         """Start the job, or resume it where it stopped."""

@@ -2,13 +2,14 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthlog.functions.time import utc_date
+from hearthlog.functions.time import DAY, period_start
 from hearthlog.operators.activity import number_sessions
 from hearthlog.operators.numbering import add_counts
 from hearthlog.operators.sessions import (
+    BOUNDS,
     SESSION_KEY,
     last_word,
     merged_bounds,
@@ -19,74 +20,82 @@ from hearthlog.operators.sessions import (
 )
 from hearthlog.plans.joins import Lookup
 from hearthlog.plans.slices import fitted_width
-from hearthlog.session import cached
-from hearthlog.storage.appends import DailyTable
-from hearthlog.storage.keyed_table import KeyedTable
+from hearthlog.plans.timeline import up_to_here
+from hearthlog.session import materialize
+from hearthlog.storage.appends import DailyTable, Touched
+from hearthlog.storage.keyed_table import HistoryTable, KeyedTable
 from hearthlog.streaming.runner import LiveTable
 
 _SIGNALS = """
     appliance_id string, event string, ts timestamp,
     label boolean, reported_program string, has_items boolean, says_run boolean"""
 
-_PIECE = (*SESSION_KEY, "day")
-_PIECES = """
-    appliance_id string, session_id bigint, day date,
-    trigger_time timestamp, run_time timestamp, end_time timestamp, program string,
-    last_word struct<ts: timestamp, event: string, closes: boolean>,
-    state struct<ts: timestamp, event: string, is_active: boolean, active_program: string, run_unknown: boolean>,
-    changed_at timestamp"""
+# All that later events need to know about an appliance's past: its state, and its current session so far.
+_BOOKMARK = """struct<
+    state: struct<ts: timestamp, event: string, is_active: boolean, active_program: string, run_unknown: boolean>,
+    session_id: bigint, trigger_time: timestamp, run_time: timestamp, end_time: timestamp, program: string,
+    last_word: struct<ts: timestamp, event: string, closes: boolean>, changed_at: timestamp>"""
 
 
 class SessionTracker(LiveTable):
     """Follows sessions through a stream of events in which rows can be any amount late.
 
-    The job stores the events' signals by day, and one *piece* per session and day with the session's bounds and the
-    appliance's state at the piece's last event. A micro-batch resumes each appliance from the end of the day before
-    its earliest new event. Rows that come in order thus cost one day of history, and a late row the days since.
+    The job stores the events' signals by day, a *bookmark* for the start of each day on which an appliance has any, and
+    each appliance's latest bookmark. A micro-batch resumes every appliance from the day of its own earliest new event.
+    Rows that come in order thus cost at most a day of history, and a late row only its appliance's days since.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._signals = DailyTable(spark, f"{folder}/signals", _SIGNALS)
-        self._pieces = KeyedTable(spark, f"{folder}/pieces", _PIECES, _PIECE)
+        bookmarks, key = f"appliance_id string, bookmark {_BOOKMARK}", "appliance_id"
+        self._signals = DailyTable(spark, f"{folder}/signals", _SIGNALS, key)
+        self._mornings = HistoryTable(spark, f"{folder}/mornings", f"{bookmarks}, day timestamp", (key, "day"), "day")
+        self._latest = KeyedTable(spark, f"{folder}/latest", bookmarks, (key,))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return session_signals(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(batch.groupBy("appliance_id").agg(utc_date(F.min("ts")).alias("since"))) as first_days:
-            first_day = first_days.agg(F.min("since")).first()[0]
-            if first_day is None:
-                return
-            touched = Lookup(first_days)
-            self._signals.append(batch, label)
-            if not self._pieces.has(label):
-                known = touched.join(self._pieces.read(), spread_by=_PIECE)
-                resumed = first_days.join(_last_states(known.where("day < since")), "appliance_id", "left")
-                with cached(resumed) as states:
-                    pieces = _resume(self._signals.read_from(first_day), states)
-                    self._pieces.replace(known.where("day >= since"), pieces, label)
-            self.publish(touched.join(self._pieces.read(), "semi", _PIECE), touched, label)
+        if self._latest.has(label) or not (touched := Touched(batch, time=period_start("ts", DAY))):
+            return
+        self._signals.append(batch, label)
+        mornings = self._mornings.read_since(touched)
+
+        # Nothing was stored between the day to resume from and the next bookmark, so that one holds for the day too.
+        ahead = mornings.unionByName(touched.lookup.join(self._latest.read(), spread_by=["bookmark"]), True)
+        next_first = F.struct(F.isnull("day"), "day")
+        bookmarks = materialize(ahead.groupBy("appliance_id").agg(F.min_by("bookmark", next_first).alias("bookmark")))
+        resumed = bookmarks.where("bookmark IS NOT NULL").select("appliance_id", "bookmark.*")
+        pieces = materialize(_resume(self._signals.read_since(touched), resumed).unionByName(resumed, True))
+
+        in_history = Window.partitionBy("appliance_id").orderBy("day")
+        evenings = materialize(
+            _evenings(pieces).withColumns(
+                {"morning": F.lag("bookmark").over(in_history), "is_latest": F.lead("day").over(in_history).isNull()}
+            )
+        )
+        self.publish(pieces, evenings.where("is_latest"), touched, label)
+        new_mornings = evenings.where("day IS NOT NULL").withColumn("bookmark", F.col("morning"))
+        self._mornings.replace(mornings, new_mornings, label)
+        self._latest.upsert(evenings.where("is_latest"), label)
 
     @abstractmethod
-    def publish(self, pieces: DataFrame, touched: Lookup, label: str) -> None:
-        """Update the table from all pieces of the appliances that a micro-batch touched."""
-
+    def publish(self, pieces: DataFrame, latest: DataFrame, touched: Touched, label: str) -> None:
+        """Update the table for the touched appliances.
 
-def _last_states(pieces: DataFrame) -> DataFrame:
-    """Each appliance's state and session after the last event of its pieces."""
-    last = pieces.groupBy("appliance_id").agg(F.max(F.struct("state", "session_id")).alias("last"))
-    return last.select("appliance_id", "last.state.*", F.col("last.session_id").alias("sessions_before"))
+        ``pieces`` has a row per session and resumed ``day``; one with a null day stands for all that the session had
+        before. ``latest`` has each appliance's new ``bookmark``.
+        """
 
 
-def _resume(signals: DataFrame, states: DataFrame) -> DataFrame:
-    """The pieces from each appliance's day ``since`` on, given its state before that day, if it has one."""
-    starts = Lookup(states.select("appliance_id", "since", "sessions_before"))
-    recent = starts.join(signals).where(utc_date("ts") >= F.col("since")).drop("since")
+def _resume(signals: DataFrame, resumed: DataFrame) -> DataFrame:
+    """Sum signals up per session and day, given the bookmarks of the appliances that have earlier ones."""
+    offsets = Lookup(resumed.select("appliance_id", F.col("session_id").alias("sessions_before")))
+    recent = offsets.join(signals.drop("since"), "left")
     # Two stand-in events at one instant, an idle one and one with the state, bring the numbering into that state
     # without starting a session. The idle one is left out where the real history began with that very event.
     stand_ins = (
-        states.where("ts IS NOT NULL")
+        resumed.select("appliance_id", "state.*")
         .selectExpr(
             "appliance_id",
             "ts",
@@ -106,7 +115,7 @@ def _resume(signals: DataFrame, states: DataFrame) -> DataFrame:
     state = "struct(ts, event, is_active, active_program, run_id IS NULL AS run_unknown)"
     return (
         with_bounds(with_closings(numbered))
-        .groupBy(*SESSION_KEY, utc_date("ts").alias("day"))
+        .groupBy(*SESSION_KEY, period_start("ts", DAY).alias("day"))
         .agg(
             *merged_bounds(),
             F.max(last_word()).alias("last_word"),
@@ -116,22 +125,32 @@ def _resume(signals: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def _evenings(pieces: DataFrame) -> DataFrame:
+    """Each appliance's ``bookmark`` at the end of each ``day``."""
+    so_far = up_to_here(Window.partitionBy(*SESSION_KEY).orderBy("day"))
+    merges = BOUNDS | {"last_word": F.max}
+    days = (
+        pieces.withColumns({name: merge(name).over(so_far) for name, merge in merges.items()})
+        .groupBy("appliance_id", "day")
+        .agg(F.max(F.struct("state", "session_id", *merges)).alias("last"), F.max("changed_at").alias("changed_at"))
+    )
+    changed_at = F.max("changed_at").over(up_to_here(Window.partitionBy("appliance_id").orderBy("day")))
+    return days.select("appliance_id", "day", F.col("last").withField("changed_at", changed_at).alias("bookmark"))
+
+
 class RunningNow(SessionTracker):
     """A board with each appliance's state, since when it has held, and the program if one is running."""
 
     schema = "appliance_id string, is_active boolean, state_since timestamp, active_program string, last_seen timestamp"
     keys = ("appliance_id",)
 
-    def publish(self, pieces: DataFrame, touched: Lookup, label: str) -> None:
-        board = (
-            pieces.groupBy("appliance_id")
-            .agg(F.max("state").alias("state"), F.max("changed_at").alias("state_since"))
-            .selectExpr(
-                "*",
-                "state.is_active",
-                "IF(state.is_active, state.active_program, NULL) AS active_program",
-                "state.ts AS last_seen",
-            )
+    def publish(self, pieces: DataFrame, latest: DataFrame, touched: Touched, label: str) -> None:
+        board = latest.select("appliance_id", "bookmark.state.*", "bookmark.changed_at").selectExpr(
+            "appliance_id",
+            "is_active",
+            "changed_at AS state_since",
+            "IF(is_active, active_program, NULL) AS active_program",
+            "ts AS last_seen",
         )
         self.table.upsert(board, label)
 
@@ -142,9 +161,14 @@ class ClosedSessions(SessionTracker):
     schema = """
         appliance_id string, session_id bigint, trigger_time timestamp, start_time timestamp, end_time timestamp,
         program string, closed_at timestamp"""
-    keys = SESSION_KEY
+    keys = (*SESSION_KEY, "closed_at")
+    time = "closed_at"
+
+    def publish(self, pieces: DataFrame, latest: DataFrame, touched: Touched, label: str) -> None:
+        def closed(own: DataFrame) -> DataFrame:
+            ended = summarise(own, F.max("last_word").alias("last")).where("last.closes")
+            return ended.withColumn("closed_at", F.col("last.ts")).select(*self.table.columns)
 
-    def publish(self, pieces: DataFrame, touched: Lookup, label: str) -> None:
-        closed = summarise(pieces, F.max("last_word").alias("last")).where("last.closes")
-        published = touched.join(self.table.read(), "semi", ["session_id"])
-        self.table.replace(published, closed.withColumn("closed_at", F.col("last.ts")), label)
+        # The session in a bookmark may have closed long ago and still be resumed.
+        published = self.table.read_since(touched).drop("since").unionByName(closed(pieces.where("day IS NULL")))
+        self.table.replace(published, closed(pieces), label)

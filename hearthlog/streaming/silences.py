@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hearthlog.functions.time import micros_between, to_micros
 from hearthlog.operators.decoding import usable_frames
 from hearthlog.operators.health import heard_spans
-from hearthlog.plans.timeline import before_here, up_to_here
+from hearthlog.plans.timeline import before_here
+from hearthlog.storage.appends import Touched
 from hearthlog.storage.keyed_table import KeyedTable
 from hearthlog.streaming.runner import LiveTable
 from hearthlog.vocabulary import IDLE_TIMEOUT_SECONDS
@@ -15,42 +16,48 @@ from hearthlog.vocabulary import IDLE_TIMEOUT_SECONDS
 class FeedSilences(LiveTable):
     """Lists, from a stream of frames, the silences of each feed. One that has not ended has a null end.
 
-    The present is the newest frame of any feed. The job remembers the stretches in which each feed was heard, one
-    more than it had silences, so a late frame can shorten, split or withdraw a report.
+    The present is the newest frame of any feed. A small table says when each feed was first and last heard, and whether
+    it is silent now. Ended silences are kept by the day of their end, so a late frame, which can shorten, split or
+    withdraw one, needs only those of its feed that ended after it.
     """
 
     schema = "feed_id bigint, silence_start timestamp, silence_end timestamp"
-    keys = ("feed_id", "silence_start")
+    keys = ("feed_id", "silence_end")
+    time = "silence_end"
 
     def __init__(self, spark: SparkSession, folder: str, timeout_seconds: float = IDLE_TIMEOUT_SECONDS):
         super().__init__(spark, folder)
         self.timeout_seconds = timeout_seconds
-        stretches = "feed_id bigint, heard_from timestamp, heard_until timestamp"
-        self._heard = KeyedTable(spark, f"{folder}/heard", stretches, ("feed_id", "heard_from"))
+        feeds = "feed_id bigint, heard_from timestamp, heard_until timestamp, is_silent boolean"
+        self._feeds = KeyedTable(spark, f"{folder}/feeds", feeds, ("feed_id",))
+
+    def read(self) -> DataFrame:
+        ongoing = self._feeds.read().where("is_silent").selectExpr("feed_id", "heard_until AS silence_start")
+        return self.table.read().unionByName(ongoing, allowMissingColumns=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_frames(stream).select("feed_id", "ts")
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        if not (touched := Touched(batch, "feed_id")):
+            return
         timeout = to_micros(self.timeout_seconds)
-        in_feed = Window.partitionBy("feed_id").orderBy("heard_from", "heard_until")
-
-        known = self._heard.read()
-        reached = F.max("heard_until").over(before_here(in_feed))
-        stretches = (
-            known.unionByName(heard_spans(batch, self.timeout_seconds))
-            .withColumn("after_silence", micros_between(reached, "heard_from") > timeout)
-            .withColumn("stretch", F.count_if("after_silence").over(up_to_here(in_feed)))
-            .groupBy("feed_id", "stretch")
-            .agg(F.min("heard_from").alias("heard_from"), F.max("heard_until").alias("heard_until"))
-        )
-        self._heard.replace(known, stretches, label)
-
-        heard = self._heard.read()
+        feeds, spans = self._feeds.read().drop("is_silent"), heard_spans(batch, self.timeout_seconds)
+
+        # Between its first and its last frame, a feed was heard whenever it was not silent.
+        reported = self.table.read_since(touched)
+        ends = touched.lookup.join(feeds, "semi", ["heard_from"]).toDF("feed_id", "silence_end", "silence_start")
+        edges = reported.drop("since").unionByName(ends)
+        edges = edges.selectExpr("feed_id", "stack(2, silence_end, false, silence_start, true) AS (heard_from, stops)")
+        next_edge = F.lead("heard_from").over(Window.partitionBy("feed_id").orderBy("heard_from", "stops"))
+        known = edges.withColumn("heard_until", next_edge).where("NOT stops").drop("stops")
+
+        reached = F.max("heard_until").over(before_here(Window.partitionBy("feed_id").orderBy("heard_from")))
+        gaps = known.unionByName(spans).select("feed_id", reached, "heard_from").toDF(*self.table.columns)
+        self.table.replace(reported, gaps.where(micros_between("silence_start", "silence_end") > timeout), label)
+
+        heard = feeds.unionByName(spans)
         now = heard.agg(F.max("heard_until")).scalar()
-        silences = heard.select(
-            "feed_id",
-            F.col("heard_until").alias("silence_start"),
-            F.lead("heard_from").over(in_feed).alias("silence_end"),
-        ).where(micros_between("silence_start", F.coalesce("silence_end", now)) > timeout)
-        self.table.replace(self.table.read(), silences, label)
+        widened = heard.groupBy("feed_id").agg(F.min("heard_from"), F.max("heard_until")).toDF(*feeds.columns)
+        judged = widened.withColumn("is_silent", micros_between("heard_until", now) > timeout)
+        self._feeds.replace(self._feeds.read(), judged, label)

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hearthlog.jobs.publish import publish_views
-from hearthlog.operators.decoding import POLL, PUSH, merge_feeds
+from hearthlog.operators.decoding import POLL, merge_feeds
 from hearthlog.operators.health import count_events
-from hearthlog.operators.payloads import first_per_key, normalize_events
-from hearthlog.schemas import EVENT_KEY
 from hearthlog.session import cached
 from hearthlog.storage.appends import DailyTable
 from hearthlog.storage.keyed_table import KeyedTable
@@ -18,7 +16,7 @@ from hearthlog.storage.quarantine import Quarantine, as_record
 from hearthlog.storage.store import Store
 from hearthlog.streaming.export import TableSink, fan_out
 from hearthlog.streaming.runner import Sink, start_batches
-from hearthlog.vocabulary import FLUSH_SECONDS, REFRESH_SECONDS, REQUEST_SUFFIX
+from hearthlog.vocabulary import FLUSH_SECONDS, REFRESH_SECONDS
 
 MERGED_ENVELOPES = (
     "source string, source_id bigint, feed_id bigint, appliance_id string, event string, ts timestamp,"
@@ -54,26 +52,6 @@ class CountSink:
         self.table.upsert(totals.where("changed"), label)
 
 
-class PushFirstTableSink(TableSink):
-    """A ``TableSink`` in which a pushed event wins its key even from a polled one of an earlier micro-batch.
-
-    The two share a key only if a frame poses as the answer to a poll, to the microsecond. That is rare enough for
-    the correction to be allowed to rewrite the table.
-    """
-
-    def __init__(self, store: Store, folder: str, refresh_seconds: float | None = REFRESH_SECONDS):
-        super().__init__(store, refresh_seconds)
-        self._pushed = _SeenKeys(store.spark, folder, "appliance_id string, event string, ts timestamp")
-
-    def __call__(self, envelopes: DataFrame, label: str) -> None:
-        posing = envelopes.where((F.col("source") == PUSH) & F.col("event").endswith(REQUEST_SUFFIX))
-        if posing.count():
-            events = first_per_key(normalize_events(posing).select(*EVENT_KEY, "data", "seq"), "seq")
-            self.store.events.correct(self._pushed.keep_new(events, label))
-            self.store.update_views()
-        super().__call__(envelopes, label)
-
-
 def stream_events(
     frames: DataFrame,
     responses: DataFrame,
@@ -119,10 +97,11 @@ def watch_feeds(
 
     The store's table and views are created if they are absent, and its sessions are refreshed every
     ``refresh_seconds``. Running counts per appliance and kind are kept in the ``CountSink`` at ``<folder>/counts``.
+    Stored events never change, so of a frame and a response with one key the one in the earlier micro-batch wins.
     """
     outputs = list(sinks)
     if store is not None:
         publish_views(store)
-        outputs.append(PushFirstTableSink(store, f"{folder}/pushed", refresh_seconds))
+        outputs.append(TableSink(store, refresh_seconds))
     counts = CountSink(frames.sparkSession, f"{folder}/counts")
     return stream_events(frames, responses, [fan_out(outputs), counts], folder, appliance_id, flush_seconds)

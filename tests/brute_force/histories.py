@@ -1,6 +1,7 @@
 """Everything that follows an appliance or a feed through time."""
 
 from collections import Counter
+from copy import copy
 from functools import cached_property
 from itertools import groupby, pairwise
 
@@ -330,6 +331,49 @@ class Histories(Ingest):
         events = [row | {"items": items_of(row) or {}} for row in firsts(self.pushed)]
         return throttle(self.candidates(triggers_of(events)))
 
+    def with_tables(self, **tables):
+        """The same capture with some tables replaced, and nothing worked out yet."""
+        other = copy(self)
+        other.__dict__ = {name: rows for name, rows in vars(self).items() if not hasattr(type(self), name)} | tables
+        return other
+
+    @cached_property
+    def watch_changing_fleet(self):
+        added = {(row["appliance_id"], row["changed_at"]) for row in self.registry_changes if row["old_type"] is None}
+        start_up = dict.fromkeys(REQUEST_KINDS, True) | {"event": v.START_UP, "throttled": False}
+        triggers = self.derive_triggers + [start_up | {"appliance_id": name, "ts": ts} for name, ts in added]
+        news = sorted({instant(row["received_at"]) for row in self.listings + self.answers})
+        candidates = []
+        for now, until in pairwise([*news, float("inf")]):
+            listings, answers = (
+                [row for row in rows if instant(row["received_at"]) <= now] for rows in (self.listings, self.answers)
+            )
+            then = self.with_tables(listings=listings, answers=answers, initial_triggers=[])
+            candidates += then.candidates([row for row in triggers if now <= row["ts"] < until])
+        return throttle(candidates)
+
+    @cached_property
+    def query_stored_views(self):
+        enlarged, overview = self.with_tables(events=self.enlarged_table), []
+        types, alerts, runs = (
+            indexed(own, "appliance_id") for own in (enlarged.appliance_types, enlarged.alert_intervals, self.sessions)
+        )
+        for key, rows in indexed(enlarged.session_ids, "appliance_id").items():
+            overview.append(
+                {
+                    "appliance_id": key[0],
+                    "n_events": len(rows),
+                    "n_active": sum(column(rows, "is_active")),
+                    "n_types": len(types[key]),
+                    "n_open_alerts": sum(row["raised"] and row["end_time"] is None for row in alerts[key]),
+                    "last_session_id": max(set(column(rows, "session_id")) - {None}, default=None),
+                    "n_sessions": len(runs[key]),
+                    "n_details": sum(column(runs[key], "n_details")),
+                    "last_run_end": max(column(runs[key], "end_time"), default=None),
+                }
+            )
+        return overview
+
     @cached_property
     def request_pacing(self):
         paced, busy_until = [], {}

@@ -140,6 +140,7 @@ class Ingest:
         self.responses = ordered(read_table(folder, "poll_responses"), "response_id")
         self.listings = ordered(read_table(folder, "appliance_listings"), "received_at", "listing_id")
         self.answers = ordered(read_table(folder, "program_listings"), "received_at", "answer_id")
+        self.log = ordered(read_table(folder, "collector_log"), "ts", "entry_id")
 
     @cached_property
     def timed_envelopes(self):
@@ -239,9 +240,14 @@ class Ingest:
             row | {"source": "poll", "source_id": row["response_id"]} for row in polled
         ]
 
-    @cached_property
-    def watch_feeds(self):
-        return listed(firsts(as_events(self.stream_events)))
+    def watched(self, stored):
+        """The items after the live job. Where both streams have a key, either's first event is right if it is whole."""
+        found = {key_of(key): {row["item_key"]: row["item_value"] for row in own} for key, own in grouped(stored, *KEY)}
+        offered = [rows[0] for _, rows in grouped(as_events(self.stream_events), "source", *KEY)]
+        taken = [row for row in offered if found.get(key_of(row)) == (texts(row["items"]) or {None: None})]
+        return listed(firsts(taken + offered))
+
+    watch_feeds = property(lambda self: self.watched([]))
 
     @cached_property
     def watch_to_daily_logs(self):

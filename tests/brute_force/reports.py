@@ -371,3 +371,49 @@ class Reports(Histories):
     @cached_property
     def outage_groups(self):
         return outage_groups(self.events)
+
+    @cached_property
+    def collectors(self):
+        """Per feed, its distinct log entries and the spans in which it was connected."""
+        found = {}
+        for key, rows in grouped((rows[0] for _, rows in grouped(self.log, "entry_id")), "feed_id"):
+            turns = [row for row in rows if row["action"] in "opened ended closed timeout stopped started".split()]
+            pairs = pairwise([*turns, self.log[-1]])
+            found[key["feed_id"]] = rows, [(one["ts"], then["ts"]) for one, then in pairs if one["action"] == "opened"]
+        return found
+
+    @cached_property
+    def daily_collector_health(self):
+        horizon, report = self.log[-1]["ts"], []
+        for feed, (rows, spans) in self.collectors.items():
+            for day in range(rows[0]["ts"] // DAY, horizon // DAY + 1):
+                actions = Counter(row["action"] for row in rows if row["ts"] // DAY == day)
+                switches = [row for row in rows if row["action"] in ("started", "stopped") and row["ts"] // DAY <= day]
+                is_up, end = switches and switches[-1]["action"] == "started", min((day + 1) * DAY, horizon)
+                report.append(
+                    {
+                        "feed_id": feed,
+                        "log_date": day_of(day * DAY),
+                        "n_timeouts": actions["timeout"],
+                        "n_closed": actions["closed"],
+                        "n_token_refreshes": actions["token_refreshed"],
+                        "n_starts": actions["started"],
+                        "observed_seconds": overlap_seconds([(rows[0]["ts"], horizon)], day, DAY),
+                        "connected_seconds": overlap_seconds(spans, day, DAY),
+                        "uptime_seconds": (end - switches[-1]["ts"]) / SECOND if is_up else None,
+                    }
+                )
+        return report
+
+    @cached_property
+    def session_blind_spots(self):
+        report = []
+        for run in self.sessions:
+            feed = self.registry.get(run["appliance_id"], {}).get("feed_id")
+            start, end, blind = run["trigger_time"], run["closed_at"] or run["end_time"], None
+            rows, spans = self.collectors.get(feed, (None, None))
+            if rows and rows[0]["ts"] <= start and end <= self.log[-1]["ts"]:
+                blind = (end - start - sum(max(0, min(end, b) - max(start, a)) for a, b in spans)) / SECOND
+            coverage = {None: "unknown", 0: "full"}.get(blind, "interrupted")
+            report.append(run | {"feed_id": feed, "blind_seconds": blind, "coverage": coverage})
+        return report

@@ -20,6 +20,7 @@ TABLES = {
     "poll_responses": schemas.RESPONSES,
     "appliance_listings": schemas.APPLIANCE_LISTINGS,
     "program_listings": schemas.PROGRAM_LISTINGS,
+    "collector_log": schemas.COLLECTOR_LOG,
 }
 ARROW_TYPES = {
     "string": pa.string(), "bigint": pa.int64(), "double": pa.float64(), "timestamp": pa.timestamp("us", "UTC")
@@ -76,6 +77,7 @@ class OddFleet(random.Random):
             "poll_responses": responses,
             "appliance_listings": self.appliance_listings(),
             "program_listings": self.program_listings(),
+            "collector_log": self.collector_log(),
         }
         return {name: self.sample(rows, len(rows)) for name, rows in tables.items()}
 
@@ -195,7 +197,10 @@ class OddFleet(random.Random):
                 del line[self.choice(list(line))]
             feed, name = self.choice([2, 10]), self.choice(["a", "b+%", "ç"])
             lines.append((feed, f"log {name}.jsonl", self.damaged(self.dumps(line), 0.1)))
-        return [(place, *line) for place, line in enumerate(sorted(lines, key=lambda line: line[:2]))]
+        # The logs are read by turns, and some turns begin with a byte-order mark.
+        turns = [sorted(lines[start : start + 100], key=lambda line: line[1]) for start in range(0, len(lines), 100)]
+        marked = [line for turn in turns for line in [(7, "", f"\ufeff{turn[0][2]}"), *turn]]
+        return [(7 * place - 50, *line) for place, line in enumerate(marked)]
 
     def frames(self, responses):
         posing = [(appliance, f"{request}-REQUEST", time) for _, _, appliance, request, time, _ in responses[:12]]
@@ -249,3 +254,10 @@ class OddFleet(random.Random):
             appliance, time = self.choice([*APPLIANCES, *"abcdefg"]), START + self.randint(0, 3)
             rows.append((place, 1, appliance, time, self.answer("programs", entries)))
         return rows + self.sample(rows, 5)
+
+    def collector_log(self):
+        actions = ["opened"] * 8 + ["ended", "closed", "timeout", "stopped", "started", "token_refreshed", "OPENED", ""]
+        moments = [(feed, time) for feed in (1, 2, 3, 4, 9) for time in self.times(20 * feed, [0, 0, 0.5, 900, 20000])]
+        moments += [(1, START - 86_400), (5, START + 30 * 86_400)]
+        rows = [(n, feed, round(time * 1e6), self.choice(actions), None) for n, (feed, time) in enumerate(moments)]
+        return rows + self.sample(rows, 40)

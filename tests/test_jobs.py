@@ -1,6 +1,10 @@
 """The batch jobs and their command line."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -130,6 +134,36 @@ def test_an_update_finds_events_that_an_earlier_run_added_and_recomputes_no_othe
     assert set(reopened.sessions.read().select("appliance_id", "session_id").collect()) == {("hob", 1), ("oven", None)}
 
 
+def test_an_update_keeps_the_files_of_untouched_partitions(store):
+    add(store, *(envelope(n, f"hob-{n}", 0, v.STATUS, RUNNING) for n in range(40)))
+    publish.rebuild_snapshot(store)
+    before = set(store.sessions.read().inputFiles())
+    for step in range(1, 5):
+        add(store, envelope(step, "hob-0", step, v.STATUS, RUNNING))
+        publish.update_snapshot(store)
+    after = store.sessions.read()
+    assert (len(before), len(before - set(after.inputFiles())), after.count()) == (4, 1, 40)
+
+
+def test_another_process_can_query_the_views(store, tmp_path):
+    add(store, envelope(1, "hob", 0, v.STATUS, RUNNING))
+    publish.publish_views(store)
+    command = ["--master=local[1]", "sql", f"--store={store.folder}", "SELECT upper(appliance_id) FROM v_sessions"]
+    settings = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+    command = [sys.executable, "-m", "hearthlog", *command]
+    assert b"|HOB " in subprocess.check_output(command, cwd=tmp_path, env=settings, timeout=300)
+    with pytest.raises(SystemExit, match="no store"):
+        main(["sql", f"--store={tmp_path}/nowhere", "SELECT 1"])
+    assert not (tmp_path / "nowhere").exists()
+
+
+def test_a_millisecond_clock_is_normalised_and_kept_from_a_database_that_cannot_hold_it(store):
+    early = envelopes(store.spark, envelope(1, "hob", 0, v.NOTIFY, {}) | {"received_at": 1.7e12})
+    assert fetch(normalize_events(early))[0]["ts"] == 17 * 10**17
+    assert ingest.export_database(early, "jdbc:derby:memory:far;create=true", store.quarantine).read().isEmpty()
+    assert store.quarantine.read().first().problem == "the database cannot hold the time"
+
+
 def test_compacting_and_mirroring_keep_every_event(store):
     add(store, envelope(1, "hob", 1, v.STATUS, RUNNING))
     add(store, envelope(2, "hob", 2, v.STATUS, {}))

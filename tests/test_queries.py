@@ -1,7 +1,10 @@
 """Every ready-made query, end to end: on dirty data, on a sample, and on no data at all."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthlog.plans.joins import BROADCAST_SETTING
 from hearthlog.plans.slices import SLICE_SETTING
@@ -9,11 +12,13 @@ from hearthlog.queries.index import all_queries
 from hearthlog.queries.plain_sql import plain_sql, stated_queries
 from hearthlog.streaming.replay import WAVES_SETTING
 from tests.brute_force import BruteForce
+from tests.brute_force.basics import rows_of
 from tests.builders import side_by_side
 from tests.compare import assert_same_rows
 from tests.odd_fleet import TABLES, write_capture
 
 QUERIES = all_queries()
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("query_columns.txt").read_text().splitlines())
 
 
 def run_selected(request, test, spark, folder, settings):
@@ -36,8 +41,10 @@ def odd_results(request, spark, odd_capture):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(BruteForce, name)])
 def test_matches_brute_force_on_dirty_data(name, odd_results, expected):
-    assert getattr(expected, name)
-    assert_same_rows(odd_results[name].result(), getattr(expected, name))
+    result = odd_results[name].result()
+    wanted = expected.watched(rows_of(result)) if name == "watch_feeds" else getattr(expected, name)
+    assert wanted
+    assert_same_rows(result, wanted)
 
 
 @pytest.fixture(scope="module")
@@ -61,10 +68,12 @@ def test_matches_plain_sql_on_the_sample(name, sample_results, database):
 @pytest.fixture(scope="module")
 def empty_results(request, spark, tmp_path_factory):
     folder = write_capture(tmp_path_factory.mktemp("empty"), {})
-    return run_selected(request, test_copes_with_empty_tables, spark, folder, {WAVES_SETTING: "1"})
+    return run_selected(request, test_keeps_its_columns_on_empty_tables, spark, folder, {WAVES_SETTING: "1"})
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(name, empty_results):
+def test_keeps_its_columns_on_empty_tables(name, empty_results):
     rows_of_zeros = {"event_counts": 1, "session_gap_sensitivity": 5}
     assert empty_results[name].result().num_rows == rows_of_zeros.get(name, 0)
+    fields = from_arrow_schema(empty_results[name].result().schema)
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields) == COLUMNS[name]

@@ -1,17 +1,20 @@
 """Stored tables, and what they look like after a stop at the worst moment."""
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 
+from hearthlog import schemas
 from hearthlog import vocabulary as v
-from hearthlog.sources.archive import follows_file_order, read_archive_lines
-from hearthlog.storage.event_log import write_event_log
+from hearthlog.sources.archive import read_archive_lines, unpack_archive
+from hearthlog.storage.appends import Appender, DailyTable
+from hearthlog.storage.event_log import log_quarantine, write_event_log
 from hearthlog.storage.files import Files
 from hearthlog.storage.keyed_table import KeyedTable
 from hearthlog.storage.versions import Snapshot, VersionedFolder
-from tests.builders import envelope, envelopes
+from tests.builders import envelope, envelopes, event, events
 from tests.odd_fleet import START
 
 
@@ -75,8 +78,9 @@ def test_log_lines_keep_null_ids_and_exact_times_and_leave_out_empty_payloads(sp
 
 
 def test_an_append_that_stopped_between_two_files_is_completed_once(spark, tmp_path, monkeypatch):
-    batch = envelopes(spark, *(envelope(day, "hob", day * 86_400, v.NOTIFY, {}) for day in range(3)))
-    write_event_log(batch, str(tmp_path), "first")
+    batch = events(spark, [event("hob", day * 86_400, v.NOTIFY) for day in range(3)])
+    stored = DailyTable(spark, str(tmp_path), schemas.EVENTS)
+    stored.append(batch, "first")
     rename, moves = Files.rename, []
 
     def stop_after_one_move(files, source, target):
@@ -86,11 +90,48 @@ def test_an_append_that_stopped_between_two_files_is_completed_once(spark, tmp_p
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
         patch.setattr(Files, "rename", stop_after_one_move)
-        write_event_log(batch, str(tmp_path), "second")
-    assert len(logged(tmp_path)) == 4
+        stored.append(batch, "second")
+    assert stored.read().count() == 4
     for _ in range(2):
-        write_event_log(batch, str(tmp_path), "second")
-        assert read_archive_lines(spark, str(tmp_path)).count() == len(logged(tmp_path)) == 6
+        stored.append(batch, "second")
+        assert stored.read().count() == 6
+
+
+def test_the_marks_of_old_batches_do_not_pile_up(spark, tmp_path):
+    appender = Appender(spark, str(tmp_path))
+    for number in range(10):
+        appender.append(spark.range(1, numPartitions=1).write.format("parquet"), f"batch-{number}")
+    assert sorted(mark.name for mark in tmp_path.glob("_staging/*")) == [f"batch-{n}" for n in range(2, 10)]
+
+
+def test_a_log_write_that_stopped_is_completed_once(spark, tmp_path):
+    batch = envelopes(spark, *(envelope(day, "hob", day * 86_400, v.NOTIFY, {}) for day in range(3)))
+    (tmp_path / "feed_id=1").mkdir()
+    (obstacle := tmp_path / "feed_id=1" / "log_date=2025-03-17").touch()
+    with pytest.raises(PySparkException):
+        write_event_log(batch, str(tmp_path), "first")
+    assert len(logged(tmp_path)) == 2
+    obstacle.unlink()
+    for label, n_lines in (("first", 3), ("first", 3), ("second", 6)):
+        write_event_log(batch, str(tmp_path), label)
+        assert read_archive_lines(spark, str(tmp_path)).count() == len(logged(tmp_path)) == n_lines
+
+
+def test_logging_takes_no_more_central_file_calls_for_a_thousand_feeds_than_for_ten(spark, tmp_path, monkeypatch):
+    calls, look_up = Counter(), Files.__getattribute__
+    for n_feeds in (10, 1000):
+        monkeypatch.setattr(Files, "__getattribute__", lambda *args, n=n_feeds: calls.update([n]) or look_up(*args))
+        beats = (envelope(feed, None, 0, v.KEEP_ALIVE, None) | {"feed_id": feed} for feed in range(n_feeds))
+        write_event_log(envelopes(spark, *beats), f"{tmp_path}/{n_feeds}", "batch")
+        assert len(logged(tmp_path / str(n_feeds))) == n_feeds
+    assert calls[10] == calls[1000] > 0
+
+
+def test_a_flooded_log_is_split_and_what_no_log_can_take_is_quarantined(spark, tmp_path):
+    flood = [envelope(n, "oven", n, v.NOTIFY, {}) for n in range(100)] + [envelope(100, "oven", 1e30, v.NOTIFY, {})]
+    write_event_log(envelopes(spark, *flood), str(tmp_path), lines_per_file=25)
+    assert (len(list(tmp_path.rglob("*.jsonl"))), read_archive_lines(spark, str(tmp_path)).count()) == (4, 100)
+    assert json.loads(log_quarantine(spark, str(tmp_path)).read().first().record)["seq"] == 100
 
 
 def test_lines_are_ordered_by_feed_file_and_position_even_in_split_files(spark, tmp_path):
@@ -106,9 +147,9 @@ def test_lines_are_ordered_by_feed_file_and_position_even_in_split_files(spark,
     assert {(line.feed_id, line.file_name) for line in lines} == {(None, "old.jsonl"), (9, "b.jsonl"), (10, "a.jsonl")}
 
 
-@pytest.mark.parametrize(("names", "in_order"), [("aab", True), ("aba", False), ("ba", False)])
-def test_recognises_lines_that_were_not_read_file_by_file(spark, names, in_order):
-    lines = spark.createDataFrame(
-        [(place, 1, name) for place, name in enumerate(names)], ["line_id", "feed_id", "file_name"]
-    )
-    assert follows_file_order(lines) is in_order
+def test_unpacked_lines_read_back_unchanged_and_in_their_order(spark, tmp_path):
+    names = ["b.jsonl", "b.jsonl", "a %+/.jsonl", "b.jsonl", "_hidden", ""]
+    lines = [(90 + 3 * n, 2 - n // 3, name, "\ufeff" * (n % 3) + f"line {n}\r") for n, name in enumerate(names)]
+    unpack_archive(spark.createDataFrame(lines[::-1], schemas.ARCHIVE_LINES), str(tmp_path))
+    found = read_archive_lines(spark, str(tmp_path)).orderBy("line_id").select("feed_id", "file_name", "line_text")
+    assert found.collect() == [line[1:] for line in lines]

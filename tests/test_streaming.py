@@ -3,6 +3,7 @@
 import json
 import threading
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from hearthlog import vocabulary as v
 from hearthlog.cli import main
 from hearthlog.operators.items import list_items
 from hearthlog.operators.registry import appliance_registry, program_catalog
+from hearthlog.queries.follow_ups import request_candidates
 from hearthlog.sources.archive import read_archive_lines
 from hearthlog.sources.capture import Capture
 from hearthlog.sources.landing import read_landing
@@ -21,12 +23,13 @@ from hearthlog.storage.store import Store
 from hearthlog.storage.versions import VersionedFolder
 from hearthlog.streaming.boards import EventCounters, EventFloods, LatestState, OpenAlerts
 from hearthlog.streaming.export import LogSink, TableSink, stream_export
-from hearthlog.streaming.follow_ups import FollowUpRequests
+from hearthlog.streaming.fleet import FleetRequests
+from hearthlog.streaming.follow_ups import FollowUpRequests, ThrottledRequests
 from hearthlog.streaming.replay import WAVES_SETTING, replay
 from hearthlog.streaming.sessions import ClosedSessions, RunningNow
 from hearthlog.streaming.silences import FeedSilences
 from hearthlog.streaming.watch import CountSink, watch_feeds
-from tests.brute_force.basics import grouped
+from tests.brute_force.basics import column, grouped
 from tests.builders import at, envelope, envelopes, fetch, side_by_side, table
 from tests.compare import assert_same_rows
 from tests.odd_fleet import START
@@ -73,6 +76,8 @@ def until_done(start):
 
 LIVE_TABLES = {
     "watch_follow_up_requests": (FollowUpRequests, "frames"),
+    "watch_changing_fleet": (FleetRequests, "events appliance_listings program_listings"),
+    "stream_throttle_requests": (ThrottledRequests, ""),
     "stream_closed_sessions": (ClosedSessions, "events"),
     "stream_running_now": (RunningNow, "events"),
     "stream_open_alerts": (OpenAlerts, "events"),
@@ -85,14 +90,18 @@ LIVE_TABLES = {
 
 def track_shuffled(name, capture, folder):
     capture.spark.conf.set(WAVES_SETTING, "3")
-    job, source = LIVE_TABLES[name]
+    job, sources = LIVE_TABLES[name]
     job = partial(job, capture.spark, folder)
     if name == "watch_follow_up_requests":
         job = partial(job, appliance_registry(capture.appliance_listings), program_catalog(capture.program_listings))
-    rows = getattr(capture, source)
+    inputs = [getattr(capture, source) for source in sources.split()]
+    inputs = inputs or [request_candidates(capture.spark, capture.folder)]
+
+    def start(*streams, flush_seconds):
+        return (job().watch if len(streams) > 1 else job().start)(*streams, flush_seconds)
+
     # Most rows arrive in random order, and a few stragglers after all others.
-    lot = F.pmod(F.hash(*rows.columns), F.lit(201))
-    replay(until_done(lambda stream, flush_seconds: job().start(stream, flush_seconds)), (rows, F.floor(lot / 100)))
+    replay(until_done(start), *((rows, F.floor(F.pmod(F.hash(*rows.columns), F.lit(210)) / 100)) for rows in inputs))
     return job()
 
 
@@ -128,7 +137,9 @@ def test_arrival_order_and_stops_do_not_change_a_live_table(name, unlucky_runs,
 def test_the_live_job_stores_logs_and_counts_each_row_once_despite_stops(spark, unlucky_runs, stops, expected):
     folder, store = unlucky_runs["watch_feeds"].result()
     assert (f"{folder}/counts", "after") in stops
-    assert_same_rows(list_items(store.events.read()), expected.watch_feeds)
+    stored = list_items(store.events.read())
+    assert_same_rows(stored, expected.watched(fetch(stored)))
+    assert len(list(Path(folder).glob("store/events/data-*"))) == 1
     assert store.spark.table("v_raw_events_active").count() == store.events.read().count()
     assert read_archive_lines(spark, f"{folder}/logs").count() == len(expected.stream_events)
     counts = [key | {"n": len(rows)} for key, rows in grouped(expected.stream_events, "appliance_id", "event")]
@@ -173,14 +184,18 @@ def test_own_sinks_get_every_batch_and_sessions_are_refreshed_only_when_due(spar
     assert [row.problem for row in store.quarantine.read().collect()] == ["there is no time"] * 3
 
 
-def test_frames_with_impossible_times_are_quarantined_instead_of_blocking_the_stream(spark, tmp_path):
+def test_a_millisecond_clock_is_stored_and_impossible_times_are_quarantined(spark, tmp_path):
     times = [START, float("nan"), float("inf"), START * 1000.0, -1e18]
-    beats = [{"frame_id": n, "feed_id": 1, "received_at": time, "frame": "event:X"} for n, time in enumerate(times)]
-    job = partial(watch_feeds, folder=str(tmp_path), sinks=[LogSink(str(tmp_path / "logs"))])
+    beat = {"feed_id": 1, "frame": "event:KEEP-ALIVE"}
+    beats = [beat | {"frame_id": n, "received_at": time} for n, time in enumerate(times)]
+    store = Store(spark, str(tmp_path / "store"))
+    job = partial(watch_feeds, folder=str(tmp_path), store=store, sinks=[LogSink(str(tmp_path / "logs"))])
     replay(job, (table(spark, schemas.FRAMES, beats), "frame_id"), (table(spark, schemas.RESPONSES, []), "response_id"))
-    assert read_archive_lines(spark, str(tmp_path / "logs")).count() == 1
+    days = read_archive_lines(spark, str(tmp_path / "logs")).selectExpr("year(log_date) AS year")
+    assert sorted(column(fetch(days), "year")) == [2025, 57171]
+    assert sorted(column(fetch(store.events.read()), "ts")) == [at(0), 1000 * at(0)]
     problems = [row.problem for row in Quarantine(spark, str(tmp_path / "quarantine")).read().collect()]
-    assert problems == ["there is no time"] * 4
+    assert problems == ["there is no time"] * 3
 
 
 def test_a_stream_needs_a_sink(spark, tmp_path):
@@ -203,3 +218,40 @@ def test_the_logs_of_one_watched_appliance_load_back(spark, odd_capture, expecte
     assert len(lines) == sum(row["appliance_id"] == "washer" for row in expected.stream_events)
     keys = [key for key, _ in grouped(expected.watch_feeds, *schemas.EVENT_KEY) if key["appliance_id"] == "washer"]
     assert_same_rows(Store(spark, str(tmp_path / "store")).events.read().drop("data"), keys)
+
+
+def test_known_appliances_start_up_once_even_if_no_frame_ever_lands(spark, odd_capture, expected, tmp_path):
+    (tmp_path / "frames").mkdir()
+    for _ in range(2):
+        folders = f"--frames={tmp_path / 'frames'}", f"--listings={odd_capture}", f"--state={tmp_path / 'state'}"
+        main(["follow-up", *folders, "--once"])
+        assert_same_rows(ThrottledRequests(spark, str(tmp_path / "state")).read(), expected.candidates([]))
+
+
+def test_a_newly_listed_appliance_gets_requests_without_a_restart(spark, tmp_path):
+    kinds = {"events": schemas.EVENTS, "listings": schemas.APPLIANCE_LISTINGS, "answers": schemas.PROGRAM_LISTINGS}
+    for name in kinds:
+        (tmp_path / name).mkdir()
+    job = FleetRequests(spark, str(tmp_path / "state"))
+    running = job.watch(*(read_landing(spark, str(tmp_path / name), schema) for name, schema in kinds.items()), 0.2)
+
+    def land(number, body):
+        row = {"listing_id": number, "feed_id": 1, "received_at": START + number, "body": json.dumps(body)}
+        table(spark, schemas.APPLIANCE_LISTINGS, [row]).write.parquet(str(tmp_path / "listings"), "append")
+        running.processAllAvailable()
+        return sorted(column(fetch(job.read()), "appliance_id"))
+
+    try:
+        assert land(1, {"data": {"homeappliances": [{"haId": "hob", "type": "Hob"}]}}) == ["hob"] * 2
+        assert land(2, {"error": {"key": "429"}}) == ["hob"] * 2
+        assert land(3, {"data": {"homeappliances": [{"haId": "oven", "type": "Oven"}]}}) == ["hob"] * 2 + ["oven"] * 2
+    finally:
+        running.stop()
+    assert job.quarantine.read().count() == 1
+
+
+def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, tmp_path):
+    for seq in range(3):
+        envelopes(spark, envelope(seq, "hob", seq, v.NOTIFY, {})).write.parquet(str(tmp_path / "landing"), "append")
+    main(["track", "event-counts", f"--landing={tmp_path}/landing", f"--state={tmp_path}", "--once", "--max-files=1"])
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
