@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.llm.skew import spread_join
+from hearthlog.plans.joins import Lookup
 from hearthlog.session import write_out
 
 STARS = "node bigint, root bigint"
@@ -39,15 +39,22 @@ def merge_stars(stars: DataFrame) -> DataFrame:
 
     In each pass every row moves on to its root's root, and then the rows of each node meet and are contracted with
     whatever else their partition holds (Kiveris et al., "Connected components in MapReduce and beyond", 2014). Rows are
-    never grouped by root, so a huge component stays spread over all tasks. Each pass is written to the shared folder.
+    never grouped by root, so a huge component stays spread over all tasks. Only the nodes that are still unsettled,
+    by having a root and being one or having another, are looked up. Each pass is written to the shared folder.
     """
     while True:
         stars = write_out(stars.repartition("node").sortWithinPartitions("node").mapInArrow(_contract_rows, STARS))
-        roles = stars.selectExpr("stack(2, node, 1, 0, root, 0, 1) AS (member, as_node, as_root)")
-        if not roles.groupBy("member").agg((F.sum("as_node") + F.max("as_root")).alias("n")).where("n > 1").count():
+        roles = stars.selectExpr("stack(2, node, root, root, NULL) AS (member, above)").toDF("root", "above")
+        unsettled = write_out(
+            roles.groupBy("root")
+            .agg(F.min("above").alias("next"), (F.count("*") > 1).alias("has_other_role"))
+            .where("next IS NOT NULL AND has_other_role")
+            .select("root", "next")
+        )
+        if not unsettled.count():
             return stars
-        onward = stars.groupBy("node").min("root").toDF("root", "next")
-        stars = spread_join(stars, onward, "root", F.col("node")).selectExpr("node", "coalesce(next, root) AS root")
+        moved = Lookup(unsettled, "root").join(stars, "left", spread_by=["node"])
+        stars = moved.selectExpr("node", "coalesce(next, root) AS root")
 
 
 def _contract_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -72,18 +72,15 @@ def near_duplicates(
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     members = write_out(add_fingerprints(rows, shingle_words=shingle_words).drop("text"))
-    place = F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", "text_hash")
-    distinct = write_out(members.groupBy("fingerprint").agg(F.min(place).alias("first")))
-
-    stars = link_fingerprints(distinct, max_distance, tile).withColumnRenamed("node", "fingerprint")
-    linked = stars.unionByName(stars.select(F.col("root").alias("fingerprint"), "root").distinct())
-    rooted = write_out(distinct.join(linked, "fingerprint", "left"))
-    grouped = rooted.where("root IS NOT NULL")
-    firsts = grouped.groupBy("root").agg(F.min("first").alias("first"))
-    grouped = spread_join(grouped.drop("first"), firsts, "root", F.col("fingerprint"))
-    labels = grouped.unionByName(rooted.where("root IS NULL")).drop("root")
+    stars = link_fingerprints(write_out(members.select("fingerprint").distinct()), max_distance, tile)
+    rooted = spread_join(members, stars.withColumnRenamed("node", "fingerprint"), "fingerprint", F.col("doc_id"))
+    rooted = write_out(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
-    return spread_join(members, labels, "fingerprint", F.col("doc_id")).select(
+    # A component's first row is found in two steps, among those of each salt and then among the salts.
+    salted = rooted.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(shuffle_partitions(rooted))))
+    place = F.struct(F.col("doc_id").isNull().alias("is_last"), "doc_id", "text_hash")
+    firsts = salted.groupBy("root", "salt").agg(F.min(F.min(place)).over(Window.partitionBy("root")).alias("first"))
+    return salted.join(firsts, ["root", "salt"]).select(
         "doc_id",
         "text_hash",
         "fingerprint",
