@@ -117,3 +117,10 @@ def add_counts(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.
     keys = keys[order]
     firsts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
     return keys[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def hash_slots(numbers: np.ndarray, n_bits: int) -> np.ndarray:
+    """The slots of 64-bit numbers in a table of ``2**n_bits``, by Fibonacci hashing."""
+    hashes = numbers.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    hashes >>= np.uint64(64 - n_bits)
+    return hashes.view(np.int64)

@@ -9,7 +9,7 @@ A byte is predicted bit by bit along a Huffman code, which takes about half as m
 4. A last mixer blends the mean and its refinement, and keeps learning while it reads a text.
 
 Steps 1 to 3 depend only on a *gram*: a byte with the ``HISTORY`` bytes before it, packed into one number with the
-oldest byte lowest. They are therefore worked out once for each distinct gram of a batch.
+oldest byte lowest. Their outcome can therefore be cached.
 """
 
 import heapq
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from hearthlog.llm.batches import BATCH_BYTES, offsets_of, ranges
+from hearthlog.llm.batches import BATCH_BYTES, hash_slots, offsets_of, ranges
 
 ORDERS = (1, 2, 3, 4, 5)
 HISTORY = max(ORDERS)
@@ -33,9 +33,13 @@ _N_WEIGHTS = _N_GATES * len(ORDERS)
 
 _TRAINING_RATE = 0.06
 _READING_RATE = 0.001
+_LONGEST_STEP = 0.1
 _STEP_BYTES = 64
 _PIECE_BYTES = 1 << 15
-_GRAMS_AT_ONCE = 1 << 12
+_GRAMS_AT_ONCE = 1 << 11
+_PIECES_AT_ONCE = 96
+_CACHE_BITS = 21
+_CACHED_DECISIONS = 1 << 23
 
 
 def initial_parameters() -> np.ndarray:
@@ -53,7 +57,7 @@ def gram_batches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     for row, text in enumerate(texts.to_pylist()):
         padded = END * HISTORY + b" ".join(text.lower().split()) + END
         for start in range(0, len(padded) - HISTORY, _PIECE_BYTES):
-            if size > BATCH_BYTES + _PIECE_BYTES:
+            if size > BATCH_BYTES // 2 + _PIECE_BYTES:
                 yield np.array(rows), *_grams(pieces)
                 rows, pieces, size = [], [], 0
             rows.append(row)
@@ -99,8 +103,7 @@ class BitCode:
         nodes = self._nodes.take(steps)
         orders = np.array(ORDERS)[:, None]
         contexts = (grams & ((1 << 8 * HISTORY) - 1)) >> 8 * (HISTORY - orders) << 3 | orders
-        hashes = contexts.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.table_bits)
-        slots = np.repeat(hashes.view(np.int64), lengths, axis=1)
+        slots = np.repeat(hash_slots(contexts, self.table_bits), lengths, axis=1)
         slots ^= nodes
         return lengths, nodes, self._bits.take(steps), slots
 
@@ -138,45 +141,10 @@ class Mixer:
         self._squared_gradients += gradient**2
         self.parameters += _TRAINING_RATE * gradient / np.sqrt(self._squared_gradients)
 
-    def code_lengths(self, lengths: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """The bits that each piece of ``gram_batches`` costs.
-
-        Every piece has its own last mixer, which learns from each ``_STEP_BYTES`` after it has predicted them. All
-        pieces take their steps together.
-        """
-        coded = pa.array(grams).dictionary_encode()
-        kinds, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy()
-        firsts = offsets_of(self.code.lengths[distinct >> 8 * HISTORY]).astype(np.int32)
-        evidence = np.empty((firsts[-1], 2), np.float32)
-        for start in range(0, len(distinct), _GRAMS_AT_ONCE):
-            part = self._evidence(distinct[start : start + _GRAMS_AT_ONCE])
-            evidence[firsts[start] : firsts[start] + len(part)] = part
-
-        starts = offsets_of(lengths)
-        blend = np.tile(np.float32([[0.2], [0.8]]), len(lengths))
-        nats = np.zeros(len(lengths))
-        for done in range(0, lengths.max(), _STEP_BYTES):
-            unfinished = np.flatnonzero(lengths > done)
-            for pieces in np.array_split(unfinished, 1 + len(unfinished) * _STEP_BYTES // (2 * _GRAMS_AT_ONCE)):
-                n_bytes = np.minimum(lengths[pieces] - done, _STEP_BYTES)
-                read = kinds.take(ranges(starts[pieces] + done, n_bytes)).astype(np.intp)
-                first = firsts.take(read)
-                n_bits = firsts.take(read + 1) - first
-                inputs = evidence.take(ranges(first, n_bits), axis=0).T
-                per_piece = np.add.reduceat(n_bits, offsets_of(n_bytes)[:-1])
-                edges = offsets_of(per_piece)[:-1]
-                weights = np.repeat(blend[:, pieces], per_piece, axis=1)
-                chance = _squash(weights[0] * inputs[0] + weights[1] * inputs[1])
-                nats[pieces] -= np.add.reduceat(np.log(chance), edges)
-                for own_blend, own in zip(blend, inputs):
-                    own_blend[pieces] += np.clip(_READING_RATE * np.add.reduceat((1 - chance) * own, edges), -0.1, 0.1)
-        return nats / np.log(2)
-
-    def _evidence(self, grams: np.ndarray) -> np.ndarray:
-        """Per decision, the mixed and the refined log odds of the bit that came."""
+    def evidence(self, grams: np.ndarray) -> np.ndarray:
+        """Per decision, the mixed and the refined log odds of the bit that came, paired up as a complex number."""
         _, bits, _, _, outputs, _, _, refined = self._predict(grams, leave_out=False)
-        signs = np.float32([-1, 1]).take(bits)
-        return np.column_stack(((outputs[0] + outputs[1]) / 2 * signs, refined * signs))
+        return ((outputs[0] + outputs[1]) / 2 + 1j * refined) * np.float32([-1, 1]).take(bits)
 
     def _predict(self, grams: np.ndarray, leave_out: bool) -> tuple[np.ndarray, ...]:
         lengths, nodes, bits, slots = self.code.decisions(grams)
@@ -195,5 +163,69 @@ class Mixer:
         return lengths, bits, inputs, gates, outputs, knots, between, refined
 
 
+class Reader:
+    """Measures texts with a trained ``Mixer``, whose evidence for recent grams it keeps in a cache of bounded size."""
+
+    def __init__(self, byte_counts: list[int], table: np.ndarray, parameters: np.ndarray):
+        self._mixer = Mixer(byte_counts, table, parameters)
+        self._grams = np.empty(1 << _CACHE_BITS, np.int64)
+        self._spans = np.zeros((1 << _CACHE_BITS, 2), np.int32)
+        self._forget()
+
+    def code_lengths(self, lengths: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """The bits that each piece of ``gram_batches`` costs.
+
+        Every piece has its own last mixer, which learns from each ``_STEP_BYTES`` after it has predicted them. All
+        pieces take their steps together.
+        """
+        spans, starts = self._look_up(grams), offsets_of(lengths)
+        blend = np.full(len(lengths), 0.2 + 0.8j, np.complex64)
+        nats = np.zeros(len(lengths))
+        for done in range(0, lengths.max(), _STEP_BYTES):
+            unfinished = np.flatnonzero(lengths > done)
+            for first in range(0, len(unfinished), _PIECES_AT_ONCE):
+                pieces = unfinished[first : first + _PIECES_AT_ONCE]
+                n_bytes = np.minimum(lengths[pieces] - done, _STEP_BYTES)
+                places, n_bits = spans.take(ranges(starts[pieces] + done, n_bytes), axis=0).T.astype(np.intp, "C")
+                per_piece = np.add.reduceat(n_bits, np.cumsum(n_bytes) - n_bytes)
+                loss, gradient = _blend(self._evidence.take(ranges(places, n_bits)), blend[pieces], per_piece)
+                nats[pieces] += loss
+                blend[pieces] += gradient / np.maximum(1 / _READING_RATE, np.abs(gradient) / _LONGEST_STEP)
+        return nats / np.log(2)
+
+    def _forget(self) -> None:
+        self._grams.fill(-1)
+        self._evidence, self._used = np.empty(_CACHED_DECISIONS, np.complex64), 0
+
+    def _look_up(self, grams: np.ndarray) -> np.ndarray:
+        """Where each gram's evidence starts, and its length. A new gram pushes out the one that had its slot."""
+        if self._used > 0.9 * _CACHED_DECISIONS:
+            self._forget()
+        slots = hash_slots(grams, _CACHE_BITS)
+        missed = np.flatnonzero(self._grams.take(slots) != grams)
+        spans = self._spans.take(slots, axis=0)
+        new, kinds = np.unique(grams[missed], return_inverse=True)
+        edges = self._used + offsets_of(self._mixer.code.lengths[new >> 8 * HISTORY])
+        if edges[-1] > len(self._evidence):
+            self._evidence = np.pad(self._evidence, (0, edges[-1] - len(self._evidence)))
+        for start in range(0, len(new), _GRAMS_AT_ONCE):
+            part = self._mixer.evidence(new[start : start + _GRAMS_AT_ONCE])
+            self._evidence[edges[start] : edges[start] + len(part)] = part
+        new_slots, new_spans = hash_slots(new, _CACHE_BITS), np.column_stack((edges[:-1], np.diff(edges)))
+        self._grams[new_slots], self._spans[new_slots], self._used = new, new_spans, edges[-1]
+        spans[missed] = new_spans[kinds]
+        return spans
+
+
+def _blend(inputs: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The loss and its downhill gradient for each pair of ``weights``, over its run of ``counts`` pairs of inputs."""
+    edges = np.cumsum(counts) - counts
+    odds_against = np.exp(np.minimum((inputs * np.repeat(-weights.conj(), counts)).real, 60))
+    total = odds_against + 1
+    odds_against /= total
+    inputs *= odds_against
+    return np.add.reduceat(np.log(total, out=total), edges), np.add.reduceat(inputs, edges)
+
+
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-log_odds, 60)))

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from math import ceil, log10
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthlog.llm.batches import add_counts, annotate, limit_batches, per_worker, utf8
-from hearthlog.llm.context_mixing import HISTORY, BitCode, Mixer, gram_batches, initial_parameters
+from hearthlog.llm.context_mixing import HISTORY, BitCode, Mixer, Reader, gram_batches, initial_parameters
 from hearthlog.session import write_out
 
 _GRAMS_PER_TASK = 1 << 20
 _GRAMS_PER_LEARNER = 1 << 18
 _GRAMS_PER_STEP = 512
+_PAGES = 512
 
 
 @dataclass(frozen=True)
@@ -60,12 +63,12 @@ def score_texts(docs: DataFrame, model: ContextModel, *, text: str = "text") ->
     What is scored is the text's words with A-Z in lower case, joined by single spaces, and one byte for its end. A null
     or empty text is that one byte. Every text starts from the same model, so equal texts get equal scores.
     """
-    mixer = per_worker(docs.sparkSession, Mixer, model.byte_counts, model.bit_counts, model.parameters)
+    reader = per_worker(docs.sparkSession, Reader, model.byte_counts, model.bit_counts, model.parameters)
 
     def score(texts: pa.Array) -> tuple[np.ndarray, ...]:
         bits, n_bytes = np.zeros((2, len(texts)))
         for rows, lengths, grams in gram_batches(texts):
-            np.add.at(bits, rows, mixer().code_lengths(lengths, grams))
+            np.add.at(bits, rows, reader().code_lengths(lengths, grams))
             np.add.at(n_bytes, rows, lengths)
         return bits, bits / n_bytes, -bits * log10(2)
 
@@ -84,21 +87,24 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_bits(grams: DataFrame, byte_counts: list[int], table_bits: int) -> np.ndarray:
-    """The zeros and ones of each slot. At most one row per slot is collected."""
+    """The zeros and ones of each slot. The tasks' tables are added up page by page, and only the sum is collected."""
+    table = np.zeros((1 << table_bits, 2), np.float32)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code, own = BitCode(byte_counts, table_bits), np.zeros((1 << table_bits, 2), np.int64)
         for batch in batches:
             code.count_bits(own, batch["gram"].to_numpy(), batch["n"].to_numpy())
-        slots = np.flatnonzero(own[:, 0] | own[:, 1])
-        for part in np.array_split(slots, 16):
-            yield pa.record_batch({"slot": part.astype(np.int32), "zeros": own[part, 0], "ones": own[part, 1]})
+        for number, page in enumerate(own.reshape(_PAGES, -1)):
+            yield pa.record_batch({"page": [number], "counts": [page.tobytes()]})
 
-    sums = (F.sum(name).cast("float").alias(name) for name in ("zeros", "ones"))
-    filled = grams.mapInArrow(count, "slot int, zeros bigint, ones bigint").groupBy("slot").agg(*sums).toArrow()
-    table = np.zeros((1 << table_bits, 2), np.float32)
-    for batch in filled.to_batches():
-        table[batch["slot"].to_numpy()] = np.column_stack((batch["zeros"], batch["ones"]))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("page")):
+            total = sum(np.frombuffer(row["counts"], np.int64) for row in rows)
+            yield pa.record_batch({"page": [number], "counts": [total.astype(np.float32).tobytes()]})
+
+    pages = grams.mapInArrow(count, "page bigint, counts binary").repartition("page").sortWithinPartitions("page")
+    for number, counts in pages.mapInArrow(add_up, pages.schema).collect():
+        table.reshape(_PAGES, -1)[number] = np.frombuffer(counts, np.float32)
     return table
 
 
