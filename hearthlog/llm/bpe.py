@@ -1,10 +1,4 @@
-"""Byte-pair encoding by dynamic programming over prefixes, and decoding.
-
-A sequence of tokens is the BPE encoding of its bytes exactly if each two neighbours are *compatible*: encoded on their
-own, they come out as the same two tokens. So of the tokens that end a prefix, precisely one is compatible with the
-last token of what precedes it. An Aho-Corasick automaton lists the tokens that end at each byte, the compatible one is
-stored, and the stored tokens lead back from the end of the word. No merge is ever carried out (van Antwerpen and
-Neubeck, "So many tokens, so little time", 2024).
+"""Byte-pair encoding of texts through ``PrefixTable``, and decoding.
 
 Vocabularies are byte-level BPE files in the format of the ``tokenizers`` library. That library lends its normalizer
 and pre-tokenizer, whose Unicode tables decide what a word is, but none of its models.
@@ -12,12 +6,9 @@ and pre-tokenizer, whose Unicode tables decide what a word is, but none of its m
 
 import json
 import re
-from array import array
-from functools import lru_cache
-from math import inf
+from itertools import pairwise
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,11 +17,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hearthlog.llm.batches import annotate, offsets_of, per_worker, ranges, split_words, utf8
+from hearthlog.llm.prefix_table import WORD_END, PrefixTable
 
-# Stands for the end-of-word suffix inside the automaton. Byte-level tokens never hold this character.
-_WORD_END = "\x00"
-_CACHED_WORDS = 1 << 19
-_CACHED_PAIRS = 1 << 18
+_CACHED_RUNS = 600_000
+_LONGEST_CACHED_RUN = 32
+_PRIVATE_USE = 0xF0000
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, *, text: str = "text") -> DataFrame:
@@ -86,63 +77,6 @@ def _checked(tokenizer_file: str) -> str:
     return description
 
 
-class PrefixTable:
-    """Encodes one pre-tokenized word with a vocabulary and its ranked merges."""
-
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str | None):
-        self._word_end = word_end
-        self._ranks: dict[tuple[int, int], int] = {}
-        self._made: dict[int, tuple[int, int, int]] = {}
-        self._automaton = ahocorasick.Automaton()
-
-        spelled = {number: token for token, number in vocabulary.items() if len(token) == 1}
-        if word_end:
-            spelled |= {number: token[0] + _WORD_END for token, number in vocabulary.items() if token[1:] == word_end}
-        for rank, (left, right) in enumerate(merges):
-            pair, merged = (vocabulary[left], vocabulary[right]), vocabulary[left + right]
-            # A merge whose halves never meet, because earlier merges take from both, makes no token.
-            if pair[0] in spelled and pair[1] in spelled and self._stay_apart(*pair):
-                self._made[merged] = (rank, *pair)
-                spelled[merged] = spelled[pair[0]] + spelled[pair[1]]
-            self._ranks[pair] = rank
-        for number, token in spelled.items():
-            self._automaton.add_word(token, (number, len(token)))
-        self._automaton.make_automaton()
-        self._lengths = {number: len(token) for number, token in spelled.items()}
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-
-    def encode(self, word: str) -> list[int]:
-        """The ids of a word whose characters stand for bytes."""
-        if self._word_end:
-            word += _WORD_END
-        compatible = self._compatible
-        last: list[int | None] = [None] * len(word)
-        for end, (token, length) in self._automaton.iter(word):
-            if last[end] is None and (length > end or compatible(last[end - length], token)):
-                last[end] = token
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            ids.append(last[end])
-            end -= self._lengths[last[end]]
-        return ids[::-1]
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo two tokens' merges, latest first, and see that none across their border would have come before."""
-        unmerged = (-1, 0, 0)
-        deadline = inf
-        while self._ranks.get((left, right), deadline) >= deadline:
-            left_rank, _, inner_left = self._made.get(left, unmerged)
-            right_rank, inner_right, _ = self._made.get(right, unmerged)
-            if left_rank > right_rank:
-                left, deadline = inner_left, left_rank
-            elif right_rank >= 0:
-                # Equal merges go from left to right, so one across the border beats its like in the right token.
-                right, deadline = inner_right, right_rank + 1
-            else:
-                return True
-        return False
-
-
 class Encoder:
     """Encodes batches of texts."""
 
@@ -150,8 +84,11 @@ class Encoder:
         spec = json.loads(description)
         model = spec["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._table = PrefixTable(model["vocab"], merges, model.get("end_of_word_suffix"))
-        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        # Each added token is a word of one private character, which no merge touches.
+        self._added = {token["content"]: chr(_PRIVATE_USE + n) for n, token in enumerate(spec["added_tokens"])}
+        vocabulary = model["vocab"] | {self._added[token["content"]]: token["id"] for token in spec["added_tokens"]}
+        self._table = PrefixTable(vocabulary, merges, model.get("end_of_word_suffix"))
+        self._word_end = WORD_END if model.get("end_of_word_suffix") else ""
         spellings = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
         self._split_at_added = re.compile(f"({spellings})").split
 
@@ -159,38 +96,45 @@ class Encoder:
         shell = Tokenizer.from_str(json.dumps(spec | emptied))
         self._normalize = shell.normalizer.normalize_str if spec["normalizer"] else str
         self._pre_tokenize = shell.pre_tokenizer.pre_tokenize_str
-        self._encode_word = self._table.encode
 
-        # If white space only separates, a batch's distinct runs between it are all that needs encoding.
-        self._by_runs = self._encode_run(b"a \t\n\v\f\rb") == self._encode_run(b"a") + self._encode_run(b"b")
-        if self._by_runs:
-            self._encode_short_run = lru_cache(_CACHED_WORDS)(self._encode_run)
-        else:
-            self._encode_word = lru_cache(_CACHED_WORDS // 4)(self._table.encode)
+        # If white space only separates, the runs between it that were not seen lately are all that needs encoding.
+        self._by_runs = self._words(b"a \t\n\v\f\rb") == self._words(b"a") + self._words(b"b")
+        self._recent: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each binary text."""
-        if self._by_runs:
-            runs, rows = split_words(texts)
-            coded = runs.dictionary_encode()
-            kinds, short, long = coded.indices.to_numpy(), self._encode_short_run, self._encode_run
-            packed = [short(run) if len(run) < 32 else long(run) for run in coded.dictionary.to_numpy(False).tolist()]
-        else:
-            kinds = rows = np.arange(len(texts))
-            packed = [self._encode_run(text) for text in texts.to_pylist()]
+        runs, rows = split_words(texts) if self._by_runs else (texts, np.arange(len(texts)))
+        coded = runs.dictionary_encode()
+        kinds, packed = coded.indices.to_numpy(), self._packed_ids(coded.dictionary.to_numpy(False).tolist())
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         ids = np.frombuffer(b"".join(packed), np.int32)[ranges(offsets_of(lengths)[kinds], lengths[kinds])]
         return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, lengths[kinds], len(texts)).astype(int)), ids)
 
-    def _encode_run(self, run: bytes) -> bytes:
-        ids = array("i")
+    def _packed_ids(self, runs: list[bytes]) -> list[bytes]:
+        packed = list(map(self._recent.get, runs))
+        missing = [place for place, ids in enumerate(packed) if ids is None]
+        words, borders = [], [0]
+        for place in missing:
+            words += self._words(runs[place])
+            borders.append(len(words))
+        ids, offsets = self._table.encode(words)
+        if len(self._recent) > _CACHED_RUNS:
+            self._recent = {run: known for run, known in zip(runs, packed) if known is not None}
+        content = ids.tobytes()
+        for place, (start, stop) in zip(missing, pairwise((4 * offsets[borders]).tolist())):
+            packed[place] = content[start:stop]
+            if len(runs[place]) <= _LONGEST_CACHED_RUN:
+                self._recent[runs[place]] = packed[place]
+        return packed
+
+    def _words(self, run: bytes) -> list[str]:
+        words = []
         for number, part in enumerate(self._split_at_added(run.decode(errors="replace"))):
             if number % 2:
-                ids.append(self._added[part])
+                words.append(self._added[part])
             elif part:
-                for word, _ in self._pre_tokenize(self._normalize(part)):
-                    ids.fromlist(self._encode_word(word))
-        return ids.tobytes()
+                words += [word + self._word_end for word, _ in self._pre_tokenize(self._normalize(part))]
+        return words
 
 
 class Decoder:

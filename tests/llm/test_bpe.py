@@ -56,13 +56,14 @@ def test_the_table_agrees_with_merging_under_random_rules(seed):
         if left + right not in tokens:
             merges.append((left, right))
             tokens.append(left + right)
-    encoder = PrefixTable({token: number for number, token in enumerate(tokens)}, merges, None)
-    for _ in range(100):
-        parts = chance.choices("ab", k=chance.randint(1, 30))
+    words, expected = ["".join(chance.choices("ab", k=length)) for length in range(100)], []
+    for parts in map(list, words):
         while options := [(merges.index(pair), place) for place, pair in enumerate(pairwise(parts)) if pair in merges]:
             place = min(options)[1]
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        assert [tokens[number] for number in encoder.encode("".join(parts))] == parts
+        expected.append(parts)
+    ids, offsets = PrefixTable({token: number for number, token in enumerate(tokens)}, merges).encode(words)
+    assert [[tokens[number] for number in ids[start:stop]] for start, stop in pairwise(offsets)] == expected
 
 
 def test_unknown_and_null_ids_are_skipped_and_no_rows_stay_none(spark, vocabulary):
