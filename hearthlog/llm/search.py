@@ -18,7 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthlog.llm.batches import ALPHANUMERIC, annotate, limit_batches, offsets_of, regroup, split_words, utf8
+from hearthlog.functions.arrays import offsets_of
+from hearthlog.llm.batches import ALPHANUMERIC, BATCH_BYTES, annotate, limit_batches, regroup, split_words, utf8
 from hearthlog.llm.wand import Block, Searcher, build_shard, invert
 from hearthlog.session import scratch_folder
 from hearthlog.storage.files import Files
@@ -28,7 +29,7 @@ _SHARDS = "words array<binary>, n_docs array<bigint>, blocks array<array<binary>
 _HITS = "query_id bigint, doc_id bigint, score double"
 
 # What a query weighs besides its text when batches are sized: its row of scores for one block.
-_BYTES_PER_QUERY = 1024
+_BYTES_PER_QUERY = 2048
 
 
 class SearchIndex:
@@ -48,7 +49,7 @@ class SearchIndex:
         k1: float = 1.2,
         b: float = 0.75,
         shard_bytes: int = 8 << 20,
-        shards_per_task: int = 32,
+        shards_per_task: int = 16,
         block_docs: int = 256,
     ) -> "SearchIndex":
         """Index every row of ``docs`` where it is read, without a shuffle. The folder must not hold an index yet.
@@ -96,7 +97,7 @@ class SearchIndex:
         *,
         query_id: str = "query_id",
         text: str = "text",
-        batch_bytes: int = 5 << 20,
+        batch_bytes: int = 24 << 20,
     ) -> DataFrame:
         """The ``k`` best documents for each query: ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``.
 
@@ -122,8 +123,11 @@ class SearchIndex:
                 words, askers, df = (column.combine_chunks() for column in pa.concat_tables(parts).columns)
                 idfs = np.log1p((n_docs - df.to_numpy() + 0.5) / (df.to_numpy() + 0.5))
                 searcher = Searcher(words, idfs * (k1 + 1), askers, k)
-                for shard in _tables(f"{shard_folder}/shard_group={group}", ["words", "blocks"]):
-                    searcher.search_shard(shard["words"][0].values, map(Block.unpack, shard["blocks"][0]))
+                shards = f"{shard_folder}/shard_group={group}"
+                searcher.search(
+                    [shard["words"][0].values for shard in _tables(shards, ["words"])],
+                    (map(Block.unpack, shard["blocks"][0]) for shard in _tables(shards, ["blocks"])),
+                )
                 yield pa.record_batch(list(searcher.hits()), names=["query_id", "doc_id", "score"])
 
         n_tasks = n_batches * n_groups
@@ -139,14 +143,14 @@ class SearchIndex:
         return entries.groupBy(F.col("words").alias("word")).agg(F.sum("n_docs").alias("df"))
 
     def _store_batches(self, queries: DataFrame, batch_bytes: int) -> tuple[str, int]:
-        """Invert each batch of queries, so that even the commonest word joins its frequency once per batch."""
+        """Invert the queries first, so that even the commonest word joins its frequency only a few times a batch."""
         n_bytes = queries.agg(F.sum(F.length("text") + _BYTES_PER_QUERY)).first()[0]
         n_batches = max(1, ceil((n_bytes or 0) / batch_bytes))
         dealt = queries.repartitionById(n_batches, F.pmod(F.hash("id"), F.lit(n_batches)))
         inverted = dealt.mapInArrow(_invert_queries, "batch int, word binary, askers array<bigint>")
         weighted = inverted.join(self.document_frequencies(), "word").hint("rebalance", "batch")
         folder = scratch_folder(self.spark)
-        stored = weighted.select("batch", "word", F.array_distinct("askers").alias("askers"), "df")
+        stored = weighted.select("batch", "word", "askers", "df")
         stored.write.partitionBy("batch").parquet(folder)
         return Files(self.spark, folder).absolute(folder), n_batches
 
@@ -160,8 +164,7 @@ def _lengths(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _invert_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if parts := list(batches):
-        queries = pa.concat_batches(parts)
+    for queries in regroup(batches, BATCH_BYTES):
         words, terms, rows, _ = invert(queries["text"])
         askers = pa.ListArray.from_arrays(offsets_of(np.bincount(terms)), queries["id"].take(rows))
         batch = np.full(len(words), TaskContext.get().partitionId(), np.int32)
@@ -169,9 +172,9 @@ def _invert_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _tables(folder: str, columns: list[str] | None = None) -> Iterator[pa.Table]:
-    """The Parquet files of a folder, one at a time; none if there is no such folder."""
+    """The Parquet files of a folder, one at a time by name; none if there is no such folder."""
     store, path = open_store(folder)
-    for file in store.get_file_info(FileSelector(path, allow_not_found=True)):
+    for file in sorted(store.get_file_info(FileSelector(path, allow_not_found=True)), key=lambda file: file.path):
         if file.extension == "parquet":
             with store.open_input_file(file.path) as stream:
                 yield pq.ParquetFile(stream).read(columns, use_threads=False)

@@ -5,8 +5,8 @@ pivot test can be made for the whole block at once (Ding and Suel, "Faster top-k
 indexes", 2011; Dimopoulos, Nepomnyachiy and Suel, "Optimizing top-k document retrieval strategies for block-max
 indexes", 2013).
 
-Impacts and query weights are whole numbers whose products add up to less than 2**53. Every sum is therefore exact in
-any order: bounds need no margin, and equal documents tie even if they lie in different shards.
+What a posting adds to a score is rounded to a whole number of ``_UNIT``. Every sum is therefore exact in any order:
+bounds need no margin, and equal documents tie even if they lie in different shards.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,24 +18,27 @@ import pyarrow.compute as pc
 
 from hearthlog.llm.batches import ALPHANUMERIC, cuts, offsets_of, ranges, split_words
 
-_IMPACT_SCALE = 2**24
-_WEIGHT_SCALE = 2**29 - 2**25
+_UNIT = 2.0**-32
 
 # Lists that hold at least this share of a block's documents are stored as rows of a matrix, the longest first.
-_LONG_SHARE = 0.1
+_LONG_SHARE = 1 / 8
 _MATRIX_ROWS = 512
 _ORDERING_TERMS = 96
 _POSTINGS_AT_ONCE = 1 << 15
+_QUERIES_AT_ONCE = 256
 
 
 class Block(NamedTuple):
-    """The postings of a few documents. ``terms`` has the long lists first; ``lengths`` is for the short ones."""
+    """The postings of a few documents. An impact is a saturated term frequency, from 0 to 1.
+
+    ``terms`` and their ``maxima`` have the long lists first. The postings of the short ones are sorted by document.
+    """
 
     doc_ids: np.ndarray
     terms: np.ndarray
     maxima: np.ndarray
     long_impacts: np.ndarray
-    lengths: np.ndarray
+    short_lists: np.ndarray
     short_docs: np.ndarray
     short_impacts: np.ndarray
 
@@ -49,7 +52,7 @@ class Block(NamedTuple):
         return cls(*(np.frombuffer(part.as_py(), kind) for part, kind in zip(parts, _BLOCK_TYPES)))
 
 
-_BLOCK_TYPES = ("<i8", "<i4", "<f4", "<f4", "<u2", "<u2", "<f4")
+_BLOCK_TYPES = ("<i8", "<i4", "<f4", "<f4", "<i4", "<u2", "<f4")
 
 
 def invert(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -76,7 +79,7 @@ def build_shard(
         by_group = np.argsort(group_of[rows], kind="stable")
         ends = np.cumsum(np.bincount(group_of[rows], minlength=len(groups)))
         for members, own in zip(groups, np.split(by_group, ends[:-1])):
-            impacts = np.maximum(1, np.rint(_IMPACT_SCALE * (counts[own] / (counts[own] + damping[rows[own]]))))
+            impacts = counts[own] / (counts[own] + damping[rows[own]])
             yield _block(doc_ids[members], terms[own], place[rows[own]], impacts)
 
     return words, np.bincount(terms), blocks()
@@ -115,77 +118,89 @@ def _block(doc_ids: np.ndarray, terms: np.ndarray, docs: np.ndarray, impacts: np
     matrix[np.repeat(np.arange(len(long)), lengths[long]), docs[in_long]] = impacts[in_long]
     lists = np.concatenate((long, short))
     maxima = np.maximum.reduceat(impacts, starts)[lists]
-    listed = terms[starts[lists]]
-    return Block(doc_ids, listed, maxima, matrix.ravel(), lengths[short], docs[in_short], impacts[in_short])
+    by_doc = np.argsort(docs[in_short], kind="stable")
+    postings = np.repeat(np.arange(len(long), len(lists)), lengths[short]), docs[in_short], impacts[in_short]
+    return Block(doc_ids, terms[starts[lists]], maxima, matrix.ravel(), *(column[by_doc] for column in postings))
 
 
 class Searcher:
     """The best ``k`` documents so far for each of a batch of queries. Their last score is the pruning threshold.
 
     Args:
-        words: The distinct words of the queries.
+        words: The words of the queries, which may repeat.
         idfs: The weight of each word in the whole corpus.
-        askers: For each word, the ids of the queries that have it.
+        askers: For each word, the ids of queries that have it.
     """
 
     def __init__(self, words: pa.Array, idfs: np.ndarray, askers: pa.ListArray, k: int):
-        self.words = words
-        self.query_ids, queries = np.unique(askers.flatten().to_numpy(), return_inverse=True)
-        word_of = np.repeat(np.arange(len(words)), askers.value_lengths().to_numpy())
-        order = np.lexsort((idfs[word_of], queries))
-        self.cursor_query, self.cursor_word = queries[order], word_of[order]
-        self.units = np.bincount(self.cursor_query, idfs[self.cursor_word]) / _WEIGHT_SCALE
-        self.cursor_weight = np.maximum(1, np.rint(idfs[self.cursor_word] / self.units[self.cursor_query]))
+        words, ids = words.dictionary_encode(), askers.flatten().dictionary_encode()
+        self.words, self.query_ids = words.dictionary, ids.dictionary.to_numpy()
+        numbers = words.indices.to_numpy().astype(np.int64)
+        pairs = np.sort(np.repeat(numbers << 32, askers.value_lengths().to_numpy()) | ids.indices.to_numpy())
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        # One more word stands for all that no query has.
+        self.n_askers = np.bincount(pairs >> 32, minlength=len(self.words) + 1)
+        self.askers = _as_runs(pairs.astype(np.int32), offsets_of(self.n_askers))
+        self.weights = np.zeros(len(self.words) + 1)
+        self.weights[numbers] = idfs / _UNIT
         self.scores = np.zeros((len(self.query_ids), k))
         self.doc_ids = np.zeros((len(self.query_ids), k), np.int64)
         self.n_scored = 0
 
-    def search_shard(self, words: pa.Array, blocks: Iterable[Block]) -> None:
-        """Let the documents of a shard compete."""
-        word_of_term = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        for block in blocks:
-            list_of_word = np.full(len(self.words) + 1, -1, np.int32)
-            list_of_word[word_of_term[block.terms]] = np.arange(len(block.terms))
-            lists = list_of_word.take(self.cursor_word)
-            inside = np.flatnonzero(lists >= 0)
-            lists = lists.take(inside).astype(np.intp)
-            self._search_block(block, self.cursor_query.take(inside), lists, self.cursor_weight.take(inside))
+    def search(self, words: list[pa.Array], blocks: Iterable[Iterable[Block]]) -> None:
+        """Let the documents of some shards compete, given the ``words`` and the ``blocks`` of each."""
+        matches = pc.index_in(pa.chunked_array(words, pa.binary()), self.words).fill_null(len(self.words)).to_numpy()
+        for first, own in zip(offsets_of(list(map(len, words))), blocks):
+            for block in own:
+                self._search_block(block, matches[first:].take(block.terms).astype(np.intp))
 
     def hits(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query id, document id and score of all hits. A score is the sum of idf times saturated frequency."""
+        """Query id, document id and score of all hits. A score is the sum of idf times impact."""
         queries, places = np.nonzero(self.scores)
-        scores = self.scores[queries, places] * self.units[queries] / _IMPACT_SCALE
-        return self.query_ids[queries], self.doc_ids[queries, places], scores
+        return self.query_ids[queries], self.doc_ids[queries, places], self.scores[queries, places] * _UNIT
 
-    def _search_block(self, block: Block, queries: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> None:
-        """Move the cursors, each a query with one of the block's lists and a weight, through the block."""
+    def _search_block(self, block: Block, words: np.ndarray) -> None:
+        """Move the cursors, one for each of the block's lists and each query that has its word, through the block."""
         thresholds = np.maximum(self.scores[:, -1], 1)
-        matrix = block.long_impacts.reshape(-1, len(block.doc_ids))
+        weights, n_cursors = self.weights.take(words), self.n_askers.take(words)
+        queries = _take_runs(self.askers, words).astype(np.intp)
+        bounds = np.ceil(weights * block.maxima)
 
         # Shallow move: a query whose block maxima stay below its threshold skips the block unread.
-        is_live = np.bincount(queries, weights * block.maxima.take(lists), len(thresholds)) >= thresholds
-        live = np.flatnonzero(is_live)
-        rows = (np.cumsum(is_live) - 1).take(queries)
-        moving, is_long = is_live.take(queries), lists < len(matrix)
-        long, short = np.flatnonzero(moving & is_long), np.flatnonzero(moving & ~is_long)
+        is_live = np.bincount(queries, np.repeat(bounds, n_cursors), len(thresholds)) >= thresholds
+        if not len(live := np.flatnonzero(is_live)):
+            return
+        cursors = np.where(is_live, np.cumsum(is_live, dtype=np.int32) - 1, -1).take(queries)
+        moving = np.flatnonzero(cursors >= 0)
+        cursors, edges = cursors.take(moving), np.searchsorted(moving, offsets_of(n_cursors))
 
         # Pivots: the cursors of short lists advance, and those of long lists lag and count with their block maximum.
         # A document is a pivot if the cursors at or before it reach the threshold together.
-        partial = _walk(block, rows.take(short), lists.take(short) - len(matrix), weights.take(short), len(live))
-        lagging = np.zeros((len(live), len(matrix)))
-        lagging.put(rows.take(long) * len(matrix) + lists.take(long), weights.take(long))
-        pivots = partial >= (thresholds[live] - lagging @ block.maxima[: len(matrix)])[:, None]
-
-        # Deep move: long lists are read only for the queries and documents that have a pivot.
-        asking, docs = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
-        scores = lagging[asking] @ matrix[:, docs].astype(float)
-        scores += partial[asking].take(docs, axis=1)
-        self.n_scored += scores.size
-        row, column = np.nonzero(scores >= thresholds[live[asking], None])
-        self._admit(live[asking[row]], block.doc_ids[docs[column]], scores[row, column])
+        partial = _walk(block, weights, cursors, edges, len(live))
+        n_long = len(block.long_impacts) // len(block.doc_ids)
+        lagging, lists = cursors[: edges[n_long]], np.repeat(np.arange(n_long), np.diff(edges[: n_long + 1]))
+        pivots = partial >= thresholds[live] - np.bincount(lagging, bounds.take(lists), len(live))
+        docs, asking = np.flatnonzero(pivots.any(axis=1)), np.flatnonzero(pivots.any(axis=0))
+
+        # Deep move: long lists are read only for the documents and queries that have a pivot.
+        gains = np.ceil(block.long_impacts.reshape(n_long, len(block.doc_ids)).T[docs] * weights[:n_long])
+        has_list = np.zeros((len(live), n_long), bool)
+        has_list.put(lagging * n_long + lists, True)
+        for start in range(0, len(asking), _QUERIES_AT_ONCE):
+            own = asking[start : start + _QUERIES_AT_ONCE]
+            scores = gains @ has_list[own].astype(float).T
+            scores += partial.take(own, axis=1)[docs]
+            self.n_scored += scores.size
+            self._admit(live[own], block.doc_ids[docs], scores)
 
     def _admit(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge a matrix of scores, documents by queries, into the best so far."""
         k = self.scores.shape[1]
+        contenders = scores >= np.maximum(self.scores[queries, -1], 1)
+        if np.count_nonzero(contenders) > k * len(queries):
+            contenders &= scores >= np.partition(scores, -k, axis=0)[-k]
+        row, column = np.divmod(np.flatnonzero(contenders), len(queries))
+        queries, doc_ids, scores = queries[column], doc_ids[row], scores[row, column]
         better = (scores > self.scores[queries, -1]) | (doc_ids < self.doc_ids[queries, -1])
         changed = np.unique(queries[better])
         queries = np.concatenate((np.repeat(changed, k), queries[better]))
@@ -196,16 +211,27 @@ class Searcher:
         self.scores[changed], self.doc_ids[changed] = scores[best], doc_ids[best]
 
 
-def _walk(block: Block, rows: np.ndarray, lists: np.ndarray, weights: np.ndarray, n_rows: int) -> np.ndarray:
-    """What the short lists add to each document's score, for cursors that are sorted by their query's row."""
-    width = len(block.doc_ids)
-    docs, impacts = block.short_docs.astype(np.intp), block.short_impacts.astype(float)
-    starts, lengths = offsets_of(block.lengths).take(lists), block.lengths.astype(np.intp).take(lists)
-    partial = np.zeros(n_rows * width)
-    for part in cuts(lengths, _POSTINGS_AT_ONCE):
-        postings = ranges(starts[part], lengths[part])
-        cells, gains = np.repeat(rows[part] * width, lengths[part]), np.repeat(weights[part], lengths[part])
-        cells += docs.take(postings)
-        gains *= impacts.take(postings)
-        np.add.at(partial, cells, gains)
-    return partial.reshape(n_rows, width)
+def _walk(block: Block, weights: np.ndarray, cursors: np.ndarray, edges: np.ndarray, n_queries: int) -> np.ndarray:
+    """What the short lists add per document and query. A list's ``cursors`` are the queries between its ``edges``."""
+    lists = block.short_lists.astype(np.intp)
+    counts = np.diff(edges).take(lists)
+    asked = np.flatnonzero(counts > 0)
+    lists, counts = lists.take(asked), counts.take(asked)
+    rows = block.short_docs.take(asked).astype(np.intp) * n_queries
+    gains = np.ceil(weights.take(lists) * block.short_impacts.take(asked))
+    runs, partial = _as_runs(cursors, edges), np.zeros(len(block.doc_ids) * n_queries)
+    for part in cuts(counts, _POSTINGS_AT_ONCE):
+        cells = np.repeat(rows[part], counts[part])
+        cells += _take_runs(runs, lists[part])
+        np.add.at(partial, cells, np.repeat(gains[part], counts[part]))
+    return partial.reshape(-1, n_queries)
+
+
+def _as_runs(numbers: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The 32-bit numbers between each two edges as bytes. Joining those is far faster than gathering by index."""
+    buffers = [None, pa.py_buffer(4 * edges), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).to_numpy(zero_copy_only=False)
+
+
+def _take_runs(runs: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.frombuffer(b"".join(runs.take(wanted).tolist()), np.int32)

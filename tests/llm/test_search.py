@@ -46,7 +46,7 @@ def test_hits_are_those_of_scoring_everything_however_the_index_is_cut(spark, tm
     expected = []
     for number, query in enumerate(asked):
         ranked = sorted((-score, doc) for doc, score in enumerate(all_scores(texts, query)) if score)[:5]
-        expected += [(number, rank, doc, pytest.approx(-score, rel=1e-5)) for rank, (score, doc) in enumerate(ranked, 1)]
+        expected += [(number, n, doc, pytest.approx(-score, rel=1e-6)) for n, (score, doc) in enumerate(ranked, 1)]
     assert found == expected
 
 
@@ -55,7 +55,7 @@ def test_pruning_spares_most_documents():
     terms, _, blocks = build_shard(np.arange(900), pa.array(texts).cast(pa.binary()), 40, 1.2, 0.75, 32)
     blocks = sorted((Block.unpack(pa.array(block.packed())) for block in blocks), key=lambda block: block.doc_ids.min())
     searcher = Searcher(pa.array([b"needle", b"th", b"la"]), np.array([5.0, 1.0, 1.0]), pa.array([[0]] * 3), k=3)
-    searcher.search_shard(terms, blocks)
+    searcher.search([terms], [blocks])
     assert sorted(searcher.hits()[1]) == [0, 1, 2]
     assert searcher.n_scored <= 3 * 32
 
