@@ -137,8 +137,8 @@ def read_warc(spark: SparkSession, folder: str, *, payloads: bool = True) -> Dat
     """One row per logical record of the ``*.warc`` and ``*.warc.gz`` files below ``folder``. Each file is read once.
 
     Segments are grouped by the record that they continue, in whichever files they lie, and joined in the order of their
-    numbers; a repeated segment counts once. Whole records are never shuffled. The payload of an HTTP message is its body
-    without chunk framing, and that of any other record its block. A revisit has only the digest that it states.
+    numbers; a repeated segment counts once. Whole records are never shuffled. The payload of an HTTP message is its
+    body without chunk framing, and that of any other record its block. A revisit has only the digest that it states.
 
     A record that is not sound keeps its row, without a payload. Its ``status``, otherwise ``ok``, says why:
     ``missing_segment``, ``conflicting_segments``, ``wrong_total_length``, ``bad_http``, ``bad_chunking`` or

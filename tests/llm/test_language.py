@@ -39,7 +39,8 @@ def test_predictions_and_scores_are_those_of_plain_loops(spark):
     texts = [*ODD_TEXTS, "́", "ψψ", prose(1, 30_000, "south"), *(prose(n, 4, LANGUAGES[n]) for n in range(30))]
     rows = by_id(identify_language(with_clashes(documents(spark, texts * 2)), learned, profile_size=50))
     assert sorted(learned) == sorted(SYLLABLES)
-    assert [(row["lang_pred"], row["lang_score"]) for row in rows] == [nearest(text, profiles, 50) for text in texts] * 2
+    expected = [nearest(text, profiles, 50) for text in texts]
+    assert [(row["lang_pred"], row["lang_score"]) for row in rows] == expected * 2
 
 
 def test_held_out_texts_get_their_language(spark):

@@ -54,7 +54,8 @@ def test_targets_follow_the_weights_up_to_the_cap_and_are_met(corpus):
 
 def test_the_seed_alone_decides_which_documents_are_taken(corpus):
     def chosen(docs, seed):
-        return Counter(repeat_copies(mix_sources(docs, in_turn(1), budget_share=0.1, seed=seed)).select("doc_id").collect())
+        mix = repeat_copies(mix_sources(docs, in_turn(1), budget_share=0.1, seed=seed))
+        return Counter(mix.select("doc_id").collect())
 
     assert chosen(corpus, 1) == chosen(corpus.repartition(7), 1) != chosen(corpus, 2)
 

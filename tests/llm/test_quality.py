@@ -52,7 +52,8 @@ def test_counts_are_those_of_plain_loops(spark):
 
 def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 1), (0, 90), (3, 200), (40, 1000), (5, 5)]
-    tails = spark.range(1).select(*(binomial_cdf(F.lit(k), F.lit(n), 0.05) for k, n in [*cases, (5000, 100_000)])).first()
+    columns = [binomial_cdf(F.lit(k), F.lit(n), 0.05) for k, n in [*cases, (5000, 100_000)]]
+    tails = spark.range(1).select(columns).first()
     assert tails[:-1] == pytest.approx([exact_cdf(k, n, Fraction(1, 20)) for k, n in cases], rel=1e-9)
     assert tails[-1] == pytest.approx(0.5, abs=0.01)
 
@@ -80,7 +81,8 @@ def test_no_stratum_gets_a_cutoff_beyond_the_risk_although_stricter_ones_would_p
 def test_a_signal_on_its_cutoff_passes(spark):
     cutoffs = table(spark, "stratum string, cutoffs map<string, double>", [{"stratum": "a", "cutoffs": {"x": 0.5}}])
     rows = [{"lang": lang, "x": x, "base_failed": False} for lang, x in (("a", 0.5), ("a", 0.6), ("b", 0.7))]
-    assert [row["kept"] for row in by_id(apply_cutoffs(table(spark, SIGNALS, rows), cutoffs, UNIFORM), "x")] == [1, 0, 1]
+    judged = apply_cutoffs(table(spark, SIGNALS, rows), cutoffs, UNIFORM)
+    assert [row["kept"] for row in by_id(judged, "x")] == [True, False, True]
 
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])

@@ -64,9 +64,9 @@ def test_anchors_miss_no_link_in_pairs_chains_and_crowds(spark, distance, tile):
     for _ in range(40):
         values.append(flipped(values[-1], distance))
     prints = sorted(set(map(signed, values)))
-    stars = link_fingerprints(table(session, "fingerprint bigint", [{"fingerprint": n} for n in prints]), distance, tile)
-    expected = [(own, prints[root]) for own, root in zip(prints, smallest_linked(prints, distance)) if own != prints[root]]
-    assert sorted(map(tuple, stars.collect())) == expected
+    distinct = table(session, "fingerprint bigint", [{"fingerprint": value} for value in prints])
+    expected = [(prints[n], prints[root]) for n, root in enumerate(smallest_linked(prints, distance)) if n != root]
+    assert sorted(map(tuple, link_fingerprints(distinct, distance, tile).collect())) == expected
 
 
 def test_a_clique_is_contracted_while_it_streams_by(monkeypatch):

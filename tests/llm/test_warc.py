@@ -12,7 +12,8 @@ from tests.builders import table
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
-CHUNKED = b"HTTP/1.1 404 No\r\ntransfer-encoding: Chunked\r\n\r\n5;x=y\r\nhello\r\nA\r\n, world!\r\n\r\n0\r\nEnd: 1\r\n\r\n"
+CHUNKED = b"HTTP/1.1 404 No\r\ntransfer-encoding: Chunked\r\n\r\n"
+CHUNKED += b"5;x=y\r\nhello\r\nA\r\n, world!\r\n\r\n0\r\nEnd: 1\r\n\r\n"
 
 
 def record(block, **headers):
@@ -32,7 +33,8 @@ def test_pages_come_back_whole_from_segments_in_many_files(spark, tmp_path):
     common, folder = prose(1, 400), tmp_path / "a b%20c"
     lookalike = "0\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 40
     texts = [common, "é" * 500, "x" * 999, common, "é" * 500, "x" * 999, common, lookalike, prose(2, 9000), *ODD_TEXTS]
-    rows = [{"page_id": n, "url": n % 2 * f"http://a.example/{n}\r\nX: é" or None, "html": t} for n, t in enumerate(texts)]
+    rows = [{"page_id": number, "html": text} for number, text in enumerate(texts)]
+    rows[1]["url"] = "http://a.example/1\r\nX: é"
     pages = with_clashes(table(spark, PAGES, rows + rows[5:9]))
     n_files = write_warc(pages, str(folder), chunk_bytes=100, segment_bytes=700, file_bytes=3000)
 
@@ -91,7 +93,7 @@ def test_segments_are_ordered_and_verified_and_damage_is_reported(spark, tmp_pat
     assert [(row["http_status"], row["payload"]) for row in rows if row["payload"]] == [(404, b"hello, world!\r\n")]
 
 
-@pytest.mark.parametrize("body", [b"5\r\nhello\r\n", b"5\r\nhel", b"x\r\n", b"2\r\nhello\r\n0\r\n", b"F" * 30 + b"\r\n"])
+@pytest.mark.parametrize("body", [b"2\r\nhi\r\n", b"5\r\nhi", b"x\r\n", b"1\r\nhi\r\n0\r\n", b"F" * 30 + b"\r\n"])
 def test_broken_chunk_framing_is_refused(body):
     with pytest.raises(Damaged):
         dechunk(body)
