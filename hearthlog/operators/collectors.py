@@ -11,7 +11,12 @@ from hearthlog.session import materialize
 
 # The actions after which an earlier connection is gone, and those that are counted per day.
 _ENDS_CONNECTION = ("opened", "ended", "closed", "timeout", "stopped", "started")
-_COUNTED = {"n_timeouts": "timeout", "n_closed": "closed", "n_token_refreshes": "token_refreshed", "n_starts": "started"}
+_COUNTED = {
+    "n_timeouts": "timeout",
+    "n_closed": "closed",
+    "n_token_refreshes": "token_refreshed",
+    "n_starts": "started",
+}
 
 
 def connections(log: DataFrame, horizon: Column) -> DataFrame:
