@@ -33,17 +33,23 @@ def utf8(column: str) -> Column:
     return text_or_empty(column).cast("binary")
 
 
-def annotate(rows: DataFrame, value: Column, compute: Callable[[pa.Array], Iterable], schema: str) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` returns in that order for a batch of values."""
+def annotate(
+    rows: DataFrame, value: Column, compute: Callable[[pa.Array], Iterable], schema: str, parts: int = 1
+) -> DataFrame:
+    """Add the columns of ``schema``, which ``compute`` returns in that order for each of a batch's ``parts``."""
     limit_batches(rows.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
 
-    @F.arrow_udf(result)
-    def annotation(values: pa.Array) -> pa.Array:
+    def of_part(values: pa.Array) -> pa.Array:
         columns = [pa.array(column, field.type) for column, field in zip(compute(values), fields, strict=True)]
         return pa.StructArray.from_arrays(columns, fields=fields)
 
+    @F.arrow_udf(result)
+    def annotation(values: pa.Array) -> pa.Array:
+        step = -(-len(values) // parts)
+        return pa.concat_arrays([of_part(values[start : start + step]) for start in range(0, len(values), step)])
+
     return with_fields(rows, annotation(value))
 
 

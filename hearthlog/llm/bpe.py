@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 from hearthlog.llm.batches import annotate, offsets_of, per_worker, ranges, split_words, utf8
 from hearthlog.llm.prefix_table import WORD_END, PrefixTable
 
-_CACHED_RUNS = 600_000
+_PARTS = 3
+_CACHED_RUNS = 320_000
 _LONGEST_CACHED_RUN = 32
 _PRIVATE_USE = 0xF0000
 
@@ -31,7 +32,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, *, text: str = "text") ->
     or empty text has no ids, and repeated rows are each encoded.
     """
     encoder = per_worker(docs.sparkSession, Encoder, _checked(tokenizer_file))
-    return annotate(docs, utf8(text), lambda texts: [encoder().encode(texts)], "token_ids array<int>")
+    return annotate(docs, utf8(text), lambda texts: [encoder().encode(texts)], "token_ids array<int>", _PARTS)
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str, *, token_ids: str = "token_ids") -> DataFrame:
@@ -56,7 +57,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str, *, text: str = "text") -> D
         buffers = [None, pa.py_buffer(4 * ids.offsets.to_numpy()), pa.py_buffer(ids.values.to_numpy().astype("<u4"))]
         return [pa.Array.from_buffers(pa.binary(), len(ids), buffers), decoder.decode(ids)]
 
-    return annotate(docs, utf8(text), there_and_back, "packed_ids binary, decoded string")
+    return annotate(docs, utf8(text), there_and_back, "packed_ids binary, decoded string", _PARTS)
 
 
 def _checked(tokenizer_file: str) -> str:

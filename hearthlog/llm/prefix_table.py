@@ -50,7 +50,7 @@ class PrefixTable:
         tokens = [spelled.get(number, "") for number in range(max(spelled) + 1)]
         self._shorter = np.array([_by_longest_suffix(numbers, token[1:]) for token in tokens])
         self._lengths = np.array(list(map(len, tokens)))
-        self._all_moves, self._all_compatible = _PairCache(self._move), _PairCache(self._are_compatible)
+        self._moves, self._pair_tests = _PairCache(), _PairCache()
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and the offset of each word's among them."""
@@ -88,12 +88,12 @@ class PrefixTable:
         states = np.zeros(len(starts), np.int64)
         for place in range(lengths.max(initial=0)):
             here = starts_by_length[: np.count_nonzero(lengths > place)] + place
-            states = self._all_moves(states[: len(here)], symbols[here])
+            states = self._moves.apply(self._move, states[: len(here)], symbols[here])
             tokens = self._longest[states]
             untested = np.flatnonzero(self._lengths[tokens] <= place)
             while len(untested):
                 before = last[here[untested] - self._lengths[tokens[untested]]]
-                untested = untested[self._all_compatible(before, tokens[untested]) == 0]
+                untested = untested[self._pair_tests.apply(self._are_compatible, before, tokens[untested]) == 0]
                 tokens[untested] = self._shorter[tokens[untested]]
             last[here] = tokens
         ends = starts + lengths - 1
@@ -130,18 +130,18 @@ def _by_longest_suffix(values: dict[str, int], text: str) -> int:
 
 
 class _PairCache:
-    """Applies a function of two small numbers to arrays, through a table of fixed size."""
+    """Remembers the results of one function of two small numbers, in a table of fixed size."""
 
-    def __init__(self, function: Callable[[int, int], int]):
-        self._function = function
+    def __init__(self):
         self._entries = np.full((1 << _CACHE_BITS, 2), -1, np.int64)
 
-    def __call__(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    def apply(self, function: Callable[[int, int], int], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """The function's result for each pair."""
         keys = firsts.astype(np.int64) << 32 | seconds
         stored, values = self._entries.take(hash_slots(keys, _CACHE_BITS), axis=0).T
         if len(missed := np.flatnonzero(stored != keys)):
             new, kinds = np.unique(keys[missed], return_inverse=True)
-            computed = np.array([self._function(*divmod(key, 1 << 32)) for key in new.tolist()])
+            computed = np.array([function(*divmod(key, 1 << 32)) for key in new.tolist()])
             self._entries[hash_slots(new, _CACHE_BITS)] = np.column_stack((new, computed))
             values[missed] = computed[kinds]
         return values
