@@ -66,7 +66,7 @@ def pseudonymize(
     ====== ================================================ ========================================================
     Kind   Valid if                                         The pseudonym keeps
     ====== ================================================ ========================================================
-    card   13 to 19 digits from 2 to 6 on, right Luhn digit the first digit and a right Luhn digit
+    card   a card's length and start, right Luhn digit      the first digit and a right Luhn digit
     iban   right check digits                               the letters and right check digits
     ssn    area, group and serial can be issued             that they can
     phone  North American layout, or + and 8 to 15 digits   the country code
@@ -148,11 +148,11 @@ def _formats(day_first: bool) -> list[_Format]:
         return _Format("date", pattern, partial(_date, layout=layout))
 
     name = r"[\p{L}\p{N}._%+\-]"
-    card_groups = (rf"\d{{3}}{gap}(?:\d{{4}}{gap}\d{{4}}{gap}\d{{4}}|\d{{6}}{gap}\d{{4,5}})" for gap in " -")
+    card_groups = (rf"[2-6]\d{{3}}(?:(?:{gap}\d{{4}}){{3}}|{gap}\d{{6}}{gap}\d{{4,5}})" for gap in " -")
     return [
         _Format("email", rf"{name}{{1,64}}+@(?:[\p{{L}}\p{{N}}\-]{{1,63}}+\.){{1,8}}[A-Za-z]{{2,24}}+", _email),
         _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{0,2}\d)?)" + end, _iban),
-        _Format("card", rf"(?<!\d\.)[2-6](?:\d{{12,18}}|{'|'.join(card_groups)}){end}", _card),
+        _Format("card", rf"(?<!\d\.)(?:\d{{16}}|[2-6]\d{{12,18}}|{'|'.join(card_groups)}){end}", _card),
         _Format("ssn", grouped("-", 3, 2, 4) + end, _ssn),
         date(grouped("-", 4, 2, 2), "yyyy-MM-dd"),
         date(grouped("/", 4, 2, 2), "yyyy/MM/dd"),

@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 SECRET = "made up for the test"
 
 VALID = {
-    "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"],
+    "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005", "8" * 16],
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
     "ssn": ["123-45-6789", "667-01-0001", "899-99-9999"],
     "phone": ["+1 (136) 555-0179", "136-555-0179", "1-800-555-0100", "+44 20 7946 0958", "+4915112345678"],
