@@ -34,36 +34,45 @@ def _line() -> Column:
     )
 
 
-def write_event_log(
-    envelopes: DataFrame, folder: str, label: str | None = None, lines_per_file: int = 1_000_000
-) -> None:
-    """Append each envelope to the log of its feed and UTC day. Repeating the latest ``label`` adds nothing.
-
-    A log is the *.jsonl files in ``feed_id=<feed>/log_date=<day>``, whose names sort in the order of the writes.
-    Payloads are not validated, repeats stay, and the timestamp reads back as exactly the same number. Envelopes of one
-    instant keep their ``seq`` order. Those without a usable time go to ``log_quarantine``.
+class EventLog:
+    """The logs below ``folder``, for one writer at a time.
+
+    A log is the *.jsonl files in ``feed_id=<feed>/log_date=<day>``, whose names sort in the order of the writes. The
+    ``quarantine``, which readers of the logs do not see, has the envelopes without a usable time.
     """
-    versions, label = VersionedFolder(envelopes.sparkSession, folder), label or uuid4().hex
-    base = versions.current()
-    if base and base.notes["label"] == label:
-        return
-
-    day = utc_date(instant("received_at")).cast("string")
-    placed = envelopes.withColumn("log", F.concat(F.format_string("feed_id=%s/log_date=", "feed_id"), day))
-    sizes = placed.groupBy("log").agg(F.ceil(F.count("*") / lines_per_file).alias("n_files"))
-    with cached(sizes.where("n_files > 1 OR log IS NULL")) as special:
-        if special.where("log IS NULL").count():
-            refused = envelopes.withColumn("problem", missing_time()).select("problem", as_record(*envelopes.columns))
-            log_quarantine(envelopes.sparkSession, folder).add(refused)
-        timed = Lookup(special, "log").join(placed.where("log IS NOT NULL"), "left", spread_by=["received_at"])
-        name = f"{base.number if base else 0:012}-{sha256(label.encode()).hexdigest()[:8]}"
-        part = F.pmod(F.hash("received_at"), F.coalesce("n_files", F.lit(1)))
-        path = F.format_string(f"%s/{name}-%d.jsonl", "log", part)
-        lines = timed.select(path.alias("path"), "seq", _line().alias("line"))
-        write_lines(lines.repartition("path").sortWithinPartitions("path", "seq"), folder)
-    versions.commit(base, [], label=label)
-
-
-def log_quarantine(spark: SparkSession, folder: str) -> Quarantine:
-    """The envelopes that the logs below ``folder`` could not take. Readers of the logs do not see them."""
-    return Quarantine(spark, f"{folder}/_refused/envelopes")
+
+    def __init__(self, spark: SparkSession, folder: str, lines_per_file: int = 1_000_000):
+        self.folder = folder
+        self.lines_per_file = lines_per_file
+        self.quarantine = Quarantine(spark, f"{folder}/_refused/envelopes")
+        self._writes = VersionedFolder(spark, folder)
+
+    def append(self, envelopes: DataFrame, label: str | None = None) -> None:
+        """Add each envelope to the log of its feed and UTC day. Repeating the latest ``label`` adds nothing.
+
+        Payloads are not validated, repeats stay, and the timestamp reads back as exactly the same number. Envelopes of
+        one instant keep their ``seq`` order.
+        """
+        base, label = self._writes.current(), label or uuid4().hex
+        if base and base.notes["label"] == label:
+            return
+
+        day = utc_date(instant("received_at")).cast("string")
+        placed = envelopes.withColumn("log", F.concat(F.format_string("feed_id=%s/log_date=", "feed_id"), day))
+        sizes = placed.groupBy("log").agg(F.ceil(F.count("*") / self.lines_per_file).alias("n_files"))
+        with cached(sizes.where("n_files > 1 OR log IS NULL")) as special:
+            if special.where("log IS NULL").count():
+                judged = envelopes.withColumn("problem", missing_time())
+                self.quarantine.add(judged.select("problem", as_record(*envelopes.columns)))
+            timed = Lookup(special, "log").join(placed.where("log IS NOT NULL"), "left", spread_by=["received_at"])
+            name = f"{base.number if base else 0:012}-{sha256(label.encode()).hexdigest()[:8]}"
+            part = F.pmod(F.hash("received_at"), F.coalesce("n_files", F.lit(1)))
+            path = F.format_string(f"%s/{name}-%d.jsonl", "log", part)
+            lines = timed.select(path.alias("path"), "seq", _line().alias("line"))
+            write_lines(lines.repartition("path").sortWithinPartitions("path", "seq"), self.folder)
+        self._writes.commit(base, [], label=label)
+
+
+def write_event_log(envelopes: DataFrame, folder: str, label: str | None = None) -> None:
+    """One ``EventLog.append``."""
+    EventLog(envelopes.sparkSession, folder).append(envelopes, label)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthlog.jobs.ingest import append_events
 from hearthlog.jobs.publish import rebuild_snapshot
 from hearthlog.storage.database import DatabaseTable
-from hearthlog.storage.event_log import write_event_log
+from hearthlog.storage.event_log import EventLog
 from hearthlog.storage.quarantine import Quarantine
 from hearthlog.storage.store import Store
 from hearthlog.streaming.runner import Sink, start_batches
@@ -23,9 +23,11 @@ class LogSink:
 
     def __init__(self, folder: str):
         self.folder = folder
+        self._log: EventLog | None = None
 
     def __call__(self, envelopes: DataFrame, label: str) -> None:
-        write_event_log(envelopes, self.folder, label)
+        self._log = self._log or EventLog(envelopes.sparkSession, self.folder)
+        self._log.append(envelopes, label)
 
 
 class TableSink:

@@ -10,7 +10,7 @@ from hearthlog import schemas
 from hearthlog import vocabulary as v
 from hearthlog.sources.archive import read_archive_lines, unpack_archive
 from hearthlog.storage.appends import Appender, DailyTable
-from hearthlog.storage.event_log import log_quarantine, write_event_log
+from hearthlog.storage.event_log import EventLog, write_event_log
 from hearthlog.storage.files import Files
 from hearthlog.storage.keyed_table import KeyedTable
 from hearthlog.storage.versions import Snapshot, VersionedFolder
@@ -129,9 +129,10 @@ def test_logging_takes_no_more_central_file_calls_for_a_thousand_feeds_than_for_
 
 def test_a_flooded_log_is_split_and_what_no_log_can_take_is_quarantined(spark, tmp_path):
     flood = [envelope(n, "oven", n, v.NOTIFY, {}) for n in range(100)] + [envelope(100, "oven", 1e30, v.NOTIFY, {})]
-    write_event_log(envelopes(spark, *flood), str(tmp_path), lines_per_file=25)
+    logs = EventLog(spark, str(tmp_path), lines_per_file=25)
+    logs.append(envelopes(spark, *flood))
     assert (len(list(tmp_path.rglob("*.jsonl"))), read_archive_lines(spark, str(tmp_path)).count()) == (4, 100)
-    assert json.loads(log_quarantine(spark, str(tmp_path)).read().first().record)["seq"] == 100
+    assert json.loads(logs.quarantine.read().first().record)["seq"] == 100
 
 
 def test_lines_are_ordered_by_feed_file_and_position_even_in_split_files(spark, tmp_path):
