@@ -37,7 +37,8 @@ _LONGEST_STEP = 0.1
 _STEP_BYTES = 64
 _PIECE_BYTES = 1 << 15
 _GRAMS_AT_ONCE = 1 << 11
-_PIECES_AT_ONCE = 96
+_LOOKUPS_AT_ONCE = 1 << 17
+_PIECES_AT_ONCE = 128
 _CACHE_BITS = 21
 _CACHED_DECISIONS = 1 << 23
 
@@ -57,7 +58,7 @@ def gram_batches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     for row, text in enumerate(texts.to_pylist()):
         padded = END * HISTORY + b" ".join(text.lower().split()) + END
         for start in range(0, len(padded) - HISTORY, _PIECE_BYTES):
-            if size > BATCH_BYTES // 2 + _PIECE_BYTES:
+            if size > BATCH_BYTES + _PIECE_BYTES:
                 yield np.array(rows), *_grams(pieces)
                 rows, pieces, size = [], [], 0
             rows.append(row)
@@ -178,7 +179,12 @@ class Reader:
         Every piece has its own last mixer, which learns from each ``_STEP_BYTES`` after it has predicted them. All
         pieces take their steps together.
         """
-        spans, starts = self._look_up(grams), offsets_of(lengths)
+        if self._used > 0.9 * _CACHED_DECISIONS:
+            self._forget()
+        spans, starts = np.empty((len(grams), 2), np.int32), offsets_of(lengths)
+        for start in range(0, len(grams), _LOOKUPS_AT_ONCE):
+            spans[start : start + _LOOKUPS_AT_ONCE] = self._look_up(grams[start : start + _LOOKUPS_AT_ONCE])
+
         blend = np.full(len(lengths), 0.2 + 0.8j, np.complex64)
         nats = np.zeros(len(lengths))
         for done in range(0, lengths.max(), _STEP_BYTES):
@@ -199,15 +205,13 @@ class Reader:
 
     def _look_up(self, grams: np.ndarray) -> np.ndarray:
         """Where each gram's evidence starts, and its length. A new gram pushes out the one that had its slot."""
-        if self._used > 0.9 * _CACHED_DECISIONS:
-            self._forget()
         slots = hash_slots(grams, _CACHE_BITS)
         missed = np.flatnonzero(self._grams.take(slots) != grams)
         spans = self._spans.take(slots, axis=0)
         new, kinds = np.unique(grams[missed], return_inverse=True)
         edges = self._used + offsets_of(self._mixer.code.lengths[new >> 8 * HISTORY])
         if edges[-1] > len(self._evidence):
-            self._evidence = np.pad(self._evidence, (0, edges[-1] - len(self._evidence)))
+            self._evidence = np.pad(self._evidence, (0, edges[-1] * 5 // 4 - len(self._evidence)))
         for start in range(0, len(new), _GRAMS_AT_ONCE):
             part = self._mixer.evidence(new[start : start + _GRAMS_AT_ONCE])
             self._evidence[edges[start] : edges[start] + len(part)] = part

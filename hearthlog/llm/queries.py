@@ -57,7 +57,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability under a context-mixing and a unigram model, both learned from four fifths."""
     docs = read_table(spark, folder, "documents").select("doc_id", _in_fold(1, of=5).alias("held_out"), "text")
     training = docs.where("NOT held_out")
-    return unigram_scores(score_texts(docs, fit_context_model(training)), training).select(
+    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text")))
+    mixed = score_texts(keyed, fit_context_model(training)).select("key", "log10_probability", "bits_per_byte")
+    both = unigram_scores(keyed, training).join(mixed.dropDuplicates(["key"]), "key")
+    return both.select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -1,6 +1,7 @@
 """A smoothed unigram model with exact counts, as the yardstick for a better language model."""
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -8,16 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.llm.batches import (
-    LOWER_CASE,
-    annotate,
-    limit_batches,
-    offsets_of,
-    per_worker,
-    regroup,
-    split_words,
-    utf8,
-)
+from hearthlog.functions.arrays import offsets_of
+from hearthlog.llm.batches import LOWER_CASE, annotate, limit_batches, regroup, split_words, utf8
 from hearthlog.llm.columns import fresh_name, unpack
 from hearthlog.session import write_out
 
@@ -53,17 +46,19 @@ def unigram_scores(
         n_all, n_distinct = n_all + n, n_distinct + distinct
         if n_distinct <= n_common:
             is_common = (magnitude >= level) & (F.length("token") <= _LONGEST_COMMON_TOKEN)
-    common = per_worker(spark, tuple, [column.combine_chunks() for column in counts.where(is_common).toArrow().columns])
+    gain = F.log10(1 + F.col("n") / smoothing)
+    common = counts.where(is_common).select("token", gain).toArrow().to_pydict().values()
+    gain_of = spark.sparkContext.broadcast(dict(zip(*common)))
 
     def look_up_common(texts: pa.Array) -> tuple:
-        tokens, token_counts = common()
         words, rows = _tokens(texts)
-        places = pc.index_in(words, tokens).fill_null(-1).to_numpy()
-        gains = np.append(np.log10(1 + token_counts.to_numpy() / smoothing), 0)
-        rare = np.flatnonzero(places < 0)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        gains = np.fromiter(map(gain_of.value.get, distinct, repeat(0.0)), float)[coded.indices.to_numpy()]
+        rare = np.flatnonzero(gains == 0)
         rare = rare[np.argsort(rows[rare], kind="stable")]
         others = pa.ListArray.from_arrays(offsets_of(np.bincount(rows[rare], minlength=len(texts))), words.take(rare))
-        return np.bincount(rows), np.bincount(rows, gains[places]), others
+        return np.bincount(rows), np.bincount(rows, gains), others
 
     packed = docs.select(F.struct("*").withField(text, F.lit(0)).alias("carried"), utf8(text).alias("text"))
     partly = annotate(packed, F.col("text"), look_up_common, "n_tokens bigint, gain double, others array<binary>")
@@ -71,7 +66,7 @@ def unigram_scores(
         partly.drop("text").withColumns({"row": F.monotonically_increasing_id(), "n_others": F.size("others")})
     )
     found = partly.select("row", F.explode("others").alias("token")).join(counts.where(~is_common), "token")
-    rest = found.groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(1 + F.col("n") / smoothing)).alias("more"))
+    rest = found.groupBy("row").agg(F.count("*").alias("n"), F.sum(gain).alias("more"))
     unknown = np.log10(smoothing / (n_all + smoothing * (n_distinct + 1))).item()
     scores = F.struct(
         "n_tokens",
