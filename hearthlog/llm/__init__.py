@@ -3,10 +3,3 @@
 Operators that judge rows one by one return their input with further columns. An input column with the name of such a
 column is replaced, and all others are left alone, whatever they are called.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they need, so this package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

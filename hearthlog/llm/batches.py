@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hearthlog.functions.arrays import cuts
 from hearthlog.llm.columns import text_or_empty, with_fields
 
 BATCH_BYTES = 4 << 20
@@ -66,16 +67,6 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *data) -> Calla
     return built
 
 
-def cuts(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut items into runs whose sizes total at most ``limit``. A larger item is a run of its own."""
-    ends = np.cumsum(sizes)
-    start = 0
-    while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + limit, side="right")))
-        yield slice(start, stop)
-        start = stop
-
-
 def regroup(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut and join batches with a column ``text`` into batches of about ``size`` bytes."""
     held, held_bytes = [], 0
@@ -104,18 +95,6 @@ def split_words(texts: pa.Array, translation: bytes | None = None) -> tuple[pa.A
     return (words, rows) if filled.all() else (words.filter(filled), rows[filled])
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The concatenation of ``arange(start, start + length)`` for all pairs."""
-    indices = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-    indices += np.arange(len(indices))
-    return indices
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where each of consecutive runs starts, and where the last one ends."""
-    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
-
-
 def add_counts(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Add up pairs of sorted distinct keys and their counts."""
     keys, counts = map(np.concatenate, zip(*tallies))

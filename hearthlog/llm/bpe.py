@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hearthlog.llm.batches import annotate, offsets_of, per_worker, ranges, split_words, utf8
+from hearthlog.functions.arrays import offsets_of, ranges
+from hearthlog.llm.batches import annotate, per_worker, split_words, utf8
 from hearthlog.llm.prefix_table import WORD_END, PrefixTable
 
 _PARTS = 3

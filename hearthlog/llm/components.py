@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthlog.functions.arrays import smallest_connected
 from hearthlog.plans.joins import Lookup
 from hearthlog.session import write_out
 
@@ -62,16 +63,8 @@ def _contract_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _stars(edges: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Union-find on arrays: hook each root to its smallest neighbouring root, then flatten the trees."""
     coded = pa.array(np.concatenate([part[side] for side in (0, 1) for part in edges])).dictionary_encode()
     nodes, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    one, other = rank[coded.indices.to_numpy()].reshape(2, -1)
-    root = np.arange(len(nodes))
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
-        one, other = root[one], root[other]
-        one, other = one[one != other], other[one != other]
+    root = smallest_connected(len(nodes), *rank[coded.indices.to_numpy()].reshape(2, -1))
     hooked = root != np.arange(len(nodes))
     return nodes[hooked], nodes[root[hooked]]

@@ -18,7 +18,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from hearthlog.llm.batches import BATCH_BYTES, hash_slots, offsets_of, ranges
+from hearthlog.functions.arrays import offsets_of, ranges
+from hearthlog.llm.batches import BATCH_BYTES, hash_slots
 
 ORDERS = (1, 2, 3, 4, 5)
 HISTORY = max(ORDERS)

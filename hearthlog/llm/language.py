@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlog.llm.batches import add_counts, annotate, limit_batches, offsets_of, per_worker, ranges, utf8
+from hearthlog.functions.arrays import offsets_of, ranges
+from hearthlog.llm.batches import add_counts, annotate, limit_batches, per_worker, utf8
 
 UNDETERMINED = "und"
 

@@ -19,7 +19,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlog.llm.batches import ALPHANUMERIC, annotate, limit_batches, offsets_of, ranges, split_words, utf8
+from hearthlog.functions.arrays import offsets_of, ranges
+from hearthlog.llm.batches import ALPHANUMERIC, annotate, limit_batches, split_words, utf8
 from hearthlog.llm.license_templates import TEMPLATES, Template
 
 _MATCH = "struct<label: string, template: int, first_word: bigint, n_words: bigint, score: double>"

@@ -13,7 +13,8 @@ from math import inf
 
 import numpy as np
 
-from hearthlog.llm.batches import hash_slots, offsets_of
+from hearthlog.functions.arrays import offsets_of
+from hearthlog.llm.batches import hash_slots
 
 # Stands for a vocabulary's end-of-word suffix. Byte-level tokens never hold this character.
 WORD_END = "\x00"

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hearthlog.llm.batches import annotate, cuts, ranges, utf8
+from hearthlog.functions.arrays import cuts, ranges
+from hearthlog.llm.batches import annotate, utf8
 from hearthlog.llm.columns import fresh_name
 from hearthlog.llm.components import STARS, contract, merge_stars
 from hearthlog.llm.skew import shuffle_partitions, spread_join

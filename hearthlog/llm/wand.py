@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from hearthlog.llm.batches import ALPHANUMERIC, cuts, offsets_of, ranges, split_words
+from hearthlog.functions.arrays import cuts, offsets_of, ranges
+from hearthlog.llm.batches import ALPHANUMERIC, split_words
 
 _UNIT = 2.0**-32
 

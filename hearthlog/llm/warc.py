@@ -32,7 +32,7 @@ from hearthlog.llm.warc_format import (
 )
 from hearthlog.session import write_out
 from hearthlog.storage.files import Files
-from hearthlog.storage.task_files import open_store
+from hearthlog.storage.task_files import open_store, whole_file
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -119,14 +119,12 @@ def write_warc(
         records = chain.from_iterable(records_of(page) for batch in batches for page in batch.to_pylist())
         for number, first in enumerate(records):
             name = f"pages-{task.partitionId():06}-{number:04}.warc.gz"
-            draft = f"{path}/.{name}.{task.taskAttemptId()}.open"
-            with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
+            with whole_file(store, f"{path}/{name}") as file:
                 file.write(_warcinfo(name, date))
                 for record in chain([first], records):
                     file.write(record)
                     if file.tell() >= file_bytes:
                         break
-            store.move(draft, f"{path}/{name}")
             yield pa.record_batch({"name": [name]})
 
     ready = planned.select(F.col("id").cast("string"), "url", "payload", _record_id("capture"), _record_id("original"))
