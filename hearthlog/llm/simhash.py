@@ -94,8 +94,10 @@ def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str =
     """Keep exactly one row, the first, of each component of ``near_duplicates``, with all its columns."""
     key, number = fresh_name(), fresh_name()
     firsts = near_duplicates(docs, doc_id=doc_id, text=text, **options).where("is_first")
-    keyed = docs.withColumn(key, F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash")))
-    kept = keyed.join(firsts.select(F.struct("doc_id", "text_hash").alias(key)), key, "left_semi")
+    # As text, both keys have one type, so the join's partitioning also serves the window and texts are shuffled once.
+    own = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+    keyed = docs.withColumn(key, F.to_json(own))
+    kept = keyed.join(firsts.select(F.to_json(F.struct("doc_id", "text_hash")).alias(key)), key, "left_semi")
     described = kept.withColumn(number, F.struct("*").dropFields(text).cast("string"))
     numbered = described.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(number)))
     return numbered.where(F.col(number) == 1).drop(key, number)
