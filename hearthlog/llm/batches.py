@@ -61,6 +61,8 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *data) -> Calla
     def built() -> Built:
         slot = shared.value
         if "built" not in slot:
+            # Workers are reused, and Arrow would hold on to the most that any earlier task needed.
+            pa.default_memory_pool().release_unused()
             slot["built"] = build(*slot["data"])
         return slot["built"]
 
