@@ -57,8 +57,8 @@ class Appender:
 def daily_spans(rows: DataFrame) -> list[tuple[int, int]]:
     """Per UTC day in order, the first and last ``ts`` in epoch microseconds. The calendar bounds their number."""
     micros = F.unix_micros("ts")
-    spans = rows.where(micros.isNotNull()).groupBy(utc_date("ts")).agg(F.min(micros), F.max(micros)).collect()
-    return sorted((first, last) for _, first, last in spans)
+    spans = rows.where(micros.isNotNull()).groupBy(period_number("ts", DAY)).agg(F.min(micros), F.max(micros))
+    return sorted((first, last) for _, first, last in spans.collect())
 
 
 def _key_bucket(key: str) -> Column:
