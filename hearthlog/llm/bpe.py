@@ -20,20 +20,21 @@ from hearthlog.functions.arrays import offsets_of, ranges
 from hearthlog.llm.batches import annotate, per_worker, split_words, utf8
 from hearthlog.llm.prefix_table import WORD_END, PrefixTable
 
-_PARTS = 3
-_CACHED_RUNS = 320_000
 _LONGEST_CACHED_RUN = 32
 _PRIVATE_USE = 0xF0000
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, *, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, *, text: str = "text", cached_runs: int = 320_000) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole text, without a shuffle.
 
     No special tokens are added, but those that a text spells out are recognised. Nothing is truncated or padded. A null
     or empty text has no ids, and repeated rows are each encoded.
+
+    Args:
+        cached_runs: How many runs between white space a worker remembers the ids of, at about 150 bytes each.
     """
-    encoder = per_worker(docs.sparkSession, Encoder, _checked(tokenizer_file))
-    return annotate(docs, utf8(text), lambda texts: [encoder().encode(texts)], "token_ids array<int>", _PARTS)
+    encoder = per_worker(docs.sparkSession, Encoder, _checked(tokenizer_file), cached_runs)
+    return annotate(docs, utf8(text), lambda texts: [encoder().encode(texts)], "token_ids array<int>", parts=3)
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str, *, token_ids: str = "token_ids") -> DataFrame:
@@ -58,7 +59,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str, *, text: str = "text") -> D
         buffers = [None, pa.py_buffer(4 * ids.offsets.to_numpy()), pa.py_buffer(ids.values.to_numpy().astype("<u4"))]
         return [pa.Array.from_buffers(pa.binary(), len(ids), buffers), decoder.decode(ids)]
 
-    return annotate(docs, utf8(text), there_and_back, "packed_ids binary, decoded string", _PARTS)
+    return annotate(docs, utf8(text), there_and_back, "packed_ids binary, decoded string")
 
 
 def _checked(tokenizer_file: str) -> str:
@@ -82,7 +83,8 @@ def _checked(tokenizer_file: str) -> str:
 class Encoder:
     """Encodes batches of texts."""
 
-    def __init__(self, description: str):
+    def __init__(self, description: str, cached_runs: int = 600_000):
+        self._cached_runs = cached_runs
         spec = json.loads(description)
         model = spec["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
@@ -120,7 +122,7 @@ class Encoder:
             words += self._words(runs[place])
             borders.append(len(words))
         ids, offsets = self._table.encode(words)
-        if len(self._recent) > _CACHED_RUNS:
+        if len(self._recent) > self._cached_runs:
             self._recent = {run: known for run, known in zip(runs, packed) if known is not None}
         content = ids.tobytes()
         for place, (start, stop) in zip(missing, pairwise((4 * offsets[borders]).tolist())):
