@@ -5,8 +5,6 @@ and pre-tokenizer, whose Unicode tables decide what a word is, but none of its m
 """
 
 import json
-import re
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,24 +12,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from hearthlog.functions.arrays import offsets_of, ranges
+from hearthlog.functions.arrays import offsets_of
 from hearthlog.llm.batches import annotate, per_worker, split_words, utf8
-from hearthlog.llm.prefix_table import WORD_END, PrefixTable
+from hearthlog.llm.prefix_table import PrefixTable
+from hearthlog.llm.word_splitter import WordSplitter
 
+_CACHED_RUNS = 1 << 18
 _LONGEST_CACHED_RUN = 32
-_PRIVATE_USE = 0xF0000
 
+# Earlier uses of a run count less with each batch, so that the cache follows a change of language.
+_FADING = 0.95
 
-def encode_texts(docs: DataFrame, tokenizer_file: str, *, text: str = "text", cached_runs: int = 320_000) -> DataFrame:
+
+def encode_texts(
+    docs: DataFrame, tokenizer_file: str, *, text: str = "text", cached_runs: int = _CACHED_RUNS
+) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole text, without a shuffle.
 
     No special tokens are added, but those that a text spells out are recognised. Nothing is truncated or padded. A null
     or empty text has no ids, and repeated rows are each encoded.
 
     Args:
-        cached_runs: How many runs between white space a worker remembers the ids of, at about 150 bytes each.
+        cached_runs: How many runs between white space a worker remembers the ids of, at about 50 bytes each.
     """
     encoder = per_worker(docs.sparkSession, Encoder, _checked(tokenizer_file), cached_runs)
     return annotate(docs, utf8(text), lambda texts: [encoder().encode(texts)], "token_ids array<int>", parts=3)
@@ -81,64 +84,45 @@ def _checked(tokenizer_file: str) -> str:
 
 
 class Encoder:
-    """Encodes batches of texts."""
+    """Encodes batches of texts, and remembers the ids of the ``cached_runs`` short runs that it met most often."""
 
-    def __init__(self, description: str, cached_runs: int = 600_000):
-        self._cached_runs = cached_runs
+    def __init__(self, description: str, cached_runs: int = _CACHED_RUNS):
         spec = json.loads(description)
         model = spec["model"]
+        self._splitter = WordSplitter(spec)
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        # Each added token is a word of one private character, which no merge touches.
-        self._added = {token["content"]: chr(_PRIVATE_USE + n) for n, token in enumerate(spec["added_tokens"])}
-        vocabulary = model["vocab"] | {self._added[token["content"]]: token["id"] for token in spec["added_tokens"]}
-        self._table = PrefixTable(vocabulary, merges, model.get("end_of_word_suffix"))
-        self._word_end = WORD_END if model.get("end_of_word_suffix") else ""
-        spellings = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True))) or "(?!)"
-        self._split_at_added = re.compile(f"({spellings})").split
-
-        emptied = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
-        shell = Tokenizer.from_str(json.dumps(spec | emptied))
-        self._normalize = shell.normalizer.normalize_str if spec["normalizer"] else str
-        self._pre_tokenize = shell.pre_tokenizer.pre_tokenize_str
-
-        # If white space only separates, the runs between it that were not seen lately are all that needs encoding.
-        self._by_runs = self._words(b"a \t\n\v\f\rb") == self._words(b"a") + self._words(b"b")
-        self._recent: dict[bytes, bytes] = {}
+        added = {self._splitter.added[token["content"]]: token["id"] for token in spec["added_tokens"]}
+        self._table = PrefixTable(model["vocab"] | added, merges, model.get("end_of_word_suffix"))
+        self._cached_runs = cached_runs
+        self._runs, self._ids, self._uses = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32())), np.zeros(0)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each binary text."""
-        runs, rows = split_words(texts) if self._by_runs else (texts, np.arange(len(texts)))
-        coded = runs.dictionary_encode()
-        kinds, packed = coded.indices.to_numpy(), self._packed_ids(coded.dictionary.to_numpy(False).tolist())
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(offsets_of(lengths)[kinds], lengths[kinds])]
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, lengths[kinds], len(texts)).astype(int)), ids)
-
-    def _packed_ids(self, runs: list[bytes]) -> list[bytes]:
-        packed = list(map(self._recent.get, runs))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        words, borders = [], [0]
-        for place in missing:
-            words += self._words(runs[place])
-            borders.append(len(words))
-        ids, offsets = self._table.encode(words)
-        if len(self._recent) > self._cached_runs:
-            self._recent = {run: known for run, known in zip(runs, packed) if known is not None}
-        content = ids.tobytes()
-        for place, (start, stop) in zip(missing, pairwise((4 * offsets[borders]).tolist())):
-            packed[place] = content[start:stop]
-            if len(runs[place]) <= _LONGEST_CACHED_RUN:
-                self._recent[runs[place]] = packed[place]
-        return packed
-
-    def _words(self, run: bytes) -> list[str]:
-        words = []
-        for number, part in enumerate(self._split_at_added(run.decode(errors="replace"))):
-            if number % 2:
-                words.append(self._added[part])
-            elif part:
-                words += [word + self._word_end for word, _ in self._pre_tokenize(self._normalize(part))]
-        return words
+        texts = texts.cast(pa.binary())
+        runs, rows = split_words(texts) if self._splitter.drops_space else (texts, np.arange(len(texts)))
+        # The remembered runs come first and so keep their numbers. Those after them are all that needs encoding.
+        n_known = len(self._runs)
+        coded = pa.concat_arrays([self._runs, runs]).dictionary_encode()
+        kinds = coded.indices.to_numpy()[n_known:]
+        ids = pa.concat_arrays([self._ids, self._encode_runs(coded.dictionary[n_known:])])
+        self._remember(coded.dictionary, ids, np.bincount(kinds, minlength=len(ids)).astype(float))
+        found = ids.take(kinds)
+        lengths = np.bincount(rows, found.value_lengths().to_numpy(), len(texts)).astype(int)
+        return pa.ListArray.from_arrays(offsets_of(lengths), found.flatten())
+
+    def _encode_runs(self, runs: pa.Array) -> pa.ListArray:
+        words = self._splitter.split(runs)
+        ids, offsets = self._table.encode_symbols(words.symbols, words.lengths)
+        owners = np.repeat(words.runs, np.diff(offsets))
+        in_order = ids[np.argsort(owners, kind="stable")]
+        return pa.ListArray.from_arrays(offsets_of(np.bincount(owners, minlength=len(runs))), in_order)
+
+    def _remember(self, runs: pa.Array, ids: pa.ListArray, uses: np.ndarray) -> None:
+        uses[: len(self._uses)] += _FADING * self._uses
+        kept = np.flatnonzero(pc.binary_length(runs).to_numpy() <= _LONGEST_CACHED_RUN)
+        if len(kept) > self._cached_runs:
+            kept = np.sort(kept[np.argpartition(-uses[kept], self._cached_runs)[: self._cached_runs]])
+        self._runs, self._ids, self._uses = runs.take(kept), ids.take(kept), uses[kept]
 
 
 class Decoder:

@@ -23,6 +23,11 @@ _CACHE_BITS = 20
 _LONGEST_IN_STEP = 64
 
 
+def code_points(text: str) -> np.ndarray:
+    """The characters of a text as numbers."""
+    return np.frombuffer(text.encode("utf-32-le"), "<i4")
+
+
 class PrefixTable:
     """Encodes words whose characters stand for bytes, given a vocabulary and its ranked merges.
 
@@ -55,9 +60,11 @@ class PrefixTable:
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and the offset of each word's among them."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        return self.encode_symbols(code_points("".join(words)), np.fromiter(map(len, words), np.int64, len(words)))
+
+    def encode_symbols(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` for words that are given as their code points in a row and their ``lengths``."""
         edges = offsets_of(lengths)
-        symbols = np.frombuffer("".join(words).encode("utf-32-le"), "<i4")
         last, is_end = np.empty(len(symbols), np.int32), np.zeros(len(symbols), bool)
         is_short = lengths <= _LONGEST_IN_STEP
         self._encode_in_step(symbols, edges[:-1][is_short], lengths[is_short], last, is_end)

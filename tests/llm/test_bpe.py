@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import unicodedata
 from itertools import pairwise
 
 import pyarrow as pa
@@ -47,6 +48,31 @@ def test_every_token_and_random_characters_encode_as_in_the_library(vocabulary):
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_character_splits_as_in_the_library_beside_its_like_and_others():
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    characters = [chr(point) for point in range(0x10100) if not 0xD800 <= point <= 0xDFFF]
+    runs = [f"a{own}{own}.{own}1{own}가{own}" for own in characters]
+    runs += [parts for own in characters if (parts := unicodedata.normalize("NFD", own)) != own]
+    texts = [" ".join(runs[start : start + 500]) for start in range(0, len(runs), 500)]
+    with open(vocabulary, encoding="utf-8") as file:
+        found = Encoder(file.read()).encode(pa.array(texts)).to_pylist()
+    expected = Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)
+    assert [text[:9] for text, ids, own in zip(texts, found, expected, strict=True) if ids != own.ids] == []
+
+
+@pytest.mark.parametrize("cached_runs", [0, 40, 10**6])
+def test_what_the_cache_holds_does_not_change_the_ids(vocabulary, cached_runs):
+    library = Tokenizer.from_file(vocabulary)
+    with open(vocabulary, encoding="utf-8") as file:
+        encoder = Encoder(file.read(), cached_runs)
+    # Made up for the test: bytes that are not UTF-8.
+    torn = [b"caf\xc3 \xe2\x82 \xff\xfeend"]
+    mixed = [[prose(n % 2, 200, lang).encode(), TRICKY[n].encode()] for n in range(4) for lang in ("south", "east")]
+    for texts in [[], [b""], *mixed, torn, torn, [b"it's"], [b" "]]:
+        expected = [library.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts, pa.binary())).to_pylist() == expected
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_table_agrees_with_merging_under_random_rules(seed):
     chance = random.Random(seed)
