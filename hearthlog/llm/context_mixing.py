@@ -42,6 +42,7 @@ _LOOKUPS_AT_ONCE = 1 << 17
 _PIECES_AT_ONCE = 128
 _CACHE_BITS = 21
 _CACHED_DECISIONS = 1 << 23
+_LENGTH_BITS = 8
 
 
 def initial_parameters() -> np.ndarray:
@@ -170,8 +171,8 @@ class Reader:
 
     def __init__(self, byte_counts: list[int], table: np.ndarray, parameters: np.ndarray):
         self._mixer = Mixer(byte_counts, table, parameters)
-        self._grams = np.empty(1 << _CACHE_BITS, np.int64)
-        self._spans = np.zeros((1 << _CACHE_BITS, 2), np.int32)
+        # A gram lies beside its span, so that one memory access finds both.
+        self._entries = np.empty((1 << _CACHE_BITS, 2), np.int64)
         self._forget()
 
     def code_lengths(self, lengths: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -182,7 +183,7 @@ class Reader:
         """
         if self._used > 0.9 * _CACHED_DECISIONS:
             self._forget()
-        spans, starts = np.empty((len(grams), 2), np.int32), offsets_of(lengths)
+        spans, starts = np.empty(len(grams), np.int64), offsets_of(lengths)
         for start in range(0, len(grams), _LOOKUPS_AT_ONCE):
             spans[start : start + _LOOKUPS_AT_ONCE] = self._look_up(grams[start : start + _LOOKUPS_AT_ONCE])
 
@@ -193,7 +194,8 @@ class Reader:
             for first in range(0, len(unfinished), _PIECES_AT_ONCE):
                 pieces = unfinished[first : first + _PIECES_AT_ONCE]
                 n_bytes = np.minimum(lengths[pieces] - done, _STEP_BYTES)
-                places, n_bits = spans.take(ranges(starts[pieces] + done, n_bytes), axis=0).T.astype(np.intp, "C")
+                own = spans.take(ranges(starts[pieces] + done, n_bytes))
+                places, n_bits = own >> _LENGTH_BITS, own & (1 << _LENGTH_BITS) - 1
                 per_piece = np.add.reduceat(n_bits, np.cumsum(n_bytes) - n_bytes)
                 loss, gradient = _blend(self._evidence.take(ranges(places, n_bits)), blend[pieces], per_piece)
                 nats[pieces] += loss
@@ -201,14 +203,13 @@ class Reader:
         return nats / np.log(2)
 
     def _forget(self) -> None:
-        self._grams.fill(-1)
+        self._entries.fill(-1)
         self._evidence, self._used = np.empty(_CACHED_DECISIONS, np.complex64), 0
 
     def _look_up(self, grams: np.ndarray) -> np.ndarray:
-        """Where each gram's evidence starts, and its length. A new gram pushes out the one that had its slot."""
-        slots = hash_slots(grams, _CACHE_BITS)
-        missed = np.flatnonzero(self._grams.take(slots) != grams)
-        spans = self._spans.take(slots, axis=0)
+        """The start and length of each gram's evidence, as one number. A new gram pushes out the one in its slot."""
+        stored, spans = self._entries.take(hash_slots(grams, _CACHE_BITS), axis=0).T
+        missed = np.flatnonzero(stored != grams)
         new, kinds = np.unique(grams[missed], return_inverse=True)
         edges = self._used + offsets_of(self._mixer.code.lengths[new >> 8 * HISTORY])
         if edges[-1] > len(self._evidence):
@@ -216,8 +217,8 @@ class Reader:
         for start in range(0, len(new), _GRAMS_AT_ONCE):
             part = self._mixer.evidence(new[start : start + _GRAMS_AT_ONCE])
             self._evidence[edges[start] : edges[start] + len(part)] = part
-        new_slots, new_spans = hash_slots(new, _CACHE_BITS), np.column_stack((edges[:-1], np.diff(edges)))
-        self._grams[new_slots], self._spans[new_slots], self._used = new, new_spans, edges[-1]
+        new_spans = edges[:-1] << _LENGTH_BITS | np.diff(edges)
+        self._entries[hash_slots(new, _CACHE_BITS)], self._used = np.column_stack((new, new_spans)), edges[-1]
         spans[missed] = new_spans[kinds]
         return spans
 
@@ -225,11 +226,25 @@ class Reader:
 def _blend(inputs: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The loss and its downhill gradient for each pair of ``weights``, over its run of ``counts`` pairs of inputs."""
     edges = np.cumsum(counts) - counts
-    odds_against = np.exp(np.minimum((inputs * np.repeat(-weights.conj(), counts)).real, 60))
-    total = odds_against + 1
-    odds_against /= total
-    inputs *= odds_against
-    return np.add.reduceat(np.log(total, out=total), edges), np.add.reduceat(inputs, edges)
+    mixed, refined = inputs.real.copy(), inputs.imag.copy()
+    against = np.repeat(-weights.real, counts) * mixed
+    against -= np.repeat(weights.imag, counts) * refined
+    np.exp(against.clip(-60, 60, out=against), out=against)
+    total = against + 1
+    against /= total
+    mixed *= against
+    refined *= against
+    gradient = np.add.reduceat(mixed, edges) + 1j * np.add.reduceat(refined, edges)
+    return _log_products(total, edges), gradient
+
+
+def _log_products(factors: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The logarithm of each run's product. Only a run that overflows needs the logarithm of every factor."""
+    with np.errstate(over="ignore"):
+        logs = np.log(np.multiply.reduceat(factors.astype(float), edges))
+    if (overflowed := np.isinf(logs)).any():
+        logs[overflowed] = np.add.reduceat(np.log(factors), edges)[overflowed]
+    return logs
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:

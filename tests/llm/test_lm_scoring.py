@@ -93,6 +93,12 @@ def test_unigram_scores_are_exact_whatever_is_broadcast(spark, n_common):
         assert row["unigram_score"] == pytest.approx(sum(math.log10((counts[t] + 0.5) / scale) for t in own), rel=1e-12)
 
 
+def test_a_stretch_too_unlikely_for_a_double_keeps_a_finite_cost():
+    factors = np.float32([2] * 10 + [1e20] * 100 + [4] * 5)
+    found = context_mixing._log_products(factors, np.array([0, 10, 110]))
+    assert found == pytest.approx([10 * math.log(2), 100 * math.log(1e20), 5 * math.log(4)], rel=1e-5)
+
+
 def test_what_the_cache_holds_does_not_change_a_score(model, monkeypatch):
     texts = [prose(n % 3, 500) for n in range(6)]
     expected = [bits(model, text) for text in texts]
