@@ -1,7 +1,6 @@
 """A smoothed unigram model with exact counts, as the yardstick for a better language model."""
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -47,14 +46,12 @@ def unigram_scores(
         if n_distinct <= n_common:
             is_common = (magnitude >= level) & (F.length("token") <= _LONGEST_COMMON_TOKEN)
     gain = F.log10(1 + F.col("n") / smoothing)
-    common = counts.where(is_common).select("token", gain).toArrow().to_pydict().values()
-    gain_of = spark.sparkContext.broadcast(dict(zip(*common)))
+    common = spark.sparkContext.broadcast(counts.where(is_common).select("token", gain).toArrow().combine_chunks())
 
     def look_up_common(texts: pa.Array) -> tuple:
         words, rows = _tokens(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        gains = np.fromiter(map(gain_of.value.get, distinct, repeat(0.0)), float)[coded.indices.to_numpy()]
+        tokens, their_gains = common.value.columns
+        gains = their_gains.take(pc.index_in(words, tokens.cast(pa.binary()))).fill_null(0.0).to_numpy()
         rare = np.flatnonzero(gains == 0)
         rare = rare[np.argsort(rows[rare], kind="stable")]
         others = pa.ListArray.from_arrays(offsets_of(np.bincount(rows[rare], minlength=len(texts))), words.take(rare))
