@@ -176,14 +176,14 @@ class Reader:
         self._forget()
 
     def code_lengths(self, lengths: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """The bits that each piece of ``gram_batches`` costs.
+        """The bits that each piece of ``gram_batches`` costs. To spare memory, ``grams`` is overwritten.
 
         Every piece has its own last mixer, which learns from each ``_STEP_BYTES`` after it has predicted them. All
         pieces take their steps together.
         """
         if self._used > 0.9 * _CACHED_DECISIONS:
             self._forget()
-        spans, starts = np.empty(len(grams), np.int64), offsets_of(lengths)
+        spans, starts = grams, offsets_of(lengths)
         for start in range(0, len(grams), _LOOKUPS_AT_ONCE):
             spans[start : start + _LOOKUPS_AT_ONCE] = self._look_up(grams[start : start + _LOOKUPS_AT_ONCE])
 
