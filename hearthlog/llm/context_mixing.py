@@ -2,14 +2,14 @@
 
 A byte is predicted bit by bit along a Huffman code, which takes about half as many steps as its eight bits would.
 
-1. For each context order, a hashed table of bit counts gives a prediction, in the logistic domain.
-2. Two mixers weigh the predictions. A gate picks each one's weights: the place in the code for the first, and how
-   much the longest contexts have seen for the second.
+1. For each context order, the exact counts of the bits that followed give a prediction, in the logistic domain.
+2. Two mixers weigh the predictions. A gate picks each one's weights: the place in the code for the first, and for
+   the second how much the two longest contexts have seen, and whether that was always the same bit.
 3. An adaptive probability map refines their mean, given the previous byte.
 4. A last mixer blends the mean and its refinement, and keeps learning while it reads a text.
 
 Steps 1 to 3 depend only on a *gram*: a byte with the ``HISTORY`` bytes before it, packed into one number with the
-oldest byte lowest. Their outcome can therefore be cached.
+oldest byte lowest. Their outcome, the gram's *evidence*, is therefore worked out once per distinct gram.
 """
 
 import heapq
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 from hearthlog.functions.arrays import offsets_of, ranges
-from hearthlog.llm.batches import BATCH_BYTES, hash_slots
+from hearthlog.llm.batches import BATCH_BYTES, add_counts, hash_slots
 
 ORDERS = (1, 2, 3, 4, 5)
 HISTORY = max(ORDERS)
@@ -29,7 +29,7 @@ _PRIOR = 0.3
 _LIMIT = 12
 _CONFIDENCE_LEVELS = 8
 _KNOTS = 2 * _LIMIT + 2
-_N_GATES = 255 + _CONFIDENCE_LEVELS**2
+_N_GATES = 255 + 2 * _CONFIDENCE_LEVELS**2
 _N_WEIGHTS = _N_GATES * len(ORDERS)
 
 _TRAINING_RATE = 0.06
@@ -37,11 +37,8 @@ _READING_RATE = 0.001
 _LONGEST_STEP = 0.1
 _STEP_BYTES = 64
 _PIECE_BYTES = 1 << 15
-_GRAMS_AT_ONCE = 1 << 11
 _LOOKUPS_AT_ONCE = 1 << 17
 _PIECES_AT_ONCE = 128
-_CACHE_BITS = 21
-_CACHED_DECISIONS = 1 << 23
 _LENGTH_BITS = 8
 
 
@@ -51,8 +48,8 @@ def initial_parameters() -> np.ndarray:
     return np.concatenate((weights, np.zeros(256 * _KNOTS))).astype(np.float32)
 
 
-def gram_batches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Cut texts into pieces, and yield the row and length of some pieces at a time, with all their grams in order.
+def piece_batches(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Cut texts into pieces, each led by the ``HISTORY`` bytes before it, and yield some at a time with their rows.
 
     A text is read as its words with A-Z in lower case, joined by single spaces and closed by ``END``.
     """
@@ -61,16 +58,17 @@ def gram_batches(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         padded = END * HISTORY + b" ".join(text.lower().split()) + END
         for start in range(0, len(padded) - HISTORY, _PIECE_BYTES):
             if size > BATCH_BYTES + _PIECE_BYTES:
-                yield np.array(rows), *_grams(pieces)
+                yield np.array(rows), pieces
                 rows, pieces, size = [], [], 0
             rows.append(row)
             pieces.append(padded[start : start + HISTORY + _PIECE_BYTES])
             size += len(pieces[-1])
     if rows:
-        yield np.array(rows), *_grams(pieces)
+        yield np.array(rows), pieces
 
 
-def _grams(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def grams_of(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of grams in each piece, and all of them in order."""
     sizes = np.array([len(piece) for piece in pieces])
     windows = np.ndarray(sizes.sum(), "<i8", b"".join([*pieces, bytes(8)]), strides=1)
     inside = np.ones(len(windows), bool)
@@ -81,10 +79,13 @@ def _grams(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class BitCode:
-    """Turns grams into binary decisions, and finds the table slot of each decision in each context."""
+    """Turns grams into binary decisions.
 
-    def __init__(self, byte_counts: list[int], table_bits: int):
-        self.table_bits = table_bits
+    Bytes are ranked by their codes, so that those behind either branch of a node have consecutive ``ranks``. Per node,
+    ``edges`` has where the first branch starts, where the second starts and where that ends.
+    """
+
+    def __init__(self, byte_counts: list[int]):
         floor = 1 + (sum(byte_counts) >> 16)
         heap = sorted((count + floor, [byte]) for byte, count in enumerate(byte_counts))
         paths = [[] for _ in range(256)]
@@ -97,43 +98,54 @@ class BitCode:
         self.lengths = np.array([len(path) for path in paths])
         self._starts = offsets_of(self.lengths)
         self._nodes, self._bits = np.array([step for path in paths for step in path]).T.copy()
-
-    def decisions(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The number of decisions per gram, and per decision its node, its bit and a slot for each order."""
+        self.ranks = np.argsort(sorted(range(256), key=paths.__getitem__))
+        first, widths = np.full(255, 256), np.zeros((3, 255), np.int64)
+        np.minimum.at(first, self._nodes, np.repeat(self.ranks, self.lengths))
+        np.add.at(widths, (self._bits + 1, self._nodes), 1)
+        self.edges = first + widths.cumsum(axis=0)
+
+    def decisions(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of decisions per gram, and per decision its node and its bit."""
         byte = grams >> 8 * HISTORY
         lengths = self.lengths[byte]
         steps = ranges(self._starts[byte], lengths)
-        nodes = self._nodes.take(steps)
-        orders = np.array(ORDERS)[:, None]
-        contexts = (grams & ((1 << 8 * HISTORY) - 1)) >> 8 * (HISTORY - orders) << 3 | orders
-        slots = np.repeat(hash_slots(contexts, self.table_bits), lengths, axis=1)
-        slots ^= nodes
-        return lengths, nodes, self._bits.take(steps), slots
+        return lengths, self._nodes.take(steps), self._bits.take(steps)
+
+
+class BitCounts:
+    """The exact zeros and ones in the contexts of one order, from the ``counts`` of all ``grams`` that have them."""
 
-    def count_bits(self, table: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> None:
-        """Add the grams to a ``table`` of zeros and ones per slot."""
-        lengths, _, bits, slots = self.decisions(grams)
-        for own in slots:
-            np.add.at(table.ravel(), 2 * own + bits, np.repeat(counts, lengths))
+    def __init__(self, code: BitCode, order: int, grams: np.ndarray, counts: np.ndarray):
+        self._code, self._order = code, order
+        self._keys, totals = add_counts((self._contexts(grams) + code.ranks[grams >> 8 * HISTORY], counts))
+        self._before = offsets_of(totals)
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        """A row of zeros and ones for each decision of ``grams``."""
+        lengths, nodes, _ = self._code.decisions(grams)
+        edges = np.repeat(self._contexts(grams), lengths) + self._code.edges.take(nodes, axis=1)
+        return np.diff(self._before.take(np.searchsorted(self._keys, edges)), axis=0).T
+
+    def _contexts(self, grams: np.ndarray) -> np.ndarray:
+        return (grams & ((1 << 8 * HISTORY) - 1)) >> 8 * (HISTORY - self._order) << 8
 
 
 class Mixer:
-    """Bit counts with the parameters that mix and refine their predictions."""
+    """The parameters that mix and refine predictions. ``bit_counts`` has zeros and ones by decision and order."""
 
-    def __init__(self, byte_counts: list[int], table: np.ndarray, parameters: np.ndarray):
-        self.code = BitCode(byte_counts, len(table).bit_length() - 1)
-        self.table = table
+    def __init__(self, byte_counts: list[int], parameters: np.ndarray):
+        self.code = BitCode(byte_counts)
         self.parameters = parameters.copy()
         self._weights = self.parameters[:_N_WEIGHTS].reshape(len(ORDERS), _N_GATES)
         self._map = self.parameters[_N_WEIGHTS:]
         self._squared_gradients = np.full(len(parameters), 1e-6)
 
-    def learn(self, grams: np.ndarray, counts: np.ndarray) -> None:
+    def learn(self, grams: np.ndarray, counts: np.ndarray, bit_counts: np.ndarray) -> None:
         """Predict grams of the training texts, then take one AdaGrad step towards what came.
 
-        A gram's own occurrence is taken out of the table first, or the longest context would always seem right.
+        A gram's own occurrence is taken out of the counts first, or the longest context would always seem right.
         """
-        lengths, bits, inputs, gates, outputs, knots, between, refined = self._predict(grams, leave_out=True)
+        lengths, bits, inputs, gates, outputs, knots, between, refined = self._predict(grams, bit_counts, True)
         shares = np.repeat(counts / counts.sum(), lengths)
         errors = (bits - _squash(outputs)) * shares
         gradients = [np.bincount(gates.ravel(), (errors * own).ravel(), _N_GATES) for own in inputs]
@@ -144,19 +156,20 @@ class Mixer:
         self._squared_gradients += gradient**2
         self.parameters += _TRAINING_RATE * gradient / np.sqrt(self._squared_gradients)
 
-    def evidence(self, grams: np.ndarray) -> np.ndarray:
+    def evidence(self, grams: np.ndarray, bit_counts: np.ndarray) -> np.ndarray:
         """Per decision, the mixed and the refined log odds of the bit that came, paired up as a complex number."""
-        _, bits, _, _, outputs, _, _, refined = self._predict(grams, leave_out=False)
+        _, bits, _, _, outputs, _, _, refined = self._predict(grams, bit_counts, leave_out=False)
         return ((outputs[0] + outputs[1]) / 2 + 1j * refined) * np.float32([-1, 1]).take(bits)
 
-    def _predict(self, grams: np.ndarray, leave_out: bool) -> tuple[np.ndarray, ...]:
-        lengths, nodes, bits, slots = self.code.decisions(grams)
-        zeros, ones = np.moveaxis(self.table.take(slots, axis=0), 2, 0)
+    def _predict(self, grams: np.ndarray, bit_counts: np.ndarray, leave_out: bool) -> tuple[np.ndarray, ...]:
+        lengths, nodes, bits = self.code.decisions(grams)
+        zeros, ones = bit_counts.reshape(-1, len(ORDERS), 2).T.astype(np.float32, order="C")
         if leave_out:
             zeros, ones = zeros - (bits == 0), ones - (bits == 1)
         inputs = np.log((ones + _PRIOR) / (zeros + _PRIOR))
         seen = np.minimum((np.frexp(zeros[-2:] + ones[-2:])[1] + 1) >> 1, _CONFIDENCE_LEVELS - 1)
-        gates = np.stack((nodes, 255 + seen[0] * _CONFIDENCE_LEVELS + seen[1]))
+        one_sided = (zeros[-2] == 0) | (ones[-2] == 0)
+        gates = np.stack((nodes, 255 + 2 * (seen[0] * _CONFIDENCE_LEVELS + seen[1]) + one_sided))
         outputs = sum(weights.take(gates) * own for weights, own in zip(self._weights, inputs)).clip(-_LIMIT, _LIMIT)
         mixed = (outputs[0] + outputs[1]) / 2
         below = np.floor(mixed)
@@ -167,29 +180,49 @@ class Mixer:
 
 
 class Reader:
-    """Measures texts with a trained ``Mixer``, whose evidence for recent grams it keeps in a cache of bounded size."""
+    """Measures texts by the ``evidence`` of some distinct ``grams``. Those that come last are found fastest."""
 
-    def __init__(self, byte_counts: list[int], table: np.ndarray, parameters: np.ndarray):
-        self._mixer = Mixer(byte_counts, table, parameters)
+    def __init__(self, byte_counts: list[int], grams: np.ndarray, evidence: np.ndarray):
+        self._code, self._evidence = BitCode(byte_counts), evidence
+        self._sorted = _sort_spans(grams, spans := self._spans(grams, 0))
+        self._slot_bits = len(grams).bit_length() + 1
         # A gram lies beside its span, so that one memory access finds both.
-        self._entries = np.empty((1 << _CACHE_BITS, 2), np.int64)
-        self._forget()
+        self._entries = np.full((1 << self._slot_bits, 2), -1)
+        self._entries[hash_slots(grams, self._slot_bits)] = np.column_stack((grams, spans))
 
-    def code_lengths(self, lengths: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """The bits that each piece of ``gram_batches`` costs. To spare memory, ``grams`` is overwritten.
+    def look_up(self, grams: np.ndarray) -> np.ndarray:
+        """The start and length of each gram's evidence as one number, or the negative ``~gram`` if it has none here.
 
-        Every piece has its own last mixer, which learns from each ``_STEP_BYTES`` after it has predicted them. All
-        pieces take their steps together.
+        To spare memory, ``grams`` is overwritten.
         """
-        if self._used > 0.9 * _CACHED_DECISIONS:
-            self._forget()
-        spans, starts = grams, offsets_of(lengths)
         for start in range(0, len(grams), _LOOKUPS_AT_ONCE):
-            spans[start : start + _LOOKUPS_AT_ONCE] = self._look_up(grams[start : start + _LOOKUPS_AT_ONCE])
+            part = grams[start : start + _LOOKUPS_AT_ONCE]
+            stored, spans = self._entries.take(hash_slots(part, self._slot_bits), axis=0).T
+            missed = np.flatnonzero(stored != part)
+            spans[missed] = _search(*self._sorted, part[missed])
+            part[:] = spans
+        return grams
+
+    def code_lengths_with(self, pieces: list[bytes], grams: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+        """The bits that each piece costs, given the ``evidence`` of all its ``grams`` that this reader lacks."""
+        lengths, spans = grams_of(pieces)
+        missed = np.flatnonzero(self.look_up(spans) < 0)
+        spans[missed] = _search(*_sort_spans(grams, self._spans(grams, len(self._evidence))), ~spans[missed])
+        if (spans[missed] < 0).any():
+            raise ValueError("Some grams of these pieces have no evidence.")
+        return self.code_lengths(offsets_of(lengths), lengths, spans, evidence)
+
+    def code_lengths(
+        self, starts: np.ndarray, lengths: np.ndarray, spans: np.ndarray, more: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The bits that each piece, a run of ``spans``, costs. ``more`` continues this reader's own evidence.
 
+        Every piece has its own last mixer, which learns from each ``_STEP_BYTES`` after it has predicted them. All
+        pieces take their steps together.
+        """
         blend = np.full(len(lengths), 0.2 + 0.8j, np.complex64)
         nats = np.zeros(len(lengths))
-        for done in range(0, lengths.max(), _STEP_BYTES):
+        for done in range(0, lengths.max(initial=0), _STEP_BYTES):
             unfinished = np.flatnonzero(lengths > done)
             for first in range(0, len(unfinished), _PIECES_AT_ONCE):
                 pieces = unfinished[first : first + _PIECES_AT_ONCE]
@@ -197,30 +230,34 @@ class Reader:
                 own = spans.take(ranges(starts[pieces] + done, n_bytes))
                 places, n_bits = own >> _LENGTH_BITS, own & (1 << _LENGTH_BITS) - 1
                 per_piece = np.add.reduceat(n_bits, np.cumsum(n_bytes) - n_bytes)
-                loss, gradient = _blend(self._evidence.take(ranges(places, n_bits)), blend[pieces], per_piece)
+                loss, gradient = _blend(self._take(ranges(places, n_bits), more), blend[pieces], per_piece)
                 nats[pieces] += loss
                 blend[pieces] += gradient / np.maximum(1 / _READING_RATE, np.abs(gradient) / _LONGEST_STEP)
         return nats / np.log(2)
 
-    def _forget(self) -> None:
-        self._entries.fill(-1)
-        self._evidence, self._used = np.empty(_CACHED_DECISIONS, np.complex64), 0
-
-    def _look_up(self, grams: np.ndarray) -> np.ndarray:
-        """The start and length of each gram's evidence, as one number. A new gram pushes out the one in its slot."""
-        stored, spans = self._entries.take(hash_slots(grams, _CACHE_BITS), axis=0).T
-        missed = np.flatnonzero(stored != grams)
-        new, kinds = np.unique(grams[missed], return_inverse=True)
-        edges = self._used + offsets_of(self._mixer.code.lengths[new >> 8 * HISTORY])
-        if edges[-1] > len(self._evidence):
-            self._evidence = np.pad(self._evidence, (0, edges[-1] * 5 // 4 - len(self._evidence)))
-        for start in range(0, len(new), _GRAMS_AT_ONCE):
-            part = self._mixer.evidence(new[start : start + _GRAMS_AT_ONCE])
-            self._evidence[edges[start] : edges[start] + len(part)] = part
-        new_spans = edges[:-1] << _LENGTH_BITS | np.diff(edges)
-        self._entries[hash_slots(new, _CACHE_BITS)], self._used = np.column_stack((new, new_spans)), edges[-1]
-        spans[missed] = new_spans[kinds]
-        return spans
+    def _spans(self, grams: np.ndarray, first: int) -> np.ndarray:
+        lengths = self._code.lengths[grams >> 8 * HISTORY]
+        return (first + offsets_of(lengths)[:-1]) << _LENGTH_BITS | lengths
+
+    def _take(self, places: np.ndarray, more: np.ndarray | None) -> np.ndarray:
+        if not len(self._evidence):
+            return more.take(places)
+        found = self._evidence.take(places, mode="clip")
+        if more is not None:
+            beyond = np.flatnonzero(places >= len(self._evidence))
+            found[beyond] = more.take(places[beyond] - len(self._evidence))
+        return found
+
+
+def _sort_spans(grams: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Grams in order with their spans, closed by a number above every gram so that no search runs off the end."""
+    order = np.argsort(grams)
+    return np.append(grams[order], 1 << 8 * (HISTORY + 1)), np.append(spans[order], 0)
+
+
+def _search(grams: np.ndarray, spans: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    places = np.searchsorted(grams, wanted)
+    return np.where(grams[places] == wanted, spans[places], ~wanted)
 
 
 def _blend(inputs: np.ndarray, weights: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,128 +1,238 @@
 """Score texts by how well a context-mixing model of the corpus predicts them."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from math import ceil, log10
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthlog.functions.arrays import offsets_of
 from hearthlog.llm.batches import add_counts, annotate, limit_batches, per_worker, utf8
-from hearthlog.llm.context_mixing import HISTORY, BitCode, Mixer, Reader, gram_batches, initial_parameters
+from hearthlog.llm.columns import fresh_name, unpack
+from hearthlog.llm.context_mixing import (
+    HISTORY,
+    ORDERS,
+    BitCode,
+    BitCounts,
+    Mixer,
+    Reader,
+    grams_of,
+    initial_parameters,
+    piece_batches,
+)
 from hearthlog.session import write_out
 
 _GRAMS_PER_TASK = 1 << 20
-_GRAMS_PER_LEARNER = 1 << 18
+_GRAMS_PER_SHARE = 1 << 18
 _GRAMS_PER_STEP = 512
-_PAGES = 512
+_GRAMS_AT_ONCE = 1 << 12
+_TIE_GROUPS = 64
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """What ``fit_context_model`` learns. Its size is set by ``table_bits`` alone."""
+    """What ``fit_context_model`` learns.
+
+    ``grams`` is a table in the shared folder with the count ``n`` of each of ``n_grams`` distinct grams, however many.
+    ``pairs`` has the same counts summed by the last two bytes, which makes 65,536 at most.
+    """
 
     byte_counts: list[int]
-    bit_counts: np.ndarray
+    pairs: tuple[np.ndarray, np.ndarray]
+    grams: DataFrame
+    n_grams: int
     parameters: np.ndarray
 
 
-def fit_context_model(docs: DataFrame, *, text: str = "text", table_bits: int = 22) -> ContextModel:
+def fit_context_model(docs: DataFrame, *, text: str = "text") -> ContextModel:
     """Learn from every byte of ``docs``. The method is described in ``hearthlog.llm.context_mixing``.
 
-    The texts are read once, into an exact count of each gram. The hashed bit counts follow from that table. Learners
-    then go through its rows online, each through its own share in an order fixed by hashes, and their parameters are
-    averaged. The model therefore does not depend on how the input is ordered or partitioned.
+    The texts are read once, into an exact count of each gram. Each context's bit counts follow from that table, and no
+    two contexts share any. Learners go through its rows online, each through its own share in an order fixed by hashes,
+    and their parameters are averaged. The model therefore does not depend on how the input is ordered or partitioned.
 
     A null text counts as empty, and repeated rows count each time. Without rows, every byte costs eight bits.
-
-    Args:
-        table_bits: The bit counts take ``8 * 2**table_bits`` bytes, which are broadcast. From 8 to 26.
     """
-    if not 8 <= table_bits <= 26:
-        raise ValueError("table_bits must lie between 8 and 26.")
     limit_batches(docs.sparkSession)
     counted = docs.select(utf8(text).alias("text")).mapInArrow(_count_grams, "gram bigint, n bigint")
     grams = write_out(counted.groupBy("gram").agg(F.sum("n").alias("n")))
-    byte_counts, n_grams = [0] * 256, 0
-    for byte, n, distinct in grams.groupBy(F.shiftright("gram", 8 * HISTORY)).agg(F.sum("n"), F.count("*")).collect():
-        byte_counts[byte] = n
-        n_grams += distinct
-    n_learners = max(1, ceil(n_grams / _GRAMS_PER_LEARNER))
-    shares = grams.repartitionById(n_learners, F.pmod(F.hash("gram"), F.lit(n_learners)))
-    bit_counts = _count_bits(shares, byte_counts, table_bits)
-    return ContextModel(byte_counts, bit_counts, _learn(shares, byte_counts, bit_counts))
+    by_pair = grams.groupBy(F.shiftright("gram", 8 * (HISTORY - 1))).agg(F.sum("n"), F.count("*"))
+    pairs, counts, distinct = np.array(sorted(by_pair.collect()), np.int64).reshape(-1, 3).T
+    byte_counts = np.zeros(256, np.int64)
+    np.add.at(byte_counts, pairs >> 8, counts)
+    model = ContextModel(
+        byte_counts.tolist(), (pairs << 8 * (HISTORY - 1), counts), grams, int(distinct.sum()), initial_parameters()
+    )
+    return replace(model, parameters=_learn(model))
 
 
-def score_texts(docs: DataFrame, model: ContextModel, *, text: str = "text") -> DataFrame:
-    """Add ``bits``, ``bits_per_byte`` and ``log10_probability`` of each whole text, without a shuffle.
+def score_texts(
+    docs: DataFrame, model: ContextModel, *, text: str = "text", keep_text: bool = True, common_bytes: int = 32 << 20
+) -> DataFrame:
+    """Add ``bits``, ``bits_per_byte`` and ``log10_probability`` of each whole text.
 
     What is scored is the text's words with A-Z in lower case, joined by single spaces, and one byte for its end. A null
     or empty text is that one byte. Every text starts from the same model, so equal texts get equal scores.
+
+    Args:
+        keep_text: Whether the result has the texts. Rows are stored on the way, so leaving them out saves a copy.
+        common_bytes: So much at most is broadcast of the commonest grams and their evidence. A piece of text with any
+            other gram gets that one's evidence by a join, so this changes the cost but not the scores.
     """
-    reader = per_worker(docs.sparkSession, Reader, model.byte_counts, model.bit_counts, model.parameters)
+    spark = docs.sparkSession
+    limit_batches(spark)
+    reader = per_worker(spark, Reader, model.byte_counts, *_common_evidence(model, common_bytes))
 
-    def score(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    def score_common(texts: pa.Array) -> tuple:
         bits, n_bytes = np.zeros((2, len(texts)))
-        for rows, lengths, grams in gram_batches(texts):
-            np.add.at(bits, rows, reader().code_lengths(lengths, grams))
+        waiting = [[] for _ in range(len(texts))]
+        for rows, pieces in piece_batches(texts):
+            lengths, grams = grams_of(pieces)
+            spans, starts = reader().look_up(grams), offsets_of(lengths)[:-1]
+            ready = np.minimum.reduceat(spans, starts) >= 0
+            np.add.at(bits, rows[ready], reader().code_lengths(starts[ready], lengths[ready], spans))
             np.add.at(n_bytes, rows, lengths)
-        return bits, bits / n_bytes, -bits * log10(2)
-
-    return annotate(docs, utf8(text), score, "bits double, bits_per_byte double, log10_probability double")
+            for piece in np.flatnonzero(~ready):
+                own = spans[starts[piece] : starts[piece] + lengths[piece]]
+                waiting[rows[piece]].append((pieces[piece], np.unique(~own[own < 0])))
+        return bits, n_bytes, waiting
+
+    def score_waiting(pieces: pa.Array) -> tuple[np.ndarray]:
+        grams, evidence = pieces.field("found").flatten().flatten()
+        found = grams.to_numpy(), _unpacked(evidence, np.complex64)
+        return (reader().code_lengths_with(pieces.field("piece").to_pylist(), *found),)
+
+    carried = F.struct("*") if keep_text else F.struct("*").withField(text, F.lit(0))
+    packed = docs.select(carried.alias("carried"), utf8(text).alias("text"))
+    schema = "bits double, n_bytes double, waiting array<struct<piece: binary, rare: array<bigint>>>"
+    partly = annotate(packed, F.col("text"), score_common, schema)
+    partly = write_out(partly.drop("text").withColumn("row", F.monotonically_increasing_id()))
+
+    waiting = partly.select("row", F.posexplode("waiting.piece").alias("place", "piece"))
+    wanted = partly.select("row", F.posexplode("waiting.rare").alias("place", "rare"))
+    wanted = wanted.select("row", "place", F.explode("rare").alias("gram"))
+    rare = write_out(wanted.select("gram").distinct())
+    found = wanted.join(_evidence(model, rare, rare.count()), "gram").groupBy("row", "place")
+    found = found.agg(F.collect_list(F.struct("gram", "evidence")).alias("found"))
+    rest = annotate(waiting.join(found, ["row", "place"]), F.struct("piece", "found"), score_waiting, "bits double")
+    rest = rest.groupBy("row").agg(F.sort_array(F.collect_list("bits")).alias("more"))
+
+    # Added in a fixed order, so that rounding does not tell equal texts apart.
+    bits = F.coalesce(F.aggregate("more", F.col("bits"), lambda total, own: total + own), "bits")
+    scores = F.struct(
+        bits.alias("bits"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
+        (-bits * log10(2)).alias("log10_probability"),
+    )
+    name = fresh_name()
+    scored = partly.join(rest, "row", "left").select("carried.*", scores.alias(name))
+    return unpack(scored if keep_text else scored.drop(text), name)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tally = nothing = (np.zeros(0, np.int64),) * 2
     for batch in batches:
-        for _, _, grams in gram_batches(batch["text"]):
-            tally = add_counts(tally, np.unique(grams, return_counts=True))
+        for _, pieces in piece_batches(batch["text"]):
+            tally = add_counts(tally, np.unique(grams_of(pieces)[1], return_counts=True))
             if len(tally[0]) >= _GRAMS_PER_TASK:
                 yield pa.record_batch(list(tally), names=["gram", "n"])
                 tally = nothing
     yield pa.record_batch(list(tally), names=["gram", "n"])
 
 
-def _count_bits(grams: DataFrame, byte_counts: list[int], table_bits: int) -> np.ndarray:
-    """The zeros and ones of each slot. The tasks' tables are added up page by page, and only the sum is collected."""
-    table = np.zeros((1 << table_bits, 2), np.float32)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, own = BitCode(byte_counts, table_bits), np.zeros((1 << table_bits, 2), np.int64)
-        for batch in batches:
-            code.count_bits(own, batch["gram"].to_numpy(), batch["n"].to_numpy())
-        for number, page in enumerate(own.reshape(_PAGES, -1)):
-            yield pa.record_batch({"page": [number], "counts": [page.tobytes()]})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("page")):
-            total = sum(np.frombuffer(row["counts"], np.int64) for row in rows)
-            yield pa.record_batch({"page": [number], "counts": [total.astype(np.float32).tobytes()]})
+def _deal(grams: DataFrame, n_grams: int, key: Column) -> DataFrame:
+    n_shares = max(1, ceil(n_grams / _GRAMS_PER_SHARE))
+    return grams.repartitionById(n_shares, F.pmod(F.hash(key), F.lit(n_shares)))
 
-    pages = grams.mapInArrow(count, "page bigint, counts binary").repartition("page").sortWithinPartitions("page")
-    for number, counts in pages.mapInArrow(add_up, pages.schema).collect():
-        table.reshape(_PAGES, -1)[number] = np.frombuffer(counts, np.float32)
-    return table
 
+def _look_up(model: ContextModel, wanted: DataFrame, n_wanted: int, name: str, derive: Callable) -> DataFrame:
+    """Give distinct ``wanted`` grams their count ``n`` in training, and ``derive(grams, bit_counts)`` as ``name``.
 
-def _learn(shares: DataFrame, byte_counts: list[int], bit_counts: np.ndarray) -> np.ndarray:
-    parameters = initial_parameters()
-    table = shares.sparkSession.sparkContext.broadcast(bit_counts)
+    Grams are dealt by the two bytes before their last, so a task has all that share a context of order 2 or more.
+    Order 1, whose contexts would be hot keys, is counted from the model's pairs.
+    """
+    code, pairs = BitCode(model.byte_counts), model.pairs
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := list(batches):
             grams, counts = (column.to_numpy() for column in pa.concat_batches(parts).columns)
-            mixer = Mixer(byte_counts, table.value, parameters)
-            for start in range(0, len(grams), _GRAMS_PER_STEP):
-                mixer.learn(grams[start : start + _GRAMS_PER_STEP], counts[start : start + _GRAMS_PER_STEP])
-            learned = np.flatnonzero(mixer.parameters != parameters)
-            yield pa.record_batch({"place": learned, "value": mixer.parameters[learned]})
+            asked, tally = grams[counts == 0], add_counts((grams, counts))
+            asked = asked[np.argsort(asked & (1 << 8 * HISTORY) - 1)]
+            tables = [BitCounts(code, order, *(pairs if order == 1 else tally)) for order in ORDERS]
+            for start in range(0, len(asked), _GRAMS_AT_ONCE):
+                own = asked[start : start + _GRAMS_AT_ONCE]
+                found = derive(own, np.stack([table.of(own) for table in tables], axis=1))
+                n = tally[1][np.searchsorted(tally[0], own)]
+                yield pa.record_batch({"gram": own, "n": n, name: _packed(code, own, found)})
+
+    both = model.grams.unionByName(wanted.select("gram", F.lit(0).cast("bigint").alias("n")))
+    shares = _deal(both, model.n_grams + n_wanted, F.shiftright("gram", 8 * (HISTORY - 2)).bitwiseAND(0xFFFF))
+    return shares.mapInArrow(count, f"gram bigint, n bigint, {name} binary")
+
 
+def _learn(model: ContextModel) -> np.ndarray:
+    byte_counts, parameters = model.byte_counts, model.parameters.copy()
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer = Mixer(byte_counts, parameters)
+        for step in _steps(batches):
+            mixer.learn(step["gram"].to_numpy(), step["n"].to_numpy(), _unpacked(step["bit_counts"], np.float32))
+        learned = np.flatnonzero(mixer.parameters != parameters)
+        yield pa.record_batch({"place": learned, "value": mixer.parameters[learned]})
+
+    counted = _look_up(model, model.grams, model.n_grams, "bit_counts", lambda _, counts: counts.astype(np.float32))
+    shares = _deal(counted, model.n_grams, F.col("gram"))
     reports = shares.sortWithinPartitions(F.xxhash64("gram"), "gram").mapInArrow(learn, "place bigint, value float")
     means = reports.groupBy("place").agg(F.avg(F.col("value").cast("decimal(12, 7)")).cast("float")).toArrow()
-    table.destroy()
     parameters[means[0].to_numpy()] = means[1].to_numpy()
     return parameters
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_GRAMS_PER_STEP`` rows at a time, wherever the batches end."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        steps = [rows.slice(start, _GRAMS_PER_STEP) for start in range(0, len(rows), _GRAMS_PER_STEP)]
+        yield from steps[:-1]
+        held = steps[-1:]
+    yield from held
+
+
+def _evidence(model: ContextModel, wanted: DataFrame, n_wanted: int) -> DataFrame:
+    """For each of the distinct ``wanted`` grams, its count ``n`` in training and its ``evidence``."""
+    mixer = Mixer(model.byte_counts, model.parameters)
+    return _look_up(model, wanted, n_wanted, "evidence", lambda *found: mixer.evidence(*found).astype(np.complex64))
+
+
+def _common_evidence(model: ContextModel, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest grams, by rising count, and their evidence, as far as both fit into ``room`` bytes."""
+    # The counts' magnitudes, in steps of a quarter of a doubling, tell where to cut without sorting. Hashes break ties.
+    rank = _TIE_GROUPS * F.floor(4 * F.log2("n")) + F.pmod(F.hash("gram"), F.lit(_TIE_GROUPS))
+    size = 8 + 8 * F.lit(BitCode(model.byte_counts).lengths.tolist())[F.shiftright("gram", 8 * HISTORY)]
+    levels = model.grams.groupBy(rank).agg(F.count("*"), F.sum(size)).collect()
+    n_taken, is_common = 0, F.lit(True)
+    for level, distinct, n_bytes in sorted(levels, reverse=True):
+        if (room := room - n_bytes) < 0:
+            is_common = rank > level
+            break
+        n_taken += distinct
+    common = _evidence(model, model.grams.where(is_common), n_taken).toArrow().sort_by("n")
+    return common["gram"].to_numpy(), _unpacked(common["evidence"].combine_chunks(), np.complex64)
+
+
+def _packed(code: BitCode, grams: np.ndarray, values: np.ndarray) -> pa.Array:
+    """One binary value per gram, from ``values`` with a row per decision."""
+    offsets = offsets_of(code.lengths[grams >> 8 * HISTORY]) * values[:1].nbytes
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(grams), buffers)
+
+
+def _unpacked(packed: pa.Array, dtype: type) -> np.ndarray:
+    packed = packed.cast(pa.large_binary())
+    _, offsets, data = packed.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[packed.offset, packed.offset + len(packed)]]
+    return np.frombuffer(data, np.uint8)[start:end].view(dtype)

@@ -58,7 +58,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", _in_fold(1, of=5).alias("held_out"), "text")
     training = docs.where("NOT held_out")
     keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text")))
-    mixed = score_texts(keyed, fit_context_model(training)).select("key", "log10_probability", "bits_per_byte")
+    mixed = score_texts(keyed, fit_context_model(training), keep_text=False)
+    mixed = mixed.select("key", "log10_probability", "bits_per_byte")
     both = unigram_scores(keyed, training).join(mixed.dropDuplicates(["key"]), "key")
     return both.select(
         "doc_id",

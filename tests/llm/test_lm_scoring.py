@@ -3,13 +3,14 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from hearthlog.llm import context_mixing
-from hearthlog.llm.context_mixing import HISTORY, Reader, gram_batches, initial_parameters
+from hearthlog.llm import context_mixing, lm_scoring
+from hearthlog.llm.context_mixing import HISTORY, ORDERS, BitCode, BitCounts, Mixer, Reader, initial_parameters
 from hearthlog.llm.lm_scoring import fit_context_model, score_texts
 from hearthlog.llm.unigrams import unigram_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -19,14 +20,23 @@ TRAINING = [prose(n, 300) for n in range(60)] + ODD_TEXTS
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_context_model(with_clashes(documents(spark, TRAINING)), table_bits=18)
+    return fit_context_model(with_clashes(documents(spark, TRAINING)))
+
+
+@cache
+def tally(grams):
+    return np.array(sorted(grams.collect())).T
 
 
 def bits(model, text, last_byte=None):
-    ((_, lengths, grams),) = gram_batches(pa.array([text.encode()]))
+    ((_, pieces),) = context_mixing.piece_batches(pa.array([text.encode()]))
+    lengths, grams = context_mixing.grams_of(pieces)
     if last_byte is not None:
         grams[-1] = grams[-1] & ((1 << 8 * HISTORY) - 1) | last_byte << 8 * HISTORY
-    return Reader(model.byte_counts, model.bit_counts, model.parameters).code_lengths(lengths, grams).sum()
+    mixer, distinct = Mixer(model.byte_counts, model.parameters), np.unique(grams)
+    counts = np.stack([BitCounts(mixer.code, order, *tally(model.grams)).of(distinct) for order in ORDERS], axis=1)
+    reader = Reader(model.byte_counts, distinct, mixer.evidence(distinct, counts))
+    return reader.code_lengths(np.cumsum(lengths) - lengths, lengths, reader.look_up(grams)).sum()
 
 
 def test_held_out_text_costs_far_less_than_its_byte_frequencies_and_foreign_text_more(spark, model):
@@ -53,8 +63,8 @@ def test_learning_beats_the_initial_weights_and_goes_on_inside_a_text(model):
 
 
 def test_the_model_does_not_depend_on_order_or_partitions(spark, model):
-    other = fit_context_model(documents(spark, TRAINING[::-1]).repartition(5), table_bits=18)
-    assert np.array_equal(other.bit_counts, model.bit_counts)
+    other = fit_context_model(documents(spark, TRAINING[::-1]).repartition(5))
+    assert np.array_equal(tally(other.grams), tally(model.grams)) and np.array_equal(other.pairs, model.pairs)
     assert np.array_equal(other.parameters, model.parameters)
     assert sum(model.byte_counts) == sum(len(b" ".join((text or "").encode().split())) + 1 for text in TRAINING)
 
@@ -69,7 +79,7 @@ def test_odd_long_and_repeated_texts_are_scored_whole(spark, model):
 
 
 def test_without_training_a_byte_costs_eight_bits(spark):
-    model = fit_context_model(documents(spark, []), table_bits=8)
+    model = fit_context_model(documents(spark, []))
     assert score_texts(documents(spark, ["some text"]), model).first().bits_per_byte == pytest.approx(8)
     assert score_texts(documents(spark, []), model).collect() == []
     assert unigram_scores(documents(spark, ["a b"]), documents(spark, [])).first()[-4:] == (3, 0, 0, 0.0)
@@ -99,10 +109,42 @@ def test_a_stretch_too_unlikely_for_a_double_keeps_a_finite_cost():
     assert found == pytest.approx([10 * math.log(2), 100 * math.log(1e20), 5 * math.log(4)], rel=1e-5)
 
 
-def test_what_the_cache_holds_does_not_change_a_score(model, monkeypatch):
-    texts = [prose(n % 3, 500) for n in range(6)]
-    expected = [bits(model, text) for text in texts]
-    monkeypatch.setattr(context_mixing, "_CACHE_BITS", 8)
-    monkeypatch.setattr(context_mixing, "_CACHED_DECISIONS", 12_000)
-    reader = Reader(model.byte_counts, model.bit_counts, model.parameters)
-    assert [reader.code_lengths(*next(gram_batches(pa.array([text.encode()])))[1:])[0] for text in texts] == expected
+@pytest.mark.parametrize("common_bytes", [0, 12_000, 32 << 20])
+def test_what_is_broadcast_does_not_change_a_score(spark, model, common_bytes):
+    texts = [*(prose(n % 3, 500) for n in range(6)), TRAINING[0], prose(1, 50, "south"), "", prose(7, 20_000)]
+    scored = score_texts(documents(spark, texts), model, common_bytes=common_bytes)
+    *short, long = (row["bits"] for row in by_id(scored))
+    assert short == [bits(model, text) for text in texts[:-1]]
+    assert long == pytest.approx(bits(model, texts[-1]), rel=1e-12)
+
+
+def test_contexts_that_training_lacks_get_no_counts_from_others(spark):
+    # The random texts are made up for the test.
+    chance = np.random.default_rng(1)
+    texts = [chance.integers(ord("a"), ord("z") + 1, 5000, np.uint8).tobytes().decode() for _ in range(20)]
+    model = replace(fit_context_model(documents(spark, texts)), parameters=initial_parameters())
+    # Only the first byte follows a known context, so the order of the others cannot matter.
+    shuffled = ["0" + "".join(chance.permutation(list("0123456789" * 6))) for _ in range(10)]
+    scores = [row["bits"] for row in by_id(score_texts(documents(spark, shuffled), model))]
+    assert scores == pytest.approx([scores[0]] * 10, rel=1e-9)
+
+
+def test_bit_counts_are_those_of_plain_loops_however_the_grams_are_dealt(spark, model, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_GRAMS_PER_SHARE", model.n_grams // 5)
+    code, expected = BitCode(model.byte_counts), Counter()
+    paths = [list(zip(*code.decisions(np.array([byte << 8 * HISTORY]))[1:])) for byte in range(256)]
+
+    def windows(text):
+        padded = b"\n" * HISTORY + b" ".join((text or "").encode().lower().split()) + b"\n"
+        return [padded[start : start + HISTORY + 1] for start in range(len(padded) - HISTORY)]
+
+    for window, n in Counter(window for text in TRAINING for window in windows(text)).items():
+        expected.update({(window[-1 - order : -1], *step): n for step in paths[window[-1]] for order in ORDERS})
+    asked = {int.from_bytes(window, "little"): window for window in windows(prose(99, 99) + prose(1, 30, "south"))}
+    wanted = spark.createDataFrame([(gram,) for gram in asked], "gram bigint")
+    rows = lm_scoring._look_up(model, wanted, len(asked), "found", lambda _, counts: counts).collect()
+    assert sorted(row.gram for row in rows) == sorted(asked)
+    for row in rows:
+        own = asked[row.gram]
+        cells = [(own[-1 - order : -1], node, bit) for node, _ in paths[own[-1]] for order in ORDERS for bit in (0, 1)]
+        assert np.frombuffer(row.found, np.int64).tolist() == [expected[cell] for cell in cells]
