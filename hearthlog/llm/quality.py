@@ -4,7 +4,7 @@ Every rule has a ladder of cutoffs from lenient to strict, and all rules stand o
 level is certified for a stratum by an exact binomial test on the labelled good documents that any rule would reject.
 The level of significance is divided among the strata (Bonferroni). Within a stratum the levels are tested in a fixed
 sequence, which needs no further correction because a stricter level never rejects fewer documents (Angelopoulos et
-al., "Learn then test", 2021).
+al., "Learn then test", 2021). Strata with too few labels for that test are merged and tested as one.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,8 @@ LEVELS = 32
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 _WINDOW = 5
+# The key of a stratum is a JSON array, so none has this one.
+_POOL = "pool"
 
 
 class Rule(NamedTuple):
@@ -91,15 +93,19 @@ def calibrate_cutoffs(
 
     With probability ``confidence``, in no stratum do the rules together reject more than ``max_false_rejection`` of
     the good documents that pass the base rules. That holds for all certified levels at once, so the one that misjudges
-    the fewest labelled rows is taken, and the middle one of several. A stratum with too few good rows to certify
-    anything gets level 0, which rejects nothing.
+    the fewest labelled rows is taken, and the middle one of several.
+
+    Strata with too few good rows to certify anything, even if none were rejected, are pooled and share their cutoffs.
+    The guarantee then holds for the pool, mixed as its labelled rows are, and not for each member. Where no level can
+    be certified, as in a pool that is still too small, level 0 is taken, which rejects nothing.
 
     A label is 1 or true for good, 0 or false for bad; rows with a null label are ignored. Null is a stratum like any
     other, and repeated rows count each time.
 
     Returns:
         One row per ``stratum`` with its ``level``, the ``cutoffs`` by rule, ``n_good`` and ``n_bad``, how many of each
-        the level rejects (``good_rejected``, ``bad_rejected``), and the test's ``p_value``.
+        the level rejects (``good_rejected``, ``bad_rejected``), and the test's ``p_value``. If the stratum is
+        ``pooled``, all these are the pool's.
     """
     if not (0 < max_false_rejection < 1 and 0.5 < confidence < 1):
         raise ValueError("max_false_rejection must lie between 0 and 1, and confidence between 0.5 and 1.")
@@ -112,12 +118,18 @@ def calibrate_cutoffs(
         F.col(stratum).cast("string").alias("stratum"), F.size(passed).alias("fails_from"), is_good.alias("is_good")
     )
     histogram = write_out(judged.groupBy("stratum", "fails_from", "is_good").count())
-    n_strata = histogram.select("stratum").distinct().count()
 
     def total(condition: str, name: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0)).alias(name)
 
-    outcomes = histogram.withColumn("level", F.explode(levels)).groupBy("stratum", "level")
+    # Pooling looks at the number of labels alone, never at the signals, so it does not bias the test.
+    sizes = histogram.groupBy("stratum").agg(total("is_good", "n_good"))
+    too_few = F.pow(1 - max_false_rejection, "n_good") > (1 - confidence) / max(sizes.count(), 1)
+    strata = write_out(sizes.select("stratum", F.when(too_few, _POOL).otherwise(_key("stratum")).alias("group")))
+    n_groups = strata.select("group").distinct().count()
+    grouped = histogram.join(strata, histogram["stratum"].eqNullSafe(strata["stratum"]))
+
+    outcomes = grouped.withColumn("level", F.explode(levels)).groupBy("group", "level")
     outcomes = outcomes.agg(
         total("is_good", "n_good"),
         total("NOT is_good", "n_bad"),
@@ -128,14 +140,15 @@ def calibrate_cutoffs(
     hopeless = F.col("good_rejected") >= max_false_rejection * F.col("n_good")
     tail = binomial_cdf(F.col("good_rejected"), F.col("n_good"), max_false_rejection)
     tested = outcomes.withColumn("p_value", F.when(F.col("level") == 0, 0.0).when(hopeless, 1.0).otherwise(tail))
-    certified = tested.where(F.col("p_value") <= (1 - confidence) / max(n_strata, 1))
+    certified = tested.where(F.col("p_value") <= (1 - confidence) / max(n_groups, 1))
 
-    each = Window.partitionBy("stratum")
+    each = Window.partitionBy("group")
     best = certified.withColumn("rank", F.rank().over(each.orderBy(F.expr("good_rejected - bad_rejected"))))
     is_middle = F.row_number().over(each.orderBy("level")) == F.ceil(F.count("*").over(each) / 2)
     chosen = best.where("rank = 1").withColumn("is_middle", is_middle).where("is_middle").drop("rank", "is_middle")
     cutoffs = (part for rule in rules for part in (F.lit(rule.name), rule.cutoff(F.col("level"))))
-    return write_out(chosen.withColumn("cutoffs", F.create_map(*cutoffs)))
+    chosen = chosen.withColumns({"cutoffs": F.create_map(*cutoffs), "pooled": F.col("group") == _POOL})
+    return write_out(strata.join(chosen, "group").drop("group"))
 
 
 def apply_cutoffs(

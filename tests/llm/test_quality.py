@@ -78,6 +78,21 @@ def test_no_stratum_gets_a_cutoff_beyond_the_risk_although_stricter_ones_would_p
         assert row.p_value == pytest.approx(exact_cdf(now, 400, 0.1))
 
 
+def test_strata_with_too_few_labels_are_certified_as_one_pool(spark):
+    sizes = {"pool": 200, "de": 36, "es": 34, None: 47}
+    rows = [
+        {"lang": lang, "quality": good, "x": 0.1 if good else 3.0, "base_failed": False}
+        for lang, n in sizes.items()
+        for good in [1] * n + [0, None]
+    ]
+    signals = table(spark, SIGNALS, rows)
+    cutoffs = calibrate_cutoffs(signals, UNIFORM)
+    assert all(row.kept == (row.quality == 1) for row in apply_cutoffs(signals, cutoffs, UNIFORM).collect())
+    found = {row.stratum: (row.pooled, row.n_good, row.p_value) for row in cutoffs.collect()}
+    assert found.pop("pool") == (False, 200, pytest.approx(0.95**200))
+    assert found == dict.fromkeys(("de", "es", None), (True, 117, pytest.approx(0.95**117)))
+
+
 def test_a_signal_on_its_cutoff_passes(spark):
     cutoffs = table(spark, "stratum string, cutoffs map<string, double>", [{"stratum": "a", "cutoffs": {"x": 0.5}}])
     rows = [{"lang": lang, "x": x, "base_failed": False} for lang, x in (("a", 0.5), ("a", 0.6), ("b", 0.7))]
