@@ -11,8 +11,9 @@ from hearthlog import vocabulary as v
 from hearthlog.functions import json
 from hearthlog.functions.text import quoted
 from hearthlog.operators.items import ITEMS, item
-from hearthlog.operators.numbering import SIGNAL_COLUMNS, numbering_steps
+from hearthlog.operators.numbering import SIGNAL_COLUMNS, numbering_steps, whole_numbering_sql
 from hearthlog.plans.evaluation import SqlStep, through_sql
+from hearthlog.plans.histories import WHOLE_HISTORY
 from hearthlog.plans.slices import fitted_width, sliced_sql
 from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE
 from hearthlog.schemas import EVENT_KEY
@@ -104,6 +105,13 @@ def number_sessions(
     return through_sql(signal_rows, *numbering_steps(carried, gap_seconds, slice_micros))
 
 
+def number_short_histories(signal_rows: DataFrame, gap_seconds: float | None = v.SESSION_GAP_SECONDS) -> DataFrame:
+    """``number_sessions`` without slices. Rows that are partitioned by appliance stay where they are."""
+    # With the carried columns in the order, several readers of the result need the same shuffle, which then runs once.
+    carried = [name for name in signal_rows.columns if name not in SIGNAL_COLUMNS]
+    return through_sql(signal_rows, lambda rows: whole_numbering_sql(rows, gap_seconds, carried))
+
+
 def label_activity(events: DataFrame) -> DataFrame:
     """Say of each event whether it shows a program running (true), an idle appliance (false) or neither (null)."""
     return signals(events).select(*EVENT_KEY, "label")

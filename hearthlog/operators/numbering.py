@@ -1,10 +1,10 @@
-"""Number runs and sessions without bringing an appliance's whole history into one task.
+"""Number runs and sessions without bringing a long history into one task.
 
 ``hearthlog.operators.activity.number_sessions`` states the rules. They form a chain: the state decides the run, the
 run decides the program, and all three decide the session. To hand the whole chain from one time slice to the next in
 a single step, each slice is cut into a few *parts* of which only the first event, the *head*, can depend on earlier
 slices. A slice counts the starts inside its parts by itself. One row per part then goes to a window over the
-appliance, which judges the heads, and the resulting offsets are joined back.
+appliance, which judges the heads, and the resulting offsets are joined back. Short histories need none of this.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from functools import partial
 
 from hearthlog.functions.time import to_micros
 from hearthlog.plans.evaluation import SqlStep
+from hearthlog.plans.histories import WHOLE_HISTORY
 from hearthlog.plans.slices import sliced_sql
 from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE
 from hearthlog.schemas import EVENT_KEY
@@ -31,6 +32,51 @@ def numbering_steps(carried: Sequence[str], gap_seconds: float | None, slice_mic
     ]
 
 
+def whole_numbering_sql(signals: str, gap_seconds: float | None, tie_breakers: Sequence[str] = ()) -> str:
+    """Add the same columns as ``numbering_steps`` in a single pass, for histories that each fit into a task."""
+    gap = "NULL" if gap_seconds is None else str(to_micros(gap_seconds))
+    history = f"{WHOLE_HISTORY} ORDER BY {', '.join(('ts', 'event', *tie_breakers))}"
+    earlier = f"{history} {BEFORE_HERE}"
+    stepped = f"""(
+        SELECT
+            *,
+            count(*) OVER ({earlier}) AS n_before,
+            last(ts) OVER ({earlier}) AS previous_ts,
+            last(label, true) OVER ({earlier}) AS state_before
+        FROM {signals}
+        WHERE appliance_id IS NOT NULL)"""
+
+    # An active first event is a run by itself, so the event after it inherits no program.
+    marked = f"""(
+        SELECT
+            *,
+            coalesce(label, state_before, false) AS is_active,
+            IF(n_before = 0, NULL, coalesce(state_before, false)) AS was_active,
+            is_active AND NOT was_active AS activates,
+            IF(activates OR n_before = 1 AND was_active OR reported_program IS NOT NULL, struct(reported_program), NULL)
+                AS news
+        FROM {stepped})"""
+
+    judged = f"""(
+        SELECT
+            *,
+            coalesce(news, news_before).reported_program AS active_program,
+            int(
+                activates AND previous_ts < ts
+                OR active_program != news_before.reported_program
+                OR is_active AND {_is_long_silence("previous_ts", "ts", gap)}
+            ) AS starts
+        FROM (SELECT *, last(news, true) OVER ({earlier}) AS news_before FROM {marked}))"""
+
+    return f"""
+        SELECT
+            * EXCEPT (n_before, state_before, activates, news, news_before, starts),
+            sum(int(activates)) OVER ({history} {UP_TO_HERE}) AS run_id,
+            sum(starts) OVER ({history} {UP_TO_HERE}) AS session_id,
+            sum(starts) OVER ({earlier}) AS previous_session_id
+        FROM {judged}"""
+
+
 def add_counts(left: str, right: str) -> str:
     """SQL for the sum of two counts of which each is null until it has anything to count."""
     return f"coalesce({left} + {right}, {left}, {right})"

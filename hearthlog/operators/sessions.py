@@ -1,6 +1,7 @@
 """Sessions: which programs ran on each appliance, when, with which values, and how they ended."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from hearthlog import vocabulary as v
 from hearthlog.functions import json
 from hearthlog.functions.text import last_segment
 from hearthlog.functions.time import SECOND, micros_between, to_micros
-from hearthlog.operators.activity import number_sessions, signals
+from hearthlog.operators.activity import number_sessions, number_short_histories, signals
 from hearthlog.operators.items import explode_items, of_appliances
 from hearthlog.operators.numbering import SIGNAL_COLUMNS
+from hearthlog.plans.histories import Histories, split_histories
 from hearthlog.plans.slices import fitted_width
 from hearthlog.plans.timeline import Timeline, running_sum
 
@@ -50,15 +52,46 @@ def merged_bounds() -> list[Column]:
 
 def summarise(bounded: DataFrame, *extras: Column, keys: Sequence[str] = SESSION_KEY) -> DataFrame:
     """Merge bounds into one row per session, with ``start_time`` and the ``extras`` aggregates."""
-    merged = bounded.groupBy(*keys).agg(*merged_bounds(), *extras).where("trigger_time IS NOT NULL")
+    # Whole histories arrive in the order of this hash, which leaves the aggregate's sort little to do.
+    groups = bounded.groupBy(F.xxhash64("appliance_id").alias("_hash"), *keys)
+    merged = groups.agg(*merged_bounds(), *extras).drop("_hash").where("trigger_time IS NOT NULL")
     return merged.withColumn("start_time", F.coalesce("run_time", "trigger_time"))
 
 
+def per_appliance(
+    events: DataFrame,
+    work: Callable[[DataFrame], DataFrame],
+    *carried: Column | str,
+    gap_seconds: float | None = v.SESSION_GAP_SECONDS,
+    work_if_short: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Number the events of appliances and give them to ``work``, which must treat each appliance by itself.
+
+    Short histories are worked on in the task that numbers them, with ``work_if_short`` if that is given. Long ones
+    are numbered in time slices.
+    """
+    histories, results = split_histories(of_appliances(events)), []
+    if histories.short is not None:
+        numbered = number_short_histories(_signals_by_appliance(histories, carried), gap_seconds)
+        results.append((work_if_short or work)(numbered))
+    if histories.long is not None:
+        numbered = number_sessions(session_signals(histories.long, *carried), fitted_width(histories.long), gap_seconds)
+        results.append(work(numbered))
+    return reduce(lambda short, long: short.unionByName(long), results)
+
+
+def _signals_by_appliance(histories: Histories, carried: Sequence[Column | str]) -> DataFrame:
+    """Items that are shuffled anyway are parsed afterwards, where tasks are even whatever the sizes of the files."""
+    if "data" in (name for name in carried if isinstance(name, str)):
+        return session_signals(histories.short.repartition(histories.n_tasks, "appliance_id"), *carried)
+    return session_signals(histories.short, *carried).repartition(histories.n_tasks, "appliance_id")
+
+
 def session_events(
     events: DataFrame, *carried: Column | str, gap_seconds: float | None = v.SESSION_GAP_SECONDS
 ) -> DataFrame:
     """All events of appliances, numbered and with their bounds."""
-    return with_bounds(number_sessions(session_signals(events, *carried), fitted_width(events), gap_seconds))
+    return per_appliance(events, with_bounds, *carried, gap_seconds=gap_seconds)
 
 
 def sessions(events: DataFrame, gap_seconds: float = v.SESSION_GAP_SECONDS) -> DataFrame:
@@ -73,9 +106,12 @@ def sessions(events: DataFrame, gap_seconds: float = v.SESSION_GAP_SECONDS) -> D
 
 def last_values(events: DataFrame, gap_seconds: float = v.SESSION_GAP_SECONDS) -> DataFrame:
     """Per session and item key, the last ``value`` and the bounds of the events that report it."""
-    active = session_events(events, "data", gap_seconds=gap_seconds).where("is_active")
+    return per_appliance(events, _last_values, "data", gap_seconds=gap_seconds)
+
+
+def _last_values(numbered: DataFrame) -> DataFrame:
     return (
-        explode_items(active)
+        explode_items(with_bounds(numbered).where("is_active"))
         .groupBy(*SESSION_KEY, "item_key")
         .agg(F.max_by("value", F.struct("ts", "event")).alias("value"), *merged_bounds())
     )

@@ -54,6 +54,20 @@ def fetch(rows: DataFrame) -> list[dict]:
     return rows_of(rows.toArrow())
 
 
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    return session
+
+
+def final_plan(rows: DataFrame, capsys) -> str:
+    """The plan by which the rows were in fact computed."""
+    rows.collect()
+    rows.explain()
+    return capsys.readouterr().out.split("== Initial Plan ==")[0]
+
+
 def side_by_side(work: Callable, names) -> dict[str, Future]:
     """Run ``work`` for each name. Jobs on tiny data mostly wait, so several at once finish much sooner."""
     with ThreadPoolExecutor(8) as pool:
