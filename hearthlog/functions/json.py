@@ -51,6 +51,19 @@ def parse_flat_object(text: str) -> str:
     return fields(f"IF({nothing_can_follow}, try_parse_json({_marked(text)}), {_unwrapped(_wrapped(text))})")
 
 
+def inside_braces(text: str) -> str:
+    """The fields of a valid JSON object as they are spelled."""
+    cut = f"string(substring(binary({text}), 2, octet_length({text}) - 2))"
+    found = rf"regexp_extract({text}, r'(?s)\{{(.*)\}}')"
+    return f"IF(startswith({text}, '{{') AND endswith({text}, '}}'), {cut}, {found})"
+
+
+def merge_objects(insides: str) -> str:
+    """One object from an array of non-empty ``inside_braces``. The session must allow repeated keys; the last wins."""
+    whole = f"concat('{{', array_join({insides}, ','), '}}')"
+    return f"parse_json(transform(array({whole}), _whole -> {_marked('_whole')})[0])"
+
+
 def fields(value: str) -> str:
     """The fields of an object as a map, or null for any other value."""
     return f"try_cast({value} AS {_OBJECT})"

@@ -16,6 +16,7 @@ from hearthlog.operators.numbering import SIGNAL_COLUMNS
 from hearthlog.plans.histories import Histories, split_histories
 from hearthlog.plans.slices import fitted_width
 from hearthlog.plans.timeline import Timeline, running_sum
+from hearthlog.session import configure
 
 SESSION_KEY = ("appliance_id", "session_id")
 SESSION_COLUMNS = (*SESSION_KEY, "trigger_time", "start_time", "end_time", "program")
@@ -126,8 +127,21 @@ def session_details(events: DataFrame, gap_seconds: float = v.SESSION_GAP_SECOND
 
 def sessions_with_details(events: DataFrame, gap_seconds: float = v.SESSION_GAP_SECONDS) -> DataFrame:
     """``sessions``, with each one's ``session_details`` as a JSON object that has one field per key."""
+    configure(events.sparkSession)
+    return per_appliance(events, _details_by_key, "data", gap_seconds=gap_seconds, work_if_short=_details_by_text)
+
+
+def _details_by_text(numbered: DataFrame) -> DataFrame:
+    """Join each session's items in time order and parse them as one object. The session must fit into memory."""
+    reports = F.collect_list(F.struct("ts", "event", F.expr(json.inside_braces("data")).alias("items")))
+    summary = summarise(with_bounds(numbered).where("is_active AND has_items"), reports.alias("reports"))
+    details = F.expr(json.write(json.merge_objects("sort_array(reports).items")))
+    return summary.select(*SESSION_COLUMNS, details.alias("session_details"))
+
+
+def _details_by_key(numbered: DataFrame) -> DataFrame:
     details = F.expr(json.write("to_variant_object(map_from_entries(collect_list(struct(item_key, value))))"))
-    summary = summarise(last_values(events, gap_seconds), details.alias("session_details"))
+    summary = summarise(_last_values(numbered), details.alias("session_details"))
     return summary.select(*SESSION_COLUMNS, "session_details")
 
 

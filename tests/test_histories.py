@@ -34,3 +34,15 @@ def test_a_fleet_of_short_and_long_histories_is_numbered_alike(spark, odd_captur
     shown = ("appliance_id", "event", "ts", "is_active", "run_id", "active_program", "session_id")
     assert_same_rows(session_events(mixed).select(*shown), [row for row in expected.session_ids if row["appliance_id"]])
     assert_same_rows(sessions_with_details(mixed), sessions_with_details(sliced))
+
+
+def test_details_are_merged_without_a_row_per_item(spark, capsys):
+    # Oddly spelled and deliberately broken JSON, made up for the test.
+    texts = [' {"a":1,"b":{"x":"}"},"é":1e2}\n', '{"c":[1', "{ }", '{"a":9}{"d":2}']
+    texts += ['{"a":null,"\\u0062":{"y":"😀"}}']
+    rows = [event("hob", 0, v.STATUS, {v.OPERATION_STATE: v.RUN})]
+    rows += [event("hob", seconds, v.NOTIFY) | {"data": text} for seconds, text in enumerate(texts, 1)]
+    found = sessions_with_details(events(spark.newSession(), rows[::-1]))
+    assert "item_key" not in final_plan(found, capsys)
+    details = json.loads(found.first().session_details)
+    assert details == {v.OPERATION_STATE: v.RUN, "a": None, "b": {"y": "😀"}, "é": 100}
