@@ -76,6 +76,12 @@ def activity_steps(slice_micros: int) -> list[SqlStep]:
     return [fill_slices, link_slices]
 
 
+def whole_activity_sql(signal_rows: str) -> str:
+    """``activity_steps`` in a single pass, for histories that each fit into a task."""
+    state = f"last(label, true) OVER ({WHOLE_HISTORY} ORDER BY ts, event {UP_TO_HERE})"
+    return f"SELECT *, coalesce({state}, false) AS is_active FROM {signal_rows} WHERE appliance_id IS NOT NULL"
+
+
 def signals(events: DataFrame) -> DataFrame:
     """Add ``label`` and the items behind it, parsing each event once.
 

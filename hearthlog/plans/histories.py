@@ -60,3 +60,14 @@ def split_histories(events: DataFrame) -> Histories:
         return Histories(events, None, n_tasks)
     is_long = F.col("appliance_id").isin(long_ids)
     return Histories(events.where(~is_long), events.where(is_long), n_tasks)
+
+
+def split_histories_sql(spark: SparkSession, events: str) -> tuple[str, str]:
+    """Queries for the events of the short and of the long histories, told apart by their rows whenever they run."""
+    most_rows = _history_limit(spark) // _ROW_BYTES
+    long_ids = f"SELECT appliance_id FROM ({events}) GROUP BY appliance_id HAVING count(*) > {most_rows}"
+
+    def joined(how: str) -> str:
+        return f"SELECT /*+ BROADCAST(ids) */ * FROM ({events}) {how} JOIN ({long_ids}) AS ids USING (appliance_id)"
+
+    return joined("LEFT ANTI"), joined("LEFT SEMI")

@@ -1,12 +1,15 @@
 """The five views through which SQL users see the event table."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
-from hearthlog.operators.activity import activity_steps, signals_sql
+from hearthlog.operators.activity import activity_steps, signals_sql, whole_activity_sql
 from hearthlog.operators.alerts import alert_interval_steps
-from hearthlog.operators.numbering import numbering_steps
+from hearthlog.operators.numbering import numbering_steps, whole_numbering_sql
 from hearthlog.operators.registry import appliance_types_sql
 from hearthlog.plans.evaluation import SqlStep, as_one_query
+from hearthlog.plans.histories import split_histories_sql
 from hearthlog.plans.slices import slice_width
 from hearthlog.vocabulary import SESSION_GAP_SECONDS
 
@@ -64,16 +67,22 @@ class Views:
 
     def _queries(self, events: str, snapshot_folder: str) -> list[str]:
         width = slice_width(self.spark)
+        short, long = split_histories_sql(self.spark, events)
+
+        def events_with(columns: str, whole: SqlStep, sliced: list[SqlStep]) -> str:
+            def shown(rows: str) -> str:
+                return f"SELECT appliance_id, event, ts, data, {columns} FROM {rows}"
 
-        def events_with(columns: str) -> SqlStep:
-            return lambda rows: f"SELECT appliance_id, event, ts, data, {columns} FROM {rows}"
+            of_short = as_one_query(short, signals_sql, whole, shown)
+            return f"({of_short}) UNION ALL ({as_one_query(long, signals_sql, *sliced, shown)})"
 
+        whole_numbering = partial(whole_numbering_sql, gap_seconds=SESSION_GAP_SECONDS)
         numbering = numbering_steps(["data"], SESSION_GAP_SECONDS, width)
         return [
             as_one_query(events, appliance_types_sql),
             as_one_query(events, *alert_interval_steps(width)),
-            as_one_query(events, signals_sql, *activity_steps(width), events_with("is_active")),
-            as_one_query(events, signals_sql, *numbering, events_with("is_active, session_id")),
+            events_with("is_active", whole_activity_sql, activity_steps(width)),
+            events_with("is_active, session_id", whole_numbering, numbering),
             f"SELECT * FROM parquet.`{snapshot_folder}`",
         ]
 

@@ -46,3 +46,13 @@ def test_details_are_merged_without_a_row_per_item(spark, capsys):
     assert "item_key" not in final_plan(found, capsys)
     details = json.loads(found.first().session_details)
     assert details == {v.OPERATION_STATE: v.RUN, "a": None, "b": {"y": "😀"}, "é": 100}
+
+
+def test_the_views_slice_only_long_histories(spark, odd_capture, expected, capsys):
+    lengths = sorted(len(members) for _, members in grouped(expected.session_ids, "appliance_id"))
+    session = session_with(spark, {HISTORY_BYTES_SETTING: 128 * lengths[len(lengths) * 3 // 4]})
+    publish.publish_views(copy_of_events(Capture(session, odd_capture)))
+    for view in ("v_raw_events_active", "v_raw_events_session_id"):
+        rows = session.table(view).drop("data")
+        assert_same_rows(rows, expected.session_ids)
+        assert "LeftAnti" in final_plan(rows, capsys)
