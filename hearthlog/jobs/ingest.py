@@ -12,7 +12,7 @@ from hearthlog.operators.decoding import MALFORMED, OK, decode_log_lines, missin
 from hearthlog.operators.payloads import event_columns, first_per_key, rejected_events, with_items
 from hearthlog.operators.registry import appliance_registry, decode_listings
 from hearthlog.schemas import EVENT_KEY
-from hearthlog.session import cached, materialize
+from hearthlog.session import materialize
 from hearthlog.sources.archive import read_archive_lines
 from hearthlog.storage.database import DatabaseTable
 from hearthlog.storage.event_table import EventTable
@@ -43,9 +43,10 @@ def append_events(
     if isinstance(table, DatabaseTable):
         problem = F.coalesce(problem, table.refusal(instant("received_at")))
     judged = with_items(envelopes).withColumn("problem", problem)
-    with cached(judged.select(*_as_event(), "seq", "problem", as_record(*envelopes.columns))) as rows:
-        quarantine.add(rows, label)
-        table.append(rows.where("problem IS NULL"), "seq")
+    # Within a merged micro-batch a cache of these rows goes unused, and each reader would parse them again.
+    rows = materialize(judged.select(*_as_event(), "seq", "problem", as_record(*envelopes.columns)))
+    quarantine.add(rows, label)
+    table.append(rows.where("problem IS NULL"), "seq")
 
 
 def export_database(envelopes: DataFrame, url: str, quarantine: Quarantine, name: str = "events") -> DatabaseTable:

@@ -94,7 +94,9 @@ def parse_stream_frames(frames: DataFrame) -> DataFrame:
     """
 
     def values_of(field: str) -> str:
-        return f"transform(regexp_extract_all(frame, '(?dm)^{field}:(.*)$'), value -> {_trimmed('value')})"
+        # A pattern that begins with plain text is found much faster than one that begins with an anchor.
+        lines = rf"regexp_extract_all(concat('\n', frame), '\n{field}:(?d)(.*)')"
+        return f"transform({lines}, value -> {_trimmed('value')})"
 
     data_values = f"filter({values_of('data')}, value -> value != '')"
     split = evaluate_once(

@@ -16,20 +16,25 @@ from hearthlog.storage.task_files import write_lines
 from hearthlog.storage.versions import VersionedFolder
 
 
-def _payload_field(name: str) -> Column:
-    """The text that adds a non-empty object to a line. In valid JSON a line break can only be white space."""
-    on_one_line = f"regexp_replace({name}, '[\\r\\n]', ' ')"
-    return F.expr(f"""IF(size({json.parse_object(name)}) > 0, concat(',"{name}":', {on_one_line}), '')""")
+def _payload_field(name: str, envelopes: DataFrame) -> Column:
+    """The text that adds a non-empty object to a line. In valid JSON a line break can only be white space.
+
+    What a decoder has found to be an object, as ``has_data`` or ``has_error`` says, is not parsed again.
+    """
+    on_one_line = rf"replace(replace({name}, '\r', ' '), '\n', ' ')"
+    is_decoded = f"has_{name}" if f"has_{name}" in envelopes.columns else "false"
+    has_fields = f"""IF({is_decoded}, contains({name}, '"'), size({json.parse_object(name)}) > 0)"""
+    return F.expr(f"""IF({has_fields}, concat(',"{name}":', {on_one_line}), '')""")
 
 
-def _line() -> Column:
+def _line(envelopes: DataFrame) -> Column:
     header = F.to_json(F.struct("appliance_id", "event"), {"ignoreNullFields": "false"})
     return F.concat(
         F.rtrim(header, F.lit("}")),
         F.lit(',"timestamp":'),
         F.expr(json.plain_decimal("received_at")),
-        _payload_field("data"),
-        _payload_field("error"),
+        _payload_field("data", envelopes),
+        _payload_field("error", envelopes),
         F.lit("}"),
     )
 
@@ -58,7 +63,8 @@ class EventLog:
             return
 
         day = utc_date(instant("received_at")).cast("string")
-        placed = envelopes.withColumn("log", F.concat(F.format_string("feed_id=%s/log_date=", "feed_id"), day))
+        feed = F.coalesce(F.col("feed_id").cast("string"), F.lit("null"))
+        placed = envelopes.withColumn("log", F.concat(F.lit("feed_id="), feed, F.lit("/log_date="), day))
         sizes = placed.groupBy("log").agg(F.ceil(F.count("*") / self.lines_per_file).alias("n_files"))
         with cached(sizes.where("n_files > 1 OR log IS NULL")) as special:
             if special.where("log IS NULL").count():
@@ -67,8 +73,8 @@ class EventLog:
             timed = Lookup(special, "log").join(placed.where("log IS NOT NULL"), "left", spread_by=["received_at"])
             name = f"{base.number if base else 0:012}-{sha256(label.encode()).hexdigest()[:8]}"
             part = F.pmod(F.hash("received_at"), F.coalesce("n_files", F.lit(1)))
-            path = F.format_string(f"%s/{name}-%d.jsonl", "log", part)
-            lines = timed.select(path.alias("path"), "seq", _line().alias("line"))
+            path = F.concat("log", F.lit(f"/{name}-"), part.cast("string"), F.lit(".jsonl"))
+            lines = timed.select(path.alias("path"), "seq", _line(envelopes).alias("line"))
             write_lines(lines.repartition("path").sortWithinPartitions("path", "seq"), self.folder)
         self._writes.commit(base, [], label=label)
 

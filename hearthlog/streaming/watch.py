@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hearthlog.jobs.publish import publish_views
 from hearthlog.operators.decoding import POLL, merge_feeds
 from hearthlog.operators.health import count_events
-from hearthlog.session import cached
+from hearthlog.session import materialize
 from hearthlog.storage.appends import DailyTable
 from hearthlog.storage.keyed_table import KeyedTable
 from hearthlog.storage.quarantine import Quarantine, as_record
@@ -76,9 +76,10 @@ def stream_events(
         )
         decoded = batch.where("problem IS NULL").drop("problem", "raw")
         polled = F.col("source") == POLL
-        with cached(answered.keep_new(decoded.where(polled), label).distinct()) as answers:
-            envelopes = decoded.where(~polled).unionByName(answers)
-            deliver(envelopes.withColumn("seq", F.struct(polled.alias("polled"), "source_id")), label)
+        # A cache would keep all partitions of the shuffle, however small, and each sink would run a task for every one.
+        answers = materialize(answered.keep_new(decoded.where(polled), label).distinct())
+        envelopes = decoded.where(~polled).unionByName(answers)
+        deliver(envelopes.withColumn("seq", F.struct(polled.alias("polled"), "source_id")), label)
 
     return start_batches(merge_feeds(frames, responses, appliance_id), handle, f"{folder}/checkpoint", flush_seconds)
 
