@@ -12,6 +12,15 @@ from hearthlog.streaming.watch import stream_events
 from tests.builders import event, events, final_plan, session_with
 
 
+def test_events_that_name_no_deciding_key_are_labelled_without_parsing(spark, monkeypatch):
+    guarded = f"IF(contains(data, 'Temperature'), raise_error('parsed'), {activity.ITEMS})"
+    monkeypatch.setattr(activity, "ITEMS", guarded)
+    running = event("hob", 1, v.STATUS, {v.OPERATION_STATE: v.RUN})
+    escaped = running | {"data": running["data"].replace("Operation", "\\u004fperation")}
+    labelled = activity.label_activity(events(spark, [event("hob", 0, v.NOTIFY, {"Temperature": 20}), escaped]))
+    assert [row.label for row in labelled.orderBy("ts").collect()] == [None, True]
+
+
 def test_a_live_batch_reaches_the_table_parsed_and_in_few_partitions(spark, odd_capture, tmp_path, monkeypatch, capsys):
     session = session_with(spark, {WAVES_SETTING: 1, "spark.sql.shuffle.partitions": 200})
     store, seen = Store(session, str(tmp_path / "store")), []
