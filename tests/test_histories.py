@@ -56,3 +56,12 @@ def test_the_views_slice_only_long_histories(spark, odd_capture, expected, capsy
         rows = session.table(view).drop("data")
         assert_same_rows(rows, expected.session_ids)
         assert "LeftAnti" in final_plan(rows, capsys)
+
+
+def test_more_events_make_more_tasks_and_not_larger_ones(spark):
+    session = session_with(spark, {TASK_BYTES_SETTING: 130 * 1000})
+    fleet = session.range(6000 * spark.sparkContext.defaultParallelism).selectExpr(
+        "string(id DIV 10) AS appliance_id", "'NOTIFY' AS event", "timestamp_seconds(id) AS ts", "'{}' AS data"
+    )
+    loads = session_events(fleet).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("session_id"))
+    assert max(column(fetch(loads), "n")) < 1500
