@@ -65,3 +65,16 @@ def test_more_events_make_more_tasks_and_not_larger_ones(spark):
     )
     loads = session_events(fleet).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("session_id"))
     assert max(column(fetch(loads), "n")) < 1500
+
+
+def check_tasks_are_sized(name, spark, odd_capture, expected, capsys):
+    result = all_queries()[name](session_with(spark, {TASK_BYTES_SETTING: 40_000}), odd_capture)
+    assert_same_rows(result, getattr(expected, name))
+    plan = final_plan(result, capsys)
+    n_tasks = int(re.search(r"hashpartitioning\(appliance_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+    assert n_tasks >= 128 * sum(bool(row["appliance_id"]) for row in expected.session_ids) / 40_000
+    assert plan.count("FileScan") == 1
+
+
+def test_remaining_times_are_judged_from_one_scan_in_sized_tasks(spark, odd_capture, expected, capsys):
+    check_tasks_are_sized("remaining_time_accuracy", spark, odd_capture, expected, capsys)
