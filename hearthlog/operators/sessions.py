@@ -199,7 +199,7 @@ def session_outcomes(events: DataFrame, gap_seconds: float = v.SESSION_GAP_SECON
     That is aborted, open (nothing has followed yet), split (another session took over), connection, finished, error
     or stopped.
     """
-    return session_endings(session_events(events, *ending_signals(), gap_seconds=gap_seconds))
+    return per_appliance(events, session_endings, *ending_signals(), gap_seconds=gap_seconds)
 
 
 def session_gap_sensitivity(events: DataFrame, gaps: Sequence[int] = (900, 1800, 3600, 5400, 10800)) -> DataFrame:

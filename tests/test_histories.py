@@ -78,3 +78,7 @@ def check_tasks_are_sized(name, spark, odd_capture, expected, capsys):
 
 def test_remaining_times_are_judged_from_one_scan_in_sized_tasks(spark, odd_capture, expected, capsys):
     check_tasks_are_sized("remaining_time_accuracy", spark, odd_capture, expected, capsys)
+
+
+def test_outcomes_are_found_from_one_scan_in_sized_tasks(spark, odd_capture, expected, capsys):
+    check_tasks_are_sized("session_outcomes", spark, odd_capture, expected, capsys)
