@@ -13,7 +13,7 @@ from hearthlog.functions.text import quoted
 from hearthlog.operators.items import ITEMS, item
 from hearthlog.operators.numbering import SIGNAL_COLUMNS, numbering_steps, whole_numbering_sql
 from hearthlog.plans.evaluation import SqlStep, through_sql
-from hearthlog.plans.histories import WHOLE_HISTORY
+from hearthlog.plans.histories import WHOLE_HISTORY, tasks_for_rows
 from hearthlog.plans.slices import fitted_width, sliced_sql
 from hearthlog.plans.timeline import BEFORE_HERE, UP_TO_HERE
 from hearthlog.schemas import EVENT_KEY
@@ -93,11 +93,15 @@ def signals(events: DataFrame) -> DataFrame:
 
 
 def number_sessions(
-    signal_rows: DataFrame, slice_micros: int, gap_seconds: float | None = v.SESSION_GAP_SECONDS
+    signal_rows: DataFrame,
+    slice_micros: int,
+    gap_seconds: float | None = v.SESSION_GAP_SECONDS,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Place each row of ``signals`` in its appliance's history. All input columns are shuffled, so select first.
 
-    ``slice_micros`` comes from ``fitted_width``. The added columns are:
+    ``slice_micros`` comes from ``fitted_width``. Without ``n_tasks``, Spark sizes the tasks by the compressed shuffle,
+    which lets each grow to millions of rows. The added columns are:
 
     - ``is_active``: the latest label, or false before the first one.
     - ``run_id``: how often the appliance has gone from idle to active. If its very first event is active, that event
@@ -110,7 +114,7 @@ def number_sessions(
     - ``previous_ts``, ``was_active`` and ``previous_session_id``: the values of the event before.
     """
     carried = [name for name in signal_rows.columns if name not in SIGNAL_COLUMNS]
-    return through_sql(signal_rows, *numbering_steps(carried, gap_seconds, slice_micros))
+    return through_sql(signal_rows, *numbering_steps(carried, gap_seconds, slice_micros, n_tasks))
 
 
 def number_short_histories(signal_rows: DataFrame, gap_seconds: float | None = v.SESSION_GAP_SECONDS) -> DataFrame:
@@ -131,13 +135,16 @@ def activity_state(events: DataFrame) -> DataFrame:
     return through_sql(label_activity(events), *activity_steps(width)).select(*EVENT_KEY, "is_active")
 
 
+def _number_events(events: DataFrame, gap_seconds: float | None) -> DataFrame:
+    n_tasks = tasks_for_rows(events.sparkSession, events.count())
+    return number_sessions(signals(events).select(*SIGNAL_COLUMNS), fitted_width(events), gap_seconds, n_tasks)
+
+
 def active_programs(events: DataFrame) -> DataFrame:
     """Number each appliance's stretches of activity and carry the running program forward within them."""
-    numbered = number_sessions(signals(events).select(*SIGNAL_COLUMNS), fitted_width(events), gap_seconds=None)
-    return numbered.select(*EVENT_KEY, "is_active", "run_id", "active_program")
+    return _number_events(events, gap_seconds=None).select(*EVENT_KEY, "is_active", "run_id", "active_program")
 
 
 def session_ids(events: DataFrame, gap_seconds: float = v.SESSION_GAP_SECONDS) -> DataFrame:
     """Assign every event to a session. Late events can renumber sessions, so the id is not a lasting key."""
-    numbered = number_sessions(signals(events).select(*SIGNAL_COLUMNS), fitted_width(events), gap_seconds)
-    return numbered.select(*EVENT_KEY, "is_active", "session_id")
+    return _number_events(events, gap_seconds).select(*EVENT_KEY, "is_active", "session_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthlog.functions.time import DAY, SECOND, date_of_day, micros_between, micros_in_period, period_number
 from hearthlog.operators.sessions import SESSION_KEY
+from hearthlog.plans.histories import tasks_for_rows
 from hearthlog.plans.joins import Lookup, explode_range, nearest_join
 from hearthlog.plans.timeline import Timeline, following, running_sum, up_to_here
 from hearthlog.session import materialize
@@ -22,7 +23,8 @@ _COUNTED = {
 def connections(log: DataFrame, horizon: Column) -> DataFrame:
     """The times from ``ts`` to ``until`` in which each feed's stream was open. The last may reach the ``horizon``."""
     turns = log.where(F.col("action").isin(*_ENDS_CONNECTION)).select("feed_id", "ts", "entry_id", "action")
-    spans = Timeline(["feed_id"], ("ts", "entry_id")).scan(turns, until=following("ts"))
+    n_tasks = tasks_for_rows(log.sparkSession, turns.count())
+    spans = Timeline(["feed_id"], ("ts", "entry_id"), n_tasks=n_tasks).scan(turns, until=following("ts"))
     # A repeated entry follows its twin at once, and so adds only a span of no length.
     opened = spans.where("action = 'opened'").select("feed_id", "ts", F.coalesce("until", horizon).alias("until"))
     return opened.where("until > ts")
@@ -76,14 +78,16 @@ def session_blind_spots(outcomes: DataFrame, registry: DataFrame, log: DataFrame
     is_observed = F.expr("(ts <= trigger_time AND span_end <= until) <=> true AS is_observed")
     spans = materialize(spans.select(*shown, "trigger_time", "span_end", is_observed))
 
-    totals = Timeline(["feed_id"], ["ts"]).scan(
-        materialize(connections(log, horizon)), total=running_sum(micros_between("ts", "until"))
-    )
+    opened = materialize(connections(log, horizon))
+    n_tasks = tasks_for_rows(log.sparkSession, opened.count() + 2 * spans.count())
+    timeline = Timeline(["feed_id"], ["ts"], n_tasks=n_tasks)
+    totals = timeline.scan(opened, total=running_sum(micros_between("ts", "until")))
     ends = spans.where("is_observed").selectExpr(*shown, "stack(2, -1, trigger_time, 1, span_end) AS (sign, moment)")
-    ends = nearest_join(ends, totals, ["feed_id"], "moment", ["ts"], ahead=False)
+    ends = nearest_join(ends, totals, ["feed_id"], "moment", ["ts"], ahead=False, n_tasks=n_tasks)
     connected = F.col("match.total") - F.greatest(micros_between("moment", "match.until"), F.lit(0))
     unconnected = F.unix_micros("moment") - F.coalesce(connected, F.lit(0))
-    blind = ends.groupBy(*shown).agg((F.sum(F.col("sign") * unconnected) / SECOND).alias("blind_seconds"))
+    both_ends = ends.repartition(n_tasks, *SESSION_KEY).groupBy(*shown)
+    blind = both_ends.agg((F.sum(F.col("sign") * unconnected) / SECOND).alias("blind_seconds"))
     return blind.unionByName(spans.where("NOT is_observed").select(*shown), allowMissingColumns=True).selectExpr(
         "*", "CASE sign(blind_seconds) WHEN 0 THEN 'full' WHEN 1 THEN 'interrupted' ELSE 'unknown' END AS coverage"
     )

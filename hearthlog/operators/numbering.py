@@ -23,11 +23,13 @@ SIGNAL_COLUMNS = (*EVENT_KEY, "label", "reported_program")
 _EARLIER_PARTS = f"PARTITION BY appliance_id ORDER BY last_ts, part_no {BEFORE_HERE}"
 
 
-def numbering_steps(carried: Sequence[str], gap_seconds: float | None, slice_micros: int) -> list[SqlStep]:
-    """The steps that number signals, keeping their ``carried`` columns."""
+def numbering_steps(
+    carried: Sequence[str], gap_seconds: float | None, slice_micros: int, n_tasks: int | None = None
+) -> list[SqlStep]:
+    """The steps that number signals, keeping their ``carried`` columns. Spark chooses ``n_tasks`` if it is None."""
     gap = "NULL" if gap_seconds is None else str(to_micros(gap_seconds))
     return [
-        partial(_count_inside_parts, carried=carried, gap=gap, slice_micros=slice_micros),
+        partial(_count_inside_parts, carried=carried, gap=gap, slice_micros=slice_micros, n_tasks=n_tasks),
         partial(_add_offsets, carried=carried, gap=gap),
     ]
 
@@ -86,7 +88,7 @@ def _is_long_silence(start: str, end: str, gap: str) -> str:
     return f"(unix_micros({end}) - unix_micros({start}) > {gap}) <=> true"
 
 
-def _count_inside_parts(signals: str, carried: Sequence[str], gap: str, slice_micros: int) -> str:
+def _count_inside_parts(signals: str, carried: Sequence[str], gap: str, slice_micros: int, n_tasks: int | None) -> str:
     # Carried columns are in the order so that both readers of the slices need the same shuffle, which then runs once.
     in_slice = f"PARTITION BY slice, appliance_id ORDER BY {', '.join(('ts', 'event', *carried))}"
     earlier = f"{in_slice} {BEFORE_HERE}"
@@ -96,7 +98,7 @@ def _count_inside_parts(signals: str, carried: Sequence[str], gap: str, slice_mi
             count(*) OVER ({earlier}) + 1 AS row_no,
             last(ts) OVER ({earlier}) AS ts_before,
             last(label, true) OVER ({earlier}) AS state_before
-        FROM {sliced_sql(signals, slice_micros, "appliance_id")})"""
+        FROM {sliced_sql(signals, slice_micros, "appliance_id", n_tasks=n_tasks)})"""
 
     # A slice is settled once it is past its first event and has seen a label. From there on it knows where runs begin.
     # News of the program is a report of one, or a new run that clears it.

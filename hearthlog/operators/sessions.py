@@ -69,15 +69,15 @@ def per_appliance(
     """Number the events of appliances and give them to ``work``, which must treat each appliance by itself.
 
     Short histories are worked on in the task that numbers them, with ``work_if_short`` if that is given. Long ones
-    are numbered in time slices.
+    are numbered in time slices. Either way, more events make more tasks and not larger ones.
     """
     histories, results = split_histories(of_appliances(events)), []
     if histories.short is not None:
         numbered = number_short_histories(_signals_by_appliance(histories, carried), gap_seconds)
         results.append((work_if_short or work)(numbered))
     if histories.long is not None:
-        numbered = number_sessions(session_signals(histories.long, *carried), fitted_width(histories.long), gap_seconds)
-        results.append(work(numbered))
+        rows, width = session_signals(histories.long, *carried), fitted_width(histories.long, histories.slice_rows)
+        results.append(work(number_sessions(rows, width, gap_seconds, histories.n_long_tasks)))
     return reduce(lambda short, long: short.unionByName(long), results)
 
 

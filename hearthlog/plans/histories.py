@@ -23,14 +23,22 @@ WHOLE_HISTORY = "PARTITION BY xxhash64(appliance_id), appliance_id"
 # About what an event takes up in memory besides its items.
 _ROW_BYTES = 128
 
+# Slices are dealt out by their hashes, which loads tasks evenly only if each gets several.
+_SLICES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class Histories:
-    """The events of ``short`` histories, enough for ``n_tasks``, and those of the ``long`` ones if there are any."""
+    """The events of ``short`` histories, enough for ``n_tasks``, and those of the ``long`` ones if there are any.
+
+    Long ones that were measured are enough for ``n_long_tasks``, in slices of no more than ``slice_rows``.
+    """
 
     short: DataFrame | None
     long: DataFrame | None
     n_tasks: int = 1
+    n_long_tasks: int | None = None
+    slice_rows: int | None = None
 
 
 def _history_limit(spark: SparkSession) -> int:
@@ -39,6 +47,20 @@ def _history_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(HISTORY_BYTES_SETTING, str(default)))
 
 
+def _task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+
+
+def _tasks_for_bytes(spark: SparkSession, n_bytes: int | None) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil((n_bytes or 1) / (cores * _task_bytes(spark)))
+
+
+def tasks_for_rows(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks it takes to sort so many narrow rows in shares of ``spark.hearthlog.taskBytes`` at most."""
+    return _tasks_for_bytes(spark, n_rows * _ROW_BYTES)
+
+
 def split_histories(events: DataFrame) -> Histories:
     """Measure the histories in one scan. Only the ids of the long ones reach the application.
 
@@ -50,16 +72,18 @@ def split_histories(events: DataFrame) -> Histories:
         return Histories(None, events)
     size = F.sum(F.coalesce(F.octet_length("data"), F.lit(0)) + _ROW_BYTES)
     sizes = events.groupBy("appliance_id").agg(size.alias("size"))
-    short_bytes, long_ids = sizes.selectExpr(
-        f"sum(size) FILTER (WHERE size <= {limit})", f"collect_list(appliance_id) FILTER (WHERE size > {limit})"
+    short_bytes, long_bytes, long_ids = sizes.selectExpr(
+        f"sum(size) FILTER (WHERE size <= {limit})",
+        f"sum(size) FILTER (WHERE size > {limit})",
+        f"collect_list(appliance_id) FILTER (WHERE size > {limit})",
     ).first()
-    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
-    cores = spark.sparkContext.defaultParallelism
-    n_tasks = cores * math.ceil((short_bytes or 1) / (cores * task_bytes))
+    n_tasks = _tasks_for_bytes(spark, short_bytes)
     if not long_ids:
         return Histories(events, None, n_tasks)
     is_long = F.col("appliance_id").isin(long_ids)
-    return Histories(events.where(~is_long), events.where(is_long), n_tasks)
+    n_long_tasks = _tasks_for_bytes(spark, long_bytes)
+    slice_rows = math.ceil(_task_bytes(spark) / (_SLICES_PER_TASK * _ROW_BYTES))
+    return Histories(events.where(~is_long), events.where(is_long), n_tasks, n_long_tasks, slice_rows)
 
 
 def split_histories_sql(spark: SparkSession, events: str) -> tuple[str, str]:

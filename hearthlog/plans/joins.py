@@ -81,6 +81,7 @@ def nearest_join(
     ahead: bool,
     name: str = "match",
     slice_micros: int | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Give each probe the nearest target of its key, without forming any other pair.
 
@@ -93,6 +94,7 @@ def nearest_join(
         ahead: Whether to take the first target at or after the probe, or else the last one at or before it.
         name: The struct column in which the target's other columns arrive; null where there is no target.
         slice_micros: The length of the time slices, if not the usual one.
+        n_tasks: How many tasks share the rows of both sides, if that is not left to Spark.
     """
     time, *tie_breakers = target_order
     rest = [column for column in targets.columns if column not in (*on, *target_order)]
@@ -106,6 +108,6 @@ def nearest_join(
     marked_probes = probes.select("*", F.col(probe_time).alias("_time"), F.lit(not ahead).alias("_side"))
     both = marked_probes.unionByName(marked_targets, allowMissingColumns=True)
     slice_by = time_slice(slice_micros or slice_width(probes.sparkSession), "_time")
-    timeline = Timeline(on, ("_time", "_side", "_target"), slice_by, backwards=ahead)
+    timeline = Timeline(on, ("_time", "_side", "_target"), slice_by, backwards=ahead, n_tasks=n_tasks)
     matched = timeline.scan(both, _nearest=last_known("_target"))
     return matched.where(F.col("_target").isNull()).select(*probes.columns, F.col("_nearest").alias(name))

@@ -32,17 +32,20 @@ def slice_width(spark: SparkSession) -> int:
     return min(max(DAY // (2 * spark.sparkContext.defaultParallelism), 20 * SECOND), HOUR)
 
 
-def fitted_width(events: DataFrame) -> int:
+def fitted_width(events: DataFrame, most_rows: int | None = None) -> int:
     """The setting, or else the longest slice in which no appliance has too many events, even during a burst.
 
     Finding it reads two columns, usually once, and operators that are given the same DataFrame share the answer. An
-    input that would fit into one slice whole is not read at all.
+    input that would fit into one slice whole is not read at all. ``most_rows`` lowers the limit for this call alone.
     """
     spark = events.sparkSession
     if spark.conf.get(SLICE_SETTING, None) is not None:
         return slice_width(spark)
+    limit = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    if most_rows is not None:
+        return _measure(events, min(limit, most_rows))
     if events not in _measured:
-        _measured[events] = _measure(events, int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
+        _measured[events] = _measure(events, limit)
     return _measured[events]
 
 
@@ -74,6 +77,7 @@ def slice_tag(number: str, *keys: str) -> str:
     return f"(xxhash64({', '.join(keys)}) ^ coalesce({number}, 0))"
 
 
-def sliced_sql(rows: str, width: int, *keys: str) -> str:
-    """A subquery that adds the tag of each row's time slice as ``slice``."""
-    return f"(SELECT *, {slice_tag(time_slice(width), *keys)} AS slice FROM {rows})"
+def sliced_sql(rows: str, width: int, *keys: str, n_tasks: int | None = None) -> str:
+    """A subquery that adds the tag of each row's time slice as ``slice``, and deals the slices out to ``n_tasks``."""
+    hint = f"/*+ REPARTITION({n_tasks}, slice, {', '.join(keys)}) */ " if n_tasks else ""
+    return f"(SELECT {hint}*, {slice_tag(time_slice(width), *keys)} AS slice FROM {rows})"

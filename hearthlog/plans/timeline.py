@@ -56,12 +56,14 @@ class Timeline:
         order: The columns that order one history.
         slice_by: SQL for a whole number that never falls as ``order[0]`` rises. The default is its time slice.
         backwards: Whether to go from the last row to the first.
+        n_tasks: How many tasks share the rows. By default Spark goes by the compressed size of each shuffle.
     """
 
     keys: Sequence[str]
     order: Sequence[str] = ("ts", "event")
     slice_by: str | None = None
     backwards: bool = False
+    n_tasks: int | None = None
 
     @classmethod
     def of_events(cls, events: DataFrame, *subkeys: str) -> "Timeline":
@@ -78,7 +80,8 @@ class Timeline:
         within = Window.partitionBy(*cell).orderBy(*self._sorted(*self.order, *tie_breakers))
         across = Window.partitionBy(*self.keys).orderBy(*self._sorted(self.order[0]))
 
-        sliced = rows.withColumn("_slice", F.expr(slice_tag(slice_by, *self.keys))).repartition(*cell)
+        sliced = rows.withColumn("_slice", F.expr(slice_tag(slice_by, *self.keys)))
+        sliced = sliced.repartition(self.n_tasks, *cell) if self.n_tasks else sliced.repartition(*cell)
         local = sliced.select(
             "*",
             F.lead(F.lit(False), default=True).over(within).alias("_ends_slice"),
@@ -90,6 +93,9 @@ class Timeline:
             "_ends_slice",
             *(scan.summary(F.col(f"_local_{name}"), within).alias(name) for name, scan in scans.items()),
         ).where("_ends_slice")
+        if self.n_tasks:
+            # Sparse histories have nearly as many slices as rows.
+            summaries = summaries.repartition(self.n_tasks, *self.keys)
         inherited = summaries.select(
             *cell, *(scan.inherit(F.col(name), across).alias(f"_inherited_{name}") for name, scan in scans.items())
         )

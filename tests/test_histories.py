@@ -3,14 +3,18 @@
 import json
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from hearthlog import vocabulary as v
 from hearthlog.jobs import publish
+from hearthlog.operators.activity import active_programs, session_ids
+from hearthlog.operators.collectors import connections, session_blind_spots
 from hearthlog.operators.sessions import session_events, sessions_with_details
 from hearthlog.plans.histories import HISTORY_BYTES_SETTING, TASK_BYTES_SETTING, split_histories
 from hearthlog.queries.index import all_queries
 from hearthlog.queries.workspace import copy_of_events
+from hearthlog.session import materialize
 from hearthlog.sources.capture import Capture
 from tests.brute_force.basics import column, grouped
 from tests.builders import event, events, fetch, final_plan, session_with
@@ -82,3 +86,45 @@ def test_remaining_times_are_judged_from_one_scan_in_sized_tasks(spark, odd_capt
 
 def test_outcomes_are_found_from_one_scan_in_sized_tasks(spark, odd_capture, expected, capsys):
     check_tasks_are_sized("session_outcomes", spark, odd_capture, expected, capsys)
+
+
+def largest_task(rows, needed):
+    loads = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max(needed))
+    return max(column(fetch(loads), "n"))
+
+
+@pytest.mark.parametrize("number, step", [(session_events, 1), (session_ids, 600), (active_programs, 600)])
+def test_a_longer_history_makes_more_tasks_and_not_larger_ones(spark, number, step):
+    session = session_with(spark, {TASK_BYTES_SETTING: 130 * 1000, HISTORY_BYTES_SETTING: 130 * 250})
+    flood = session.range(4000 * spark.sparkContext.defaultParallelism).selectExpr(
+        "'oven' AS appliance_id", "'NOTIFY' AS event", f"timestamp_seconds(id * {step}) AS ts", "'{}' AS data"
+    )
+    assert largest_task(number(materialize(flood)), "is_active") < 2000
+
+
+def test_a_longer_log_makes_more_tasks_and_not_larger_ones(spark, capsys):
+    session = session_with(spark, {TASK_BYTES_SETTING: 128 * 1000})
+    n_feeds = 400 * spark.sparkContext.defaultParallelism
+    # Every feed is connected in the even hours, and has one session from 00:30 to 02:30.
+    log = session.range(10 * n_feeds).selectExpr(
+        "id AS entry_id",
+        "id DIV 10 AS feed_id",
+        "timestamp_seconds(id % 10 * 3600) AS ts",
+        "IF(id % 2 = 0, 'opened', 'closed') AS action",
+    )
+    registry = session.range(n_feeds).selectExpr("string(id) AS appliance_id", "id AS feed_id")
+    outcomes = registry.selectExpr(
+        "appliance_id",
+        "1L AS session_id",
+        "'Eco' AS program",
+        "'finished' AS outcome",
+        "timestamp_seconds(1800) AS trigger_time",
+        "timestamp_seconds(8000) AS end_time",
+        "timestamp_seconds(9000) AS closed_at",
+    )
+    assert largest_task(connections(log, F.timestamp_seconds(F.lit(9 * 3600))), "until") < 1000
+    found = session_blind_spots(outcomes, registry, log)
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), (\w+)", final_plan(found, capsys))
+    assert shuffles[0][1] == "REPARTITION_BY_NUM"
+    assert min(int(n_tasks) for n_tasks, _ in shuffles) >= 7 * n_feeds / 1000
+    assert column(fetch(found), "blind_seconds") == [3600] * n_feeds
