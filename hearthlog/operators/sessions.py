@@ -178,18 +178,23 @@ def ending_signals() -> list[Column]:
     return [would_end_as.alias("ending"), state.eqNullSafe(v.ABORTING).alias("says_aborting")]
 
 
-def session_endings(numbered: DataFrame) -> DataFrame:
-    """Sum up numbered events that carry ``ending_signals`` into sessions with ``closed_at`` and ``outcome``."""
+def session_endings(numbered: DataFrame, **extras: Column) -> DataFrame:
+    """Sum up numbered events that carry ``ending_signals`` into sessions with ``closed_at`` and ``outcome``.
+
+    ``extras`` are further aggregates over each session's rows of ``with_closings``.
+    """
     judged = numbered.withColumn("ending", F.expr("IF(is_active, 'split', coalesce(ending, 'stopped'))"))
     summary = summarise(
         with_bounds(with_closings(judged)),
         F.max(last_word("ending")).alias("last"),
         F.bool_or(F.col("is_active") & F.col("says_aborting")).alias("aborted"),
+        *(extra.alias(name) for name, extra in extras.items()),
     )
     return summary.selectExpr(
         *SESSION_COLUMNS,
         "IF(last.closes, last.ts, NULL) AS closed_at",
         "CASE WHEN aborted THEN 'aborted' WHEN last.closes THEN last.ending ELSE 'open' END AS outcome",
+        *extras,
     )
 
 

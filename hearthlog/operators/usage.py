@@ -19,7 +19,7 @@ from hearthlog.functions.time import (
     to_micros,
 )
 from hearthlog.operators.items import items_containing, of_appliances
-from hearthlog.operators.sessions import SESSION_KEY, ending_signals, last_values, session_endings, session_events
+from hearthlog.operators.sessions import SESSION_KEY, ending_signals, last_values, per_appliance, session_endings
 from hearthlog.operators.state import transitions_by_type
 from hearthlog.plans.joins import nearest_join, salted_join
 from hearthlog.plans.quantiles import exact_quantiles
@@ -29,6 +29,8 @@ from hearthlog.session import materialize
 # An appliance's sessions in order. Their ids rise with their trigger times.
 SESSION_ORDER = Timeline(["appliance_id"], ("trigger_time", "session_id"))
 
+_IS_READING = "is_active AND remaining_seconds > 0"
+
 
 def program_usage(sessions: DataFrame, registry: DataFrame, delayed_seconds: float = 60) -> DataFrame:
     """Per appliance type and program: how often it runs, for how long, and how often its start is delayed."""
@@ -178,7 +180,41 @@ def remaining_time_accuracy(events: DataFrame, near_seconds: float = 900, mid_se
 
     Errors are positive where appliances overestimate.
     """
-    numbered = session_events(events, "remaining_seconds", *ending_signals())
+    truth = seconds_between("ts", "closed_at")
+    error = F.col("remaining_seconds") - truth
+    horizon = F.when(truth < near_seconds, "near").when(truth < mid_seconds, "mid").otherwise("far")
+
+    def sum_up(readings: DataFrame) -> DataFrame:
+        return (
+            readings.where("ts >= start_time")
+            .groupBy(*SESSION_KEY, "program", horizon.alias("horizon"))
+            .agg(F.count("*").alias("n"), F.sum(error).alias("errors"), F.sum(F.abs(error)).alias("abs_errors"))
+        )
+
+    per_session = per_appliance(
+        events,
+        lambda numbered: sum_up(_joined_readings(numbered)),
+        "remaining_seconds",
+        *ending_signals(),
+        work_if_short=lambda numbered: sum_up(_gathered_readings(numbered)),
+    )
+    return per_session.groupBy("program", "horizon").agg(
+        F.sum("n").alias("n_readings"),
+        F.count("*").alias("n_sessions"),
+        (F.sum("errors") / F.sum("n")).alias("mean_error_seconds"),
+        (F.sum("abs_errors") / F.sum("n")).alias("mean_abs_error_seconds"),
+    )
+
+
+def _gathered_readings(numbered: DataFrame) -> DataFrame:
+    """The readings of finished sessions, each with its session's ending. The session must fit into memory."""
+    reading = F.when(F.expr(_IS_READING), F.struct("ts", "remaining_seconds"))
+    finished = session_endings(numbered, readings=F.collect_list(reading)).where("outcome = 'finished'")
+    return finished.select(*SESSION_KEY, "program", "start_time", "closed_at", F.inline("readings"))
+
+
+def _joined_readings(numbered: DataFrame) -> DataFrame:
+    """``_gathered_readings`` for sessions of any length."""
     session = F.struct(*SESSION_KEY).alias("session")
     # The hour is part of the join key, so that the readings of one endless session are spread out.
     finished = (
@@ -192,23 +228,10 @@ def remaining_time_accuracy(events: DataFrame, near_seconds: float = 900, mid_se
             "closed_at",
         )
     )
-    readings = numbered.where("is_active AND remaining_seconds > 0").select(
+    readings = numbered.where(_IS_READING).select(
         session, period_number("ts", HOUR).alias("hour"), "ts", "remaining_seconds"
     )
-    truth = seconds_between("ts", "closed_at")
-    error = F.col("remaining_seconds") - truth
-    horizon = F.when(truth < near_seconds, "near").when(truth < mid_seconds, "mid").otherwise("far")
-    return (
-        readings.join(finished, ["hour", "session"])
-        .where("ts >= start_time")
-        .groupBy("program", horizon.alias("horizon"))
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.count_distinct("session").alias("n_sessions"),
-            F.avg(error).alias("mean_error_seconds"),
-            F.avg(F.abs(error)).alias("mean_abs_error_seconds"),
-        )
-    )
+    return readings.join(finished, ["hour", "session"]).select("*", "session.*")
 
 
 def catalog_usage(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from hearthlog.queries.workspace import copy_of_events
 from hearthlog.session import materialize
 from hearthlog.sources.capture import Capture
 from tests.brute_force.basics import column, grouped
-from tests.builders import event, events, fetch, final_plan, session_with
+from tests.builders import check_side_by_side, event, events, fetch, final_plan, session_with
 from tests.compare import assert_same_rows
 
 
@@ -128,3 +128,20 @@ def test_a_longer_log_makes_more_tasks_and_not_larger_ones(spark, capsys):
     assert shuffles[0][1] == "REPARTITION_BY_NUM"
     assert min(int(n_tasks) for n_tasks, _ in shuffles) >= 7 * n_feeds / 1000
     assert column(fetch(found), "blind_seconds") == [3600] * n_feeds
+
+
+def test_remaining_times_of_short_histories_are_judged_in_the_task_that_numbers_them(spark, odd_capture, capsys):
+    plan = final_plan(all_queries()["remaining_time_accuracy"](spark, odd_capture), capsys)
+    assert (plan.count("Exchange"), plan.count("Join")) == (2, 0)
+
+
+def test_remaining_times_of_short_and_long_histories_are_judged_alike(spark, odd_capture, expected):
+    histories = grouped(fetch(Capture(spark, odd_capture).events), "appliance_id")
+    sizes = sorted(sum(128 + len(row["data"]) for row in members) for _, members in histories)
+
+    def check(limit):
+        session = session_with(spark, {HISTORY_BYTES_SETTING: limit})
+        found = all_queries()["remaining_time_accuracy"](session, odd_capture)
+        assert_same_rows(found, expected.remaining_time_accuracy)
+
+    check_side_by_side(check, [sizes[len(sizes) * 3 // 4], 0])
